@@ -10,22 +10,25 @@ from pyspark.sql import functions as F
 from clinlake.models.marts import ACUTE_CLASSES
 from clinlake.operators.columns import project
 from clinlake.operators.joins import lookup
-from clinlake.operators.ordered import running_total
+from clinlake.operators.ordered import running_totals
 
 READMISSION_WINDOW = timedelta(days=30)
 
 
+def acute_stays(encounters: DataFrame) -> DataFrame:
+    """The inpatient and emergency visits that have a patient and a start."""
+    return encounters.where(F.col("encounterclass").isin(*ACUTE_CLASSES)).dropna(subset=["patient", "start"])
+
+
 def acute_readmissions(stg_encounters: DataFrame, *, within: timedelta = READMISSION_WINDOW) -> DataFrame:
     """Each finished acute stay with the patient's first other one that began after its discharge.
 
     Comparing a patient's stays in pairs would be quadratic. Instead admissions and discharges share one timeline
     on which admissions are counted: a discharge that comes after n admissions is followed by admission n + 1.
     """
-    stays = stg_encounters.where(F.col("encounterclass").isin(*ACUTE_CLASSES)).dropna(subset=["patient", "start"])
-    events = stays.select(
-        "patient", "id", F.posexplode(F.array("start", "stop")).alias("is_discharge", "at")
-    ).dropna(subset="at")
-    timeline = running_total(events, ["patient"], ["at", "is_discharge", "id"], 1 - F.col("is_discharge"), "admissions")
+    both_ends = F.posexplode(F.array("start", "stop")).alias("is_discharge", "at")
+    events = acute_stays(stg_encounters).select("patient", "id", both_ends).dropna(subset="at")
+    timeline = running_totals(events, ["patient"], ["at", "is_discharge", "id"], admissions=1 - F.col("is_discharge"))
 
     placed = (
         timeline.withColumn("event", F.when(F.col("is_discharge") == 1, "discharge").otherwise("admission"))

@@ -16,35 +16,33 @@ from clinlake.operators.joins import lookup
 from clinlake.sources.scratch import materialize
 
 
-def running_total(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], weight: Column, name: str
-) -> DataFrame:
-    """Add the column `name`: the sum of `weight` over the row and all that precede it in its group."""
-    in_slices = rows.repartitionByRange(*group, *order).withColumns(
-        {"_slice": F.spark_partition_id(), "_group": F.struct(*group) if group else F.lit(0)}
-    )
+def running_totals(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **weights: Column) -> DataFrame:
+    """Add a column per keyword: the sum of that weight over the row and all that precede it in its group."""
+    in_slices = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
     # The slice bounds come from a sample, so both scans below must see the same stored assignment.
-    sliced = materialize(in_slices, "slices")
+    sliced = materialize(in_slices.withColumn("_group", F.struct(*group) if group else F.lit(0)), "slices")
 
     earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy("_group", "_slice")
-        .agg(F.sum(weight).alias("_weight"))
-        .select("_group", "_slice", F.sum("_weight").over(earlier).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
+        .agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
+        .withColumn("_continues", F.count("*").over(earlier) > 0)
+        .withColumn("_carried", F.struct(*(F.sum(name).over(earlier).alias(name) for name in weights)))
+        .where("_continues")
+        .select("_group", "_slice", "_carried")
     )
     so_far = Window.partitionBy("_slice", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        sliced.withColumn(name, F.sum(weight).over(so_far))
-        # Only the first group of a slice can have begun earlier, so this has at most one row per slice.
-        .join(F.broadcast(carried), ["_group", "_slice"], "left")
-        .select(*rows.columns, (F.col(name) + F.coalesce("_carried", F.lit(0))).alias(name))
+    totals = (
+        (F.sum(weight).over(so_far) + F.coalesce(f"_carried.{name}", F.lit(0))).alias(name)
+        for name, weight in weights.items()
     )
+    # Only the first group of a slice can have begun earlier, so `carried` has at most one row per slice.
+    return sliced.join(F.broadcast(carried), ["_group", "_slice"], "left").select(*rows.columns, *totals)
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Add the column `name`: the row's position in its group, from 1. No group means the whole table."""
-    return running_total(rows, group, order, F.lit(1), name)
+    return running_totals(rows, group, order, **{name: F.lit(1)})
 
 
 def exact_percentiles(rows: DataFrame, group: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
@@ -54,7 +52,7 @@ def exact_percentiles(rows: DataFrame, group: Sequence[str], value: str, shares:
     the positions that each one occupies, and picks the two next to the wanted position.
     """
     counted = rows.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("_count"))
-    placed = running_total(counted, group, [value], F.col("_count"), "_end").withColumn("_group", F.struct(*group))
+    placed = running_totals(counted, group, [value], _end=F.col("_count")).withColumn("_group", F.struct(*group))
     sizes = placed.groupBy("_group").agg(F.sum("_count").alias("_size"))
 
     def value_at(position: Column) -> Column:

@@ -9,14 +9,14 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.functions.clock import utc_now
 from clinlake.plans.warehouse import Warehouse
+from clinlake.sources.literals import literal_rows
 
 log = logging.getLogger(__name__)
 
@@ -77,12 +77,7 @@ def record_outcomes(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> None:
         ]
         documents.append({"invocation_id": first_id + offset, "layer": layer, "file_text": json.dumps({"results": results})})
     last_load = warehouse.load_log.read().agg(F.coalesce(F.max("load_id"), F.lit(0))).scalar()
-    rows = summary_frame(warehouse.spark, documents, "invocation_id bigint, layer string, file_text string")
+    rows = literal_rows(warehouse.spark, documents, "invocation_id bigint, layer string, file_text string")
     warehouse.run_results.append(
         rows.select("invocation_id", last_load.alias("load_id"), "layer", F.lit(utc_now()).alias("finished_at"), "file_text")
     )
-
-
-def summary_frame(spark: SparkSession, rows: Sequence[dict[str, Any]], schema: str) -> DataFrame:
-    """A DataFrame of a few rows about a run. Unlike `createDataFrame`, it needs no Python worker to be read."""
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")))

@@ -52,6 +52,10 @@ class Warehouse:
         """Where a type 2 history is kept."""
         return KeyedTable(self.spark, f"{self.root}/snapshots/{name}", key=("id", "valid_from"))
 
+    def model(self, name: str) -> Table:
+        """Where a trained model is kept."""
+        return Table(self.spark, f"{self.root}/models/{name}")
+
     def register_views(self) -> list[str]:
         """Make every stored table a temporary view for `spark.sql`, and return the names."""
         stored = [name for name in dict.fromkeys([*self._tables, *catalog.LAYER_OF]) if self.table(name).exists()]

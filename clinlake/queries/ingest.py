@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clinlake.conformance.definitions import Definitions, core_definitions
+from clinlake.conformance.validator import conformance_findings
 from clinlake.ingest import landing, loader, ndjson, redaction, screening, upload
+from clinlake.plans.warehouse import Warehouse
 from clinlake.queries.dataset import NOW, Dataset
 from clinlake.sources.tables import Table
 
@@ -33,6 +37,11 @@ def validate_bundles(spark: SparkSession, data_dir: str, output: str | None = No
     return screening.split_by_structure(data.read("landing_files"), f"{output}/accepted", f"{output}/quarantine").rows
 
 
+def validate_fhir_conformance(spark: SparkSession, data_dir: str, definitions: Definitions | None = None) -> DataFrame:
+    """Every breach of the FHIR R4 model in the landing files, by the built-in core unless `definitions` are given."""
+    return conformance_findings(Dataset(spark, data_dir).read("landing_files"), definitions or core_definitions(spark))
+
+
 def keep_bundles_with_conditions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Copy the landing bundles that hold a diagnosis to `<output>/kept`."""
     data = Dataset(spark, data_dir)
@@ -72,6 +81,21 @@ def load_in_batches(
     return loader.load_backlog(data.warehouse(output), data.location("bucket_objects"), batch_size=batch_size, now=NOW)
 
 
+def exports_to_raw(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Take the export runs through real landing folders and a real bucket into an empty raw table.
+
+    Gives each file as it arrived, loaded or rejected, with the digest of its text to show that nothing changed it.
+    """
+    data = Dataset(spark, data_dir)
+    output = data.output(output)
+    store, bucket, warehouse = f"{output}/landing", f"{output}/bucket", Warehouse(spark, f"{output}/warehouse")
+    landing.land_exports(data.read("export_files"), store)
+    upload.upload_folders(spark, store, bucket, now=NOW)
+    loader.load_bucket(warehouse, bucket, now=NOW)
+    arrived = loader.handled_files(warehouse).withColumn("content_md5", F.md5("file_text"))
+    return arrived.select("file_key", "status", "record_count", "content_md5")
+
+
 def deidentify_bundles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the raw bundles without their patients' names, addresses, contact details and identifiers."""
     data = Dataset(spark, data_dir)

@@ -6,9 +6,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinlake.plans.steps import raise_on_error, summary_frame
+from clinlake.plans.steps import raise_on_error
 from clinlake.quality import data_tests, integrity, loads, runs
 from clinlake.queries.dataset import Dataset
+from clinlake.sources.literals import literal_rows
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +31,7 @@ def run_data_tests(spark: SparkSession, data_dir: str, output: str | None = None
         for test, outcome in zip(tests, outcomes)
     ]
     schema = "table_name string, column_name string, test_name string, failures bigint, status string"
-    return summary_frame(spark, results, schema)
+    return literal_rows(spark, results, schema)
 
 
 def claim_total_assertions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

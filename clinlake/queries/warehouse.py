@@ -13,9 +13,10 @@ from clinlake.operators.joins import union_all
 from clinlake.plans import catalog, incremental
 from clinlake.plans.refresh import refresh_warehouse
 from clinlake.plans.snapshots import snapshot_patients
-from clinlake.plans.steps import raise_on_error, summary_frame
+from clinlake.plans.steps import raise_on_error
 from clinlake.plans.transform import run_transform
 from clinlake.queries.dataset import NOW, Dataset
+from clinlake.sources.literals import literal_rows
 from clinlake.sources.tables import KeyedTable
 
 # When the refreshes before the present one are taken to have run.
@@ -32,7 +33,7 @@ def transform_warehouse(spark: SparkSession, data_dir: str, output: str | None =
         for outcome in outcomes
         if outcome.layer in catalog.LAYERS
     ]
-    return summary_frame(spark, tables, "table_name string, layer string, row_count bigint, status string")
+    return literal_rows(spark, tables, "table_name string, layer string, row_count bigint, status string")
 
 
 def bucket_to_marts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
