@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinlake.models.declarations import reads
 from clinlake.operators.columns import project
 from clinlake.operators.components import label_components
 from clinlake.operators.joins import lookup, union_all
@@ -35,6 +36,13 @@ def link_duplicate_patients(stg_patients: DataFrame) -> DataFrame:
     )
 
 
+@reads(
+    stg_encounters="start",
+    stg_conditions="encounter",
+    stg_medications="encounter reasoncode_ref",
+    stg_procedures="encounter reasoncode_ref",
+    stg_careplans="encounter reasoncode_ref",
+)
 def care_episodes(
     stg_encounters: DataFrame,
     stg_conditions: DataFrame,

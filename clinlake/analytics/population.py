@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.functions.clock import month_of
+from clinlake.models.declarations import reads
 from clinlake.operators.joins import lookup
 
 # A HyperLogLog sketch with 2**14 buckets has a standard error of 0.8 % and takes at most 16 KB.
@@ -16,6 +17,7 @@ SKETCH_BITS = 14
 RANK_ERROR = 0.001
 
 
+@reads(stg_conditions="patient code start stop")
 def disease_prevalence(dim_patients: DataFrame, stg_conditions: DataFrame, *, as_of: date) -> DataFrame:
     """The share of living patients of each gender and ten-year age band who have a condition active on `as_of`."""
     age_band = (F.floor(F.col("age") / 10) * 10).cast("int").alias("age_band")

@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clinlake.functions.documents import ColumnOrName
+from clinlake.functions.documents import ColumnOrName, first_match
 
 # Matches the part of an ISO 8601 date or date-time that comes before its zone.
 _WALL_CLOCK = r"\A(?!0000)\d{4}-\d\d-\d\d(\z|T\d\d:\d\d:\d\d(\.\d+)?(?=(Z|[+-]\d\d:\d\d)?\z))"
@@ -24,7 +24,7 @@ def utc_now() -> datetime:
 
 def parse_time(source: ColumnOrName) -> Column:
     """The wall clock of an ISO 8601 text: the zone is dropped, a date is midnight, anything else is null."""
-    return F.regexp_substr(source, F.lit(_WALL_CLOCK)).try_cast("timestamp_ntz")
+    return first_match(source, _WALL_CLOCK).try_cast("timestamp_ntz")
 
 
 def parse_date(source: ColumnOrName) -> Column:

@@ -116,9 +116,14 @@ def scalar_text(value: ColumnOrName, path: str = "") -> Column:
     return let(get(value, path), render)
 
 
+def first_match(source: ColumnOrName, pattern: str) -> Column:
+    """The first match of a regular expression, or null. `regexp_substr` would evaluate source and pattern twice."""
+    return F.get(F.regexp_extract_all(source, F.lit(pattern), 0), 0)
+
+
 def to_number(source: ColumnOrName) -> Column:
     """Read a string as a decimal number; anything else, such as `<0.5` or `NaN`, gives null."""
-    return F.regexp_substr(source, F.lit(_NUMBER)).try_cast("double")
+    return first_match(source, _NUMBER).try_cast("double")
 
 
 def number(value: ColumnOrName, path: str = "") -> Column:

@@ -15,6 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinlake.models.declarations import reads
 from clinlake.operators.columns import project
 from clinlake.operators.joins import lookup, union_all
 from clinlake.sources.literals import literal, literal_rows
@@ -46,6 +47,7 @@ def billed_visits(fct_encounters: DataFrame, test_from: date) -> DataFrame:
     )
 
 
+@reads(stg_procedures="encounter code", stg_immunizations="encounter code")
 def daily_items(fct_encounters: DataFrame, stg_procedures: DataFrame, stg_immunizations: DataFrame) -> DataFrame:
     """The `quantity` of each `item`, such as `visit` or `procedure:<code>`, that each patient had on each day."""
 

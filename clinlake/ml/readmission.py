@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clinlake.analytics.outcomes import acute_readmissions, acute_stays
 from clinlake.functions import clock
+from clinlake.models.declarations import reads
 from clinlake.operators.columns import project
 from clinlake.operators.joins import lookup, union_all
 from clinlake.operators.ordered import running_totals
@@ -58,6 +59,7 @@ def _history(discharges: DataFrame, encounters: DataFrame, conditions: DataFrame
     )
 
 
+@reads(stg_encounters="patient start stop encounterclass", stg_conditions="patient code start", stg_patients="birthdate")
 def stay_features(stg_encounters: DataFrame, stg_conditions: DataFrame, stg_patients: DataFrame) -> DataFrame:
     """Each finished acute stay with `readmitted` and the `FEATURES`, none of which looks past its discharge."""
     discharges = materialize(acute_readmissions(stg_encounters).drop("next_encounter_id", "next_start"), "discharges")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.functions.documents import let
+from clinlake.models.declarations import reads
 from clinlake.operators.columns import project
 from clinlake.sources.literals import literal, literal_rows
 from clinlake.sources.tables import Table
@@ -22,6 +23,7 @@ STARTS = 4
 _PATIENTS_PER_TASK = 1_000_000
 
 
+@reads(stg_conditions="patient code")
 def patient_profiles(dim_patients: DataFrame, fct_encounters: DataFrame, stg_conditions: DataFrame) -> DataFrame:
     """Each patient of known age with their visits, distinct diagnoses and expenses, which count as 0 if negative."""
     visits = fct_encounters.groupBy("patient_id").agg(F.count("*").alias("encounters"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clinlake.functions import clock, fhir
 from clinlake.functions.documents import flag, is_object, items, record, text
 from clinlake.models.intermediate import reference_entries
-from clinlake.models.resources import current_resources, flatten, flattens
+from clinlake.models.resources import Columns, current_resources, flatten, flattens
 from clinlake.models.staging import parties
 from clinlake.operators.joins import lookup, union_all
 
@@ -118,7 +118,7 @@ def code_usage(fhir_bundles: DataFrame) -> DataFrame:
 
 
 @flattens("Encounter", "subject serviceProvider participant")
-def encounter_links() -> Column:
+def encounter_links() -> Columns:
     """The reference strings of each encounter as written, with the kind that each should point to."""
 
     def link(target_type: str, position: Column, reference: Column) -> Column:
@@ -132,14 +132,17 @@ def encounter_links() -> Column:
         items("participant"),
         lambda participant, position: link("Practitioner", position, text(participant, "individual.reference")),
     )
-    return record({"id": text("id"), "links": F.concat(single, participants)})
+    return {"id": text("id"), "links": F.concat(single, participants)}
 
 
 def encounter_references(fhir_bundles: DataFrame) -> DataFrame:
     """Every patient, facility and clinician reference of each encounter, resolved also as a URL or a search."""
-    links, patients, providers, organizations = flatten(
-        fhir_bundles, [encounter_links, parties.stg_patients, parties.stg_providers, parties.stg_organizations]
-    ).values()
+    names = [
+        parties.stg_patients.only(["first", "last"]),
+        parties.stg_providers.only(["name"]),
+        parties.stg_organizations.only(["name"]),
+    ]
+    links, patients, providers, organizations = flatten(fhir_bundles, [encounter_links, *names]).values()
     targets = union_all(
         [
             reference_entries(patients, "Patient"),

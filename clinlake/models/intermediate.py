@@ -9,9 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.models import pricing
+from clinlake.models.declarations import reads
 from clinlake.operators.columns import project
 from clinlake.operators.joins import lookup, union_all
 
+# What `with_reason` reads of the conditions, and what the reason tables read of the facts.
+REASON_COLUMNS = "code description"
+_FACT_COLUMNS = "patient encounter code description reasoncode_ref"
+
 
 def with_reason(facts: DataFrame, conditions: DataFrame) -> DataFrame:
     """Add `reasoncode`, `reasondescription` and `resolved` from the condition that `reasoncode_ref` names."""
@@ -32,16 +37,19 @@ def _reason_table(facts: DataFrame, conditions: DataFrame, noun: str) -> DataFra
     return reasons.withColumnsRenamed({column: f"{noun}_{column}" for column in ("id", "code", "description")})
 
 
+@reads(stg_medications=_FACT_COLUMNS, stg_conditions=REASON_COLUMNS)
 def int_medication_reasons(stg_medications: DataFrame, stg_conditions: DataFrame) -> DataFrame:
     """The condition behind each prescription that names one; null where the reference dangles."""
     return _reason_table(stg_medications, stg_conditions, "medication")
 
 
+@reads(stg_procedures=_FACT_COLUMNS, stg_conditions=REASON_COLUMNS)
 def int_procedure_reasons(stg_procedures: DataFrame, stg_conditions: DataFrame) -> DataFrame:
     """The condition behind each procedure that names one; null where the reference dangles."""
     return _reason_table(stg_procedures, stg_conditions, "procedure")
 
 
+@reads(stg_conditions=REASON_COLUMNS)
 def careplan_reasons(stg_careplans: DataFrame, stg_conditions: DataFrame) -> DataFrame:
     """The condition that each care plan addresses, and whether it was found."""
     return project(
@@ -56,6 +64,13 @@ def careplan_reasons(stg_careplans: DataFrame, stg_conditions: DataFrame) -> Dat
     )
 
 
+@reads(
+    stg_claims_transactions=f"{pricing.DAILY_COLUMNS} {pricing.UNIT_COLUMNS}",
+    stg_encounters="patient start",
+    stg_procedures="encounter code",
+    stg_medications="encounter dispenses",
+    stg_immunizations="encounter code",
+)
 def int_claims_enriched(
     stg_claims_transactions: DataFrame,
     stg_encounters: DataFrame,
@@ -114,6 +129,14 @@ def reference_entries(rows: DataFrame, resource_type: str, **links: str) -> Data
     )
 
 
+@reads(
+    stg_patients="first last",
+    stg_encounters="patient description",
+    stg_conditions="patient encounter code description",
+    stg_providers="name",
+    stg_organizations="name",
+    stg_payers="name",
+)
 def int_reference_map(
     stg_patients: DataFrame,
     stg_encounters: DataFrame,
@@ -137,6 +160,7 @@ def int_reference_map(
     )
 
 
+@reads(stg_claims_transactions=f"claimid {pricing.DAILY_COLUMNS}")
 def claim_summary(stg_claims_transactions: DataFrame) -> DataFrame:
     """The lines of each claim and patient, totalled. Lines carry no outstanding amount, so that is always 0."""
     return stg_claims_transactions.groupBy("claimid", "patientid").agg(
@@ -162,6 +186,7 @@ def daily_payers(claim_insurers: DataFrame) -> DataFrame:
     )
 
 
+@reads(stg_encounters="patient start")
 def encounter_payers(stg_encounters: DataFrame, stg_claim_insurers: DataFrame) -> DataFrame:
     """The payer of each encounter, and how many insurers the patient's claims of that day named."""
     visits = stg_encounters.select("id", "patient", F.to_date("start").alias("day"))

@@ -15,7 +15,8 @@ from clinlake.functions import clock
 from clinlake.functions.documents import to_number
 from clinlake.functions.keys import mart_key
 from clinlake.models import pricing
-from clinlake.models.intermediate import with_reason
+from clinlake.models.declarations import reads
+from clinlake.models.intermediate import REASON_COLUMNS, with_reason
 from clinlake.operators.columns import project
 from clinlake.operators.joins import lookup
 
@@ -116,6 +117,7 @@ def dim_date(*, spark: SparkSession, start: date = CALENDAR_START, end: date = C
     )
 
 
+@reads(stg_encounters="encounterclass")
 def dim_encounter_class(stg_encounters: DataFrame) -> DataFrame:
     """The encounter classes in use. One without a friendly name, such as `Emergency`, goes by its code."""
     code = F.col("encounterclass")
@@ -129,6 +131,7 @@ def dim_encounter_class(stg_encounters: DataFrame) -> DataFrame:
     )
 
 
+@reads(stg_claims_transactions=pricing.DAILY_COLUMNS)
 def fct_encounters(stg_encounters: DataFrame, stg_claims_transactions: DataFrame) -> DataFrame:
     """One row per visit, with dimension keys, duration and costs. `encounter_payers` supplies its payer."""
     return project(
@@ -157,6 +160,7 @@ def fct_encounters(stg_encounters: DataFrame, stg_claims_transactions: DataFrame
     )
 
 
+@reads(stg_conditions=REASON_COLUMNS, stg_claims_transactions=pricing.UNIT_COLUMNS)
 def fct_medications(
     stg_medications: DataFrame, stg_conditions: DataFrame, stg_claims_transactions: DataFrame
 ) -> DataFrame:
@@ -182,6 +186,7 @@ def fct_medications(
     )
 
 
+@reads(stg_conditions=REASON_COLUMNS, stg_claims_transactions=pricing.UNIT_COLUMNS)
 def fct_procedures(
     stg_procedures: DataFrame, stg_conditions: DataFrame, stg_claims_transactions: DataFrame
 ) -> DataFrame:
@@ -204,6 +209,7 @@ def fct_procedures(
     )
 
 
+@reads(stg_observations="date patient encounter category code description value units type")
 def fct_observations(stg_observations: DataFrame) -> DataFrame:
     """One row per lab result, vital sign or other observation, with quantities read as numbers."""
     return project(

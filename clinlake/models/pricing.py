@@ -13,6 +13,10 @@ from clinlake.operators.joins import lookup
 # The price of a vaccine that no claim line has billed.
 DEFAULT_VACCINE_COST = 50.0
 
+# The columns of the lines that price visits, and those that price everything else.
+DAILY_COLUMNS = "patientid fromdate amount payments"
+UNIT_COLUMNS = "procedurecode unitamount payments"
+
 
 def price_encounters(encounters: DataFrame, lines: DataFrame) -> DataFrame:
     """Add `day`, `total_cost` and `payer_coverage`: the sums over the patient's lines of the day the visit began.

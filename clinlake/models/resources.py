@@ -7,9 +7,9 @@ one in the greatest file key, then the last in its bundle.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import cached_property
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ from clinlake.functions.documents import let, parse_fields, record, text
 from clinlake.operators.latest import latest
 from clinlake.sources.scratch import materialize
 
+Columns = dict[str, Column]
+
 VERSION = ("loaded_at", "file_key", "entry_no")
 
 
@@ -50,7 +52,7 @@ def resource_versions(raw: DataFrame, kinds: Iterable[str], elements: Iterable[s
 
 
 def current_resources(
-    raw: DataFrame, kinds: Iterable[str], elements: Iterable[str], columns: Mapping[str, Column]
+    raw: DataFrame, kinds: Iterable[str], elements: Iterable[str], columns: Columns
 ) -> DataFrame:
     """`resource_type`, `id` and the given `columns` of the newest version of each resource that has an id."""
     selected = {"resource_type": F.col("resourceType"), "id": text("id"), **columns}
@@ -64,33 +66,50 @@ def current_resources(
 class Flattener:
     """A staging table: how one kind of resource becomes rows with an `id`.
 
-    `define` gives a struct over the resource's `elements`, or an array of structs if the table is `repeated`.
-    An `incremental` table is merged into; the others are replaced whole.
+    `define` gives the columns as expressions over the resource's `elements`. A resource is one row, unless `each`
+    gives an array of its parts; `define` then takes a part and its position. An `incremental` table is merged
+    into; the others are replaced whole.
     """
 
     name: str
     kind: str
     elements: tuple[str, ...]
-    define: Callable[[], Column]
-    repeated: bool
+    define: Callable[..., Columns]
+    each: Callable[[], Column] | None
     incremental: bool
+    kept: frozenset[str] | None = None
 
-    @cached_property
+    @property
     def rows(self) -> Column:
-        """The expression of `define`, which takes hundreds of calls into the JVM to build."""
-        return self.define()
+        """A resource's row as a struct, or its rows as an array of structs."""
+        return _rows(self)
 
     @property
     def version(self) -> tuple[str, ...]:
         """The columns by which one row of an id is newer than another."""
-        return (*VERSION, "part_no") if self.repeated else VERSION
+        return (*VERSION, "part_no") if self.each else VERSION
+
+    def only(self, columns: Iterable[str]) -> Flattener:
+        """The same table with just `id`, `loaded_at` and these columns. The others are then never extracted."""
+        return replace(self, kept=frozenset(["id", *columns]))
+
+
+@cache
+def _rows(flattener: Flattener) -> Column:
+    """Built once, since it takes hundreds of calls into the JVM."""
+
+    def row(*part: Column) -> Column:
+        columns = flattener.define(*part)
+        return record({name: column for name, column in columns.items() if name in (flattener.kept or columns)})
+
+    return F.transform(flattener.each(), lambda part, position: row(part, position)) if flattener.each else row()
 
 
 def flattens(
-    kind: str, elements: str, *, repeated: bool = False, incremental: bool = True
-) -> Callable[[Callable[[], Column]], Flattener]:
+    kind: str, elements: str, *, each: Callable[[], Column] | None = None, incremental: bool = True
+) -> Callable[[Callable[..., Columns]], Flattener]:
     """Declare a staging table named after the function. `elements` lists what it reads besides `id`."""
-    return lambda define: Flattener(define.__name__, kind, tuple(elements.split()), define, repeated, incremental)
+    return lambda define: Flattener(define.__name__, kind, tuple(elements.split()), define, each, incremental)
 
 
 def flat_versions(
@@ -106,6 +125,9 @@ def flat_versions(
         raw = raw.where(F.col("loaded_at") > min(loaded_after.values()))
 
     def offered(flattener: Flattener) -> Column:
+        if len(flatteners) == 1:
+            # With no condition around them, Spark computes only the fields that are used later.
+            return flattener.rows.alias(flattener.name)
         applies = F.col("resourceType") == flattener.kind
         if flattener.name in loaded_after:
             applies &= F.col("loaded_at") > loaded_after[flattener.name]
@@ -119,7 +141,7 @@ def flat_versions(
 def newest_rows(versions: DataFrame, flattener: Flattener) -> DataFrame:
     """One table out of `flat_versions`: the newest row of each id, with its version columns."""
     nested = F.col(flattener.name)
-    row = F.posexplode_outer(nested).alias("part_no", "row") if flattener.repeated else nested.alias("row")
+    row = F.posexplode_outer(nested).alias("part_no", "row") if flattener.each else nested.alias("row")
     rows = versions.where(F.col("resourceType") == flattener.kind).select(*VERSION, row)
     identified = rows.select("row.*", *flattener.version).where(F.col("id").isNotNull())
     return latest(identified, ["id"], flattener.version)

@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clinlake.functions import fhir
-from clinlake.functions.documents import ColumnOrName, items, number, record, text, whole
+from clinlake.functions.documents import ColumnOrName, is_present, items, number, text, whole
 from clinlake.functions.keys import staging_key
-from clinlake.models.resources import flattens
+from clinlake.models.resources import Columns, flattens
 
 # Words that mark a payer's name as a public programme, and the name under which the uninsured are billed.
 GOVERNMENT_PROGRAMMES = ("medicare", "medicaid", "tricare", "dual eligible")
@@ -23,63 +23,59 @@ def _amount(value: ColumnOrName, path: str) -> Column:
     "ExplanationOfBenefit",
     "patient provider claim insurance diagnosis created billablePeriod status total payment type",
 )
-def stg_claims() -> Column:
+def stg_claims() -> Columns:
     """One header row per claim, with its first eight diagnoses and first two coverages."""
     created = fhir.time("created")
-    return record(
-        {
-            "id": text("id"),
-            "patientid": fhir.reference_id("patient"),
-            "providerid": fhir.reference_id("provider"),
-            "primarypatientinsuranceid": fhir.reference_id("insurance", "[0].coverage"),
-            "secondarypatientinsuranceid": fhir.reference_id("insurance", "[1].coverage"),
-            **{f"diagnosis{n + 1}": fhir.code("diagnosis", f"[{n}].diagnosisCodeableConcept") for n in range(8)},
-            "appointmentid": fhir.reference_id("claim"),
-            "currentillnessdate": created,
-            "servicedate": fhir.time("billablePeriod", "start"),
-            "status1": text("status"),
-            "statusp": F.lit("CLOSED"),
-            "outstanding1": _amount("total", "[0].amount"),
-            "outstandingp": _amount("payment", "amount"),
-            "lastbilleddate1": created,
-            "lastbilleddatep": created,
-            "healthcareclaimtypeid1": F.when(fhir.code("type") == "institutional", 2).otherwise(1),
-        }
-    )
-
-
-@flattens("ExplanationOfBenefit", "patient provider facility created item", repeated=True)
-def stg_claims_transactions() -> Column:
+    return {
+        "id": text("id"),
+        "patientid": fhir.reference_id("patient"),
+        "providerid": fhir.reference_id("provider"),
+        "primarypatientinsuranceid": fhir.reference_id("insurance", "[0].coverage"),
+        "secondarypatientinsuranceid": fhir.reference_id("insurance", "[1].coverage"),
+        **{f"diagnosis{n + 1}": fhir.code("diagnosis", f"[{n}].diagnosisCodeableConcept") for n in range(8)},
+        "appointmentid": fhir.reference_id("claim"),
+        "currentillnessdate": created,
+        "servicedate": fhir.time("billablePeriod", "start"),
+        "status1": text("status"),
+        "statusp": F.lit("CLOSED"),
+        "outstanding1": _amount("total", "[0].amount"),
+        "outstandingp": _amount("payment", "amount"),
+        "lastbilleddate1": created,
+        "lastbilleddatep": created,
+        "healthcareclaimtypeid1": F.when(fhir.code("type") == "institutional", 2).otherwise(1),
+    }
+
+
+def _claim_items() -> Column:
+    return F.when(is_present("id"), items("item"))
+
+
+@flattens("ExplanationOfBenefit", "patient provider facility created item", each=_claim_items)
+def stg_claims_transactions(item: Column, position: Column) -> Columns:
     """One row per claim line, identified by its position. A line that a later version dropped remains."""
-    claim_id, created = text("id"), fhir.time("created")
-
-    def line(item: Column, position: Column) -> Column:
-        return record(
-            {
-                "id": staging_key(claim_id, position),
-                "claimid": claim_id,
-                "chargeid": position,
-                "patientid": fhir.reference_id("patient"),
-                "type": F.lit("CHARGE"),
-                "amount": _amount(item, "net"),
-                "fromdate": created,
-                "todate": created,
-                "placeofservice": fhir.reference_id("facility"),
-                "procedurecode": fhir.code(item, "productOrService"),
-                **{f"diagnosisref{n + 1}": whole(item, f"diagnosisSequence[{n}]") for n in range(4)},
-                "units": F.coalesce(whole(item, "quantity.value"), F.lit(1)),
-                "notes": fhir.display(item, "productOrService"),
-                "unitamount": _amount(item, "unitPrice"),
-                "payments": _amount(item, "adjudication[0].amount"),
-                "providerid": fhir.reference_id("provider"),
-            }
-        )
-
-    return F.when(claim_id.isNotNull(), F.transform(items("item"), line))
+    created = fhir.time("created")
+    return {
+        "id": staging_key(text("id"), position),
+        "claimid": text("id"),
+        "chargeid": position,
+        "patientid": fhir.reference_id("patient"),
+        "type": F.lit("CHARGE"),
+        "amount": _amount(item, "net"),
+        "fromdate": created,
+        "todate": created,
+        "placeofservice": fhir.reference_id("facility"),
+        "procedurecode": fhir.code(item, "productOrService"),
+        **{f"diagnosisref{n + 1}": whole(item, f"diagnosisSequence[{n}]") for n in range(4)},
+        "units": F.coalesce(whole(item, "quantity.value"), F.lit(1)),
+        "notes": fhir.display(item, "productOrService"),
+        "unitamount": _amount(item, "unitPrice"),
+        "payments": _amount(item, "adjudication[0].amount"),
+        "providerid": fhir.reference_id("provider"),
+    }
 
 
 @flattens("ExplanationOfBenefit", "insurer")
-def stg_payers() -> Column:
+def stg_payers() -> Columns:
     """One row per insurer name on any version of any claim, classified by who owns it."""
     name = text("insurer", "display")
     ownership = (
@@ -87,24 +83,22 @@ def stg_payers() -> Column:
         .when(name == SELF_PAY, "Self-Pay")
         .otherwise("Private")
     )
-    return record({"id": F.md5(name), "name": name, "ownership": ownership})
+    return {"id": F.md5(name), "name": name, "ownership": ownership}
 
 
 @flattens("ExplanationOfBenefit", "patient created insurer")
-def stg_claim_insurers() -> Column:
+def stg_claim_insurers() -> Columns:
     """The insurer that each claim names, through which an encounter finds its payer."""
-    return record(
-        {
-            "id": text("id"),
-            "patient": fhir.reference_id("patient"),
-            "day": fhir.date("created"),
-            "payer_name": text("insurer", "display"),
-        }
-    )
+    return {
+        "id": text("id"),
+        "patient": fhir.reference_id("patient"),
+        "day": fhir.date("created"),
+        "payer_name": text("insurer", "display"),
+    }
 
 
 @flattens("Coverage", "beneficiary subscriberId period payor relationship subscriber")
-def stg_payer_transitions() -> Column:
+def stg_payer_transitions() -> Columns:
     """One row per insurance period, by year. An open period ends in 9999."""
     patient, payer = fhir.reference_id("beneficiary"), fhir.reference_id("payor", "[0]")
     start_year, relationship = F.year(fhir.date("period", "start")), fhir.code("relationship")
@@ -113,31 +107,27 @@ def stg_payer_transitions() -> Column:
         .when(relationship.isin("child", "parent"), "Guardian")
         .otherwise("Self")
     )
-    return record(
-        {
-            "id": text("id"),
-            "surrogate_key": staging_key(patient, payer, start_year),
-            "patient": patient,
-            "memberid": text("subscriberId"),
-            "start_year": start_year,
-            "end_year": F.coalesce(F.year(fhir.date("period", "end")), F.lit(9999)),
-            "payer": payer,
-            "secondary_payer": fhir.reference_id("payor", "[1]"),
-            "ownership": ownership,
-            "owner_name": text("subscriber", "display"),
-        }
-    )
+    return {
+        "id": text("id"),
+        "surrogate_key": staging_key(patient, payer, start_year),
+        "patient": patient,
+        "memberid": text("subscriberId"),
+        "start_year": start_year,
+        "end_year": F.coalesce(F.year(fhir.date("period", "end")), F.lit(9999)),
+        "payer": payer,
+        "secondary_payer": fhir.reference_id("payor", "[1]"),
+        "ownership": ownership,
+        "owner_name": text("subscriber", "display"),
+    }
 
 
 @flattens("Coverage", "beneficiary payor period")
-def stg_coverage_periods() -> Column:
+def stg_coverage_periods() -> Columns:
     """The first and last day of each insurance period, for counting members by month."""
-    return record(
-        {
-            "id": text("id"),
-            "patient": fhir.reference_id("beneficiary"),
-            "payer": fhir.reference_id("payor", "[0]"),
-            "first_day": fhir.date("period", "start"),
-            "last_day": fhir.date("period", "end"),
-        }
-    )
+    return {
+        "id": text("id"),
+        "patient": fhir.reference_id("beneficiary"),
+        "payer": fhir.reference_id("payor", "[0]"),
+        "first_day": fhir.date("period", "start"),
+        "last_day": fhir.date("period", "end"),
+    }

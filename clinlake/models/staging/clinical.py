@@ -6,248 +6,226 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clinlake.functions import clock, fhir
-from clinlake.functions.documents import items, record, text, whole
+from clinlake.functions.documents import is_present, items, record, text, whole
 from clinlake.functions.keys import staging_key
-from clinlake.models.resources import flattens
+from clinlake.models.resources import Columns, flattens
 
 
 @flattens("Encounter", "period subject serviceProvider participant class type reasonCode", incremental=False)
-def stg_encounters() -> Column:
+def stg_encounters() -> Columns:
     """One row per visit, with its patient, facility and primary performer."""
     start, stop = fhir.period("period")
-    return record(
-        {
-            "id": text("id"),
-            "start": start,
-            "stop": stop,
-            "patient": fhir.reference_id("subject"),
-            "organization": fhir.reference_id("serviceProvider"),
-            "provider": fhir.primary_performer("participant"),
-            "encounterclass": text("class", "code"),
-            "code": fhir.code("type", "[0]"),
-            "description": fhir.display("type", "[0]"),
-            "reasoncode": fhir.code("reasonCode", "[0]"),
-            "reasondescription": fhir.display("reasonCode", "[0]"),
-        }
-    )
+    return {
+        "id": text("id"),
+        "start": start,
+        "stop": stop,
+        "patient": fhir.reference_id("subject"),
+        "organization": fhir.reference_id("serviceProvider"),
+        "provider": fhir.primary_performer("participant"),
+        "encounterclass": text("class", "code"),
+        "code": fhir.code("type", "[0]"),
+        "description": fhir.display("type", "[0]"),
+        "reasoncode": fhir.code("reasonCode", "[0]"),
+        "reasondescription": fhir.display("reasonCode", "[0]"),
+    }
 
 
 @flattens("Condition", "onsetDateTime abatementDateTime subject encounter code")
-def stg_conditions() -> Column:
+def stg_conditions() -> Columns:
     """One row per diagnosis."""
     patient, encounter = fhir.reference_id("subject"), fhir.reference_id("encounter")
-    return record(
-        {
-            "id": text("id"),
-            "surrogate_key": staging_key(text("id"), patient, encounter),
-            "start": fhir.date("onsetDateTime"),
-            "stop": fhir.date("abatementDateTime"),
-            "patient": patient,
-            "encounter": encounter,
-            "system": fhir.system("code"),
-            "code": fhir.code("code"),
-            "description": fhir.label("code"),
-        }
-    )
+    return {
+        "id": text("id"),
+        "surrogate_key": staging_key(text("id"), patient, encounter),
+        "start": fhir.date("onsetDateTime"),
+        "stop": fhir.date("abatementDateTime"),
+        "patient": patient,
+        "encounter": encounter,
+        "system": fhir.system("code"),
+        "code": fhir.code("code"),
+        "description": fhir.label("code"),
+    }
 
 
 @flattens(
     "Observation",
     "effectiveDateTime subject encounter category code valueQuantity valueCodeableConcept valueString valueBoolean",
 )
-def stg_observations() -> Column:
+def stg_observations() -> Columns:
     """One row per result, with its value as text whatever form it came in."""
     patient, encounter = fhir.reference_id("subject"), fhir.reference_id("encounter")
     observed = fhir.time("effectiveDateTime")
-    return record(
-        {
-            "id": text("id"),
-            "surrogate_key": staging_key(text("id"), patient, encounter, clock.to_millisecond_text(observed)),
-            "date": observed,
-            "patient": patient,
-            "encounter": encounter,
-            "category": fhir.code("category", "[0]"),
-            "code": fhir.code("code"),
-            "description": fhir.label("code"),
-            "value": fhir.stated_value("valueQuantity", "valueCodeableConcept", "valueString", "valueBoolean"),
-            "units": text("valueQuantity", "unit"),
-            "type": fhir.value_type("valueQuantity"),
-        }
-    )
+    return {
+        "id": text("id"),
+        "surrogate_key": staging_key(text("id"), patient, encounter, clock.to_millisecond_text(observed)),
+        "date": observed,
+        "patient": patient,
+        "encounter": encounter,
+        "category": fhir.code("category", "[0]"),
+        "code": fhir.code("code"),
+        "description": fhir.label("code"),
+        "value": fhir.stated_value("valueQuantity", "valueCodeableConcept", "valueString", "valueBoolean"),
+        "units": text("valueQuantity", "unit"),
+        "type": fhir.value_type("valueQuantity"),
+    }
 
 
 @flattens(
     "MedicationRequest",
     "authoredOn dispenseRequest subject encounter medicationCodeableConcept medicationReference reasonReference",
 )
-def stg_medications() -> Column:
+def stg_medications() -> Columns:
     """One row per prescription. A drug given only by reference has that id as its code."""
     patient, encounter = fhir.reference_id("subject"), fhir.reference_id("encounter")
-    return record(
-        {
-            "id": text("id"),
-            "surrogate_key": staging_key(text("id"), patient, encounter),
-            "start": fhir.time("authoredOn"),
-            "stop": fhir.time("dispenseRequest", "validityPeriod.end"),
-            "patient": patient,
-            "encounter": encounter,
-            "code": F.coalesce(fhir.code("medicationCodeableConcept"), fhir.reference_id("medicationReference")),
-            "description": fhir.label("medicationCodeableConcept"),
-            "dispenses": F.coalesce(whole("dispenseRequest", "numberOfRepeatsAllowed"), F.lit(1)),
-            "reasoncode_ref": fhir.reference_id("reasonReference", "[0]"),
-        }
-    )
+    return {
+        "id": text("id"),
+        "surrogate_key": staging_key(text("id"), patient, encounter),
+        "start": fhir.time("authoredOn"),
+        "stop": fhir.time("dispenseRequest", "validityPeriod.end"),
+        "patient": patient,
+        "encounter": encounter,
+        "code": F.coalesce(fhir.code("medicationCodeableConcept"), fhir.reference_id("medicationReference")),
+        "description": fhir.label("medicationCodeableConcept"),
+        "dispenses": F.coalesce(whole("dispenseRequest", "numberOfRepeatsAllowed"), F.lit(1)),
+        "reasoncode_ref": fhir.reference_id("reasonReference", "[0]"),
+    }
 
 
 @flattens("Procedure", "performedPeriod performedDateTime subject encounter code reasonReference")
-def stg_procedures() -> Column:
+def stg_procedures() -> Columns:
     """One row per procedure."""
     patient, encounter = fhir.reference_id("subject"), fhir.reference_id("encounter")
     start, stop = fhir.period("performedPeriod")
-    return record(
-        {
-            "id": text("id"),
-            "surrogate_key": staging_key(text("id"), patient, encounter),
-            "start": F.coalesce(start, fhir.time("performedDateTime")),
-            "stop": stop,
-            "patient": patient,
-            "encounter": encounter,
-            "system": fhir.system("code"),
-            "code": fhir.code("code"),
-            "description": fhir.label("code"),
-            "reasoncode_ref": fhir.reference_id("reasonReference", "[0]"),
-        }
-    )
+    return {
+        "id": text("id"),
+        "surrogate_key": staging_key(text("id"), patient, encounter),
+        "start": F.coalesce(start, fhir.time("performedDateTime")),
+        "stop": stop,
+        "patient": patient,
+        "encounter": encounter,
+        "system": fhir.system("code"),
+        "code": fhir.code("code"),
+        "description": fhir.label("code"),
+        "reasoncode_ref": fhir.reference_id("reasonReference", "[0]"),
+    }
 
 
 @flattens("Immunization", "occurrenceDateTime patient encounter vaccineCode")
-def stg_immunizations() -> Column:
+def stg_immunizations() -> Columns:
     """One row per vaccination."""
     patient, encounter = fhir.reference_id("patient"), fhir.reference_id("encounter")
-    return record(
-        {
-            "id": text("id"),
-            "surrogate_key": staging_key(text("id"), patient, encounter),
-            "date": fhir.time("occurrenceDateTime"),
-            "patient": patient,
-            "encounter": encounter,
-            "code": fhir.code("vaccineCode"),
-            "description": fhir.label("vaccineCode"),
-        }
-    )
+    return {
+        "id": text("id"),
+        "surrogate_key": staging_key(text("id"), patient, encounter),
+        "date": fhir.time("occurrenceDateTime"),
+        "patient": patient,
+        "encounter": encounter,
+        "code": fhir.code("vaccineCode"),
+        "description": fhir.label("vaccineCode"),
+    }
 
 
 @flattens("AllergyIntolerance", "onsetDateTime lastOccurrence patient encounter code type category reaction")
-def stg_allergies() -> Column:
+def stg_allergies() -> Columns:
     """One row per allergy, with its first two reactions."""
     patient, start = fhir.reference_id("patient"), fhir.date("onsetDateTime")
 
-    def reaction(index: int) -> dict[str, Column]:
+    def reaction(index: int) -> Columns:
         return {
             f"reaction{index + 1}": fhir.code("reaction", f"[{index}].manifestation[0]"),
             f"description{index + 1}": fhir.display("reaction", f"[{index}].manifestation[0]"),
             f"severity{index + 1}": text("reaction", f"[{index}].severity"),
         }
 
-    return record(
-        {
-            "id": text("id"),
-            "surrogate_key": staging_key(text("id"), patient, start),
-            "start": start,
-            "stop": fhir.date("lastOccurrence"),
-            "patient": patient,
-            "encounter": fhir.reference_id("encounter"),
-            "code": fhir.code("code"),
-            "system": fhir.system("code"),
-            "description": fhir.label("code"),
-            "type": text("type"),
-            "category": text("category", "[0]"),
-            **reaction(0),
-            **reaction(1),
-        }
-    )
+    return {
+        "id": text("id"),
+        "surrogate_key": staging_key(text("id"), patient, start),
+        "start": start,
+        "stop": fhir.date("lastOccurrence"),
+        "patient": patient,
+        "encounter": fhir.reference_id("encounter"),
+        "code": fhir.code("code"),
+        "system": fhir.system("code"),
+        "description": fhir.label("code"),
+        "type": text("type"),
+        "category": text("category", "[0]"),
+        **reaction(0),
+        **reaction(1),
+    }
 
 
 @flattens("CarePlan", "period subject encounter category addresses")
-def stg_careplans() -> Column:
+def stg_careplans() -> Columns:
     """One row per plan. The first category is usually generic, so the second is preferred."""
     patient, encounter = fhir.reference_id("subject"), fhir.reference_id("encounter")
-    return record(
-        {
-            "id": text("id"),
-            "surrogate_key": staging_key(text("id"), patient, encounter),
-            "start": fhir.date("period", "start"),
-            "stop": fhir.date("period", "end"),
-            "patient": patient,
-            "encounter": encounter,
-            "code": F.coalesce(fhir.code("category", "[1]"), fhir.code("category", "[0]")),
-            "description": F.coalesce(fhir.display("category", "[1]"), fhir.label("category", "[0]")),
-            "reasoncode_ref": fhir.reference_id("addresses", "[0]"),
-        }
-    )
+    return {
+        "id": text("id"),
+        "surrogate_key": staging_key(text("id"), patient, encounter),
+        "start": fhir.date("period", "start"),
+        "stop": fhir.date("period", "end"),
+        "patient": patient,
+        "encounter": encounter,
+        "code": F.coalesce(fhir.code("category", "[1]"), fhir.code("category", "[0]")),
+        "description": F.coalesce(fhir.display("category", "[1]"), fhir.label("category", "[0]")),
+        "reasoncode_ref": fhir.reference_id("addresses", "[0]"),
+    }
 
 
 @flattens("Device", "manufactureDate expirationDate patient type deviceName udiCarrier")
-def stg_devices() -> Column:
+def stg_devices() -> Columns:
     """One row per device. One without a manufacture date starts when it was loaded."""
     patient = fhir.reference_id("patient")
-    return record(
-        {
-            "id": text("id"),
-            "surrogate_key": staging_key(text("id"), patient),
-            "start": F.coalesce(fhir.time("manufactureDate"), clock.utc_wall_clock("loaded_at")),
-            "stop": fhir.time("expirationDate"),
-            "patient": patient,
-            "code": fhir.code("type"),
-            "description": F.coalesce(fhir.label("type"), text("deviceName", "[0].name")),
-            "udi": text("udiCarrier", "[0].deviceIdentifier"),
-        }
-    )
+    return {
+        "id": text("id"),
+        "surrogate_key": staging_key(text("id"), patient),
+        "start": F.coalesce(fhir.time("manufactureDate"), clock.utc_wall_clock("loaded_at")),
+        "stop": fhir.time("expirationDate"),
+        "patient": patient,
+        "code": fhir.code("type"),
+        "description": F.coalesce(fhir.label("type"), text("deviceName", "[0].name")),
+        "udi": text("udiCarrier", "[0].deviceIdentifier"),
+    }
 
 
 @flattens("SupplyDelivery", "occurrenceDateTime patient destination suppliedItem")
-def stg_supplies() -> Column:
+def stg_supplies() -> Columns:
     """One row per delivery."""
     patient, delivered = fhir.reference_id("patient"), fhir.date("occurrenceDateTime")
-    return record(
-        {
-            "id": text("id"),
-            "surrogate_key": staging_key(text("id"), patient, delivered),
-            "date": delivered,
-            "patient": patient,
-            "encounter": fhir.reference_id("destination"),
-            "code": fhir.code("suppliedItem", "itemCodeableConcept"),
-            "description": fhir.label("suppliedItem", "itemCodeableConcept"),
-            "quantity": F.coalesce(whole("suppliedItem", "quantity.value"), F.lit(1)),
-        }
-    )
+    return {
+        "id": text("id"),
+        "surrogate_key": staging_key(text("id"), patient, delivered),
+        "date": delivered,
+        "patient": patient,
+        "encounter": fhir.reference_id("destination"),
+        "code": fhir.code("suppliedItem", "itemCodeableConcept"),
+        "description": fhir.label("suppliedItem", "itemCodeableConcept"),
+        "quantity": F.coalesce(whole("suppliedItem", "quantity.value"), F.lit(1)),
+    }
+
+
+def _images() -> Column:
+    def of_series(series: Column) -> Column:
+        return F.transform(items(series, "instance"), lambda instance: record({"series": series, "instance": instance}))
+
+    return F.when(is_present("id"), F.flatten(F.transform(items("series"), of_series)))
 
 
-@flattens("ImagingStudy", "started subject encounter series", repeated=True)
-def stg_imaging_studies() -> Column:
+@flattens("ImagingStudy", "started subject encounter series", each=_images)
+def stg_imaging_studies(image: Column, _position: Column) -> Columns:
     """One row per image of each series. An image that a later version of the study dropped remains."""
-    study_id = text("id")
-
-    def image(series: Column, instance: Column) -> Column:
-        return record(
-            {
-                "id": staging_key(study_id, text(series, "uid"), text(instance, "uid")),
-                "study_id": study_id,
-                "date": fhir.time("started"),
-                "patient": fhir.reference_id("subject"),
-                "encounter": fhir.reference_id("encounter"),
-                "series_uid": text(series, "uid"),
-                "bodysitecode": text(series, "bodySite.code"),
-                "bodysitedescription": text(series, "bodySite.display"),
-                "modalitycode": text(series, "modality.code"),
-                "modalitydescription": text(series, "modality.display"),
-                "instance_uid": text(instance, "uid"),
-                "sopcode": text(instance, "sopClass.code"),
-                "sopdescription": text(instance, "sopClass.display"),
-            }
-        )
-
-    def images(series: Column) -> Column:
-        return F.transform(items(series, "instance"), lambda instance: image(series, instance))
-
-    return F.when(study_id.isNotNull(), F.flatten(F.transform(items("series"), images)))
+    series, instance = image["series"], image["instance"]
+    return {
+        "id": staging_key(text("id"), text(series, "uid"), text(instance, "uid")),
+        "study_id": text("id"),
+        "date": fhir.time("started"),
+        "patient": fhir.reference_id("subject"),
+        "encounter": fhir.reference_id("encounter"),
+        "series_uid": text(series, "uid"),
+        "bodysitecode": text(series, "bodySite.code"),
+        "bodysitedescription": text(series, "bodySite.display"),
+        "modalitycode": text(series, "modality.code"),
+        "modalitydescription": text(series, "modality.display"),
+        "instance_uid": text(instance, "uid"),
+        "sopcode": text(instance, "sopClass.code"),
+        "sopdescription": text(instance, "sopClass.display"),
+    }

@@ -6,19 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clinlake.functions import fhir
-from clinlake.functions.documents import record, text
-from clinlake.models.resources import flattens
+from clinlake.functions.documents import text
+from clinlake.models.resources import Columns, flattens
 
 # Where the columns of a postal address lie in a FHIR Address.
 _ADDRESS_PATHS = {"address": "line[0]", "city": "city", "state": "state", "county": "district", "zip": "postalCode"}
 
 
-def first_address(*columns: str) -> dict[str, Column]:
+def first_address(*columns: str) -> Columns:
     """The named columns of the resource's first address."""
     return {column: text("address", f"[0].{_ADDRESS_PATHS[column]}") for column in columns}
 
 
-def _position() -> dict[str, Column]:
+def _position() -> Columns:
     return {
         "lat": F.array_max(fhir.coordinates("address", "latitude")),
         "lon": F.array_max(fhir.coordinates("address", "longitude")),
@@ -28,7 +28,7 @@ def _position() -> dict[str, Column]:
 @flattens(
     "Patient", "birthDate deceasedDateTime gender identifier name extension maritalStatus address", incremental=False
 )
-def stg_patients() -> Column:
+def stg_patients() -> Columns:
     """One row per patient. Where several identifiers or extensions match, the greatest value counts."""
 
     def identifier(type_code: str) -> Column:
@@ -37,56 +37,50 @@ def stg_patients() -> Column:
     def text_of(extension: str) -> Column:
         return fhir.greatest_text(fhir.child_extensions("extension", extension, "text"), "valueString")
 
-    return record(
-        {
-            "id": text("id"),
-            "birthdate": fhir.date("birthDate"),
-            "deathdate": fhir.time("deceasedDateTime"),
-            "gender": text("gender"),
-            "ssn": identifier("SS"),
-            "drivers": identifier("DL"),
-            "passport": identifier("PPN"),
-            "prefix": text("name", "[0].prefix[0]"),
-            "first": text("name", "[0].given[0]"),
-            "middle": text("name", "[0].given[1]"),
-            "last": text("name", "[0].family"),
-            "suffix": text("name", "[0].suffix[0]"),
-            "maiden": fhir.greatest_text(fhir.extensions("extension", "patient-mothersMaidenName"), "valueString"),
-            "marital": fhir.code("maritalStatus"),
-            "race": text_of("us-core-race"),
-            "ethnicity": text_of("us-core-ethnicity"),
-            "birthplace": fhir.greatest_text(fhir.extensions("extension", "patient-birthPlace"), "valueAddress.city"),
-            **first_address("address", "city", "state", "county", "zip"),
-            **_position(),
-        }
-    )
+    return {
+        "id": text("id"),
+        "birthdate": fhir.date("birthDate"),
+        "deathdate": fhir.time("deceasedDateTime"),
+        "gender": text("gender"),
+        "ssn": identifier("SS"),
+        "drivers": identifier("DL"),
+        "passport": identifier("PPN"),
+        "prefix": text("name", "[0].prefix[0]"),
+        "first": text("name", "[0].given[0]"),
+        "middle": text("name", "[0].given[1]"),
+        "last": text("name", "[0].family"),
+        "suffix": text("name", "[0].suffix[0]"),
+        "maiden": fhir.greatest_text(fhir.extensions("extension", "patient-mothersMaidenName"), "valueString"),
+        "marital": fhir.code("maritalStatus"),
+        "race": text_of("us-core-race"),
+        "ethnicity": text_of("us-core-ethnicity"),
+        "birthplace": fhir.greatest_text(fhir.extensions("extension", "patient-birthPlace"), "valueAddress.city"),
+        **first_address("address", "city", "state", "county", "zip"),
+        **_position(),
+    }
 
 
 @flattens("Practitioner", "identifier name gender qualification address", incremental=False)
-def stg_providers() -> Column:
+def stg_providers() -> Columns:
     """One row per clinician, keyed by the NPI, since that is what encounters refer to."""
     name_parts = (text("name", f"[0].{part}") for part in ("prefix[0]", "given[0]", "family", "suffix[0]"))
-    return record(
-        {
-            "id": fhir.npi("identifier"),
-            "name": F.concat_ws(" ", *name_parts),
-            "gender": text("gender"),
-            "speciality": F.coalesce(fhir.label("qualification", "[0].code"), F.lit("General Practice")),
-            **first_address("address", "city", "state", "zip"),
-            **_position(),
-        }
-    )
+    return {
+        "id": fhir.npi("identifier"),
+        "name": F.concat_ws(" ", *name_parts),
+        "gender": text("gender"),
+        "speciality": F.coalesce(fhir.label("qualification", "[0].code"), F.lit("General Practice")),
+        **first_address("address", "city", "state", "zip"),
+        **_position(),
+    }
 
 
 @flattens("Organization", "name address telecom", incremental=False)
-def stg_organizations() -> Column:
+def stg_organizations() -> Columns:
     """One row per facility."""
-    return record(
-        {
-            "id": text("id"),
-            "name": text("name"),
-            **first_address("address", "city", "state", "zip"),
-            **_position(),
-            "phone": text("telecom", "[0].value"),
-        }
-    )
+    return {
+        "id": text("id"),
+        "name": text("name"),
+        **first_address("address", "city", "state", "zip"),
+        **_position(),
+        "phone": text("telecom", "[0].value"),
+    }

@@ -1,23 +1,17 @@
-"""The tables of the warehouse, by layer.
-
-A model or report declares its inputs by naming its positional parameters after tables. Its keyword-only
-parameters, such as `as_of`, are options.
-"""
+"""The tables of the warehouse, by layer."""
 
 from __future__ import annotations
 
-import inspect
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from clinlake.models import intermediate, marts
+from clinlake.models.declarations import Model, columns_read, evaluate, inputs_of
 from clinlake.models.resources import Flattener, flatten
 from clinlake.models.staging import billing, clinical, parties
 
-Model = Callable[..., DataFrame]
-
 RAW = "fhir_bundles"
 
 STAGING: dict[str, Flattener] = {
@@ -82,18 +76,6 @@ REPORTING_TABLES = ("stg_claim_insurers", "stg_coverage_periods", "encounter_pay
 CORE_TABLES = tuple(name for name in LAYER_OF if name not in REPORTING_TABLES)
 
 
-def inputs_of(model: Model) -> list[str]:
-    """The tables that a model or report reads."""
-    parameters = inspect.signature(model).parameters.values()
-    return [parameter.name for parameter in parameters if parameter.kind is not parameter.KEYWORD_ONLY]
-
-
-def evaluate(model: Model, read: Callable[[str], DataFrame], **options: Any) -> DataFrame:
-    """Call a model or report on the tables that `read` supplies, with those of the `options` that it takes."""
-    parameters = inspect.signature(model).parameters
-    return model(*map(read, inputs_of(model)), **{name: options[name] for name in options if name in parameters})
-
-
 def select_tables(selection: Iterable[str], upstream: bool = False) -> list[str]:
     """The named tables and those of the named layers, in build order; with `upstream`, also all that they need."""
     wanted = {name for selected in selection for name in LAYERS.get(selected, [selected])}
@@ -106,12 +88,24 @@ def select_tables(selection: Iterable[str], upstream: bool = False) -> list[str]
     return [name for name in LAYER_OF if name in wanted]
 
 
-def derive(raw: DataFrame, names: Iterable[str], **options: Any) -> dict[str, DataFrame]:
-    """The named tables and their inputs straight from raw bundles, with no warehouse. `raw` is parsed once."""
-    needed = select_tables(set(names) - {RAW}, upstream=True)
-    flatteners = [STAGING[name] for name in needed if name in STAGING]
-    tables = {RAW: raw, **(flatten(raw, flatteners) if flatteners else {})}
+def derive(raw: DataFrame, names: Iterable[str], reader: Model | None = None, **options: Any) -> dict[str, DataFrame]:
+    """The named tables straight from raw bundles, with no warehouse. `raw` is parsed once.
+
+    If they are only for one `reader`, named staging tables have just the columns that it declares.
+    """
+    names = set(names)
+    needed = select_tables(names, upstream=True)
+    readers = [MODELS[name] for name in needed if name in MODELS] + ([reader] if reader else [])
+
+    def narrowed(name: str) -> Flattener:
+        declared = [columns_read(model, name) for model in readers if name in inputs_of(model)]
+        if None in declared or (name in names and reader is None):
+            return STAGING[name]
+        return STAGING[name].only(column for columns in declared for column in columns)
+
+    flatteners = [narrowed(name) for name in needed if name in STAGING]
+    tables = flatten(raw, flatteners) if flatteners else {}
     for name in needed:
         if name in MODELS:
             tables[name] = evaluate(MODELS[name], tables.__getitem__, spark=raw.sparkSession, **options)
-    return tables
+    return {name: tables[name] for name in names}

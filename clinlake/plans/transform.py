@@ -8,6 +8,7 @@ from datetime import date
 from typing import Literal
 
 from clinlake.functions.clock import utc_now
+from clinlake.models.declarations import evaluate, inputs_of
 from clinlake.plans import catalog
 from clinlake.plans.incremental import refresh_staging
 from clinlake.plans.steps import Outcome, record_outcomes, run_steps
@@ -62,7 +63,7 @@ def _build_staging(warehouse: Warehouse, names: Sequence[str], mode: StagingMode
     declared = [name for name in names if catalog.STAGING[name].incremental]
     merged = {"declared": declared, "replace": [], "merge": names}[mode]
     try:
-        return refresh_staging(warehouse, warehouse.raw.read(), names, merged, lookback_days)
+        return refresh_staging(warehouse, warehouse.bundles(), names, merged, lookback_days)
     except Exception as error:
         log.exception("reading the raw table failed")
         return [Outcome("staging", name, "error", message=str(error)) for name in names]
@@ -72,10 +73,10 @@ def _build_models(warehouse: Warehouse, layer: str, names: Sequence[str], as_of:
     """Build the tables that need none of the others, then the rest."""
 
     def build(name: str) -> int:
-        rows = catalog.evaluate(catalog.MODELS[name], warehouse.read, spark=warehouse.spark, as_of=as_of)
+        rows = evaluate(catalog.MODELS[name], warehouse.read, spark=warehouse.spark, as_of=as_of)
         return warehouse.table(name).replace(rows).count()
 
-    waiting = [name for name in names if set(catalog.inputs_of(catalog.MODELS[name])) & set(names)]
+    waiting = [name for name in names if set(inputs_of(catalog.MODELS[name])) & set(names)]
     outcomes = run_steps(warehouse.spark, layer, [name for name in names if name not in waiting], build)
     if not waiting or any(outcome.status == "error" for outcome in outcomes):
         return outcomes + [Outcome(layer, name, "skipped") for name in waiting]

@@ -44,6 +44,10 @@ class Warehouse:
         """The rows of a table as of now."""
         return self.table(name).read()
 
+    def bundles(self) -> DataFrame:
+        """The raw table, for parsing."""
+        return inputs.spread_if_small(self.raw.read())
+
     def test_results(self, name: str) -> Table:
         """Where a check keeps the rows that failed its last run."""
         return Table(self.spark, f"{self.root}/test_results/{name}")

@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinlake.models.declarations import reads
 from clinlake.operators.columns import project
 from clinlake.operators.joins import lookup
 from clinlake.plans.steps import Outcome, run_steps
@@ -87,6 +88,7 @@ def run_data_tests(
     return outcomes
 
 
+@reads(stg_claims="patientid outstanding1 outstandingp", stg_claims_transactions="claimid amount payments")
 def unbalanced_claims(stg_claims: DataFrame, stg_claims_transactions: DataFrame) -> DataFrame:
     """The claims whose stated total or payment is more than half a cent off the sum of their lines."""
     sums = stg_claims_transactions.groupBy(F.col("claimid").alias("id")).agg(

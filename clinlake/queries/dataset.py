@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clinlake.models.declarations import Model, evaluate, inputs_of
 from clinlake.plans import catalog
 from clinlake.plans.incremental import changes_since_watermark
 from clinlake.plans.warehouse import Warehouse
@@ -41,18 +42,21 @@ class Dataset:
 
     def read(self, name: str) -> DataFrame:
         """An input table with its declared schema."""
-        return inputs.read_parquet(self.spark, self.location(name), _SCHEMAS[name])
+        rows = inputs.read_parquet(self.spark, self.location(name), _SCHEMAS[name])
+        return inputs.spread_if_small(rows) if name == catalog.RAW else rows
 
-    def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
+    def tables(self, names: Iterable[str], reader: Model | None = None) -> dict[str, DataFrame]:
         """Input tables and tables of the catalog by name, the latter from a single parse of the bundles."""
         names = set(names)
-        derived = catalog.derive(self.read(catalog.RAW), names - set(_SCHEMAS), as_of=NOW.date())
-        return derived | {name: self.read(name) for name in names - set(derived)}
+        tables = {name: self.read(name) for name in names if name in _SCHEMAS}
+        if derived := names - set(tables):
+            tables |= catalog.derive(self.read(catalog.RAW), derived, reader, as_of=NOW.date())
+        return tables
 
-    def report(self, report: catalog.Model, **options: Any) -> DataFrame:
+    def report(self, report: Model, **options: Any) -> DataFrame:
         """Run a report on the tables that it names."""
-        tables = self.tables(catalog.inputs_of(report))
-        return catalog.evaluate(report, tables.__getitem__, **({"now": NOW, "as_of": NOW.date()} | options))
+        tables = self.tables(inputs_of(report), report)
+        return evaluate(report, tables.__getitem__, **({"now": NOW, "as_of": NOW.date()} | options))
 
     def output(self, location: str | None) -> str:
         """`location`, or else a new scratch folder."""

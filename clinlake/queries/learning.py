@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.ml import cost, readmission, segments
-from clinlake.plans import catalog
+from clinlake.models.declarations import evaluate, inputs_of
 from clinlake.queries.dataset import Dataset
 from clinlake.sources.scratch import materialize
 
@@ -40,9 +40,9 @@ def predict_readmission(spark: SparkSession, data_dir: str, output: str | None =
 def predict_encounter_cost(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict each billed visit's cost from its clinical facts, and log the held-out error beside the baseline's."""
     data = Dataset(spark, data_dir)
-    tables = data.tables(catalog.inputs_of(cost.daily_items))
+    tables = data.tables(inputs_of(cost.daily_items), cost.daily_items)
     visits = materialize(cost.billed_visits(tables["fct_encounters"], TEST_FROM), "visits")
-    items = materialize(catalog.evaluate(cost.daily_items, tables.__getitem__), "items")
+    items = materialize(evaluate(cost.daily_items, tables.__getitem__), "items")
     model = cost.CostModel.train(_part(visits, "train"), items)
     model.save(data.warehouse(output).model("encounter_cost"))
 

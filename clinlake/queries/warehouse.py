@@ -73,7 +73,7 @@ def refresh_staging_incrementally(
     A refresh sees the bundles loaded before its time; the last one sees all.
     """
     warehouse = Dataset(spark, data_dir).warehouse(output)
-    raw = warehouse.raw.read()
+    raw = warehouse.bundles()
     names = [name for name, table in catalog.STAGING.items() if table.incremental and name in catalog.CORE_TABLES]
 
     def stored() -> dict[str, DataFrame]:
@@ -99,4 +99,4 @@ def merge_prior_conditions(spark: SparkSession, data_dir: str, output: str | Non
 def snapshot_patient_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a type 2 history of patients, with a validity interval for each loaded state."""
     warehouse = Dataset(spark, data_dir).warehouse(output)
-    return snapshot_patients(warehouse.raw.read(), warehouse.snapshot("patient_history"))
+    return snapshot_patients(warehouse.bundles(), warehouse.snapshot("patient_history"))

@@ -20,6 +20,10 @@ class Folder:
         """Whether the folder is there."""
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes at and below the location."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The names directly in the folder, sorted."""
         if not self.exists():

@@ -7,12 +7,14 @@ that ends in `.parquet` is taken to be packed; both forms read as the same DataF
 from __future__ import annotations
 
 import posixpath
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.session import prepare
 from clinlake.sources.files import read_files
+from clinlake.sources.hadoop import Folder
 
 RAW_BUNDLES = (
     "file_key string, bundle_data string, loaded_at timestamp, s3_last_modified timestamp, "
@@ -27,6 +29,9 @@ LANDING_FILES = "folder string, file_name string, modified_at timestamp, file_te
 EXPORT_FILES = "run_id bigint, file_name string, modified_at timestamp, file_text string"
 RUN_RESULTS = "invocation_id bigint, load_id bigint, layer string, finished_at timestamp, file_text string"
 
+_SMALL_TABLE_FILES = 4
+_SMALL_TABLE_BYTES = range(2**20, 32 * 2**20)
+
 
 def is_packed(location: str) -> bool:
     """Whether a location holds its files as rows of a Parquet table."""
@@ -38,6 +43,18 @@ def read_parquet(spark: SparkSession, location: str, schema: str) -> DataFrame:
     return prepare(spark).read.schema(schema).parquet(location)
 
 
+def spread_if_small(scan: DataFrame) -> DataFrame:
+    """Deal the bundles of a small table out to all cores; leave any other scan as it is.
+
+    A few MB of Parquet are only a row group or two, hence as many tasks, yet hold ten times that in JSON to parse.
+    """
+    spark, files = scan.sparkSession, scan.inputFiles()
+    if len(files) > _SMALL_TABLE_FILES:
+        return scan
+    size = sum(Folder(spark, unquote(file)).size() for file in files)
+    return scan.repartition(spark.sparkContext.defaultParallelism) if size in _SMALL_TABLE_BYTES else scan
+
+
 def read_bucket(spark: SparkSession, location: str, prefix: str = "") -> DataFrame:
     """The objects of a bucket whose key starts with `prefix`."""
     if is_packed(location):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clinlake.functions.clock import elapsed_seconds
-from clinlake.models.pricing import price_encounters
+from clinlake.models.pricing import DAILY_COLUMNS, price_encounters
 from clinlake.models.resources import distinct_loads, flat_versions, newest_rows, outline
 from clinlake.models.staging.billing import stg_claims_transactions
 from clinlake.models.staging.clinical import stg_encounters
@@ -20,6 +20,9 @@ from clinlake.streaming.staging import versioned_table
 METRICS_WINDOW = "5 minutes"
 LATE_AFTER_SECONDS = 300
 
+_ENCOUNTERS = stg_encounters.only(["patient", "start", "encounterclass"])
+_LINES = stg_claims_transactions.only(DAILY_COLUMNS.split())
+
 
 class DailyCosts:
     """Encounters and their costs per day and class, stored under `location` with the rows that they come from.
@@ -31,21 +34,15 @@ class DailyCosts:
     def __init__(self, spark: SparkSession, location: str):
         schema = "day date, encounter_class string, encounters bigint, total_cost double, payer_coverage double"
         self.summary = Table(spark, f"{location}/summary", schema)
-        self._encounters = versioned_table(spark, f"{location}/encounters", stg_encounters)
-        self._lines = versioned_table(spark, f"{location}/claim_lines", stg_claims_transactions)
+        self._encounters = versioned_table(spark, f"{location}/encounters", _ENCOUNTERS)
+        self._lines = versioned_table(spark, f"{location}/claim_lines", _LINES)
 
     def start(self, raw: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Follow a stream of raw bundles."""
-        versions = flat_versions(raw, [stg_encounters, stg_claims_transactions])
-        return streams.start(versions, self._apply, checkpoint, every)
+        return streams.start(flat_versions(raw, [_ENCOUNTERS, _LINES]), self._apply, checkpoint, every)
 
     def _apply(self, versions: DataFrame) -> None:
-        new_encounters = newest_rows(versions, stg_encounters).select(
-            "id", "patient", "start", "encounterclass", *stg_encounters.version
-        )
-        new_lines = newest_rows(versions, stg_claims_transactions).select(
-            "id", "patientid", "fromdate", "amount", "payments", *stg_claims_transactions.version
-        )
+        new_encounters, new_lines = newest_rows(versions, _ENCOUNTERS), newest_rows(versions, _LINES)
         encounters, lines = self._encounters.with_changes(new_encounters), self._lines.with_changes(new_lines)
         if self.summary.exists():
             touched = [*_days(self._encounters, new_encounters, "start"), *_days(self._lines, new_lines, "fromdate")]
