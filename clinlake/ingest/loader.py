@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from clinlake.functions.clock import utc_now
 from clinlake.ingest.layout import BUNDLE_PREFIX, is_json
 from clinlake.models.resources import outline
-from clinlake.operators.columns import project, with_column_once
+from clinlake.operators.columns import with_column_once
 from clinlake.operators.ordered import number_rows
 from clinlake.plans.warehouse import Warehouse
-from clinlake.sources.inputs import read_bucket
+from clinlake.sources.files import with_text
+from clinlake.sources.inputs import list_bucket
 from clinlake.sources.scratch import materialize
 
 BATCH_SIZE = 100
@@ -30,7 +31,7 @@ _IDENTITY = ["file_key", "s3_last_modified"]
 def loadable(objects: DataFrame, prefix: str = BUNDLE_PREFIX) -> DataFrame:
     """The JSON objects under `prefix`, with the raw table's names for their key and time."""
     selected = objects.where(F.col("object_key").startswith(prefix) & is_json("object_key"))
-    return project(selected, file_key="object_key", s3_last_modified="last_modified", file_text="file_text")
+    return selected.withColumnsRenamed({"object_key": "file_key", "last_modified": "s3_last_modified"})
 
 
 def waiting(files: DataFrame, done: DataFrame) -> DataFrame:
@@ -46,12 +47,12 @@ def handled_files(warehouse: Warehouse) -> DataFrame:
 
 
 def with_status(files: DataFrame) -> DataFrame:
-    """Add `record_count` and `status`, which is `loaded` for any valid JSON, bundle or not, and else `rejected`."""
+    """Open the files, and add `record_count` and `status`: `loaded` for any valid JSON and else `rejected`."""
     findings = {
         "status": F.when(F.col("outline.valid"), "loaded").otherwise("rejected"),
         "record_count": F.col("outline.entry_count"),
     }
-    return with_column_once(files, "outline", outline("file_text")).withColumns(findings).drop("outline")
+    return with_column_once(with_text(files), "outline", outline("file_text")).withColumns(findings).drop("outline")
 
 
 class Load:
@@ -110,7 +111,7 @@ class Load:
 
 def load_bucket(warehouse: Warehouse, bucket: str, prefix: str = BUNDLE_PREFIX, now: datetime | None = None) -> DataFrame:
     """Load everything that waits as one load, and say of each JSON object: `loaded`, `rejected` or `skipped`."""
-    files = loadable(read_bucket(warehouse.spark, bucket, prefix), prefix)
+    files = loadable(list_bucket(warehouse.spark, bucket, prefix), prefix)
     load = Load(warehouse, now)
     checked = materialize(load.stamp(with_status(waiting(files, handled_files(warehouse)))), "load")
     load.store(checked)
@@ -138,16 +139,15 @@ def load_backlog(
     """
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
-    backlog = waiting(loadable(read_bucket(warehouse.spark, bucket, prefix), prefix), handled_files(warehouse))
+    files = loadable(list_bucket(warehouse.spark, bucket, prefix), prefix)
     bookmark = warehouse.load_log.read().agg(F.max_by("last_processed_key", "load_id")).scalar()
     load = Load(warehouse, now)
 
-    keys = materialize(backlog.select("file_key"), "backlog")
+    keys = materialize(waiting(files, handled_files(warehouse)).select("file_key"), "backlog")
     queue = number_rows(keys, [], ["file_key"], "place").withColumn("batch_no", F.ceil(F.col("place") / batch_size))
     if max_batches is not None:
         queue = queue.where(F.col("batch_no") <= max_batches)
-        backlog = backlog.join(queue, "file_key", "left_semi")
-    checked = materialize(load.stamp(with_status(backlog.join(queue, "file_key")), F.col("batch_no")), "load")
+    checked = materialize(load.stamp(with_status(files.join(queue, "file_key")), F.col("batch_no")), "load")
     load.store(checked)
 
     batches = checked.groupBy("batch_no", "load_id").agg(

@@ -15,10 +15,10 @@ from clinlake.ingest.layout import BUNDLE_PREFIX, UPLOAD_MARKER, file_key, is_js
 from clinlake.ingest.redaction import count_patient_items, rewrite_patients
 from clinlake.ingest.results import JobResult, report
 from clinlake.ingest.screening import quarantine_rejected, rejected_text, with_verdict
-from clinlake.operators.joins import lookup
-from clinlake.sources.files import write_files
+from clinlake.operators.joins import lookup, union_all
+from clinlake.sources.files import with_text, write_files
 from clinlake.sources.hadoop import Folder
-from clinlake.sources.inputs import is_packed, read_landing
+from clinlake.sources.inputs import is_packed, list_landing
 
 DEFAULT_METADATA = {"source": "export", "version": "1.0"}
 
@@ -37,7 +37,7 @@ class Transform:
 
 def pending_files(landing: DataFrame, marked_elsewhere: DataFrame | None = None) -> DataFrame:
     """The JSON files of folders that have no upload marker, whatever their age."""
-    listings = landing if marked_elsewhere is None else landing.unionByName(marked_elsewhere)
+    listings = landing if marked_elsewhere is None else union_all([landing, marked_elsewhere])
     marked = listings.where(F.col("file_name") == UPLOAD_MARKER).select("folder")
     return lookup(landing.where(is_json()), marked, "folder", "left_anti")
 
@@ -61,8 +61,9 @@ def upload_folders(
     if markers is None and is_packed(landing):
         raise ValueError("a packed landing store needs a separate place for its markers")
     now = (now or utc_now()).astimezone(timezone.utc)
-    marked_elsewhere = read_landing(spark, markers) if markers and Folder(spark, markers).exists() else None
-    files = pending_files(read_landing(spark, landing), marked_elsewhere).withColumn("object_key", file_key(prefix))
+    marked_elsewhere = list_landing(spark, markers) if markers and Folder(spark, markers).exists() else None
+    pending = pending_files(list_landing(spark, landing), marked_elsewhere)
+    files = with_text(pending).withColumn("object_key", file_key(prefix))
     receipts = _deliver(files, bucket) if transform is None else _deliver_transformed(files, bucket, transform, now)
 
     folders = receipts.groupBy("folder").agg(F.count("object_key").alias("folder_files"), F.count("error").alias("errors"))

@@ -69,17 +69,18 @@ def daily_items(fct_encounters: DataFrame, stg_procedures: DataFrame, stg_immuni
 
 @dataclass(frozen=True)
 class CostModel:
-    """The `prices` by item, and the `baseline` to beat: the median cost of the visits that it learned from."""
+    """The `fee` for any day, the `prices` by item, and the `baseline` to beat: the median cost in training."""
 
+    fee: float
     prices: dict[str, float]
     baseline: float
 
     @classmethod
     def train(cls, visits: DataFrame, items: DataFrame) -> CostModel:
         """Learn from `billed_visits` and their `daily_items`. Without visits everything is free."""
-        baseline = visits.agg(F.percentile_approx("actual_cost", 0.5)).first()[0]
+        baseline, typical = visits.agg(F.percentile_approx("actual_cost", 0.5), F.exp(F.avg(F.log("actual_cost")))).first()
         if baseline is None:
-            return cls({}, 0.0)
+            return cls(0.0, {}, 0.0)
         billed = items.join(visits.groupBy(*_DAY).agg(F.max("actual_cost").alias("label")), _DAY)
         most_common = billed.groupBy("item").count().orderBy(F.desc("count"), "item").limit(PRICED_ITEMS)
         priced = [row.item for row in most_common.collect()]
@@ -91,10 +92,11 @@ class CostModel:
         )
         quantities = F.transform(price_list, lambda item: F.coalesce(F.try_element_at("basket", item), F.lit(0.0)))
         # Expensive days vary more; without weights they alone would decide the prices.
-        weight = baseline / (F.col("label") + baseline)
+        weight = typical / (F.col("label") + typical)
         examples = project(baskets, features=array_to_vector(quantities), label="label", weight=weight)
-        fitted = LinearRegression(solver="normal", fitIntercept=False, regParam=1.0, weightCol="weight").fit(examples)
-        return cls({item: round(float(price), 2) for item, price in zip(priced, fitted.coefficients)}, baseline)
+        fitted = LinearRegression(solver="normal", regParam=1.0, weightCol="weight").fit(examples)
+        prices = {item: round(float(price), 2) for item, price in zip(priced, fitted.coefficients)}
+        return cls(round(fitted.intercept, 2), prices, baseline)
 
     @classmethod
     def load(cls, table: Table) -> CostModel:
@@ -103,13 +105,14 @@ class CostModel:
 
     def save(self, table: Table) -> None:
         """Store the model as one row."""
-        table.replace(literal_rows(table.spark, [vars(self)], "prices map<string, double>, baseline double"))
+        table.replace(literal_rows(table.spark, [vars(self)], "fee double, prices map<string, double>, baseline double"))
 
     def predict(self, visits: DataFrame, items: DataFrame) -> DataFrame:
         """Add `predicted_cost`, which is never null or negative, to rows that have a `patient_id` and a `day`."""
         price = F.try_element_at(literal(self.prices, "map<string, double>"), "item")
-        bills = items.groupBy(*_DAY).agg(F.round(F.sum(F.col("quantity") * price), 2).alias("predicted_cost"))
-        return lookup(visits, bills, _DAY).withColumn("predicted_cost", F.greatest("predicted_cost", F.lit(0.0)))
+        bills = items.groupBy(*_DAY).agg(F.sum(F.col("quantity") * price).alias("bill"))
+        predicted = F.greatest(F.round(F.coalesce("bill", F.lit(0.0)) + self.fee, 2), F.lit(0.0))
+        return lookup(visits, bills, _DAY).withColumn("predicted_cost", predicted).drop("bill")
 
     def median_errors(self, predicted: DataFrame) -> tuple[float | None, float | None]:
         """The median absolute error of the predictions, and that of always predicting the baseline."""

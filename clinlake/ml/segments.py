@@ -61,7 +61,7 @@ class SegmentModel:
         arranged = profiles.repartition(math.ceil(count / _PATIENTS_PER_TASK), "patient_id").sortWithinPartitions("patient_id")
         points = project(arranged, features=array_to_vector(scaling.standardised())).persist()
         try:
-            fits = [KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(points) for seed in range(STARTS)]
+            fits = [KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, solver="row").fit(points) for seed in range(STARTS)]
         finally:
             points.unpersist()
         best = min(fits, key=lambda fit: round(fit.summary.trainingCost / count, 8))

@@ -13,17 +13,13 @@ _QUARANTINE = "file_key string, file_text string, loaded_at timestamp, s3_last_m
 
 
 class Warehouse:
-    """The tables under `root`. Each is created by its first write.
+    """The tables under `root`. Each is created by its first write."""
 
-    To take over from an earlier loader, name its raw table and load log as origins. The warehouse continues from
-    a copy of them that shares their files, and leaves the originals as they are.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, raw_origin: str | None = None, log_origin: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = prepare(spark)
         self.root = root
-        self.raw = Table(spark, f"{root}/raw/{catalog.RAW}", f"{inputs.RAW_BUNDLES}, load_id bigint", raw_origin)
-        self.load_log = Table(spark, f"{root}/raw/load_watermark", inputs.LOAD_LOG, log_origin)
+        self.raw = Table(spark, f"{root}/raw/{catalog.RAW}", f"{inputs.RAW_BUNDLES}, load_id bigint")
+        self.load_log = Table(spark, f"{root}/raw/load_watermark", inputs.LOAD_LOG)
         self.quarantine = Table(spark, f"{root}/raw/quarantine", _QUARANTINE)
         self.run_results = Table(spark, f"{root}/logs/run_results", inputs.RUN_RESULTS)
         self._tables = {
@@ -33,6 +29,11 @@ class Warehouse:
             "run_results": self.run_results,
         }
 
+    def adopt(self, raw: str, load_log: str) -> None:
+        """Take over from an earlier loader: continue from copies of its raw table and log that share their files."""
+        self.raw.adopt(raw)
+        self.load_log.adopt(load_log)
+
     def table(self, name: str) -> Table:
         """A table of the catalog, or one of the loader's and the transform's own."""
         if name not in self._tables:

@@ -64,11 +64,13 @@ class Dataset:
 
     def warehouse(self, location: str | None) -> Warehouse:
         """A warehouse at `output(location)` whose raw table and load log start as copies of the dataset's."""
-        return Warehouse(self.spark, self.output(location), self.location(catalog.RAW), self.location("load_watermark"))
+        warehouse = Warehouse(self.spark, self.output(location))
+        warehouse.adopt(self.location(catalog.RAW), self.location("load_watermark"))
+        return warehouse
 
     def store(self, name: str, location: str | None) -> DataFrame:
-        """Bring one table of the `warehouse` up to date, by a merge if it is incremental, and read it back."""
-        table = self.warehouse(location).table(name)
+        """Bring one stored table up to date, by a merge if it is incremental, and read it back."""
+        table = Warehouse(self.spark, self.output(location)).table(name)
         flattener = catalog.STAGING.get(name)
         if flattener and flattener.incremental:
             table.merge(changes_since_watermark(table, flattener, self.read(catalog.RAW)))

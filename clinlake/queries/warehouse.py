@@ -92,7 +92,8 @@ def refresh_staging_incrementally(
 def merge_prior_conditions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge newly loaded diagnoses into a copy of an earlier release's table, updating its columns."""
     data = Dataset(spark, data_dir)
-    table = KeyedTable(spark, f"{data.output(output)}/conditions", origin=data.location("prior_conditions"))
+    table = KeyedTable(spark, f"{data.output(output)}/conditions")
+    table.adopt(data.location("prior_conditions"))
     return incremental.upgrade_conditions(table, data.read("fhir_bundles"))
 
 

@@ -2,7 +2,8 @@
 
 Spark's file sources pass over empty files and names that start with `.` or `_`, and its writers choose their own
 file names. Landing folders and buckets need all of these, so the file access goes through Arrow's file systems
-(local or mounted, HDFS, S3, GCS, Azure). A file's `key` is its path below the root.
+(local or mounted, HDFS, S3, GCS, Azure). A file's `key` is its path below the root. Modification times are read
+in whole milliseconds, as Spark's own sources report them.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinlake.operators.columns import project
+from clinlake.operators.joins import union_all
 from clinlake.sources.hadoop import Folder
 from clinlake.sources.scratch import materialize
 
@@ -41,9 +44,9 @@ def _open_root(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"s3:{rest}" if scheme in ("s3a", "s3n") else uri)
 
 
-def _each(files: fs.FileSystem, request: Callable, *arguments: Iterable) -> list:
+def _each(is_local: bool, request: Callable, *arguments: Iterable) -> list:
     """Make one request per row, overlapping them where each one waits for a network."""
-    if isinstance(files, fs.LocalFileSystem):
+    if is_local:
         return list(map(request, *arguments))
     with ThreadPoolExecutor(_REQUESTS_IN_FLIGHT) as pool:
         return list(pool.map(request, *arguments))
@@ -57,7 +60,8 @@ def _list_children(folders: DataFrame, uri: str) -> DataFrame:
             return files.get_file_info(fs.FileSelector(f"{root}/{key}".rstrip("/"), allow_not_found=True))
 
         for batch in batches:
-            found = [info for infos in _each(files, list_one, batch["key"].to_pylist()) for info in infos]
+            listings = _each(files.type_name == "local", list_one, batch["key"].to_pylist())
+            found = [info for listing in listings for info in listing]
             yield pa.record_batch(
                 {
                     "key": pa.array([info.path[len(root) + 1 :] for info in found], pa.string()),
@@ -70,44 +74,57 @@ def _list_children(folders: DataFrame, uri: str) -> DataFrame:
     return folders.select("key").mapInArrow(children, _LISTING)
 
 
-def _list_files(spark: SparkSession, uri: str, under: str) -> tuple[DataFrame, int]:
-    """List a tree level by level, each level's folders in parallel. Also says what reading it all weighs."""
+def list_files(spark: SparkSession, root: str, under: str = "") -> DataFrame:
+    """Every file in the folder `under` of a tree: its `key`, `modified_at`, and a `file_ref` for `with_text`.
+
+    The tree is listed now, level by level, each level's folders in parallel.
+    """
+    uri = Folder(spark, root).uri()
     folders = spark.range(1, numPartitions=1).select(F.lit(under.strip("/")).alias("key"))
-    listed, weight = None, 0
+    levels = []
     while True:
-        level = materialize(_list_children(folders, uri), "listing")
-        found = level.where(~F.col("is_folder"))
-        listed = found if listed is None else listed.unionByName(found)
-        subfolders, level_weight = level.agg(F.count_if("is_folder"), F.sum(F.col("size") + _BYTES_PER_OPEN)).first()
-        weight += level_weight or 0
-        if not subfolders:
-            return listed, weight
-        folders = level.where("is_folder").repartition(math.ceil(subfolders / _FOLDERS_PER_TASK), "key")
+        levels.append(materialize(_list_children(folders, uri), "listing"))
+        folders = levels[-1].where("is_folder")
+        if not (count := folders.count()):
+            break
+        folders = folders.repartition(math.ceil(count / _FOLDERS_PER_TASK), "key")
+    return project(
+        union_all(levels).where(~F.col("is_folder")),
+        key="key",
+        modified_at=F.timestamp_millis("modified_millis"),
+        file_ref=F.struct(F.lit(uri).alias("root"), "key", "size"),
+    )
 
 
-def read_files(spark: SparkSession, root: str, under: str = "") -> DataFrame:
-    """Every file in the folder `under` of a tree, as `key`, `modified_at` and `file_text`.
+def _read_contents(roots: pa.Array, keys: pa.Array) -> pa.Array:
+    trees = {root: _open_root(root) for root in roots.unique().to_pylist()}
 
-    The tree is listed now. A file is opened only if its text is still needed after filters and semi or anti joins.
-    Times are in whole milliseconds, as Spark's own file sources report them.
-    """
-    uri = Folder(spark, root).uri()
+    def read_one(root: str, key: str) -> bytes:
+        files, base = trees[root]
+        with files.open_input_stream(f"{base}/{key}", compression=None) as stream:
+            return stream.read()
 
-    def content(keys: pa.Array) -> pa.Array:
-        files, base = _open_root(uri)
+    is_local = all(files.type_name == "local" for files, _ in trees.values())
+    return pa.array(_each(is_local, read_one, roots.to_pylist(), keys.to_pylist()), pa.binary())
 
-        def read_one(key: str) -> bytes:
-            with files.open_input_stream(f"{base}/{key}", compression=None) as stream:
-                return stream.read()
 
-        return pa.array(_each(files, read_one, keys.to_pylist()), pa.binary())
+def with_text(listed: DataFrame) -> DataFrame:
+    """Replace each `file_ref` by the `file_text` that it stands for; rows that have their text stay as they are.
+
+    Narrow a listing down first, and only the files that remain are opened.
+    """
+    if "file_ref" not in listed.columns:
+        return listed
+    wanted = materialize(listed, "wanted")
+    weight = wanted.agg(F.sum(F.col("file_ref.size") + _BYTES_PER_OPEN)).first()[0] or 1
+    content = F.arrow_udf(_read_contents, "binary")("file_ref.root", "file_ref.key")
+    spread = wanted.repartition(math.ceil(weight / _BYTES_PER_TASK), "file_ref.key")
+    return spread.withColumn("file_text", content.cast("string")).drop("file_ref")
 
-    listed, weight = _list_files(spark, uri, under)
-    return listed.repartition(max(1, math.ceil(weight / _BYTES_PER_TASK)), "key").select(
-        "key",
-        F.timestamp_millis("modified_millis").alias("modified_at"),
-        F.arrow_udf(content, "binary")("key").cast("string").alias("file_text"),
-    )
+
+def _write_bytes(files: fs.FileSystem, path: str, content: bytes) -> None:
+    with files.open_output_stream(path, compression=None) as stream:
+        stream.write(content)
 
 
 def _put(files: fs.FileSystem, root: str, key: str, content: bytes, modified_micros: int | None) -> None:
@@ -119,16 +136,19 @@ def _put(files: fs.FileSystem, root: str, key: str, content: bytes, modified_mic
         if existing.is_file and existing.mtime_ns // 1000 >= modified_micros:
             return
     # An object store shows an upload only when it is complete; a file system needs a rename for that.
-    renames = files.type_name in ("local", "hdfs")
-    target = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.partial" if renames else path
-    if renames:
-        files.create_dir(posixpath.dirname(path))
-    with files.open_output_stream(target, compression=None) as stream:
-        stream.write(content)
-    if modified_micros is not None and files.type_name == "local":
-        os.utime(target, ns=(modified_micros * 1000, modified_micros * 1000))
-    if renames:
-        files.move(target, path)
+    if files.type_name not in ("local", "hdfs"):
+        _write_bytes(files, path, content)
+        return
+    partial = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.partial"
+    files.create_dir(posixpath.dirname(path))
+    _write_bytes(files, partial, content)
+    try:
+        if modified_micros is not None and files.type_name == "local":
+            os.utime(partial, ns=(modified_micros * 1000, modified_micros * 1000))
+        files.move(partial, path)
+    except OSError:
+        files.delete_file(partial)
+        raise
 
 
 def write_files(
@@ -157,7 +177,8 @@ def write_files(
                 return str(error)
             return None
 
-        return pa.array(_each(files, write_one, keys.to_pylist(), contents.to_pylist(), times.to_pylist()), pa.string())
+        arguments = keys.to_pylist(), contents.to_pylist(), times.to_pylist()
+        return pa.array(_each(files.type_name == "local", write_one, *arguments), pa.string())
 
     micros = F.lit(None).cast("bigint") if modified_at is None else F.unix_micros(modified_at)
     error = F.arrow_udf(put, "string").asNondeterministic()(key, text.cast("binary"), micros)

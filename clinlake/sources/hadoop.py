@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -30,9 +32,15 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, failing if it exists."""
-        self._files.create(self._path.suffix(f"/{name}"), False).close()
+    def write_text(self, name: str, text: str = "") -> None:
+        """Create a small file, failing if it exists."""
+        with closing(self._files.create(self._path.suffix(f"/{name}"), False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._path.suffix(f"/{name}"))) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application exits."""

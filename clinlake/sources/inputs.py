@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.session import prepare
-from clinlake.sources.files import read_files
+from clinlake.sources.files import list_files, with_text
 from clinlake.sources.hadoop import Folder
 
 RAW_BUNDLES = (
@@ -55,27 +55,32 @@ def spread_if_small(scan: DataFrame) -> DataFrame:
     return scan.repartition(spark.sparkContext.defaultParallelism) if size in _SMALL_TABLE_BYTES else scan
 
 
-def read_bucket(spark: SparkSession, location: str, prefix: str = "") -> DataFrame:
-    """The objects of a bucket whose key starts with `prefix`."""
+def list_bucket(spark: SparkSession, location: str, prefix: str = "") -> DataFrame:
+    """The objects of a bucket whose key starts with `prefix`, for `with_text` to open."""
     if is_packed(location):
         objects = read_parquet(spark, location, BUCKET_OBJECTS)
     else:
-        tree = read_files(prepare(spark), location, under=posixpath.dirname(prefix))
-        objects = tree.toDF("object_key", "last_modified", "file_text")
+        tree = list_files(prepare(spark), location, under=posixpath.dirname(prefix))
+        objects = tree.withColumnsRenamed({"key": "object_key", "modified_at": "last_modified"})
     return objects.where(F.col("object_key").startswith(prefix))
 
 
-def read_landing(spark: SparkSession, location: str) -> DataFrame:
-    """The files of a landing store, laid out as `<folder>/<file name>`."""
+def list_landing(spark: SparkSession, location: str) -> DataFrame:
+    """The files of a landing store, laid out as `<folder>/<file name>`, for `with_text` to open."""
     if is_packed(location):
         return read_parquet(spark, location, LANDING_FILES)
     pieces = F.split("key", "/", 2)
-    in_folders = read_files(prepare(spark), location).where(F.col("key").contains("/"))
+    in_folders = list_files(prepare(spark), location).where(F.col("key").contains("/"))
     return in_folders.select(
-        F.get(pieces, 0).alias("folder"), F.get(pieces, 1).alias("file_name"), "modified_at", "file_text"
+        F.get(pieces, 0).alias("folder"), F.get(pieces, 1).alias("file_name"), "modified_at", "file_ref"
     )
 
 
+def read_landing(spark: SparkSession, location: str) -> DataFrame:
+    """All files of a landing store with their text."""
+    return with_text(list_landing(spark, location))
+
+
 def read_exports(spark: SparkSession, location: str) -> DataFrame:
     """The files that export runs left, laid out as `<run id>/<file name>`."""
     if is_packed(location):

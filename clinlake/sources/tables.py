@@ -17,39 +17,35 @@ from pyspark.sql.types import StructType
 from clinlake.operators.latest import latest
 from clinlake.sources.hadoop import Folder
 
+_ORIGIN = "000000000-origin"
 _WHOLE = "whole"
 _ADDED = "added"
 
 
 class Table:
-    """A table that is replaced whole or appended to.
+    """A table that is replaced whole or appended to. With a `schema` it reads as empty before its first write."""
 
-    With a `schema` it reads as empty before its first write. `origin` names existing Parquet data that the table
-    starts out as a copy of; that data is read in place and never written.
-    """
-
-    def __init__(
-        self, spark: SparkSession, location: str, schema: StructType | str | None = None, origin: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, location: str, schema: StructType | str | None = None):
         self.spark = spark
         self.location = location
         self._schema = schema
-        self._origin = origin
         self._commits = Folder(spark, f"{location}/_commits")
 
+    def adopt(self, origin: str) -> None:
+        """Start a new table as a copy of existing Parquet data, whose files it shares and never writes to."""
+        if not self.exists():
+            self._commits.write_text(_ORIGIN, Folder(self.spark, origin).uri())
+
     def folders(self) -> list[str]:
         """The Parquet folders that make up the table now, oldest first."""
-        current = [self._origin] if self._origin else []
-        for name in self._commits.names():
-            if name.endswith(_WHOLE):
-                current = []
-            current.append(f"{self.location}/{name}")
-        return current
+        names = self._commits.names()
+        start = max((index for index, name in enumerate(names) if name.endswith(_WHOLE)), default=0)
+        return [self._commits.read_text(name) if name == _ORIGIN else f"{self.location}/{name}" for name in names[start:]]
 
     def superseded_folders(self) -> list[str]:
         """Folders that a later write replaced, for the storage's own clean-up once their readers are done."""
-        current = set(self.folders())
-        return [folder for name in self._commits.names() if (folder := f"{self.location}/{name}") not in current]
+        written = {f"{self.location}/{name}" for name in self._commits.names() if name != _ORIGIN}
+        return sorted(written - set(self.folders()))
 
     def exists(self) -> bool:
         """Whether anything was stored yet."""
@@ -81,7 +77,7 @@ class Table:
         name = f"{len(self._commits.names()) + 1:09d}-{uuid.uuid4().hex[:8]}-{kind}"
         folder = f"{self.location}/{name}"
         rows.write.parquet(folder)
-        self._commits.touch(name)
+        self._commits.write_text(name)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -99,10 +95,9 @@ class KeyedTable(Table):
         location: str,
         key: Sequence[str] = ("id",),
         version: Sequence[str] = (),
-        origin: str | None = None,
         fold_after: int = 16,
     ):
-        super().__init__(spark, location, origin=origin)
+        super().__init__(spark, location)
         self.key = list(key)
         self._version = list(version)
         self._fold_after = fold_after
