@@ -23,7 +23,7 @@ from clinlake.models.declarations import evaluate
 from clinlake.plans import catalog
 from clinlake.plans.refresh import refresh_warehouse
 from clinlake.plans.snapshots import snapshot_patients
-from clinlake.plans.steps import Outcome
+from clinlake.plans.steps import Outcome, record_outcomes
 from clinlake.plans.transform import run_transform
 from clinlake.plans.warehouse import Warehouse
 from clinlake.quality import data_tests, integrity, loads, runs
@@ -243,7 +243,9 @@ def _audit(spark: SparkSession, args: Namespace) -> bool:
     warehouse.test_results("unbalanced_claims").replace(evaluate(data_tests.unbalanced_claims, warehouse.read))
     _deliver(integrity.check_foreign_keys(warehouse.read, warehouse.test_results("orphan_rows")))
     _deliver(integrity.null_rates(warehouse.read))
-    return _step_errors(data_tests.run_data_tests(warehouse, warehouse.read))
+    tested = data_tests.run_data_tests(warehouse, warehouse.read)
+    record_outcomes(warehouse, tested)
+    return _step_errors(tested)
 
 
 @_command("status", _BUCKET, _WAREHOUSE)

@@ -55,7 +55,21 @@ class Definitions:
     elements: DataFrame
     complete: bool
 
-    def members(self) -> DataFrame:
+    def types(self) -> DataFrame:
+        """One row per `owner` type: what is `defined` under each JSON name, its `constraints`, and if it `is_kind`.
+
+        The constraints are its required elements and its choices, each with the `names` that it may go by.
+        """
+        per_element = self._members().groupBy("owner", "element", "required")
+        entries = per_element.agg(F.collect_list(F.struct("name", F.struct("type", "repeats", "codes"))).alias("forms"))
+        constraint = F.struct("element", "required", F.col("forms.name").alias("names"))
+        return entries.groupBy("owner").agg(
+            F.map_from_entries(F.flatten(F.collect_list("forms"))).alias("defined"),
+            F.collect_list(F.when(F.col("required") | (F.size("forms") > 1), constraint)).alias("constraints"),
+            F.bool_or(F.col("element") == "resourceType").alias("is_kind"),
+        )
+
+    def _members(self) -> DataFrame:
         """One row per `owner` type and JSON `name`; a choice such as `value[x]` has one for each of its types."""
         element, data_type = F.substring_index("path", ".", -1), F.col("data_type")
         suffix = F.concat(F.upper(F.left(data_type, F.lit(1))), F.substr(data_type, F.lit(2)))

@@ -1,7 +1,7 @@
-"""Walk all documents one level of nesting at a time, joining each level to the element definitions.
+"""Walk all documents one level of nesting at a time, joining each level's objects to the definition of their type.
 
-A row is either a finding, which has a `rule`, or an object that still has to be opened. The definitions are small
-enough for Spark to broadcast, so the walk shuffles nothing. Invariants and the targets of references are not checked.
+The definitions are small enough for Spark to broadcast, so the walk shuffles nothing, and it goes on for as long
+as any document nests. Invariants and the targets of references are not checked.
 """
 
 from __future__ import annotations
@@ -9,165 +9,61 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.conformance.definitions import PRIMITIVES, Definitions
-from clinlake.functions.documents import get, is_object, members, parse, record, text
+from clinlake.conformance.definitions import Definitions
+from clinlake.conformance.rules import check_object, step
+from clinlake.functions.documents import is_object, let, members, parse, text
 from clinlake.ingest.layout import is_json
 from clinlake.operators.columns import with_column_once
 from clinlake.operators.joins import union_all
-from clinlake.sources.literals import literal
 from clinlake.sources.scratch import materialize
 
-# The objects still open are stored after this many levels, which keeps the plan short however deep documents nest.
-_LEVELS_PER_PASS = 2
+# What is still open is stored after this many levels, which keeps the plan short however deep documents nest.
+_LEVELS_PER_PASS = 6
 _PLACE = ("folder", "file_name", "resource_type", "resource_id", "path")
 
 
-def _json_type(value: str) -> Column:
-    scalar = F.schema_of_variant(value)
-    return (
-        F.when(is_object(value), "object")
-        .when(F.isnull(text(value)), "null")
-        .when(scalar.isin("STRING", "BOOLEAN"), F.lower(scalar))
-        .when(scalar.startswith("ARRAY"), "array")
-        .otherwise("number")
+def _documents(landing: DataFrame) -> DataFrame:
+    """Each file as a resource to check, or as a finding if it is no JSON object."""
+    parsed = with_column_once(landing.where(is_json()), "parsed", parse("file_text"))
+    root = (
+        F.when(F.isnull("parsed"), step(None, rule="not_json", detail="the text is not one JSON value"))
+        .when(~is_object("parsed"), step(None, rule="type", detail="expected a resource"))
+        .otherwise(step(None, type="Resource", value=F.col("parsed")))
     )
+    nothing = F.lit(None).cast("string")
+    placed = parsed.withColumns({"resource_type": nothing, "resource_id": nothing, "path": F.lit("$"), "root": root})
+    return placed.select(*_PLACE, "root.*")
 
 
-def _is_well_formed(value: Column, data_type: Column) -> Column:
-    matches = F.coalesce(
-        *(F.when(data_type == name, value.rlike(rf"\A(?:{form})\z")) for name, (_, form) in PRIMITIVES.items())
-    )
-    exists = (
-        F.when(data_type.isin("date", "dateTime", "instant"), F.isnotnull(F.left(value, F.lit(10)).try_cast("date")))
-        .when(data_type.isin("integer", "unsignedInt", "positiveInt"), F.isnotnull(value.try_cast("int")))
-        .otherwise(True)
-    )
-    return matches & exists
-
-
-class _Walk:
-    """The steps from the objects of one level to those of the next."""
-
-    def __init__(self, definitions: Definitions):
-        self._complete = F.lit(definitions.complete)
-        self._members = materialize(definitions.members(), "members")
-        # Presence needs checking only for required elements and for choices, of which one form is allowed.
-        constrained = F.when(F.col("required") | (F.size("names") > 1), F.struct("element", "required", "names"))
-        self._owners = materialize(
-            self._members.groupBy("owner", "element", "required")
-            .agg(F.collect_list("name").alias("names"))
-            .groupBy("owner")
-            .agg(
-                F.collect_list(constrained).alias("constraints"),
-                F.bool_or(F.col("element") == "resourceType").alias("is_kind"),
-            ),
-            "owners",
-        )
-        self._verdict = self._value_verdict()
-
-    @staticmethod
-    def _value_verdict() -> dict[str, Column]:
-        carriers = literal({name: carrier for name, (carrier, _) in PRIMITIVES.items()}, "map<string, string>")
-        found, value = F.col("json_type"), text("value")
-        rule = (
-            F.when(found != F.coalesce(F.try_element_at(carriers, "type"), F.lit("object")), "type")
-            .when(found == "object", None)
-            .when(~_is_well_formed(value, F.col("type")), "format")
-            .when(~F.array_contains("codes", value), "code")
-        )
-        shown = F.when(found.isin("object", "array", "null"), found).otherwise(F.to_json("value"))
-        detail = F.format_string("expected %s, found %s", F.coalesce(F.array_join("codes", " | "), "type"), shown)
-        return {"rule": F.coalesce("rule", rule), "detail": F.coalesce("detail", detail)}
-
-    def judge(self, values: DataFrame) -> DataFrame:
-        """Check each `value` against its `type` and `codes`, and keep the findings and the objects."""
-        judged = with_column_once(values, "json_type", _json_type("value")).withColumns(self._verdict)
-        is_open = F.isnull("rule") & (F.col("json_type") == "object")
-        return judged.where(F.isnotnull("rule") | is_open).select(
-            *_PLACE, "rule", "detail", "type", F.when(is_open, F.col("value")).alias("value")
+def _steps(complete: bool) -> Column:
+    """The steps of a row that was joined to its type. A finding passes through."""
+    unknown = F.when(F.isnull("owner") | F.lit(complete), "unknown_kind").otherwise("unchecked_kind")
+    is_unknown_kind = (F.col("type") == "Resource") & ~F.coalesce("is_kind", F.lit(False))
+    return (
+        F.when(F.isnotnull("rule"), F.array(step(None, rule=F.col("rule"), detail=F.col("detail"))))
+        .when(is_unknown_kind, F.array(step(None, rule=unknown, detail="the definitions have no such kind")))
+        .when(
+            F.isnotnull("defined"),
+            let(members("value"), lambda found: check_object(found, F.col("defined"), F.col("constraints"), complete)),
         )
+    )
 
-    def descend(self, rows: DataFrame) -> DataFrame:
-        """Replace each object by its findings and the objects in it. Earlier findings pass through."""
-        return self.judge(self._values(self._opened(rows)))
-
-    def _opened(self, rows: DataFrame) -> DataFrame:
-        """One row per member of each object, and per constraint that its set of members breaks."""
-
-        def child(name: Column, value: Column | None = None, rule: Column | None = None, detail: Column | None = None) -> Column:
-            return record({"name": name, "value": F.lit(value), "rule": F.lit(rule), "detail": F.lit(detail)})
-
-        def broken(constraint: Column) -> Column:
-            given = F.filter(
-                constraint["names"],
-                lambda name: F.arrays_overlap(F.array(name, F.concat(F.lit("_"), name)), F.map_keys("members")),
-            )
-            missing = child(constraint["element"], rule=F.lit("required"), detail=F.lit("missing"))
-            several = child(constraint["element"], rule=F.lit("cardinality"), detail=F.array_join(given, " and "))
-            return F.when(F.size(given) > 1, several).when(constraint["required"] & (F.size(given) == 0), missing)
-
-        is_resource = F.isnull("rule") & (F.col("type") == "Resource")
-        kind, itself = text("value", "resourceType"), F.lit(None)
-        objects = rows.withColumns(
-            {
-                "owner": F.when(is_resource, kind).otherwise(F.col("type")),
-                "resource_type": F.when(is_resource, kind).otherwise(F.col("resource_type")),
-                "resource_id": F.when(is_resource, text("value", "id")).otherwise(F.col("resource_id")),
-                "members": members("value"),
-            }
-        ).join(self._owners, "owner", "left")
-        unknown = F.when(self._complete | F.isnull("owner"), "unknown_kind").otherwise("unchecked_kind")
-        children = (
-            F.when(F.isnotnull("rule"), F.array(child(itself, rule=F.col("rule"), detail=F.col("detail"))))
-            .when(
-                is_resource & ~F.coalesce("is_kind", F.lit(False)),
-                F.array(child(itself, rule=unknown, detail=F.lit("the definitions have no such kind of resource"))),
-            )
-            .otherwise(
-                F.concat(
-                    F.transform(F.map_entries("members"), lambda member: child(member["key"], member["value"])),
-                    F.array_compact(F.transform(F.coalesce("constraints", F.array()), broken)),
-                )
-            )
-        )
-        return objects.select(*_PLACE, "owner", F.col("constraints.element").alias("constrained"), F.inline(children))
 
-    def _values(self, opened: DataFrame) -> DataFrame:
-        """One row per value of each defined member, or a finding if the member is unknown or wrongly repeated."""
-        name, repeats, listed = F.col("name"), F.col("repeats"), F.col("listed")
-        defined = with_column_once(
-            opened.join(self._members, ["owner", "name"], "left"), "listed", get("value", as_type="array<variant>")
-        )
-        is_other_choice = F.exists(
-            "constrained", lambda element: element.endswith("[x]") & name.startswith(F.replace(element, F.lit("[x]")))
-        )
+def _descend(objects: DataFrame, types: DataFrame, steps: Column) -> DataFrame:
+    """Replace each object by its findings and the objects in it."""
 
-        def finding(rule: str, detail: str) -> Column:
-            return record({"rule": F.lit(rule), "detail": F.lit(detail)})
-
-        # A name that starts with an underscore carries the extensions of a primitive.
-        is_unknown = repeats.isNull() & ~name.startswith("_") & (self._complete | is_other_choice)
-        checked = defined.withColumn(
-            "finding",
-            F.when(F.isnotnull("rule"), F.struct("rule", "detail"))
-            .when(is_unknown, finding("unknown_element", "the definitions have no such element"))
-            .when(repeats & listed.isNull(), finding("cardinality", "expected an array"))
-            .when(repeats & (F.size(listed) == 0), finding("cardinality", "an array must not be empty"))
-            .when(~repeats & listed.isNotNull(), finding("cardinality", "expected one value, found an array")),
-        ).where(F.isnotnull("finding") | repeats.isNotNull())
-
-        is_list = F.isnull("finding") & repeats
-        values = checked.select(
-            *_PLACE,
-            "name",
-            "type",
-            "codes",
-            "finding.*",
-            is_list.alias("is_list"),
-            F.posexplode(F.when(is_list, listed).otherwise(F.array("value"))).alias("position", "value"),
-        )
-        step = F.when(F.col("is_list"), F.concat("name", F.lit("["), "position", F.lit("]"))).otherwise(name)
-        return values.withColumn("path", F.concat_ws(".", "path", step))
+    def own(element: str, inherited: str) -> Column:
+        return F.when(F.col("type") == "Resource", text("value", element)).otherwise(F.col(inherited))
+
+    opened = objects.withColumns(
+        {
+            "owner": own("resourceType", "type"),
+            "resource_type": own("resourceType", "resource_type"),
+            "resource_id": own("id", "resource_id"),
+        }
+    )
+    children = opened.join(types, "owner", "left").select(*_PLACE, F.inline(steps))
+    return children.withColumn("path", F.concat_ws(".", "path", "name")).drop("name")
 
 
 def conformance_findings(landing: DataFrame, definitions: Definitions) -> DataFrame:
@@ -176,25 +72,13 @@ def conformance_findings(landing: DataFrame, definitions: Definitions) -> DataFr
     The rules are `not_json`, `required`, `cardinality`, `type`, `format`, `code`, `unknown_element` and
     `unknown_kind`. A resource that incomplete definitions know nothing about is reported as `unchecked_kind`.
     """
-    walk = _Walk(definitions)
-    nothing = F.lit(None).cast("string")
-    documents = with_column_once(landing.where(is_json()), "value", parse("file_text")).withColumns(
-        {
-            "resource_type": nothing,
-            "resource_id": nothing,
-            "path": F.lit("$"),
-            "type": F.lit("Resource"),
-            "codes": F.lit(None).cast("array<string>"),
-            "rule": F.when(F.isnull("value"), "not_json"),
-            "detail": F.when(F.isnull("value"), "the text is not one JSON value"),
-        }
-    )
-    rows, findings = walk.judge(documents), []
+    types, steps = materialize(definitions.types(), "types"), _steps(definitions.complete)
+    objects, findings = _documents(landing), []
     while True:
         for _ in range(_LEVELS_PER_PASS):
-            rows = walk.descend(rows)
-        stored = materialize(rows.withColumn("value", F.to_json("value")), "conformance")
-        findings.append(stored.dropna(subset="rule").select(*_PLACE, "rule", "detail"))
-        rows = stored.where(F.isnull("rule")).withColumn("value", F.parse_json("value"))
-        if rows.isEmpty():
+            objects = _descend(objects, types, steps)
+        level = materialize(objects, "conformance")
+        findings.append(level.dropna(subset="rule").select(*_PLACE, "rule", "detail"))
+        objects = level.where(F.isnull("rule"))
+        if objects.isEmpty():
             return union_all(findings)

@@ -58,9 +58,11 @@ def land_exports(exports: DataFrame, store: str) -> JobResult:
     The rows say where each file went. Runs without a patient file are set aside.
     """
     runs = export_runs(exports)
-    placed = lookup(exports.where(is_json()), runs.dropna(subset="folder"), "run_id", "inner")
-    newest = latest(placed, ["folder", "file_name"], ["modified_at", "run_id"])
-    receipts = write_files(newest, store, file_key(), F.col("file_text"), [], modified_at=F.col("modified_at"))
+    placed = lookup(exports.where(is_json()).drop("file_text"), runs.dropna(subset="folder"), "run_id", "inner")
+    # The texts join in last, so that they are shuffled at most once.
+    newest = latest(placed, ["folder", "file_name"], ["modified_at", "run_id"]).select("run_id", "file_name", "folder")
+    files = exports.join(newest, ["run_id", "file_name"])
+    receipts = write_files(files, store, file_key(), F.col("file_text"), [], modified_at=F.col("modified_at"))
 
     totals = report(
         "landing",
@@ -71,6 +73,8 @@ def land_exports(exports: DataFrame, store: str) -> JobResult:
         ),
         receipts.agg(F.count_if(F.isnull("error")).alias("landed_files"), F.count("error").alias("errors")),
     )
+    if totals["runs_without_patient"]:
+        log.warning("%d export runs left no patient file", totals["runs_without_patient"])
     if totals["incomplete_runs"]:
         log.warning("%d export runs did not leave exactly %d files", totals["incomplete_runs"], FILES_PER_RUN)
     rows = placed.select("run_id", "file_name", file_kind().alias("kind"), *runs.columns[1:])

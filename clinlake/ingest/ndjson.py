@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.functions.documents import parse_fields, record, text
 from clinlake.models.resources import distinct_loads
 from clinlake.operators.columns import with_column_once
+from clinlake.operators.parallel import BYTES_PER_TASK, task_count
 from clinlake.sources.scratch import materialize
 
-BYTES_PER_SHARD = 128 * 2**20
-
 
 def bundle_lines(raw: DataFrame) -> DataFrame:
     """One row per loaded file that has entries, with `lines`: each entry as one line of JSON, its kind and its id."""
@@ -31,7 +28,7 @@ def bundle_lines(raw: DataFrame) -> DataFrame:
     return distinct_loads(converted.select("file_key", "loaded_at", "lines"))
 
 
-def export_lines(raw: DataFrame, target: str, bytes_per_shard: int = BYTES_PER_SHARD) -> DataFrame:
+def export_lines(raw: DataFrame, target: str, bytes_per_shard: int = BYTES_PER_TASK) -> DataFrame:
     """Write all entries as text under `<target>/lines`, which must be new, and return one row per line.
 
     Bundles are packed whole and in entry order into one file per `shard=<n>` folder. The Parquet table
@@ -39,7 +36,7 @@ def export_lines(raw: DataFrame, target: str, bytes_per_shard: int = BYTES_PER_S
     """
     size = F.aggregate("lines.line", F.lit(0).cast("bigint"), lambda total, line: total + F.octet_length(line) + 1)
     bundles = materialize(bundle_lines(raw).withColumns({"size": size, "line_count": F.array_size("lines")}), "lines")
-    shards = max(1, math.ceil((bundles.agg(F.sum("size")).first()[0] or 0) / bytes_per_shard))
+    shards = task_count(raw.sparkSession, bundles.agg(F.sum("size")).first()[0] or 0, bytes_per_shard)
     sharded = bundles.withColumn("shard", F.pmod(F.xxhash64("file_key", "loaded_at"), F.lit(shards)))
 
     in_order = sharded.repartition(shards, "shard").sortWithinPartitions("shard", "file_key", "loaded_at")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clinlake.functions.documents import let
 from clinlake.models.declarations import reads
 from clinlake.operators.columns import project
+from clinlake.operators.parallel import side_by_side
 from clinlake.sources.literals import literal, literal_rows
 from clinlake.sources.tables import Table
 
@@ -20,7 +21,8 @@ SEGMENTS = 6
 # k-means finds a local optimum, so the best of several starts is kept.
 STARTS = 4
 
-_PATIENTS_PER_TASK = 1_000_000
+_LEAST_TASKS = 4
+_PATIENTS_PER_TASK = 250_000
 
 
 @reads(stg_conditions="patient code")
@@ -58,10 +60,12 @@ class SegmentModel:
             return cls(origin, origin, [origin])
         scaling = cls(means, deviations, [])
         # The starts are drawn per partition, so the rows must always be in the same partitions and order.
-        arranged = profiles.repartition(math.ceil(count / _PATIENTS_PER_TASK), "patient_id").sortWithinPartitions("patient_id")
+        tasks = max(_LEAST_TASKS, math.ceil(count / _PATIENTS_PER_TASK))
+        arranged = profiles.repartition(tasks, "patient_id").sortWithinPartitions("patient_id")
         points = project(arranged, features=array_to_vector(scaling.standardised())).persist()
+        starts = [KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, solver="row") for seed in range(STARTS)]
         try:
-            fits = [KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, solver="row").fit(points) for seed in range(STARTS)]
+            fits = side_by_side(profiles.sparkSession, lambda start: start.fit(points), starts)
         finally:
             points.unpersist()
         best = min(fits, key=lambda fit: round(fit.summary.trainingCost / count, 8))

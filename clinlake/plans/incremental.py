@@ -50,13 +50,12 @@ def refresh_staging(
     since = watermarks({name: warehouse.table(name) for name in merged}, lookback_days=lookback_days)
     rows = flatten(raw, [catalog.STAGING[name] for name in names], since)
 
-    def store(name: str) -> int:
+    def store(name: str) -> None:
         table = warehouse.table(name)
         if name in merged:
             table.merge(rows[name])
         else:
             table.replace(rows[name])
-        return table.read().count()
 
     return run_steps(warehouse.spark, "staging", names, store)
 

@@ -11,7 +11,7 @@ from clinlake.functions.clock import utc_now
 from clinlake.ingest.layout import BUNDLE_PREFIX
 from clinlake.ingest.loader import load_bucket
 from clinlake.plans import catalog
-from clinlake.plans.steps import Outcome, raise_on_error
+from clinlake.plans.steps import Outcome, raise_on_error, record_outcomes
 from clinlake.plans.transform import run_transform
 from clinlake.plans.warehouse import Warehouse
 
@@ -38,7 +38,7 @@ def refresh_warehouse(
     now: datetime | None = None,
     **transform_options: Any,
 ) -> list[Outcome]:
-    """Load the waiting files, run the transform and its tests, and warn of main tables that stayed empty.
+    """Load the waiting files, run the transform and its tests, and check that the main tables hold rows.
 
     Both halves pick up where they stopped, so a restart ends with the same tables.
     """
@@ -47,9 +47,10 @@ def refresh_warehouse(
     outcomes = run_transform(warehouse, selection, as_of=now.date(), **transform_options)
     raise_on_error(outcomes)
 
-    empty = [outcome.name for outcome in outcomes if outcome.name in MAIN_STAGING_TABLES and outcome.rows == 0]
-    if warehouse.raw.read().isEmpty():
-        empty.insert(0, catalog.RAW)
-    if empty:
+    filled = {catalog.RAW: not warehouse.raw.read().isEmpty()}
+    filled |= {outcome.name: outcome.rows > 0 for outcome in outcomes if outcome.name in MAIN_STAGING_TABLES}
+    checks = [Outcome("check", f"has_rows_{name}", "pass" if has_rows else "fail") for name, has_rows in filled.items()]
+    record_outcomes(warehouse, checks)
+    if empty := [name for name, has_rows in filled.items() if not has_rows]:
         log.warning("no rows in %s", ", ".join(empty))
-    return outcomes
+    return outcomes + checks

@@ -1,4 +1,4 @@
-"""Run independent Spark writes side by side, and record how each one went."""
+"""Run the independent writes of a layer side by side, and record how each one went."""
 
 from __future__ import annotations
 
@@ -7,21 +7,20 @@ import logging
 import time
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.functions.clock import utc_now
+from clinlake.operators.columns import project
+from clinlake.operators.joins import union_all
+from clinlake.operators.parallel import side_by_side
 from clinlake.plans.warehouse import Warehouse
 from clinlake.sources.literals import literal_rows
 
 log = logging.getLogger(__name__)
 
-CONCURRENT_STEPS = 8
-
 
 @dataclass(frozen=True)
 class Outcome:
@@ -35,21 +34,29 @@ class Outcome:
     message: str | None = None
 
 
-def run_steps(spark: SparkSession, layer: str, names: Iterable[str], step: Callable[[str], int]) -> list[Outcome]:
-    """Call `step`, which returns a row count, for each name. An error in one does not stop the others."""
+def run_steps(spark: SparkSession, layer: str, names: Iterable[str], step: Callable[[str], object]) -> list[Outcome]:
+    """Call `step` for each name. An error in one does not stop the others."""
 
     def attempt(name: str) -> Outcome:
         started = time.monotonic()
         try:
-            rows = step(name)
+            step(name)
         except Exception as error:
             log.exception("%s failed", name)
             return Outcome(layer, name, "error", seconds=time.monotonic() - started, message=str(error))
-        return Outcome(layer, name, "success", rows, time.monotonic() - started)
+        return Outcome(layer, name, "success", seconds=time.monotonic() - started)
+
+    return side_by_side(spark, attempt, names)
+
 
-    with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(attempt), name) for name in names]
-        return [future.result() for future in running]
+def with_row_counts(outcomes: Sequence[Outcome], read: Callable[[str], DataFrame]) -> list[Outcome]:
+    """Fill in how many rows each successful step left stored, counting them all in one job."""
+    names = [outcome.name for outcome in outcomes if outcome.status == "success"]
+    counts = dict.fromkeys(names, 0)
+    if names:
+        labelled = union_all(project(read(name), name=F.lit(name)) for name in names)
+        counts.update(labelled.groupBy("name").count().collect())
+    return [replace(outcome, rows=counts.get(outcome.name)) for outcome in outcomes]
 
 
 def raise_on_error(outcomes: Iterable[Outcome]) -> None:
@@ -58,26 +65,35 @@ def raise_on_error(outcomes: Iterable[Outcome]) -> None:
         raise RuntimeError("; ".join(errors))
 
 
+def _result_document(layer: str, steps: Sequence[Outcome]) -> str:
+    totals = dict(Counter(step.status for step in steps))
+    log.info("%s: %s", layer, totals)
+    results = [
+        {
+            "unique_id": step.name,
+            "status": step.status,
+            "execution_time": step.seconds,
+            "message": step.message,
+            "rows": step.rows,
+        }
+        for step in steps
+    ]
+    return json.dumps({"totals": totals, "results": results})
+
+
 def record_outcomes(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> None:
-    """Log the totals of each layer, and append one result document per layer to `run_results`."""
-    documents = []
-    first_id = time.time_ns() // 1000
-    for offset, layer in enumerate(dict.fromkeys(outcome.layer for outcome in outcomes)):
-        steps = [outcome for outcome in outcomes if outcome.layer == layer]
-        log.info("%s: %s", layer, dict(Counter(step.status for step in steps)))
-        results = [
-            {
-                "unique_id": step.name,
-                "status": step.status,
-                "execution_time": step.seconds,
-                "message": step.message,
-                "rows": step.rows,
-            }
-            for step in steps
-        ]
-        documents.append({"invocation_id": first_id + offset, "layer": layer, "file_text": json.dumps({"results": results})})
-    last_load = warehouse.load_log.read().agg(F.coalesce(F.max("load_id"), F.lit(0))).scalar()
-    rows = literal_rows(warehouse.spark, documents, "invocation_id bigint, layer string, file_text string")
-    warehouse.run_results.append(
-        rows.select("invocation_id", last_load.alias("load_id"), "layer", F.lit(utc_now()).alias("finished_at"), "file_text")
+    """Log each layer's totals by status, and append them with its steps to `run_results` as one document."""
+    layers = dict.fromkeys(outcome.layer for outcome in outcomes)
+    documents = [
+        {"id": number, "layer": layer, "text": _result_document(layer, [o for o in outcomes if o.layer == layer])}
+        for number, layer in enumerate(layers, start=time.time_ns() // 1000)
+    ]
+    rows = project(
+        literal_rows(warehouse.spark, documents, "id bigint, layer string, text string"),
+        invocation_id="id",
+        load_id=warehouse.load_log.read().agg(F.coalesce(F.max("load_id"), F.lit(0))).scalar(),
+        layer="layer",
+        finished_at=F.lit(utc_now()),
+        file_text="text",
     )
+    warehouse.run_results.append(rows)

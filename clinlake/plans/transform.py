@@ -11,7 +11,7 @@ from clinlake.functions.clock import utc_now
 from clinlake.models.declarations import evaluate, inputs_of
 from clinlake.plans import catalog
 from clinlake.plans.incremental import refresh_staging
-from clinlake.plans.steps import Outcome, record_outcomes, run_steps
+from clinlake.plans.steps import Outcome, record_outcomes, run_steps, with_row_counts
 from clinlake.plans.warehouse import Warehouse
 from clinlake.quality.data_tests import DECLARED_TESTS, run_data_tests
 
@@ -52,6 +52,7 @@ def run_transform(
             outcomes += _build_staging(warehouse, selected, staging_mode, lookback_days)
         else:
             outcomes += _build_models(warehouse, layer, selected, as_of or utc_now().date())
+    outcomes = with_row_counts(outcomes, warehouse.read)
     if test and not failed():
         tests = [declared for declared in DECLARED_TESTS if declared.table in (catalog.RAW, *names)]
         outcomes += run_data_tests(warehouse, warehouse.read, tests)
@@ -72,9 +73,9 @@ def _build_staging(warehouse: Warehouse, names: Sequence[str], mode: StagingMode
 def _build_models(warehouse: Warehouse, layer: str, names: Sequence[str], as_of: date) -> list[Outcome]:
     """Build the tables that need none of the others, then the rest."""
 
-    def build(name: str) -> int:
+    def build(name: str) -> None:
         rows = evaluate(catalog.MODELS[name], warehouse.read, spark=warehouse.spark, as_of=as_of)
-        return warehouse.table(name).replace(rows).count()
+        warehouse.table(name).replace(rows)
 
     waiting = [name for name in names if set(inputs_of(catalog.MODELS[name])) & set(names)]
     outcomes = run_steps(warehouse.spark, layer, [name for name in names if name not in waiting], build)

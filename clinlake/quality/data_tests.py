@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -13,11 +11,9 @@ from pyspark.sql import functions as F
 from clinlake.models.declarations import reads
 from clinlake.operators.columns import project
 from clinlake.operators.joins import lookup
-from clinlake.plans.steps import Outcome, run_steps
+from clinlake.plans.steps import Outcome, run_steps, with_row_counts
 from clinlake.plans.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 HALF_A_CENT = 0.005
 
 
@@ -75,17 +71,17 @@ def run_data_tests(
     The outcomes are in the order of `tests`, with status `pass`, `fail`, or `error` if the test could not run.
     """
     by_name = {test.name: test for test in tests}
+    failures = {name: warehouse.test_results(name) for name in by_name}
 
-    def store_failures(name: str) -> int:
+    def store_failures(name: str) -> None:
         test = by_name[name]
-        return warehouse.test_results(name).replace(test.check(read(test.table), test.column)).count()
+        failures[name].replace(test.check(read(test.table), test.column))
 
-    outcomes = [
+    outcomes = run_steps(warehouse.spark, "test", by_name, store_failures)
+    return [
         outcome if outcome.status == "error" else replace(outcome, status="fail" if outcome.rows else "pass")
-        for outcome in run_steps(warehouse.spark, "test", by_name, store_failures)
+        for outcome in with_row_counts(outcomes, lambda name: failures[name].read())
     ]
-    log.info("data tests: %s", dict(Counter(outcome.status for outcome in outcomes)))
-    return outcomes
 
 
 @reads(stg_claims="patientid outstanding1 outstandingp", stg_claims_transactions="claimid amount payments")

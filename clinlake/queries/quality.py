@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinlake.plans.steps import raise_on_error
+from clinlake.plans.steps import raise_on_error, record_outcomes
 from clinlake.quality import data_tests, integrity, loads, runs
 from clinlake.queries.dataset import Dataset
 from clinlake.sources.literals import literal_rows
@@ -17,8 +17,9 @@ log = logging.getLogger(__name__)
 def run_data_tests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the declared unique and not-null tests, store their failing rows, and give each one's result."""
     data, tests = Dataset(spark, data_dir), data_tests.DECLARED_TESTS
-    tables = data.tables(test.table for test in tests)
-    outcomes = data_tests.run_data_tests(data.warehouse(output), tables.__getitem__, tests)
+    warehouse, tables = data.warehouse(output), data.tables(test.table for test in tests)
+    outcomes = data_tests.run_data_tests(warehouse, tables.__getitem__, tests)
+    record_outcomes(warehouse, outcomes)
     raise_on_error(outcomes)
     results = [
         {

@@ -16,6 +16,7 @@ SQL_DEFAULTS = {
     # Spark's usual INT96 timestamps carry no statistics, so a filter on load time could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -38,6 +39,8 @@ def build_session(
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # A warehouse run generates several hundred classes; a stream would recompile them for each batch.
             "spark.sql.codegen.cache.maxEntries": "2000",
+            # The load metrics remember the key of every file, which would not fit on the executors' heaps.
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
             **(settings or {}),
         }
     )

@@ -8,7 +8,6 @@ in whole milliseconds, as Spark's own sources report them.
 
 from __future__ import annotations
 
-import math
 import os
 import posixpath
 import sys
@@ -24,15 +23,15 @@ from pyspark.sql import functions as F
 
 from clinlake.operators.columns import project
 from clinlake.operators.joins import union_all
+from clinlake.operators.parallel import task_count
 from clinlake.sources.hadoop import Folder
 from clinlake.sources.scratch import materialize
 
 # The tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BYTES_PER_TASK = 128 * 2**20
-_BYTES_PER_OPEN = 16 * 2**10
-_FOLDERS_PER_TASK = 2_000
+# Opening a file or listing a folder takes a task about as long as working through this many bytes.
+_BYTES_PER_REQUEST = 16 * 2**10
 _REQUESTS_IN_FLIGHT = 16
 _LISTING = "key string, is_folder boolean, size bigint, modified_millis bigint"
 
@@ -87,7 +86,7 @@ def list_files(spark: SparkSession, root: str, under: str = "") -> DataFrame:
         folders = levels[-1].where("is_folder")
         if not (count := folders.count()):
             break
-        folders = folders.repartition(math.ceil(count / _FOLDERS_PER_TASK), "key")
+        folders = folders.repartition(task_count(spark, count * _BYTES_PER_REQUEST), "key")
     return project(
         union_all(levels).where(~F.col("is_folder")),
         key="key",
@@ -116,9 +115,9 @@ def with_text(listed: DataFrame) -> DataFrame:
     if "file_ref" not in listed.columns:
         return listed
     wanted = materialize(listed, "wanted")
-    weight = wanted.agg(F.sum(F.col("file_ref.size") + _BYTES_PER_OPEN)).first()[0] or 1
+    weight = wanted.agg(F.sum(F.col("file_ref.size") + _BYTES_PER_REQUEST)).first()[0] or 0
     content = F.arrow_udf(_read_contents, "binary")("file_ref.root", "file_ref.key")
-    spread = wanted.repartition(math.ceil(weight / _BYTES_PER_TASK), "file_ref.key")
+    spread = wanted.repartition(task_count(wanted.sparkSession, weight), "file_ref.key")
     return spread.withColumn("file_text", content.cast("string")).drop("file_ref")
 
 

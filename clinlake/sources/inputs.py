@@ -12,6 +12,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinlake.operators.parallel import task_count
 from clinlake.session import prepare
 from clinlake.sources.files import list_files, with_text
 from clinlake.sources.hadoop import Folder
@@ -30,7 +31,7 @@ EXPORT_FILES = "run_id bigint, file_name string, modified_at timestamp, file_tex
 RUN_RESULTS = "invocation_id bigint, load_id bigint, layer string, finished_at timestamp, file_text string"
 
 _SMALL_TABLE_FILES = 4
-_SMALL_TABLE_BYTES = range(2**20, 32 * 2**20)
+_SMALL_TABLE_BYTES = range(2 * 2**20, 32 * 2**20)
 
 
 def is_packed(location: str) -> bool:
@@ -52,7 +53,7 @@ def spread_if_small(scan: DataFrame) -> DataFrame:
     if len(files) > _SMALL_TABLE_FILES:
         return scan
     size = sum(Folder(spark, unquote(file)).size() for file in files)
-    return scan.repartition(spark.sparkContext.defaultParallelism) if size in _SMALL_TABLE_BYTES else scan
+    return scan.repartition(task_count(spark, size)) if size in _SMALL_TABLE_BYTES else scan
 
 
 def list_bucket(spark: SparkSession, location: str, prefix: str = "") -> DataFrame:

@@ -11,10 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from clinlake.session import prepare
 from clinlake.sources.inputs import RAW_BUNDLES
 
+# Unless a number of files is given, a batch reads at most this much, so that a large backlog is worked off in steps.
+BATCH_BYTES = 64 * 2**30
+
 
 def file_options(files_per_batch: int | None) -> dict[str, str]:
     """Options of a file source. By default Spark would ignore a file that is a week older than the newest."""
-    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": str(files_per_batch)}
+    limit = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {"maxBytesPerTrigger": str(BATCH_BYTES)}
     return {"maxFileAge": "36500d", "recursiveFileLookup": "true", **limit}
 
 

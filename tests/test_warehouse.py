@@ -83,7 +83,7 @@ class TestAfterALoadOnTopOfABuiltWarehouse:
     def test_the_run_reports_read_the_transforms_own_log(self, refreshed):
         summary = runs.run_summary(refreshed[0].read("run_results")).orderBy("invocation_id").collect()
         layers = [("staging", 18, 18), ("intermediate", 4, 4), ("marts", 10, 10)]
-        assert [(row.layer, row.total, row.successful) for row in summary] == [*layers, *layers, ("test", 18, 0)]
+        assert [(row.layer, row.total, row.successful) for row in summary] == [*layers, *layers, ("test", 18, 0), ("check", 9, 0)]
 
     def test_tables_can_be_queried_by_name(self, spark, refreshed):
         assert "encounter_payers" not in refreshed[0].register_views()
