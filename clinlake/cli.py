@@ -18,6 +18,7 @@ from clinlake.functions.clock import utc_now
 from clinlake.ingest import landing, loader, ndjson, redaction, screening, upload
 from clinlake.ingest.layout import BUNDLE_PREFIX
 from clinlake.ingest.results import JobResult
+from clinlake.ml import cost, readmission, segments
 from clinlake.models import extracts, intermediate
 from clinlake.models.declarations import evaluate
 from clinlake.plans import catalog
@@ -74,6 +75,7 @@ REPORTS = {
         runs.unreadable_results,
     )
 }
+LEARNERS = {"readmission": readmission, "cost": cost, "segments": segments}
 
 # A job returns whether it had errors; one that can only succeed or raise returns nothing.
 Job = Callable[[SparkSession, Namespace], bool | None]
@@ -102,6 +104,7 @@ _TARGET = _argument("target", "where to write")
 _PREFIX = _argument("--prefix", "the start of the bundles' keys", default=BUNDLE_PREFIX)
 _OUTPUT = _argument("--output", "write the rows to this new Parquet folder instead of printing the first ones")
 _LOOKBACK = _argument("--lookback-days", "also merge again what was loaded this long before", type=float, default=0)
+_MODEL = _argument("model", "which model", choices=LEARNERS)
 _STAGING_MODE = (
     _argument("--full-refresh", "replace all staging tables", dest="mode", action="store_const", const="replace"),
     _argument("--merge-all", "merge into all staging tables", dest="mode", action="store_const", const="merge"),
@@ -280,6 +283,21 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(spark.sql(args.query), args.output)
 
 
+@_command("train", _WAREHOUSE, _MODEL, _argument("--test-days", "how many recent days to hold out", type=int, default=365))
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Train a model on the stored tables and store it."""
+    warehouse, today = Warehouse(spark, args.warehouse), args.now.date()
+    options = {"store": warehouse.model(args.model), "as_of": today, "test_from": today - timedelta(args.test_days)}
+    evaluate(LEARNERS[args.model].train_and_score, warehouse.read, **options)
+
+
+@_command("score", _WAREHOUSE, _MODEL, _OUTPUT)
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Apply a stored model to the stored tables."""
+    warehouse = Warehouse(spark, args.warehouse)
+    _deliver(evaluate(LEARNERS[args.model].score, warehouse.read, store=warehouse.model(args.model)), args.output)
+
+
 @_command("deidentify", _WAREHOUSE, _TARGET)
 def _deidentify(spark: SparkSession, args: Namespace) -> None:
     """Store the raw bundles without what identifies their patients directly."""

@@ -20,6 +20,8 @@ _END_MARKER = "clinlake_end_of_text"
 _CORRUPT = "clinlake_corrupt"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _CORRUPT}
 _NUMBER = r"\A-?\d+(\.\d+)?([eE][+-]?\d+)?\z"
+# A number that a double may not hold exactly: one with sixteen digits or an exponent.
+_LONG_NUMBER = r"[:,\[]\s*+-?\d([\d.]{15}|[\d.]*+[eE])"
 # Enough optional digits to write out the smallest double.
 _PLAIN_DECIMAL = "0." + "#" * 340
 
@@ -85,6 +87,25 @@ def members(value: ColumnOrName, path: str = "") -> Column:
     return get(value, path, "map<string, variant>")
 
 
+def to_json(value: ColumnOrName) -> Column:
+    """A value as one line of JSON."""
+    return F.coalesce(F.to_json(value), F.lit("null"))
+
+
+def items_with_json(source: ColumnOrName, field: str, parsed: ColumnOrName) -> Column:
+    """The `parsed` elements of a top-level array `field` of the text in `source`, as ``struct<value, json>``.
+
+    Spark writes a VARIANT out ten times slower than it parses one, so objects are copied from the text by the
+    streaming parser instead. That takes numbers through a double; a text in which it could matter goes the slow way.
+    """
+    copies = F.when(~F.rlike(source, F.lit(_LONG_NUMBER)), F.from_json(source, f"`{field}` array<string>")[field])
+
+    def paired(value: Column, copy: Column) -> Column:
+        return record({"value": value, "json": F.coalesce(F.when(is_object(value), copy), to_json(value))})
+
+    return F.zip_with(parsed, F.coalesce(copies, F.array()), paired)
+
+
 def is_present(value: ColumnOrName, path: str = "") -> Column:
     """Whether there is a value other than JSON null at `path`."""
     return F.isnotnull(text(value, path))

@@ -67,6 +67,13 @@ class Load:
         self._last_logged = last_logged or 0
         self._last_id = last_id or 0
 
+    def waiting(self, files: DataFrame) -> DataFrame:
+        """The `loadable` files that the warehouse has not handled yet."""
+        # Nothing modified before the oldest of them can match, and row group statistics skip it.
+        oldest = files.agg(F.unix_micros(F.min("s3_last_modified"))).first()[0] or 0
+        recent = F.col("s3_last_modified") >= F.timestamp_micros(F.lit(oldest))
+        return waiting(files, handled_files(self._warehouse).where(recent))
+
     def stamp(self, files: DataFrame, batch_no: Column | int = 1) -> DataFrame:
         """Add this run's `loaded_at`, and the `load_id` of its batch with that number."""
         load_id = F.lit(self._last_id).cast("bigint") + batch_no
@@ -113,7 +120,7 @@ def load_bucket(warehouse: Warehouse, bucket: str, prefix: str = BUNDLE_PREFIX,
     """Load everything that waits as one load, and say of each JSON object: `loaded`, `rejected` or `skipped`."""
     files = loadable(list_bucket(warehouse.spark, bucket, prefix), prefix)
     load = Load(warehouse, now)
-    checked = materialize(load.stamp(with_status(waiting(files, handled_files(warehouse)))), "load")
+    checked = materialize(load.stamp(with_status(load.waiting(files))), "load")
     load.store(checked)
 
     loaded = F.col("status") == "loaded"
@@ -143,7 +150,7 @@ def load_backlog(
     bookmark = warehouse.load_log.read().agg(F.max_by("last_processed_key", "load_id")).scalar()
     load = Load(warehouse, now)
 
-    keys = materialize(waiting(files, handled_files(warehouse)).select("file_key"), "backlog")
+    keys = materialize(load.waiting(files).select("file_key"), "backlog")
     queue = number_rows(keys, [], ["file_key"], "place").withColumn("batch_no", F.ceil(F.col("place") / batch_size))
     if max_batches is not None:
         queue = queue.where(F.col("batch_no") <= max_batches)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinlake.functions.documents import parse_fields, record, text
+from clinlake.functions.documents import items_with_json, parse_fields, record, text
 from clinlake.models.resources import distinct_loads
 from clinlake.operators.columns import with_column_once
 from clinlake.operators.parallel import BYTES_PER_TASK, task_count
@@ -14,17 +14,13 @@ from clinlake.sources.scratch import materialize
 
 def bundle_lines(raw: DataFrame) -> DataFrame:
     """One row per loaded file that has entries, with `lines`: each entry as one line of JSON, its kind and its id."""
-    lines = F.transform(
-        parse_fields("bundle_data", "entry: array<variant>")["body"]["entry"],
-        lambda entry: record(
-            {
-                "resource_type": text(entry, "resource.resourceType"),
-                "resource_id": text(entry, "resource.id"),
-                "line": F.coalesce(F.to_json(entry), F.lit("null")),
-            }
-        ),
-    )
-    converted = with_column_once(raw, "lines", lines).where(F.array_size("lines") > 0)
+
+    def line(entry: Column) -> Column:
+        kind, identity = (text(entry["value"], f"resource.{element}") for element in ("resourceType", "id"))
+        return record({"resource_type": kind, "resource_id": identity, "line": entry["json"]})
+
+    entries = items_with_json("bundle_data", "entry", parse_fields("bundle_data", "entry: array<variant>")["body"]["entry"])
+    converted = with_column_once(raw, "lines", F.transform(entries, line)).where(F.array_size("lines") > 0)
     return distinct_loads(converted.select("file_key", "loaded_at", "lines"))
 
 

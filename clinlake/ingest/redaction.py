@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.functions.documents import get, items, members, parse, text
+from clinlake.functions.documents import get, items, items_with_json, members, parse, text, to_json
 from clinlake.ingest.results import JobResult, report
 from clinlake.models.resources import distinct_loads
 from clinlake.operators.columns import project, with_column_once
@@ -33,6 +33,10 @@ def _constants(values: Mapping[str, Any] | None) -> dict[str, Column]:
     return {name: F.parse_json(F.lit(json.dumps(value))) for name, value in (values or {}).items()}
 
 
+def _enclosed(opening: str, parts: Column, closing: str) -> Column:
+    return F.concat(F.lit(opening), F.array_join(parts, ","), F.lit(closing))
+
+
 def _is_patient(entry: Column) -> Column:
     return text(entry, "resource.resourceType") == "Patient"
 
@@ -50,23 +54,24 @@ def rewrite_patients(
     Patient had before, for counting what went.
     """
 
-    def rewrite(entry: Column) -> Column:
-        resource = F.to_variant_object(_changed(members(entry, "resource"), remove, _constants(assign)))
-        rewritten = F.to_variant_object(_changed(members(entry), [], {"resource": resource}))
-        return F.when(_is_patient(entry), rewritten).otherwise(entry)
+    def entry_json(entry: Column) -> Column:
+        resource = F.to_variant_object(_changed(members(entry["value"], "resource"), remove, _constants(assign)))
+        rewritten = to_json(_changed(members(entry["value"]), [], {"resource": resource}))
+        return F.when(_is_patient(entry["value"]), rewritten).otherwise(entry["json"])
+
+    def member_json(member: Column) -> Column:
+        entries = _enclosed("[", F.transform(items_with_json(source, "entry", "entries"), entry_json), "]")
+        value = F.when((member["key"] == "entry") & F.isnotnull("entries"), entries).otherwise(to_json(member["value"]))
+        return F.concat(to_json(member["key"].cast("variant")), F.lit(":"), value)
 
     bundles = with_column_once(rows, "bundle", members(parse(source)))
     bundles = bundles.withColumn("entries", get(F.try_element_at("bundle", F.lit("entry")), as_type="array<variant>"))
-    entries = F.to_variant_object(F.transform("entries", rewrite))
-    bundle = F.when(F.isnull("entries"), F.col("bundle")).otherwise(_changed(F.col("bundle"), [], {"entry": entries}))
-    if assign_to_bundle:
-        bundle = _changed(bundle, [], _constants(assign_to_bundle))
+    bundle = _changed(F.col("bundle"), [], _constants(assign_to_bundle)) if assign_to_bundle else F.col("bundle")
+    patients = F.filter(F.coalesce("entries", F.array()), _is_patient)
     added = {
         "entry_count": F.coalesce(F.array_size("entries"), F.lit(0)).cast("bigint"),
-        "patients": F.transform(
-            F.filter(F.coalesce("entries", F.array()), _is_patient), lambda entry: members(entry, "resource")
-        ),
-        "bundle_json": F.to_json(bundle),
+        "patients": F.transform(patients, lambda entry: members(entry, "resource")),
+        "bundle_json": _enclosed("{", F.transform(F.map_entries(bundle), member_json), "}"),
     }
     return bundles.withColumns(added).drop("bundle", "entries")
 

@@ -7,6 +7,7 @@ are the coefficients of a linear regression. No claim amount goes into any featu
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,12 +16,16 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinlake.ml.stored import StoredModel
 from clinlake.models.declarations import reads
 from clinlake.operators.columns import project
 from clinlake.operators.joins import lookup, union_all
-from clinlake.sources.literals import literal, literal_rows
+from clinlake.sources.literals import literal
+from clinlake.sources.scratch import materialize
 from clinlake.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 # So many of the most common items get a price. A rarer code still costs the base price of its kind.
 PRICED_ITEMS = 256
 # A visit that cost less than this was not billed.
@@ -47,7 +52,6 @@ def billed_visits(fct_encounters: DataFrame, test_from: date) -> DataFrame:
     )
 
 
-@reads(stg_procedures="encounter code", stg_immunizations="encounter code")
 def daily_items(fct_encounters: DataFrame, stg_procedures: DataFrame, stg_immunizations: DataFrame) -> DataFrame:
     """The `quantity` of each `item`, such as `visit` or `procedure:<code>`, that each patient had on each day."""
 
@@ -68,9 +72,11 @@ def daily_items(fct_encounters: DataFrame, stg_procedures: DataFrame, stg_immuni
 
 
 @dataclass(frozen=True)
-class CostModel:
+class CostModel(StoredModel):
     """The `fee` for any day, the `prices` by item, and the `baseline` to beat: the median cost in training."""
 
+    SCHEMA = "fee double, prices map<string, double>, baseline double"
+
     fee: float
     prices: dict[str, float]
     baseline: float
@@ -98,15 +104,6 @@ class CostModel:
         prices = {item: round(float(price), 2) for item, price in zip(priced, fitted.coefficients)}
         return cls(round(fitted.intercept, 2), prices, baseline)
 
-    @classmethod
-    def load(cls, table: Table) -> CostModel:
-        """The model that `save` stored last."""
-        return cls(**table.read().first().asDict())
-
-    def save(self, table: Table) -> None:
-        """Store the model as one row."""
-        table.replace(literal_rows(table.spark, [vars(self)], "fee double, prices map<string, double>, baseline double"))
-
     def predict(self, visits: DataFrame, items: DataFrame) -> DataFrame:
         """Add `predicted_cost`, which is never null or negative, to rows that have a `patient_id` and a `day`."""
         price = F.try_element_at(literal(self.prices, "map<string, double>"), "item")
@@ -118,3 +115,25 @@ class CostModel:
         """The median absolute error of the predictions, and that of always predicting the baseline."""
         errors = (F.abs(F.col("actual_cost") - guess) for guess in (F.col("predicted_cost"), self.baseline))
         return tuple(predicted.agg(*(F.percentile_approx(error, 0.5) for error in errors)).first())
+
+
+@reads(stg_procedures="encounter code", stg_immunizations="encounter code")
+def train_and_score(
+    fct_encounters: DataFrame, stg_procedures: DataFrame, stg_immunizations: DataFrame, *, store: Table, test_from: date
+) -> DataFrame:
+    """Learn from the billed visits before `test_from`, store the model, and log its error on later ones."""
+    visits = materialize(billed_visits(fct_encounters, test_from), "visits")
+    items = materialize(daily_items(fct_encounters, stg_procedures, stg_immunizations), "items")
+    model = CostModel.train(visits.where(F.col("split") == "train"), items)
+    model.save(store)
+
+    predicted = model.predict(visits, items).select("encounter_id", "split", "actual_cost", "predicted_cost")
+    errors = model.median_errors(predicted.where(F.col("split") == "test"))
+    log.info("median absolute error on test visits: %s, against %s for the baseline", *errors)
+    return predicted
+
+
+def score(fct_encounters: DataFrame, stg_procedures: DataFrame, stg_immunizations: DataFrame, *, store: Table) -> DataFrame:
+    """The predicted cost of every visit that has a patient and a start, billed yet or not, by the stored model."""
+    items = daily_items(fct_encounters, stg_procedures, stg_immunizations)
+    return CostModel.load(store).predict(_with_day(fct_encounters), items).select("encounter_id", "predicted_cost")

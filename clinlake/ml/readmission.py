@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -13,15 +14,19 @@ from pyspark.sql import functions as F
 
 from clinlake.analytics.outcomes import acute_readmissions, acute_stays
 from clinlake.functions import clock
+from clinlake.ml.stored import StoredModel
 from clinlake.models.declarations import reads
 from clinlake.operators.columns import project
 from clinlake.operators.joins import lookup, union_all
 from clinlake.operators.ordered import running_totals
-from clinlake.sources.literals import literal_rows
 from clinlake.sources.scratch import materialize
 from clinlake.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 FEATURES = ("age", "age_unknown", "inpatient", "length_of_stay", "diagnoses", "stays", "stays_in_year", "stays_in_month")
+# Two months, for a readmission to happen and for its record to arrive.
+FOLLOW_UP = timedelta(days=61)
 
 _LOOKBACK_DAYS = {"discharge": 0, "month": 30, "year": 365}
 _OLDEST_AGE = 110
@@ -59,7 +64,6 @@ def _history(discharges: DataFrame, encounters: DataFrame, conditions: DataFrame
     )
 
 
-@reads(stg_encounters="patient start stop encounterclass", stg_conditions="patient code start", stg_patients="birthdate")
 def stay_features(stg_encounters: DataFrame, stg_conditions: DataFrame, stg_patients: DataFrame) -> DataFrame:
     """Each finished acute stay with `readmitted` and the `FEATURES`, none of which looks past its discharge."""
     discharges = materialize(acute_readmissions(stg_encounters).drop("next_encounter_id", "next_start"), "discharges")
@@ -88,17 +92,12 @@ def stay_features(stg_encounters: DataFrame, stg_conditions: DataFrame, stg_pati
     )
 
 
-def split_by_discharge(stays: DataFrame, test_from: date, complete_before: date) -> DataFrame:
-    """Keep the stays whose follow-up is complete, with `split` `test` for the later ones and `train` for the rest."""
-    discharged = F.to_date("discharged_at")
-    split = F.when(discharged >= test_from, "test").otherwise("train")
-    return stays.where(discharged < complete_before).withColumn("split", split)
-
-
 @dataclass(frozen=True)
-class ReadmissionModel:
+class ReadmissionModel(StoredModel):
     """The log odds of a readmission as a weighted sum of the `FEATURES`."""
 
+    SCHEMA = "intercept double, weights map<string, double>"
+
     intercept: float
     weights: dict[str, float]
 
@@ -112,15 +111,6 @@ class ReadmissionModel:
         weights = {feature: round(float(weight), 4) for feature, weight in zip(FEATURES, fitted.coefficients)}
         return cls(round(fitted.intercept, 4), weights)
 
-    @classmethod
-    def load(cls, table: Table) -> ReadmissionModel:
-        """The model that `save` stored last."""
-        return cls(**table.read().first().asDict())
-
-    def save(self, table: Table) -> None:
-        """Store the model as one row."""
-        table.replace(literal_rows(table.spark, [vars(self)], "intercept double, weights map<string, double>"))
-
     def risk(self) -> Column:
         """The probability of a readmission, for rows of `stay_features`."""
         terms = (F.col(feature) * weight for feature, weight in sorted(self.weights.items()))
@@ -133,3 +123,34 @@ def area_under_roc(scored: DataFrame) -> float | None:
         return None
     labelled = scored.withColumn("label", F.col("readmitted").cast("double"))
     return BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled)
+
+
+@reads(stg_encounters="patient start stop encounterclass", stg_conditions="patient code start", stg_patients="birthdate")
+def train_and_score(
+    stg_encounters: DataFrame,
+    stg_conditions: DataFrame,
+    stg_patients: DataFrame,
+    *,
+    store: Table,
+    test_from: date,
+    as_of: date,
+) -> DataFrame:
+    """Learn from the stays discharged before `test_from`, store the model, and log how well it ranks later ones.
+
+    Stays within `FOLLOW_UP` of `as_of` may yet be readmitted, and are left out.
+    """
+    discharged = F.to_date("discharged_at")
+    complete = stay_features(stg_encounters, stg_conditions, stg_patients).where(discharged < as_of - FOLLOW_UP)
+    stays = materialize(complete.withColumn("split", F.when(discharged >= test_from, "test").otherwise("train")), "stays")
+    model = ReadmissionModel.train(stays.where(F.col("split") == "train"))
+    model.save(store)
+
+    scored = stays.select("encounter_id", "patient_id", "split", "readmitted", model.risk().alias("risk"))
+    log.info("area under the ROC curve on test stays: %s", area_under_roc(scored.where(F.col("split") == "test")))
+    return scored
+
+
+def score(stg_encounters: DataFrame, stg_conditions: DataFrame, stg_patients: DataFrame, *, store: Table) -> DataFrame:
+    """The risk of every finished acute stay, the most recent included, by the stored model."""
+    risk = ReadmissionModel.load(store).risk().alias("risk")
+    return stay_features(stg_encounters, stg_conditions, stg_patients).select("encounter_id", "patient_id", risk)

@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.functions.documents import let
+from clinlake.ml.stored import StoredModel
 from clinlake.models.declarations import reads
 from clinlake.operators.columns import project
 from clinlake.operators.parallel import side_by_side
-from clinlake.sources.literals import literal, literal_rows
+from clinlake.sources.literals import literal
+from clinlake.sources.scratch import materialize
 from clinlake.sources.tables import Table
 
 SEGMENTS = 6
@@ -25,7 +27,6 @@ _LEAST_TASKS = 4
 _PATIENTS_PER_TASK = 250_000
 
 
-@reads(stg_conditions="patient code")
 def patient_profiles(dim_patients: DataFrame, fct_encounters: DataFrame, stg_conditions: DataFrame) -> DataFrame:
     """Each patient of known age with their visits, distinct diagnoses and expenses, which count as 0 if negative."""
     visits = fct_encounters.groupBy("patient_id").agg(F.count("*").alias("encounters"))
@@ -41,9 +42,11 @@ def _features() -> list[Column]:
 
 
 @dataclass(frozen=True)
-class SegmentModel:
+class SegmentModel(StoredModel):
     """How each feature is standardised, and the centre of each segment in that scale, from youngest to oldest."""
 
+    SCHEMA = "means array<double>, deviations array<double>, centres array<array<double>>"
+
     means: list[float]
     deviations: list[float]
     centres: list[list[float]]
@@ -71,16 +74,6 @@ class SegmentModel:
         best = min(fits, key=lambda fit: round(fit.summary.trainingCost / count, 8))
         return replace(scaling, centres=sorted(centre.round(6).tolist() for centre in best.clusterCenters()))
 
-    @classmethod
-    def load(cls, table: Table) -> SegmentModel:
-        """The model that `save` stored last."""
-        return cls(**table.read().first().asDict())
-
-    def save(self, table: Table) -> None:
-        """Store the model as one row."""
-        schema = "means array<double>, deviations array<double>, centres array<array<double>>"
-        table.replace(literal_rows(table.spark, [vars(self)], schema))
-
     def standardised(self) -> Column:
         """The features with mean 0 and variance 1; one that was constant is 0."""
         scales = zip(_features(), self.means, self.deviations)
@@ -97,3 +90,18 @@ class SegmentModel:
             F.transform(literal(self.centres, "array<array<double>>"), distance),
             lambda distances: (F.array_position(distances, F.array_min(distances)) - 1).cast("int"),
         )
+
+
+@reads(stg_conditions="patient code")
+def train_and_score(dim_patients: DataFrame, fct_encounters: DataFrame, stg_conditions: DataFrame, *, store: Table) -> DataFrame:
+    """Learn the segments, store their scaling and centres, and give the `patient_profiles` with their `segment`."""
+    profiles = materialize(patient_profiles(dim_patients, fct_encounters, stg_conditions), "profiles")
+    model = SegmentModel.train(profiles)
+    model.save(store)
+    return profiles.withColumn("segment", model.segment())
+
+
+def score(dim_patients: DataFrame, fct_encounters: DataFrame, stg_conditions: DataFrame, *, store: Table) -> DataFrame:
+    """The `patient_profiles`, new patients included, with the nearest `segment` of the stored model."""
+    profiles = patient_profiles(dim_patients, fct_encounters, stg_conditions)
+    return profiles.withColumn("segment", SegmentModel.load(store).segment())

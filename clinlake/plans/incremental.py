@@ -41,18 +41,17 @@ def changes_since_watermark(table: KeyedTable, flattener: Flattener, raw: DataFr
 
 
 def refresh_staging(
-    warehouse: Warehouse, raw: DataFrame, names: Sequence[str], merged: Sequence[str], lookback_days: float = 0
+    warehouse: Warehouse, raw: DataFrame, names: Sequence[str], since: Mapping[str, datetime]
 ) -> list[Outcome]:
-    """Bring the named staging tables up to date with `raw`: merge into those in `merged`, replace the others.
+    """Merge into each named staging table what `raw` got after its time in `since`; replace those that have none.
 
-    If every table is merged into, the scan of `raw` skips all that was loaded before the oldest watermark.
+    If every table has one, the scan of `raw` skips all that was loaded before the earliest.
     """
-    since = watermarks({name: warehouse.table(name) for name in merged}, lookback_days=lookback_days)
     rows = flatten(raw, [catalog.STAGING[name] for name in names], since)
 
     def store(name: str) -> None:
         table = warehouse.table(name)
-        if name in merged:
+        if name in since:
             table.merge(rows[name])
         else:
             table.replace(rows[name])

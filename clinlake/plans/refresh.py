@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import Any
 
 from clinlake.functions.clock import utc_now
@@ -44,7 +44,8 @@ def refresh_warehouse(
     """
     now = now or utc_now()
     load_bucket(warehouse, bucket, prefix, now=now)
-    outcomes = run_transform(warehouse, selection, as_of=now.date(), **transform_options)
+    before_load = now - timedelta(microseconds=1)
+    outcomes = run_transform(warehouse, selection, merge_after=before_load, as_of=now.date(), **transform_options)
     raise_on_error(outcomes)
 
     filled = {catalog.RAW: not warehouse.raw.read().isEmpty()}

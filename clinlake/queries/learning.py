@@ -2,59 +2,31 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clinlake.ml import cost, readmission, segments
-from clinlake.models.declarations import evaluate, inputs_of
-from clinlake.queries.dataset import Dataset
-from clinlake.sources.scratch import materialize
+from clinlake.queries.dataset import NOW, Dataset
 
-log = logging.getLogger(__name__)
-
-# The last year is held out for testing. Stays discharged in its last two months may yet be readmitted.
-TEST_FROM = date(2026, 1, 1)
-FOLLOW_UP_COMPLETE_BEFORE = date(2026, 11, 1)
-
-
-def _part(rows: DataFrame, split: str) -> DataFrame:
-    return rows.where(F.col("split") == split)
+# The last full year is held out for testing.
+TEST_FROM = date(NOW.year - 1, 1, 1)
 
 
 def predict_readmission(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score each acute stay's risk of a readmission within thirty days, and log the held-out area under the ROC."""
     data = Dataset(spark, data_dir)
-    features = data.report(readmission.stay_features)
-    stays = materialize(readmission.split_by_discharge(features, TEST_FROM, FOLLOW_UP_COMPLETE_BEFORE), "stays")
-    model = readmission.ReadmissionModel.train(_part(stays, "train"))
-    model.save(data.warehouse(output).model("readmission"))
-
-    scored = stays.select("encounter_id", "patient_id", "split", "readmitted", model.risk().alias("risk"))
-    log.info("readmission model: area under the ROC curve on test stays %s", readmission.area_under_roc(_part(scored, "test")))
-    return scored
+    store = data.warehouse(output).model("readmission")
+    return data.report(readmission.train_and_score, store=store, test_from=TEST_FROM)
 
 
 def predict_encounter_cost(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict each billed visit's cost from its clinical facts, and log the held-out error beside the baseline's."""
     data = Dataset(spark, data_dir)
-    tables = data.tables(inputs_of(cost.daily_items), cost.daily_items)
-    visits = materialize(cost.billed_visits(tables["fct_encounters"], TEST_FROM), "visits")
-    items = materialize(evaluate(cost.daily_items, tables.__getitem__), "items")
-    model = cost.CostModel.train(_part(visits, "train"), items)
-    model.save(data.warehouse(output).model("encounter_cost"))
-
-    predicted = model.predict(visits, items).select("encounter_id", "split", "actual_cost", "predicted_cost")
-    log.info("cost model: median error on test visits %s, baseline %s", *model.median_errors(_part(predicted, "test")))
-    return predicted
+    return data.report(cost.train_and_score, store=data.warehouse(output).model("cost"), test_from=TEST_FROM)
 
 
 def segment_patients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Put each patient into one of six segments by age, use of care, disease burden and expenses."""
     data = Dataset(spark, data_dir)
-    profiles = materialize(data.report(segments.patient_profiles), "profiles")
-    model = segments.SegmentModel.train(profiles)
-    model.save(data.warehouse(output).model("patient_segments"))
-    return profiles.withColumn("segment", model.segment())
+    return data.report(segments.train_and_score, store=data.warehouse(output).model("segments"))

@@ -75,14 +75,16 @@ def refresh_staging_incrementally(
     warehouse = Dataset(spark, data_dir).warehouse(output)
     raw = warehouse.bundles()
     names = [name for name, table in catalog.STAGING.items() if table.incremental and name in catalog.CORE_TABLES]
+    tables = {name: warehouse.table(name) for name in names}
 
     def stored() -> dict[str, DataFrame]:
-        return {name: warehouse.table(name).read_written() for name in names if warehouse.table(name).exists()}
+        return {name: table.read_written() for name, table in tables.items() if table.exists()}
 
     statistics, before = [], stored()
     visible = [*(raw.where(F.col("loaded_at") < time) for time in earlier_refreshes), raw]
     for run_no, bundles in enumerate(visible, start=1):
-        raise_on_error(incremental.refresh_staging(warehouse, bundles, names, names, lookback_days))
+        since = incremental.watermarks(tables, lookback_days=lookback_days)
+        raise_on_error(incremental.refresh_staging(warehouse, bundles, names, since))
         after = stored()
         statistics.append(incremental.merge_statistics(before, after).select(F.lit(run_no).alias("run_no"), "*"))
         before = after

@@ -20,6 +20,10 @@ from clinlake.sources.hadoop import Folder
 _ORIGIN = "000000000-origin"
 _WHOLE = "whole"
 _ADDED = "added"
+_FOLDED = "folded"
+
+# A keyed table is rewritten once its pending changes have this share of its size.
+_REWRITE_SHARE = 0.2
 
 
 class Table:
@@ -38,9 +42,14 @@ class Table:
 
     def folders(self) -> list[str]:
         """The Parquet folders that make up the table now, oldest first."""
-        names = self._commits.names()
-        start = max((index for index, name in enumerate(names) if name.endswith(_WHOLE)), default=0)
-        return [self._commits.read_text(name) if name == _ORIGIN else f"{self.location}/{name}" for name in names[start:]]
+        current: list[str] = []
+        for name in self._commits.names():
+            if name.endswith(_WHOLE):
+                current = []
+            elif name.endswith(_FOLDED):
+                current = current[:1]
+            current.append(name)
+        return [self._commits.read_text(name) if name == _ORIGIN else f"{self.location}/{name}" for name in current]
 
     def superseded_folders(self) -> list[str]:
         """Folders that a later write replaced, for the storage's own clean-up once their readers are done."""
@@ -84,9 +93,9 @@ class Table:
 class KeyedTable(Table):
     """A table that changes are merged into by `key`.
 
-    A merge writes only the changes, and reading lays them over the rows that were last written whole. Once
-    `fold_after` merges are pending, the next one rewrites the table. A change replaces all stored rows of its
-    key, unless `version` names columns by which the stored row is newer.
+    A change replaces all stored rows of its key, unless `version` names columns by which a stored row is newer.
+    A merge writes only the changes, and reading lays them over the rows that were last written whole. When more
+    than `fold_after` merges are pending they are folded into one, or into the table once they have grown large.
     """
 
     def __init__(
@@ -106,12 +115,7 @@ class KeyedTable(Table):
         """The rows as of now, with pending changes applied."""
         folders = self.folders()
         base = self._scan(folders[:1])
-        if len(folders) == 1:
-            return base
-        changes = self.spark.read.schema(base.schema).parquet(*folders[1:])
-        if len(folders) > 2:
-            changes = latest(changes, self.key, [*self._version, "_metadata.file_path"])
-        return self._overlay(base, changes)
+        return base if len(folders) == 1 else self._overlay(base, self._pending(folders[1:], base.schema))
 
     def read_written(self) -> DataFrame:
         """The rows with those that pending changes replace: a plain scan, enough to find keys and maxima."""
@@ -131,10 +135,24 @@ class KeyedTable(Table):
     def merge(self, changes: DataFrame) -> None:
         """Store `changes`, which hold each key once. Merging the same changes again makes no difference."""
         folders = self.folders()
-        if 0 < len(folders) <= self._fold_after and self._scan(folders[:1]).dtypes == changes.dtypes:
-            self.append(changes)
-        else:
+        if not folders or self._scan(folders[:1]).dtypes != changes.dtypes:
             self.replace(self.with_changes(changes))
+            return
+        self.append(changes)
+        if len(folders) > self._fold_after:
+            self._fold(changes.schema)
+
+    def _fold(self, schema: StructType) -> None:
+        folders = self.folders()
+        base_size, *sizes = (Folder(self.spark, folder).size() for folder in folders)
+        if sum(sizes) >= base_size * _REWRITE_SHARE:
+            self.replace(self.read())
+        else:
+            self._write(self._pending(folders[1:], schema), _FOLDED)
+
+    def _pending(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        changes = self.spark.read.schema(schema).parquet(*folders)
+        return changes if len(folders) == 1 else latest(changes, self.key, [*self._version, "_metadata.file_path"])
 
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         keys = changes.select(*self.key)

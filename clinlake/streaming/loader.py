@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clinlake.ingest.layout import BUNDLE_PREFIX, JSON_SUFFIX
-from clinlake.ingest.loader import BATCH_SIZE, Load, handled_files, load_bucket, loadable, waiting, with_status
+from clinlake.ingest.loader import BATCH_SIZE, Load, load_bucket, loadable, with_status
 from clinlake.operators.columns import project
 from clinlake.plans.warehouse import Warehouse
 from clinlake.sources.hadoop import Folder
@@ -54,10 +54,7 @@ def start_loading(
 
     def load_batch(files: DataFrame) -> None:
         load = Load(warehouse)
-        # Nothing modified before this batch's oldest file can match, and row group statistics skip it.
-        oldest = F.timestamp_micros(F.lit(files.agg(F.unix_micros(F.min("s3_last_modified"))).first()[0]))
-        done = handled_files(warehouse).where(F.col("s3_last_modified") >= oldest)
-        load.store(load.stamp(waiting(files, done)))
+        load.store(load.stamp(load.waiting(files)))
 
     files = loadable(bucket_stream(warehouse.spark, bucket, prefix, files_per_batch), prefix)
     return streams.start(with_status(files), load_batch, checkpoint, every)

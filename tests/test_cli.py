@@ -87,5 +87,11 @@ def test_commands_that_copy_files(run, line, target, files):
     assert len(read_tree(run.root / target)) == files
 
 
+def test_a_model_is_trained_and_applied(spark, run):
+    assert run("train {}/warehouse cost --test-days 30") == 0
+    assert run("score {}/warehouse cost --output {}/scores") == 0
+    assert list(map(tuple, spark.read.parquet(str(run.root / "scores")).collect())) == [("v", 42)]
+
+
 def test_an_error_in_a_step_is_the_exit_status(run):
     assert run("transform {}/unbuilt --select marts") == 1

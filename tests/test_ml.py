@@ -25,6 +25,11 @@ def large_sample(data_root):
     return str(data_root / "sf0.1")
 
 
+def score_again(spark, data_dir, output, name, learner):
+    """Score from the stored model alone."""
+    return Dataset(spark, data_dir).report(learner.score, store=Warehouse(spark, str(output)).model(name))
+
+
 def test_readmission_risk_ranks_held_out_stays(spark, large_sample, tmp_path):
     scored = learning.predict_readmission(spark, large_sample, str(tmp_path))
     rows = by_key(scored, "encounter_id")
@@ -42,8 +47,7 @@ def test_readmission_risk_ranks_held_out_stays(spark, large_sample, tmp_path):
     assert area >= 0.75
     assert readmission.area_under_roc(scored.where("split = 'test'")) == pytest.approx(area)
 
-    model = readmission.ReadmissionModel.load(Warehouse(spark, str(tmp_path)).model("readmission"))
-    again = by_key(Dataset(spark, large_sample).report(readmission.stay_features).withColumn("risk", model.risk()), "encounter_id")
+    again = by_key(score_again(spark, large_sample, tmp_path, "readmission", readmission), "encounter_id")
     assert all(again[key]["risk"] == row["risk"] for key, row in rows.items())
 
 
@@ -80,10 +84,8 @@ def test_predicted_costs_beat_the_median_on_held_out_visits(spark, large_sample,
     error = (test.actual_cost - test.predicted_cost).abs().median()
     assert error <= 0.5 * (test.actual_cost - train.actual_cost.median()).abs().median()
 
-    model = cost.CostModel.load(Warehouse(spark, str(tmp_path)).model("encounter_cost"))
-    tables = Dataset(spark, large_sample).tables(inputs_of(cost.daily_items))
-    again = model.predict(cost.billed_visits(tables["fct_encounters"], learning.TEST_FROM), evaluate(cost.daily_items, tables.get))
-    assert_same_rows(again.select(*predicted.columns), predicted)
+    again = score_again(spark, large_sample, tmp_path, "cost", cost)
+    assert predicted.select(*again.columns).exceptAll(again).isEmpty()
 
 
 def test_segments_are_tight_and_take_new_patients(spark, large_sample, tmp_path):
@@ -99,8 +101,7 @@ def test_segments_are_tight_and_take_new_patients(spark, large_sample, tmp_path)
     assert distances[np.arange(len(points)), patients.segment].sum() <= 0.35 * (points**2).sum()
     assert (distances.argmin(axis=1) == patients.segment).mean() >= 0.95
 
-    model = segments.SegmentModel.load(Warehouse(spark, str(tmp_path)).model("patient_segments"))
-    assert_same_rows(segmented.withColumn("segment", model.segment()), segmented)
+    assert_same_rows(score_again(spark, large_sample, tmp_path, "segments", segments), segmented)
 
 
 @pytest.mark.parametrize("query", QUERIES)

@@ -23,6 +23,9 @@ ODD_DOCUMENTS = (
     '{"entry": {"resource": {"resourceType": "Patient", "name": "not in an array"}}}',
     '{"entry": [null, 1, "x", [], {}, {"resource": null}, {"resource": {"resourceType": "Patient"}, "x": null}]}',
     '{"entry": [{"resource": {"resourceType": "Patient", "address": null, "telecom": [], "": {"é\\n": [1.10, 1e-3]}}}]}',
+    '{"entry": [{"long": [\n 0.12345678901234567890123]}, "{\\"a text\\": 1}"], "\\"": null}',
+    '{"entry": [{"tiny": 0.00000001, "large": 123456789012.25}]}',
+    '{"entry": [1, 2, 3], "entry": [{"last": "counts"}]}',
     '{"big": 123456789012345678901234567890.123, "text": "\\u2028 \\ud83d\\ude00 \\"", "entry": [{"a": 1, "a": 2}]}',
 )
 

@@ -72,6 +72,16 @@ def test_the_last_merge_of_a_key_counts(spark, tmp_path, fold_after):
     assert len(table.folders()) <= fold_after + 1
 
 
+def test_small_merges_never_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), fold_after=2)
+    table.replace(spark.range(50_000).selectExpr("string(id) AS id", "0 AS value"))
+    (base,) = table.folders()
+    for value in range(1, 7):
+        table.merge(frame(spark, ROWS, [("7", value), (f"new {value}", 1)]))
+        assert table.folders()[0] == base and len(table.folders()) <= 3
+    assert tuple(table.read().agg(F.count("*"), F.sum("value")).first()) == (50_006, 12)
+
+
 @pytest.mark.parametrize("fold_after", [0, 16])
 def test_an_older_version_replaces_nothing(spark, tmp_path, fold_after):
     table = KeyedTable(spark, str(tmp_path), version=["value"], fold_after=fold_after)

@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from clinlake.plans import catalog, incremental
+from clinlake.plans import catalog
+from clinlake.plans.refresh import refresh_warehouse
 from clinlake.plans.snapshots import snapshot_patients
 from clinlake.plans.transform import run_transform
 from clinlake.plans.warehouse import Warehouse
@@ -104,13 +105,23 @@ def test_a_late_commit_needs_a_lookback_or_a_full_refresh(spark, warehouse):
 
 def test_each_table_has_its_own_watermark(spark, warehouse):
     names = ["stg_conditions", "stg_procedures"]
-    first = raw(spark, load(1, resource("Procedure", "p1")), load(5, condition("c1", None)))
-    incremental.refresh_staging(warehouse, first, names, names)
-    second = first.union(raw(spark, load(3, resource("Procedure", "p2"), condition("c2", None))))
-    incremental.refresh_staging(warehouse, second, names, names)
+    for loads in (
+        [load(1, resource("Procedure", "p1")), load(5, condition("c1", None))],
+        [load(3, resource("Procedure", "p2"), condition("c2", None))],
+    ):
+        warehouse.raw.append(raw(spark, *loads))
+        run_transform(warehouse, names, test=False)
     assert [sorted(codes(warehouse.read(name))) for name in names] == [["c1"], ["p1", "p2"]]
 
 
+def test_a_refresh_merges_its_own_load_whatever_the_clock_says(warehouse, tmp_path):
+    for name, now in (("first", december(9)), ("same-time", december(9)), ("earlier", december(8))):
+        bucket = samples.write_tree(tmp_path / "bucket", {f"raw/patients/p/{name}.json": samples.bundle(condition(name, "x"))})
+        outcomes = refresh_warehouse(warehouse, bucket, selection=["stg_conditions", "stg_patients"], now=now)
+    assert set(codes(warehouse.read("stg_conditions"))) == {"first", "same-time", "earlier"}
+    assert [name for name, status in statuses(outcomes).items() if status == "fail"] == ["has_rows_stg_patients"]
+
+
 def test_a_failed_layer_stops_the_later_ones(spark, warehouse, monkeypatch):
     def broken(stg_procedures):
         raise ValueError("broken on purpose")
