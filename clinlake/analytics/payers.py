@@ -56,7 +56,10 @@ def payer_cost_trend(fct_encounters: DataFrame, stg_claim_insurers: DataFrame) -
     filled = months.select(
         "payer_name",
         "month",
-        *(F.when(is_active, F.col(measure)).otherwise(0).alias(measure) for measure in ("encounters", "billed", "paid")),
+        *(
+            F.when(is_active, F.col(measure)).otherwise(0).alias(measure)
+            for measure in ("encounters", "billed", "paid")
+        ),
     )
     previous = F.lag("billed").over(by_payer.orderBy("month"))
     return filled.withColumns(

@@ -53,7 +53,9 @@ def patient_cohort_activity(fct_encounters: DataFrame, dim_patients: DataFrame)
         .withColumn("cohort_size", F.max("active_patients").over(Window.partitionBy("cohort_year")))
     )
     share = (F.col("active_patients") / F.col("cohort_size")).alias("active_share")
-    return cohorts.select("cohort_year", "years_since", "cohort_size", "active_patients", share, "encounters", "total_cost")
+    return cohorts.select(
+        "cohort_year", "years_since", "cohort_size", "active_patients", share, "encounters", "total_cost"
+    )
 
 
 def approx_active_patients(stg_encounters: DataFrame) -> DataFrame:

@@ -67,7 +67,9 @@ def top_medications_by_cost(fct_medications: DataFrame, *, count: int = 20) -> D
 
 def cost_per_encounter_type(fct_encounters: DataFrame) -> DataFrame:
     """Total, mean, exact median and exact 90th percentile of the cost of each type of visit."""
-    visits = materialize(project(fct_encounters, code="code", description="description", cost="total_claim_cost"), "costs")
+    visits = materialize(
+        project(fct_encounters, code="code", description="description", cost="total_claim_cost"), "costs"
+    )
     totals = visits.groupBy("code").agg(
         F.min("description").alias("description"),
         F.count("*").alias("encounters"),

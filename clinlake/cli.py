@@ -283,7 +283,9 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(spark.sql(args.query), args.output)
 
 
-@_command("train", _WAREHOUSE, _MODEL, _argument("--test-days", "how many recent days to hold out", type=int, default=365))
+@_command(
+    "train", _WAREHOUSE, _MODEL, _argument("--test-days", "how many recent days to hold out", type=int, default=365)
+)
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train a model on the stored tables and store it."""
     warehouse, today = Warehouse(spark, args.warehouse), args.now.date()
@@ -327,12 +329,14 @@ def _stream_load(spark: SparkSession, args: Namespace) -> None:
         drain_bucket(*arguments)
 
 
-@_command("stream-staging", _argument("table", "a staging table", choices=catalog.STAGING, metavar="table"), *_RAW_STREAM)
+@_command(
+    "stream-staging", _argument("table", "a staging table", choices=catalog.STAGING, metavar="table"), *_RAW_STREAM
+)
 def _stream_staging(spark: SparkSession, args: Namespace) -> None:
     """Keep one staging table current from the stream of raw bundles."""
     flattener = catalog.STAGING[args.table]
-    table = staging.versioned_table(spark, args.target, flattener)
-    staging.start_upserting(raw_stream(spark, args.raw), flattener, table, args.checkpoint, args.every).awaitTermination()
+    raw, table = raw_stream(spark, args.raw), staging.versioned_table(spark, args.target, flattener)
+    staging.start_upserting(raw, flattener, table, args.checkpoint, args.every).awaitTermination()
 
 
 @_command("stream-costs", *_RAW_STREAM)

@@ -109,7 +109,8 @@ def check_object(members: Column, defined: Column, constraints: Column, complete
     def check_member(member: Column) -> Column:
         name = member["key"]
         is_choice = F.exists(
-            constraints["element"], lambda element: element.endswith("[x]") & name.startswith(F.substring_index(element, "[", 1))
+            constraints["element"],
+            lambda element: element.endswith("[x]") & name.startswith(F.substring_index(element, "[", 1)),
         )
         return let(
             F.try_element_at(defined, name),

@@ -138,7 +138,8 @@ def any_value(quantity: ColumnOrName, concept: ColumnOrName, *scalars: ColumnOrN
 
 def stated_value(quantity: ColumnOrName, concept: ColumnOrName, *scalars: ColumnOrName) -> Column:
     """The text of the first value[x] form that is present, even if it has none, like a concept without a label."""
-    value = F.when(is_present(quantity, "value"), scalar_text(quantity, "value")).when(is_present(concept), label(concept))
+    value = F.when(is_present(quantity, "value"), scalar_text(quantity, "value"))
+    value = value.when(is_present(concept), label(concept))
     for scalar in scalars:
         value = value.when(is_present(scalar), scalar_text(scalar))
     return value

@@ -144,4 +144,6 @@ def summarize_bundles(exports: DataFrame) -> JobResult:
     totals = report(
         "summaries", stored.agg(F.count_if(readable).alias("bundles"), F.count_if(~readable).alias("unreadable_files"))
     )
-    return JobResult(stored.where(readable).drop(readable), stored.where(~readable).select("run_id", "file_name"), totals)
+    return JobResult(
+        stored.where(readable).drop(readable), stored.where(~readable).select("run_id", "file_name"), totals
+    )

@@ -116,7 +116,9 @@ class Load:
         )
 
 
-def load_bucket(warehouse: Warehouse, bucket: str, prefix: str = BUNDLE_PREFIX, now: datetime | None = None) -> DataFrame:
+def load_bucket(
+    warehouse: Warehouse, bucket: str, prefix: str = BUNDLE_PREFIX, now: datetime | None = None
+) -> DataFrame:
     """Load everything that waits as one load, and say of each JSON object: `loaded`, `rejected` or `skipped`."""
     files = loadable(list_bucket(warehouse.spark, bucket, prefix), prefix)
     load = Load(warehouse, now)

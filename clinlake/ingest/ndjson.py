@@ -19,7 +19,8 @@ def bundle_lines(raw: DataFrame) -> DataFrame:
         kind, identity = (text(entry["value"], f"resource.{element}") for element in ("resourceType", "id"))
         return record({"resource_type": kind, "resource_id": identity, "line": entry["json"]})
 
-    entries = items_with_json("bundle_data", "entry", parse_fields("bundle_data", "entry: array<variant>")["body"]["entry"])
+    parsed = parse_fields("bundle_data", "entry: array<variant>")["body"]["entry"]
+    entries = items_with_json("bundle_data", "entry", parsed)
     converted = with_column_once(raw, "lines", F.transform(entries, line)).where(F.array_size("lines") > 0)
     return distinct_loads(converted.select("file_key", "loaded_at", "lines"))
 

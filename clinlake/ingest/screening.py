@@ -92,4 +92,6 @@ def keep_bundles_with(landing: DataFrame, kind: str, kept_store: str) -> JobResu
     counts = receipts.agg(
         F.count_if(kept).alias("kept_files"), F.count_if(~kept).alias("skipped_files"), F.count("error").alias("errors")
     )
-    return JobResult(receipts.where(kept).drop("error"), receipts.where(~kept).select(*_FILE), report("selection", counts))
+    return JobResult(
+        receipts.where(kept).drop("error"), receipts.where(~kept).select(*_FILE), report("selection", counts)
+    )

@@ -66,7 +66,9 @@ def upload_folders(
     files = with_text(pending).withColumn("object_key", file_key(prefix))
     receipts = _deliver(files, bucket) if transform is None else _deliver_transformed(files, bucket, transform, now)
 
-    folders = receipts.groupBy("folder").agg(F.count("object_key").alias("folder_files"), F.count("error").alias("errors"))
+    folders = receipts.groupBy("folder").agg(
+        F.count("object_key").alias("folder_files"), F.count("error").alias("errors")
+    )
     marker = F.lit(json.dumps({"uploaded_at": now.isoformat(), "s3_bucket": bucket}))
     finished = folders.where(F.col("errors") == 0).withColumn("file_name", F.lit(UPLOAD_MARKER))
     marked = write_files(finished, markers or landing, file_key(), marker, [])
@@ -90,9 +92,8 @@ def _deliver(files: DataFrame, bucket: str) -> DataFrame:
 def _deliver_transformed(files: DataFrame, bucket: str, transform: Transform, now: datetime) -> DataFrame:
     accepted = F.col("accepted")
     metadata = {"processed_at": f"{now:%Y-%m-%dT%H:%M:%S}", **DEFAULT_METADATA, **transform.metadata}
-    rewritten = rewrite_patients(
-        with_verdict(files), F.when(accepted, F.col("file_text")), ["identifier"], assign_to_bundle={"metadata": metadata}
-    )
+    text = F.when(accepted, F.col("file_text"))
+    rewritten = rewrite_patients(with_verdict(files), text, ["identifier"], assign_to_bundle={"metadata": metadata})
     outcome = {
         "status": F.when(accepted, "uploaded").otherwise("rejected"),
         "object_key": F.when(accepted, F.col("object_key")),

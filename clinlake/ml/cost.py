@@ -16,6 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinlake.functions.documents import let
 from clinlake.ml.stored import StoredModel
 from clinlake.models.declarations import reads
 from clinlake.operators.columns import project
@@ -57,12 +58,16 @@ def daily_items(fct_encounters: DataFrame, stg_procedures: DataFrame, stg_immuni
 
     def item(kind: str, code: str | None = None, quantity: Column | None = None) -> Column:
         name = F.lit(kind) if code is None else F.concat(F.lit(f"{kind}:"), code)
-        return F.struct(name.alias("item"), (F.lit(1) if quantity is None else quantity).cast("double").alias("quantity"))
+        return F.struct(
+            name.alias("item"), (F.lit(1) if quantity is None else quantity).cast("double").alias("quantity")
+        )
 
     visits = _with_day(fct_encounters)
     days = F.col("encounter_duration_days")
     nights = F.when((F.col("encounter_class") == "inpatient") & days.between(1, _MOST_NIGHTS), days)
-    of_visit = F.array(item("visit"), item("class", "encounter_class"), item("visit", "code"), item("night", None, nights))
+    of_visit = F.array(
+        item("visit"), item("class", "encounter_class"), item("visit", "code"), item("night", None, nights)
+    )
     parts = [visits.select(*_DAY, F.inline(of_visit))]
     for kind, facts in (("procedure", stg_procedures), ("vaccine", stg_immunizations)):
         given = project(facts, encounter_id="encounter", code="code")
@@ -84,7 +89,8 @@ class CostModel(StoredModel):
     @classmethod
     def train(cls, visits: DataFrame, items: DataFrame) -> CostModel:
         """Learn from `billed_visits` and their `daily_items`. Without visits everything is free."""
-        baseline, typical = visits.agg(F.percentile_approx("actual_cost", 0.5), F.exp(F.avg(F.log("actual_cost")))).first()
+        median, geometric_mean = F.percentile_approx("actual_cost", 0.5), F.exp(F.avg(F.log("actual_cost")))
+        baseline, typical = visits.agg(median, geometric_mean).first()
         if baseline is None:
             return cls(0.0, {}, 0.0)
         billed = items.join(visits.groupBy(*_DAY).agg(F.max("actual_cost").alias("label")), _DAY)
@@ -96,7 +102,10 @@ class CostModel(StoredModel):
             .groupBy(*_DAY, "label")
             .agg(F.map_from_entries(F.collect_list(F.struct("item", "quantity"))).alias("basket"))
         )
-        quantities = F.transform(price_list, lambda item: F.coalesce(F.try_element_at("basket", item), F.lit(0.0)))
+        quantities = let(
+            F.col("basket"),
+            lambda basket: F.transform(price_list, lambda item: F.coalesce(F.try_element_at(basket, item), F.lit(0.0))),
+        )
         # Expensive days vary more; without weights they alone would decide the prices.
         weight = typical / (F.col("label") + typical)
         examples = project(baskets, features=array_to_vector(quantities), label="label", weight=weight)
@@ -133,7 +142,9 @@ def train_and_score(
     return predicted
 
 
-def score(fct_encounters: DataFrame, stg_procedures: DataFrame, stg_immunizations: DataFrame, *, store: Table) -> DataFrame:
+def score(
+    fct_encounters: DataFrame, stg_procedures: DataFrame, stg_immunizations: DataFrame, *, store: Table
+) -> DataFrame:
     """The predicted cost of every visit that has a patient and a start, billed yet or not, by the stored model."""
     items = daily_items(fct_encounters, stg_procedures, stg_immunizations)
     return CostModel.load(store).predict(_with_day(fct_encounters), items).select("encounter_id", "predicted_cost")

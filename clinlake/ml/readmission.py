@@ -24,7 +24,16 @@ from clinlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-FEATURES = ("age", "age_unknown", "inpatient", "length_of_stay", "diagnoses", "stays", "stays_in_year", "stays_in_month")
+FEATURES = (
+    "age",
+    "age_unknown",
+    "inpatient",
+    "length_of_stay",
+    "diagnoses",
+    "stays",
+    "stays_in_year",
+    "stays_in_month",
+)
 # Two months, for a readmission to happen and for its record to arrive.
 FOLLOW_UP = timedelta(days=61)
 
@@ -37,24 +46,25 @@ def _history(discharges: DataFrame, encounters: DataFrame, conditions: DataFrame
 
     The moments asked about are put on one timeline with the events, and read off the running counts.
     """
-    admissions = project(acute_stays(encounters), patient_id="patient", at="start", is_stay=F.lit(1))
-    diagnoses = (
-        conditions.dropna(subset=["patient", "code", "start"])
-        .groupBy(F.col("patient").alias("patient_id"), "code")
-        .agg(F.min("start").cast("timestamp_ntz").alias("at"), F.lit(1).alias("is_diagnosis"))
-        .drop("code")
-    )
+    admissions = acute_stays(encounters).groupBy("patient", "start").count()
+    onsets = conditions.dropna(subset=["patient", "code", "start"]).groupBy("patient", "code")
+    diagnoses = onsets.agg(F.min("start").cast("timestamp_ntz").alias("start"))
     moments = [
         F.struct(F.lit(name).alias("moment"), (F.col("discharged_at") - F.lit(timedelta(days=days))).alias("at"))
         for name, days in _LOOKBACK_DAYS.items()
     ]
     questions = discharges.select("patient_id", "encounter_id", F.inline(F.array(*moments)))
+    events = [
+        project(admissions, patient_id="patient", at="start", new_stays="count"),
+        project(diagnoses, patient_id="patient", at="start", new_diagnoses=F.lit(1)),
+        questions,
+    ]
     timeline = running_totals(
-        union_all([admissions, diagnoses, questions]).fillna(0),
+        union_all(events).fillna(0),
         ["patient_id"],
         ["at", F.asc_nulls_first("encounter_id")],
-        stays=F.col("is_stay"),
-        diagnoses=F.col("is_diagnosis"),
+        stays=F.col("new_stays"),
+        diagnoses=F.col("new_diagnoses"),
     )
     return (
         timeline.dropna(subset="encounter_id")
@@ -68,11 +78,9 @@ def stay_features(stg_encounters: DataFrame, stg_conditions: DataFrame, stg_pati
     """Each finished acute stay with `readmitted` and the `FEATURES`, none of which looks past its discharge."""
     discharges = materialize(acute_readmissions(stg_encounters).drop("next_encounter_id", "next_start"), "discharges")
     stays = project(acute_stays(stg_encounters), encounter_id="id", start="start", encounter_class="encounterclass")
-    known = lookup(
-        discharges.join(stays, "encounter_id").join(_history(discharges, stg_encounters, stg_conditions), "encounter_id"),
-        project(stg_patients, patient_id="id", birthdate="birthdate"),
-        "patient_id",
-    )
+    history = _history(discharges, stg_encounters, stg_conditions)
+    births = project(stg_patients, patient_id="id", birthdate="birthdate")
+    known = lookup(discharges.join(stays, "encounter_id").join(history, "encounter_id"), births, "patient_id")
     years = clock.years_between("birthdate", "discharged_at")
     age = F.when(years.between(0, _OLDEST_AGE), years)
     return project(
@@ -106,7 +114,9 @@ class ReadmissionModel(StoredModel):
         """Learn from `stay_features`. Without examples of both outcomes every stay gets even odds."""
         if stays.select("readmitted").distinct().count() < 2:
             return cls(0.0, {})
-        examples = project(stays, features=array_to_vector(F.array(*FEATURES)), label=F.col("readmitted").cast("double"))
+        examples = project(
+            stays, features=array_to_vector(F.array(*FEATURES)), label=F.col("readmitted").cast("double")
+        )
         fitted = LogisticRegression(family="binomial", regParam=0.01).fit(examples)
         weights = {feature: round(float(weight), 4) for feature, weight in zip(FEATURES, fitted.coefficients)}
         return cls(round(fitted.intercept, 4), weights)
@@ -125,7 +135,9 @@ def area_under_roc(scored: DataFrame) -> float | None:
     return BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled)
 
 
-@reads(stg_encounters="patient start stop encounterclass", stg_conditions="patient code start", stg_patients="birthdate")
+@reads(
+    stg_encounters="patient start stop encounterclass", stg_conditions="patient code start", stg_patients="birthdate"
+)
 def train_and_score(
     stg_encounters: DataFrame,
     stg_conditions: DataFrame,
@@ -141,7 +153,9 @@ def train_and_score(
     """
     discharged = F.to_date("discharged_at")
     complete = stay_features(stg_encounters, stg_conditions, stg_patients).where(discharged < as_of - FOLLOW_UP)
-    stays = materialize(complete.withColumn("split", F.when(discharged >= test_from, "test").otherwise("train")), "stays")
+    stays = materialize(
+        complete.withColumn("split", F.when(discharged >= test_from, "test").otherwise("train")), "stays"
+    )
     model = ReadmissionModel.train(stays.where(F.col("split") == "train"))
     model.save(store)
 

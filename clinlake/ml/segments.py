@@ -30,7 +30,9 @@ _PATIENTS_PER_TASK = 250_000
 def patient_profiles(dim_patients: DataFrame, fct_encounters: DataFrame, stg_conditions: DataFrame) -> DataFrame:
     """Each patient of known age with their visits, distinct diagnoses and expenses, which count as 0 if negative."""
     visits = fct_encounters.groupBy("patient_id").agg(F.count("*").alias("encounters"))
-    burden = stg_conditions.groupBy(F.col("patient").alias("patient_id")).agg(F.count_distinct("code").alias("conditions"))
+    burden = stg_conditions.groupBy(F.col("patient").alias("patient_id")).agg(
+        F.count_distinct("code").alias("conditions")
+    )
     profiles = dim_patients.dropna(subset="age").join(visits, "patient_id", "left").join(burden, "patient_id", "left")
     expenses = F.greatest("lifetime_healthcare_expenses", F.lit(0.0)).alias("expenses")
     return profiles.select("patient_id", "age", "encounters", "conditions", expenses).fillna(0)
@@ -93,7 +95,9 @@ class SegmentModel(StoredModel):
 
 
 @reads(stg_conditions="patient code")
-def train_and_score(dim_patients: DataFrame, fct_encounters: DataFrame, stg_conditions: DataFrame, *, store: Table) -> DataFrame:
+def train_and_score(
+    dim_patients: DataFrame, fct_encounters: DataFrame, stg_conditions: DataFrame, *, store: Table
+) -> DataFrame:
     """Learn the segments, store their scaling and centres, and give the `patient_profiles` with their `segment`."""
     profiles = materialize(patient_profiles(dim_patients, fct_encounters, stg_conditions), "profiles")
     model = SegmentModel.train(profiles)

@@ -91,9 +91,16 @@ def int_claims_enriched(
         payer_coverage="payer_coverage",
     )
 
-    def fact_costs(priced: DataFrame, cost_type: str, **costs: Column | str) -> DataFrame:
+    def costs(priced: DataFrame, cost_type: str, total: str, covered: Column | str, **more: str) -> DataFrame:
         return project(
-            priced, cost_type=F.lit(cost_type), resource_id="id", encounter_id="encounter", base_cost="base_cost", **costs
+            priced,
+            cost_type=F.lit(cost_type),
+            resource_id="id",
+            encounter_id="encounter",
+            base_cost="base_cost",
+            total_cost=total,
+            payer_coverage=covered,
+            **more,
         )
 
     procedures = pricing.price_by_code(stg_procedures, lines)
@@ -102,11 +109,9 @@ def int_claims_enriched(
     return union_all(
         [
             encounters,
-            fact_costs(procedures, "procedure", total_cost="base_cost", payer_coverage=F.lit(0.0)),
-            fact_costs(
-                medications, "medication", total_cost="total_cost", payer_coverage="payer_coverage", dispenses="dispenses"
-            ),
-            fact_costs(immunizations, "immunization", total_cost="base_cost", payer_coverage="base_cost"),
+            costs(procedures, "procedure", total="base_cost", covered=F.lit(0.0)),
+            costs(medications, "medication", total="total_cost", covered="payer_coverage", dispenses="dispenses"),
+            costs(immunizations, "immunization", total="base_cost", covered="base_cost"),
         ]
     )
 

@@ -91,7 +91,9 @@ def dim_organization(stg_organizations: DataFrame) -> DataFrame:
 def dim_payer(stg_payers: DataFrame) -> DataFrame:
     """Payers. Claims carry no contact details for them, so those are null."""
     contact = dict.fromkeys(("address", "city", "state", "zip", "phone"), F.lit(None).cast("string"))
-    return project(stg_payers, payer_id="id", name="name", ownership="ownership", **contact, last_updated_at="loaded_at")
+    return project(
+        stg_payers, payer_id="id", name="name", ownership="ownership", **contact, last_updated_at="loaded_at"
+    )
 
 
 def dim_date(*, spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:

@@ -16,7 +16,9 @@ from clinlake.operators.joins import lookup
 from clinlake.sources.scratch import materialize
 
 
-def running_totals(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **weights: Column) -> DataFrame:
+def running_totals(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **weights: Column
+) -> DataFrame:
     """Add a column per keyword: the sum of that weight over the row and all that precede it in its group."""
     in_slices = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
     # The slice bounds come from a sample, so both scans below must see the same stored assignment.

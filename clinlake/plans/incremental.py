@@ -20,7 +20,9 @@ from clinlake.sources.tables import KeyedTable
 _EPOCH = datetime.fromtimestamp(0, timezone.utc)
 
 
-def watermarks(tables: Mapping[str, KeyedTable], column: str = "loaded_at", lookback_days: float = 0) -> dict[str, datetime]:
+def watermarks(
+    tables: Mapping[str, KeyedTable], column: str = "loaded_at", lookback_days: float = 0
+) -> dict[str, datetime]:
     """The greatest `column` of each table that has rows, less `lookback_days`.
 
     A load that commits after a later one was already merged lies behind the watermark. A lookback catches it, and

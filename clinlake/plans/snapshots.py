@@ -22,13 +22,17 @@ def patient_states(raw: DataFrame) -> DataFrame:
     versions = resource_versions(raw, [stg_patients.kind], stg_patients.elements)
     patients = versions.select(*VERSION, stg_patients.rows.alias("row")).select(*VERSION, "row.*").dropna(subset="id")
     states = latest(patients, ["id", "loaded_at"], ["file_key", "entry_no"])
-    return states.withColumnsRenamed({"loaded_at": "valid_from", "last": "last_name"}).select("id", "valid_from", *TRACKED)
+    return states.withColumnsRenamed({"loaded_at": "valid_from", "last": "last_name"}).select(
+        "id", "valid_from", *TRACKED
+    )
 
 
 def with_validity(states: DataFrame) -> DataFrame:
     """Number each id's states by `valid_from`, and end each one where the next begins."""
     numbered = number_rows(states, ["id"], ["valid_from"], "version_no")
-    successors = numbered.select("id", (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to"))
+    successors = numbered.select(
+        "id", (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to")
+    )
     tracked = [column for column in states.columns if column not in ("id", "valid_from")]
     return numbered.join(successors, ["id", "version_no"], "left").select(
         "id", "valid_from", "valid_to", F.isnull("valid_to").alias("is_current"), "version_no", *tracked

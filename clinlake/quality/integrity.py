@@ -82,7 +82,9 @@ def null_rates(read: Reader) -> DataFrame:
         )
 
     return union_all(
-        read(table).agg(F.array(*(measure(table, column) for column in columns)).alias("rates")).select(F.inline("rates"))
+        read(table)
+        .agg(F.array(*(measure(table, column) for column in columns)).alias("rates"))
+        .select(F.inline("rates"))
         for table, columns in CRITICAL_COLUMNS.items()
     )
 

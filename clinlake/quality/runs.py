@@ -65,8 +65,9 @@ def model_statistics(run_results: DataFrame) -> DataFrame:
     is_failure = status.isin("error", "fail")
     failed = F.count_if(is_failure)
     seconds = F.when(~status.eqNullSafe("skipped"), F.col("seconds"))
-    results = _attempts(run_results).select("layer", "finished_at", F.inline_outer("results")).dropna(subset="unique_id")
-    return results.groupBy("layer", "unique_id").agg(
+    results = _attempts(run_results).select("layer", "finished_at", F.inline_outer("results"))
+    named = results.dropna(subset="unique_id")
+    return named.groupBy("layer", "unique_id").agg(
         F.count("*").alias("runs"),
         passed.alias("passed"),
         failed.alias("failed"),

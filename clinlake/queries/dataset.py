@@ -14,6 +14,7 @@ from clinlake.plans.incremental import changes_since_watermark
 from clinlake.plans.warehouse import Warehouse
 from clinlake.session import prepare
 from clinlake.sources import inputs
+from clinlake.sources.hadoop import Folder
 from clinlake.sources.scratch import scratch_folder
 
 # The moment that the queries take as now, so that ages, retention and load times can be reproduced.
@@ -33,6 +34,8 @@ class Dataset:
     """Reads the inputs in `folder` and derives the warehouse's tables from them. It never writes there."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        if not Folder(spark, str(folder)).exists():
+            raise FileNotFoundError(f"no dataset at {folder}")
         self.spark = prepare(spark)
         self.folder = folder
 
@@ -63,9 +66,11 @@ class Dataset:
         return location or scratch_folder(self.spark, "output")
 
     def warehouse(self, location: str | None) -> Warehouse:
-        """A warehouse at `output(location)` whose raw table and load log start as copies of the dataset's."""
+        """A warehouse at `output(location)` whose raw table and load log start as the dataset's, if it has them."""
         warehouse = Warehouse(self.spark, self.output(location))
-        warehouse.adopt(self.location(catalog.RAW), self.location("load_watermark"))
+        for name in (catalog.RAW, "load_watermark"):
+            if Folder(self.spark, self.location(name)).exists():
+                warehouse.table(name).adopt(self.location(name))
         return warehouse
 
     def store(self, name: str, location: str | None) -> DataFrame:

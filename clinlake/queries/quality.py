@@ -68,11 +68,15 @@ def daily_row_count_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).report(loads.row_count_trend)
 
 
+def recent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five newest rows of the load log, the newest of which is the loader's bookmark."""
+    return Dataset(spark, data_dir).report(loads.recent_loads)
+
+
 def reconcile_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the load log with the raw table day by day, and log the five newest loads."""
-    data = Dataset(spark, data_dir)
-    log.info("newest loads: %s", data.report(loads.recent_loads).collect())
-    return data.report(loads.reconcile_log)
+    log.info("newest loads: %s", recent_loads(spark, data_dir).collect())
+    return Dataset(spark, data_dir).report(loads.reconcile_log)
 
 
 def transform_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@ WITH stays AS (
     WHERE encounterclass IN ('inpatient', 'emergency') AND patient IS NOT NULL AND start IS NOT NULL
 )
 SELECT
-    s.id AS encounter_id, s.patient AS patient_id, s.stop AS discharged_at, n.id AS next_encounter_id, n.start AS next_start,
+    s.id AS encounter_id, s.patient AS patient_id, s.stop AS discharged_at, n.id AS next_encounter_id,
+    n.start AS next_start,
     coalesce(n.start <= s.stop + INTERVAL 720 HOUR, false) AS readmitted
 FROM stays s LEFT JOIN stays n ON n.patient = s.patient AND n.id <> s.id AND n.start > s.stop
 WHERE s.stop IS NOT NULL

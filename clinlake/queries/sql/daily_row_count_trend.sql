@@ -1,11 +1,13 @@
 WITH days AS (SELECT DISTINCT make_timestamp(epoch_us(loaded_at))::DATE AS load_date FROM fhir_bundles),
 tracked(of_kind, names) AS (
     VALUES ('Patient', ['stg_patients', 'dim_patients']), ('Encounter', ['stg_encounters', 'fct_encounters']),
-        ('MedicationRequest', ['stg_medications', 'fct_medications']), ('Procedure', ['stg_procedures', 'fct_procedures']),
+        ('MedicationRequest', ['stg_medications', 'fct_medications']),
+        ('Procedure', ['stg_procedures', 'fct_procedures']),
         ('Observation', ['stg_observations', 'fct_observations'])
 ),
 sizes(load_date, table_name, row_count) AS (
-    SELECT load_date, 'fhir_bundles', (SELECT count(*) FROM fhir_bundles WHERE epoch_us(loaded_at) < epoch_us(load_date + 1))
+    SELECT load_date, 'fhir_bundles', (SELECT count(*) FROM fhir_bundles
+        WHERE epoch_us(loaded_at) < epoch_us(load_date + 1))
     FROM days
     UNION ALL
     SELECT

@@ -1,7 +1,8 @@
 SELECT
     id,
     coalesce(
-        quantity, concept, as_text(r -> '$.valueString'), as_text(r -> '$.valueBoolean'), as_text(r -> '$.valueInteger'),
+        quantity, concept, as_text(r -> '$.valueString'), as_text(r -> '$.valueBoolean'),
+        as_text(r -> '$.valueInteger'),
         as_text(r -> '$.valueDecimal'), as_text(r -> '$.valueDateTime')
     ) AS any_value,
     CASE

@@ -2,9 +2,11 @@
 SELECT
     digest([v.id, s ->> '$.uid', image ->> '$.uid']) AS id, v.id AS study_id, wall_time(r ->> '$.started') AS date,
     ref_id(r ->> '$.subject.reference') AS patient, ref_id(r ->> '$.encounter.reference') AS encounter,
-    s ->> '$.uid' AS series_uid, s ->> '$.bodySite.code' AS bodysitecode, s ->> '$.bodySite.display' AS bodysitedescription,
+    s ->> '$.uid' AS series_uid, s ->> '$.bodySite.code' AS bodysitecode,
+    s ->> '$.bodySite.display' AS bodysitedescription,
     s ->> '$.modality.code' AS modalitycode, s ->> '$.modality.display' AS modalitydescription,
-    image ->> '$.uid' AS instance_uid, image ->> '$.sopClass.code' AS sopcode, image ->> '$.sopClass.display' AS sopdescription,
+    image ->> '$.uid' AS instance_uid, image ->> '$.sopClass.code' AS sopcode,
+    image ->> '$.sopClass.display' AS sopdescription,
     loaded_at, (recency, i, j) AS recency
 FROM versions v,
     unnest(elements(r -> '$.series')) WITH ORDINALITY series(s, i),

@@ -5,7 +5,8 @@ FROM encounter_costs
 UNION ALL
 SELECT 'procedure', procedure_key, NULL, encounter_id, base_cost, base_cost, 0, NULL FROM fct_procedures
 UNION ALL
-SELECT 'medication', medication_key, NULL, encounter_id, cost_per_dispense, total_cost, payer_coverage, number_of_dispenses
+SELECT 'medication', medication_key, NULL, encounter_id, cost_per_dispense, total_cost, payer_coverage,
+    number_of_dispenses
 FROM fct_medications
 UNION ALL
 SELECT 'immunization', id, NULL, encounter, coalesce(price, 50), coalesce(price, 50), coalesce(price, 50), NULL

@@ -1,5 +1,6 @@
 WITH runs AS (
-    SELECT run_id, count(*) AS run_files, (min(file_name) FILTER (kind = 'patient'))[:-6] AS stem, string_split(stem, '_') AS pieces
+    SELECT run_id, count(*) AS run_files, (min(file_name) FILTER (kind = 'patient'))[:-6] AS stem,
+    string_split(stem, '_') AS pieces
     FROM exported_json GROUP BY run_id
 )
 SELECT

@@ -8,6 +8,7 @@ FROM (
         list(observation_date ORDER BY observation_date DESC, observation_key) AS times,
         list(numeric_value ORDER BY observation_date DESC, observation_key) AS readings
     FROM fct_observations
-    WHERE patient_id IS NOT NULL AND observation_code IS NOT NULL AND observation_date IS NOT NULL AND numeric_value IS NOT NULL
+    WHERE patient_id IS NOT NULL AND observation_code IS NOT NULL AND observation_date IS NOT NULL
+        AND numeric_value IS NOT NULL
     GROUP BY ALL
 )

@@ -1,9 +1,11 @@
 -- Every line that any version of a claim offers.
 SELECT
     md5(v.id || '|' || (n - 1)) AS id, v.id AS claimid, (n - 1)::INT AS chargeid,
-    ref_id(r ->> '$.patient.reference') AS patientid, 'CHARGE' AS type, coalesce(as_number(item ->> '$.net.value'), 0) AS amount,
+    ref_id(r ->> '$.patient.reference') AS patientid, 'CHARGE' AS type,
+    coalesce(as_number(item ->> '$.net.value'), 0) AS amount,
     wall_time(r ->> '$.created') AS fromdate, wall_time(r ->> '$.created') AS todate,
-    ref_id(r ->> '$.facility.reference') AS placeofservice, item ->> '$.productOrService.coding[0].code' AS procedurecode,
+    ref_id(r ->> '$.facility.reference') AS placeofservice,
+    item ->> '$.productOrService.coding[0].code' AS procedurecode,
     TRY_CAST(item ->> '$.diagnosisSequence[0]' AS INT) AS diagnosisref1,
     TRY_CAST(item ->> '$.diagnosisSequence[1]' AS INT) AS diagnosisref2,
     TRY_CAST(item ->> '$.diagnosisSequence[2]' AS INT) AS diagnosisref3,

@@ -1,5 +1,6 @@
 WITH RECURSIVE held AS (
-    SELECT * FROM (SELECT id, ssn, drivers, passport FROM stg_patients) UNPIVOT (value FOR kind IN (ssn, drivers, passport))
+    SELECT * FROM (SELECT id, ssn, drivers,
+        passport FROM stg_patients) UNPIVOT (value FOR kind IN (ssn, drivers, passport))
     WHERE regexp_matches(value, '[1-9]')
 ),
 links AS (SELECT a.id AS a, b.id AS b FROM held a JOIN held b USING (kind, value)),

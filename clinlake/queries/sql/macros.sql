@@ -3,13 +3,15 @@ CREATE MACRO as_json(x) AS CASE WHEN json_valid(x) THEN CAST(x AS JSON) END;
 -- The elements of a JSON array; none for any other value.
 CREATE MACRO elements(x) AS CASE WHEN json_type(x) = 'ARRAY' THEN json_extract(x, '$[*]') ELSE [] END;
 -- The length of a document's entry array, null if it has none.
-CREATE MACRO count_entries(x) AS CASE WHEN json_type(x, '$.entry') = 'ARRAY' THEN json_array_length(x, '$.entry')::BIGINT END;
+CREATE MACRO count_entries(x) AS CASE WHEN json_type(x, '$.entry') = 'ARRAY'
+    THEN json_array_length(x, '$.entry')::BIGINT END;
 -- A JSON scalar as text, numbers without trailing zeros.
 CREATE MACRO as_text(x) AS CASE
     WHEN json_type(x) = 'DOUBLE' THEN regexp_replace(x ->> '$', '\.0$', '')
     WHEN json_type(x) NOT IN ('OBJECT', 'ARRAY') THEN x ->> '$' END;
 -- A text as a decimal number.
-CREATE MACRO as_number(x) AS CASE WHEN regexp_full_match(x, '-?\d+(\.\d+)?([eE][-+]?\d+)?') THEN TRY_CAST(x AS DOUBLE) END;
+CREATE MACRO as_number(x) AS CASE WHEN regexp_full_match(x, '-?\d+(\.\d+)?([eE][-+]?\d+)?')
+    THEN TRY_CAST(x AS DOUBLE) END;
 -- An ISO 8601 text as the wall clock written.
 CREATE MACRO wall_time(x) AS CASE
     WHEN regexp_full_match(x, '\d{4}-\d{2}-\d{2}(T([01]\d|2[0-3]):\d{2}:\d{2}(\.\d+)?(Z|[-+]\d{2}:\d{2})?)?')

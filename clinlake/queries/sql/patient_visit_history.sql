@@ -1,5 +1,6 @@
 SELECT
-    patient_id, row_number() OVER (PARTITION BY patient_id ORDER BY encounter_start_datetime DESC, encounter_id) AS visit_no,
+    patient_id, row_number() OVER (PARTITION BY patient_id ORDER BY encounter_start_datetime DESC,
+        encounter_id) AS visit_no,
     encounter_id, full_name, encounter_start_datetime, encounter_class_friendly_name, description,
     p.name AS provider_name, speciality, o.name AS facility_name, payer_name AS insurance_name,
     total_claim_cost, payer_coverage, patient_responsibility

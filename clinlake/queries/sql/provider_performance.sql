@@ -1,4 +1,5 @@
-SELECT row_number() OVER (ORDER BY round(total_revenue, 2) DESC, provider_name, speciality, organization_name)::INT AS position, *
+SELECT row_number() OVER (ORDER BY round(total_revenue, 2) DESC, provider_name, speciality,
+    organization_name)::INT AS position, *
 FROM (
     SELECT
         p.name AS provider_name, speciality, o.name AS organization_name, count(*) AS total_encounters,

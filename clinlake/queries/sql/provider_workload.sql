@@ -3,7 +3,8 @@ SELECT
     (SELECT count(*) FROM fct_encounters e WHERE e.provider_id = p.provider_id) AS encounters,
     (SELECT count(DISTINCT patient_id) FROM fct_encounters e WHERE e.provider_id = p.provider_id) AS patients,
     (
-        SELECT count(*) FROM fct_encounters e JOIN fct_procedures USING (encounter_id) WHERE e.provider_id = p.provider_id
+        SELECT count(*) FROM fct_encounters e JOIN fct_procedures USING (encounter_id)
+            WHERE e.provider_id = p.provider_id
     ) AS procedures,
     (SELECT coalesce(sum(total_claim_cost), 0) FROM fct_encounters e WHERE e.provider_id = p.provider_id) AS revenue,
     (

@@ -1,6 +1,7 @@
 WITH foreign_keys(table_name, column_name, parent_table) AS (
     VALUES ('fct_encounters', 'patient_id', 'dim_patients'), ('fct_encounters', 'provider_id', 'dim_provider'),
-        ('fct_encounters', 'organization_id', 'dim_organization'), ('fct_encounters', 'encounter_class', 'dim_encounter_class'),
+        ('fct_encounters', 'organization_id', 'dim_organization'),
+        ('fct_encounters', 'encounter_class', 'dim_encounter_class'),
         ('fct_encounters', 'start_date_key', 'dim_date'), ('fct_encounters', 'end_date_key', 'dim_date'),
         ('fct_medications', 'patient_id', 'dim_patients'), ('fct_medications', 'encounter_id', 'fct_encounters'),
         ('fct_procedures', 'patient_id', 'dim_patients'), ('fct_procedures', 'encounter_id', 'fct_encounters'),
@@ -17,5 +18,6 @@ parent_keys(parent, key) AS (
 SELECT
     table_name, column_name, parent_table, count(value) AS checked_rows,
     count(value) FILTER (key IS NULL) AS orphan_rows, count(DISTINCT value) FILTER (key IS NULL) AS orphan_values
-FROM foreign_keys LEFT JOIN cells USING (table_name, column_name) LEFT JOIN parent_keys ON parent = parent_table AND key = value
+FROM foreign_keys LEFT JOIN cells USING (table_name, column_name) LEFT JOIN parent_keys ON parent = parent_table
+    AND key = value
 GROUP BY ALL

@@ -1,4 +1,5 @@
 SELECT
-    invocation_id, n, step ->> '$.unique_id' AS unique_id, step ->> '$.status' AS status, step ->> '$.message' AS message,
+    invocation_id, n, step ->> '$.unique_id' AS unique_id, step ->> '$.status' AS status,
+    step ->> '$.message' AS message,
     as_number(step ->> '$.execution_time') AS seconds
 FROM run_documents, unnest(elements(doc -> '$.results')) WITH ORDINALITY steps(step, n)

@@ -6,10 +6,12 @@ WITH performers AS (
 )
 SELECT
     id, wall_time(r ->> '$.period.start') AS start, wall_time(r ->> '$.period.end') AS stop,
-    ref_id(r ->> '$.subject.reference') AS patient, ref_id(r ->> '$.serviceProvider.reference') AS organization, provider,
+    ref_id(r ->> '$.subject.reference') AS patient, ref_id(r ->> '$.serviceProvider.reference') AS organization,
+    provider,
     r ->> '$.class.code' AS encounterclass,
     r ->> '$.type[0].coding[0].code' AS code, r ->> '$.type[0].coding[0].display' AS description,
-    r ->> '$.reasonCode[0].coding[0].code' AS reasoncode, r ->> '$.reasonCode[0].coding[0].display' AS reasondescription,
+    r ->> '$.reasonCode[0].coding[0].code' AS reasoncode,
+    r ->> '$.reasonCode[0].coding[0].display' AS reasondescription,
     loaded_at
 FROM current_resources LEFT JOIN performers USING (id)
 WHERE kind = 'Encounter'

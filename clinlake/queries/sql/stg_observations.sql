@@ -1,5 +1,6 @@
 SELECT
-    id, digest([id, patient, encounter, strftime(date, '%Y-%m-%d %H:%M:%S.%g')]) AS surrogate_key, date, patient, encounter,
+    id, digest([id, patient, encounter, strftime(date, '%Y-%m-%d %H:%M:%S.%g')]) AS surrogate_key, date, patient,
+    encounter,
     r ->> '$.category[0].coding[0].code' AS category,
     r ->> '$.code.coding[0].code' AS code, concept_label(r -> '$.code') AS description,
     CASE

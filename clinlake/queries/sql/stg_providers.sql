@@ -7,9 +7,11 @@ WITH numbers AS (
 SELECT
     npi AS id,
     concat_ws(
-        ' ', r ->> '$.name[0].prefix[0]', r ->> '$.name[0].given[0]', r ->> '$.name[0].family', r ->> '$.name[0].suffix[0]'
+        ' ', r ->> '$.name[0].prefix[0]', r ->> '$.name[0].given[0]', r ->> '$.name[0].family',
+        r ->> '$.name[0].suffix[0]'
     ) AS name,
-    r ->> '$.gender' AS gender, coalesce(concept_label(r -> '$.qualification[0].code'), 'General Practice') AS speciality,
+    r ->> '$.gender' AS gender, coalesce(concept_label(r -> '$.qualification[0].code'),
+        'General Practice') AS speciality,
     r ->> '$.address[0].line[0]' AS address, r ->> '$.address[0].city' AS city, r ->> '$.address[0].state' AS state,
     r ->> '$.address[0].postalCode' AS zip, lat, lon, loaded_at
 FROM versions JOIN numbers USING (recency) LEFT JOIN geolocations USING (recency)

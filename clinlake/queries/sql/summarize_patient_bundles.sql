@@ -1,6 +1,7 @@
 WITH bundles AS (SELECT *, as_json(file_text) AS doc FROM exported_json WHERE kind = 'patient'),
 patients AS (
-    SELECT *, [e -> '$.resource' FOR e IN elements(doc -> '$.entry') IF (e ->> '$.resource.resourceType') = 'Patient'][1] AS p
+    SELECT *, [e -> '$.resource'
+        FOR e IN elements(doc -> '$.entry') IF (e ->> '$.resource.resourceType') = 'Patient'][1] AS p
     FROM bundles WHERE json_type(doc) = 'OBJECT'
 )
 SELECT
@@ -9,7 +10,8 @@ SELECT
         (p ->> '$.name[0]') IS NULL,
         'unknown',
         trim(concat(
-            array_to_string([coalesce(g ->> '$', '') FOR g IN elements(p -> '$.name[0].given')], ' '), ' ', p ->> '$.name[0].family'
+            array_to_string([coalesce(g ->> '$', '') FOR g IN elements(p -> '$.name[0].given')], ' '), ' ',
+            p ->> '$.name[0].family'
         ), ' ')
     ) AS patient_name,
     coalesce(p ->> '$.gender', 'unknown') AS gender, coalesce(p ->> '$.birthDate', 'unknown') AS birth_date,

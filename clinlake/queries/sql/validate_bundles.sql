@@ -1,6 +1,8 @@
 WITH checked AS (
-    SELECT folder, file_name, doc, CASE WHEN (doc ->> '$.resourceType') = 'Bundle' AND json_type(doc, '$.entry') = 'ARRAY' THEN [
-        json_type(e, '$.resource.resourceType') IS DISTINCT FROM 'VARCHAR' OR json_type(e, '$.resource.id') IS DISTINCT FROM 'VARCHAR'
+    SELECT folder, file_name, doc, CASE WHEN (doc ->> '$.resourceType') = 'Bundle'
+        AND json_type(doc, '$.entry') = 'ARRAY' THEN [
+        json_type(e, '$.resource.resourceType') IS DISTINCT FROM 'VARCHAR'
+            OR json_type(e, '$.resource.id') IS DISTINCT FROM 'VARCHAR'
         FOR e IN elements(doc -> '$.entry')
     ] END AS bad
     FROM landed_json

@@ -42,7 +42,9 @@ def bucket_to_marts(spark: SparkSession, data_dir: str, output: str | None = Non
     warehouse = data.warehouse(output)
     if not warehouse.table("fct_encounters").exists():
         raise_on_error(run_transform(warehouse, catalog.CORE_TABLES, as_of=NOW.date(), test=False))
-    before = project(warehouse.read("fct_encounters"), encounter_id="encounter_id", previous_claim_cost="total_claim_cost")
+    before = project(
+        warehouse.read("fct_encounters"), encounter_id="encounter_id", previous_claim_cost="total_claim_cost"
+    )
 
     refresh_warehouse(
         warehouse, data.location("bucket_objects"), selection=catalog.CORE_TABLES, now=NOW, staging_mode="merge"

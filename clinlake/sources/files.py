@@ -8,12 +8,14 @@ in whole milliseconds, as Spark's own sources report them.
 
 from __future__ import annotations
 
+import itertools
 import os
 import posixpath
 import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -33,6 +35,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Opening a file or listing a folder takes a task about as long as working through this many bytes.
 _BYTES_PER_REQUEST = 16 * 2**10
 _REQUESTS_IN_FLIGHT = 16
+_NAMES_PER_BATCH = 10_000
 _LISTING = "key string, is_folder boolean, size bigint, modified_millis bigint"
 
 
@@ -40,7 +43,8 @@ def _open_root(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = uri.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme in ("s3a", "s3n") else uri)
+    files, root = fs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{quote(rest, safe='/:@')}")
+    return files, root.rstrip("/")
 
 
 def _each(is_local: bool, request: Callable, *arguments: Iterable) -> list:
@@ -51,6 +55,17 @@ def _each(is_local: bool, request: Callable, *arguments: Iterable) -> list:
         return list(pool.map(request, *arguments))
 
 
+def _describe(found: list[fs.FileInfo], root: str) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "key": pa.array([info.path[len(root) + 1 :] for info in found], pa.string()),
+            "is_folder": pa.array([info.type == fs.FileType.Directory for info in found], pa.bool_()),
+            "size": pa.array([info.size for info in found], pa.int64()),
+            "modified_millis": pa.array([(info.mtime_ns or 0) // 10**6 for info in found], pa.int64()),
+        }
+    )
+
+
 def _list_children(folders: DataFrame, uri: str) -> DataFrame:
     def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = _open_root(uri)
@@ -60,15 +75,9 @@ def _list_children(folders: DataFrame, uri: str) -> DataFrame:
 
         for batch in batches:
             listings = _each(files.type_name == "local", list_one, batch["key"].to_pylist())
-            found = [info for listing in listings for info in listing]
-            yield pa.record_batch(
-                {
-                    "key": pa.array([info.path[len(root) + 1 :] for info in found], pa.string()),
-                    "is_folder": pa.array([info.type == fs.FileType.Directory for info in found], pa.bool_()),
-                    "size": pa.array([info.size for info in found], pa.int64()),
-                    "modified_millis": pa.array([(info.mtime_ns or 0) // 10**6 for info in found], pa.int64()),
-                }
-            )
+            found = itertools.chain.from_iterable(listings)
+            while some := list(itertools.islice(found, _NAMES_PER_BATCH)):
+                yield _describe(some, root)
 
     return folders.select("key").mapInArrow(children, _LISTING)
 

@@ -15,9 +15,9 @@ from clinlake.sources.inputs import RAW_BUNDLES
 BATCH_BYTES = 64 * 2**30
 
 
-def file_options(files_per_batch: int | None) -> dict[str, str]:
+def file_options(files_per_batch: int | None) -> dict[str, str | int]:
     """Options of a file source. By default Spark would ignore a file that is a week older than the newest."""
-    limit = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {"maxBytesPerTrigger": str(BATCH_BYTES)}
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
     return {"maxFileAge": "36500d", "recursiveFileLookup": "true", **limit}
 
 

@@ -76,7 +76,9 @@ def visit(visit_id: str, patient: str, start: str, end: str | None = None, kind:
 def claim(claim_id: str, patient: str, created: str, *amounts: Any, insurer: str | None = None) -> dict:
     lines = [{"net": {"value": amount}, "unitPrice": {"value": amount}} for amount in amounts]
     return resource(
-        "ExplanationOfBenefit", claim_id, patient=ref(patient), created=created, item=lines, insurer={"display": insurer}
+        "ExplanationOfBenefit", claim_id, patient=ref(patient), created=created, item=lines, insurer={
+            "display": insurer
+        }
     )
 
 

@@ -51,9 +51,12 @@ def test_identifiers_link_patients_through_chains(spark):
         ("other-column", None, "1", None),
         ("placeholder", "000-00", "", None),
     ]
-    linked = linkage.link_duplicate_patients(frame(spark, "id string, ssn string, drivers string, passport string", patients))
+    linked = linkage.link_duplicate_patients(
+        frame(spark, "id string, ssn string, drivers string, passport string", patients)
+    )
     alone = {name: (name, 1) for name in ("other-column", "placeholder")}
-    assert {row.patient_id: (row.person_id, row.records) for row in linked.collect()} == dict.fromkeys("bcde", ("b", 4)) | alone
+    persons = {row.patient_id: (row.person_id, row.records) for row in linked.collect()}
+    assert persons == dict.fromkeys("bcde", ("b", 4)) | alone
 
 
 def test_overlapping_coverage_counts_each_month_once(spark):
@@ -97,12 +100,15 @@ def assert_close_to_distinct_counts(estimates, visits):
 
 
 def test_active_patients_on_the_sample(spark, sample):
-    assert_close_to_distinct_counts(reports.approx_active_patients(spark, sample), rows_of(expected("stg_encounters", sample)))
+    assert_close_to_distinct_counts(
+        reports.approx_active_patients(spark, sample), rows_of(expected("stg_encounters", sample))
+    )
 
 
 def test_active_patients_beyond_what_a_sketch_holds_exactly(spark):
     many = spark.range(150_000).selectExpr(
-        "string(id % 90001) AS patient", "timestamp_ntz '2024-01-31 23:00:00' + make_ym_interval(0, id % 3 * 7) AS start"
+        "string(id % 90001) AS patient",
+        "timestamp_ntz '2024-01-31 23:00:00' + make_ym_interval(0, id % 3 * 7) AS start",
     )
     visits = many.union(frame(spark, "patient string, start timestamp_ntz", [("", datetime(2000, 1, 1)), ("p", None)]))
     assert_close_to_distinct_counts(population.approx_active_patients(visits), rows_of(visits))
@@ -124,11 +130,15 @@ def assert_close_in_rank(estimates, observations):
 
 
 def test_percentiles_on_the_sample(spark, sample):
-    assert_close_in_rank(reports.approx_measurement_percentiles(spark, sample), rows_of(expected("fct_observations", sample)))
+    assert_close_in_rank(
+        reports.approx_measurement_percentiles(spark, sample), rows_of(expected("fct_observations", sample))
+    )
 
 
 def test_percentiles_beyond_what_a_sketch_holds_exactly(spark):
     observations = spark.range(120_000).selectExpr(
-        "'code' AS observation_code", "if(id % 9 = 0, NULL, 'mg') AS observation_units", "exp(randn(1) * 3) AS numeric_value"
+        "'code' AS observation_code",
+        "if(id % 9 = 0, NULL, 'mg') AS observation_units",
+        "exp(randn(1) * 3) AS numeric_value",
     )
     assert_close_in_rank(population.approx_measurement_percentiles(observations), rows_of(observations))

@@ -19,7 +19,9 @@ def run(spark, tmp_path_factory):
     def command(line: str, *more: str) -> int:
         return main(["--now", "2026-12-02", *(word.replace("{}", str(root)) for word in line.split()), *more])
 
-    resources = resource("Patient", "p"), visit("v", "p", "2026-03-01"), claim("c", "p", "2026-03-01", 40, 2, insurer="Medicare")
+    resources = resource("Patient", "p"), visit("v", "p", "2026-03-01"), claim(
+        "c", "p", "2026-03-01", 40, 2, insurer="Medicare"
+    )
     write_tree(root / "exports", {"1/Ann_Lee_p.json": bundle(*resources)}, december(1.5))
     assert command("land {}/exports {}/landing") == 0
     assert command("upload {}/landing {}/bucket --transform {}/rejected --metadata environment=test") == 0

@@ -11,7 +11,9 @@ from tests.samples import bundle, december, frame, ref, resource, write_tree
 
 
 def findings(spark, definitions, **texts) -> dict[str, set]:
-    files = frame(spark, inputs.LANDING_FILES, [("f", f"{name}.json", december(1), text) for name, text in texts.items()])
+    files = frame(
+        spark, inputs.LANDING_FILES, [("f", f"{name}.json", december(1), text) for name, text in texts.items()]
+    )
     found = {name: set() for name in texts}
     for row in conformance_findings(files, definitions).collect():
         path = row.path.removeprefix("$.entry[0].resource")
@@ -41,7 +43,11 @@ def test_each_fault_is_found_at_its_path(spark):
             {("i", ".vaccineCode", "required"), ("i", ".occurrence[x]", "required")},
         ),
         "cardinality": (
-            bundle(observation(category={"text": "x"}, subject=[ref("p")], component=[], valueString="a", valueBoolean=True)),
+            bundle(
+                observation(
+                    category={"text": "x"}, subject=[ref("p")], component=[], valueString="a", valueBoolean=True
+                )
+            ),
             {("o", path, "cardinality") for path in (".category", ".subject", ".component", ".value[x]")},
         ),
         "type": (
@@ -49,7 +55,15 @@ def test_each_fault_is_found_at_its_path(spark):
             {("o", path, "type") for path in (".valueQuantity.value", ".subject", ".category[0]", ".status")},
         ),
         "format": (
-            bundle(resource("Patient", "a b", birthDate="2021-02-29", deceasedDateTime="2021-01-01T10:00:00", multipleBirthInteger=2**31)),
+            bundle(
+                resource(
+                    "Patient",
+                    "a b",
+                    birthDate="2021-02-29",
+                    deceasedDateTime="2021-01-01T10:00:00",
+                    multipleBirthInteger=2**31,
+                )
+            ),
             {("a b", path, "format") for path in (".id", ".birthDate", ".deceasedDateTime", ".multipleBirthInteger")},
         ),
         "code": (
@@ -57,7 +71,10 @@ def test_each_fault_is_found_at_its_path(spark):
             {("a", ".category[1]", "code")},
         ),
         "choice": (bundle(observation(valueDecimal=1.5)), {("o", ".valueDecimal", "unknown_element")}),
-        "deep": (bundle(resource("Patient", "p", extension=[deep])), {("p", ".extension[0]" * 6 + ".valueDecimal", "type")}),
+        "deep": (
+            bundle(resource("Patient", "p", extension=[deep])),
+            {("p", ".extension[0]" * 6 + ".valueDecimal", "type")},
+        ),
         "other_kind": (bundle(resource("Goal", "g")), {("g", "", "unchecked_kind")}),
         "no_kind": (bundle({"id": "x"}), {("x", "", "unknown_kind")}),
         "no_object": ("[]", {(None, "$", "type")}),
@@ -75,13 +92,20 @@ def test_published_definitions_make_the_check_complete(spark, tmp_path):
     fhir_type = {"url": "http://host.example/structuredefinition-fhir-type", "valueUrl": "string"}
     elements = [
         element("Form", 0, "*"),
-        element("Form.id", 0, "1") | {"type": [{"code": "http://host.example/System.String", "extension": [fhir_type]}]},
+        element("Form.id", 0, "1") | {
+            "type": [{"code": "http://host.example/System.String", "extension": [fhir_type]}]
+        },
         element("Form.state", 1, "1", "code", binding=binding),
         element("Form.item", 0, "*", "BackboneElement"),
         element("Form.item.answer[x]", 1, "1", "boolean", "date"),
         element("Form.item.item", 0, "*", contentReference="#Form.item"),
     ]
-    structure = {"kind": "resource", "derivation": "specialization", "abstract": False, "snapshot": {"element": elements}}
+    structure = {
+        "kind": "resource",
+        "derivation": "specialization",
+        "abstract": False,
+        "snapshot": {"element": elements},
+    }
     states = {"url": "http://host.example/states", "expansion": {"contains": [{"code": "open"}]}}
     published = {
         "profiles.json": bundle(resource("StructureDefinition", "Form", type="Form", **structure)),
@@ -90,12 +114,20 @@ def test_published_definitions_make_the_check_complete(spark, tmp_path):
     found = findings(
         spark,
         published_definitions(spark, write_tree(tmp_path, published)),
-        fine=json.dumps(resource("Form", "f", state="open", item=[{"answerBoolean": True, "item": [{"answerDate": "2020"}]}])),
-        faulty=json.dumps(resource("Form", "f", state="shut", colour="red", item=[{"answerDate": "2020", "item": [{}]}])),
+        fine=json.dumps(
+            resource("Form", "f", state="open", item=[{"answerBoolean": True, "item": [{"answerDate": "2020"}]}])
+        ),
+        faulty=json.dumps(
+            resource("Form", "f", state="shut", colour="red", item=[{"answerDate": "2020", "item": [{}]}])
+        ),
         unknown=json.dumps(resource("Patient", "p")),
     )
     assert found == {
         "fine": set(),
-        "faulty": {("f", "$.state", "code"), ("f", "$.colour", "unknown_element"), ("f", "$.item[0].item[0].answer[x]", "required")},
+        "faulty": {
+            ("f", "$.state", "code"),
+            ("f", "$.colour", "unknown_element"),
+            ("f", "$.item[0].item[0].answer[x]", "required"),
+        },
         "unknown": {("p", "$", "unknown_kind")},
     }

@@ -55,7 +55,15 @@ def test_a_valid_text_is_exactly_one_json_value(spark):
 
 def test_a_wrong_shape_loses_only_the_value_that_has_it(spark):
     cases = {
-        '{"a": [{"b": "1"}, 5, {"b": "2"}, [{"b": "x"}], null, "", {"b": "3"}]}': ["1", None, "2", None, None, None, "3"],
+        '{"a": [{"b": "1"}, 5, {"b": "2"}, [{"b": "x"}], null, "", {"b": "3"}]}': [
+            "1",
+            None,
+            "2",
+            None,
+            None,
+            None,
+            "3",
+        ],
         '{"\\u0061": [{"b": "escaped"}]}': ["escaped"],
         '{"A": [{"b": "other case"}]}': None,
         '{"a": {"b": "1"}}': None,
@@ -169,7 +177,10 @@ def test_concepts_fall_back_to_their_text(spark):
 
 def test_extensions_by_name_first_or_greatest(spark):
     def race(*texts):
-        return {"url": "http://host.example/race", "extension": [{"url": "text", "valueString": text} for text in texts]}
+        return {
+            "url": "http://host.example/race",
+            "extension": [{"url": "text", "valueString": text} for text in texts],
+        }
 
     def readings(value):
         found = fhir.child_extensions(value, "race", "text")

@@ -11,7 +11,9 @@ from clinlake.sources.tables import KeyedTable
 from tests.compare import by_key, rows_of
 from tests.samples import bundle, december, frame, read_tree, resource, write_tree
 
-PATIENT = resource("Patient", "p", identifier=[{"value": "1"}, {"value": "2"}], name=[{"given": ["A", "B"], "family": "C"}])
+PATIENT = resource(
+    "Patient", "p", identifier=[{"value": "1"}, {"value": "2"}], name=[{"given": ["A", "B"], "family": "C"}]
+)
 
 
 def quarantined(spark, location) -> dict:
@@ -21,8 +23,12 @@ def quarantined(spark, location) -> dict:
 
 def test_exports_land_in_their_patients_folder(spark, tmp_path, caplog):
     exports, store = tmp_path / "exports", tmp_path / "landing"
-    write_tree(exports, {"1/Ann_Lee_p_1.json": "later", "1/hospitalInformation1.json": "h", "1/run.log": ""}, december(5))
-    write_tree(exports, {"2/Ann_Lee_p_1.json": "earlier", "3/hospitalInformation3.json": "", "4/x_y.json": "{"}, december(4))
+    write_tree(
+        exports, {"1/Ann_Lee_p_1.json": "later", "1/hospitalInformation1.json": "h", "1/run.log": ""}, december(5)
+    )
+    write_tree(
+        exports, {"2/Ann_Lee_p_1.json": "earlier", "3/hospitalInformation3.json": "", "4/x_y.json": "{"}, december(4)
+    )
 
     result = landing.land_exports(inputs.read_exports(spark, str(exports)), str(store))
     assert read_tree(store) == {
@@ -51,16 +57,24 @@ def test_retention_leaves_a_store_without_the_expired_folders(spark, tmp_path):
         ("notes", "a.JSON", december(0), "4"),
         ("..", "a.json", december(2), "5"),
     ]
-    result = landing.expire_folders(frame(spark, inputs.LANDING_FILES, files), str(tmp_path / "next"), december(3), timedelta(2))
+    result = landing.expire_folders(
+        frame(spark, inputs.LANDING_FILES, files), str(tmp_path / "next"), december(3), timedelta(2)
+    )
     assert read_tree(tmp_path) == {"next/edge/a.json": "3", "next/edge/.uploaded": "", "next/notes/a.JSON": "4"}
     assert result.totals == {"deleted_folders": 1, "deleted_files": 2, "errors": 1}
     assert [row.folder for row in result.set_aside.collect()] == [".."]
 
 
 def test_summaries_set_unreadable_files_aside(spark):
-    files = [(1, "a.json", december(1), bundle(None, PATIENT)), (1, "b.json", december(1), "{}"), (2, "c.json", december(1), "[")]
+    files = [
+        (1, "a.json", december(1), bundle(None, PATIENT)),
+        (1, "b.json", december(1), "{}"),
+        (2, "c.json", december(1), "["),
+    ]
     result = landing.summarize_bundles(frame(spark, inputs.EXPORT_FILES, files))
-    found = {name: (row["patient_name"], row["resource_count"]) for name, row in by_key(result.rows, "file_name").items()}
+    found = {
+        name: (row["patient_name"], row["resource_count"]) for name, row in by_key(result.rows, "file_name").items()
+    }
     assert found == {"a.json": ("A B C", 2), "b.json": ("unknown", 0)}
     assert rows_of(result.set_aside) == [{"run_id": 2, "file_name": "c.json"}]
 
@@ -73,19 +87,27 @@ def test_validation_splits_files_by_verdict(spark, tmp_path):
         "bad_entry": bundle(PATIENT, resource("Patient", 7), None),
     }
     accepted = {"f/ok.json": bundle(PATIENT, PATIENT), "f/empty.json": bundle()}
-    store = write_tree(tmp_path / "landing", accepted | {f"f/{verdict}.json": text for verdict, text in rejected.items()})
+    store = write_tree(
+        tmp_path / "landing", accepted | {f"f/{verdict}.json": text for verdict, text in rejected.items()}
+    )
 
     for _ in range(2):
         files = inputs.read_landing(spark, store)
         result = screening.split_by_structure(files, str(tmp_path / "accepted"), str(tmp_path / "quarantine"))
     assert read_tree(tmp_path / "accepted") == accepted
-    assert quarantined(spark, tmp_path / "quarantine") == {f"{name}.json": (name, text) for name, text in rejected.items()}
+    assert quarantined(spark, tmp_path / "quarantine") == {
+        f"{name}.json": (name, text) for name, text in rejected.items()
+    }
     bad = by_key(result.rows, "file_name")["bad_entry.json"]
     assert (bad["entry_count"], bad["bad_entries"], bad["first_bad_position"]) == (3, 2, 1)
 
 
 def test_bundles_are_kept_by_the_kinds_that_they_hold(spark, tmp_path):
-    files = {"f/a.json": bundle(resource("Device", None)), "f/b.json": bundle(resource("Patient", "Device")), "f/c.json": ""}
+    files = {
+        "f/a.json": bundle(resource("Device", None)),
+        "f/b.json": bundle(resource("Patient", "Device")),
+        "f/c.json": "",
+    }
     store = inputs.read_landing(spark, write_tree(tmp_path / "landing", files))
     result = screening.keep_bundles_with(store, "Device", str(tmp_path / "kept"))
     assert read_tree(tmp_path / "kept") == {"f/a.json": files["f/a.json"]}
@@ -106,7 +128,11 @@ def test_a_folder_is_marked_only_when_all_its_files_are_delivered(spark, tmp_pat
     assert marker == {"uploaded_at": "2026-12-02T00:00:00+00:00", "s3_bucket": str(bucket)}
 
     obstacle.rmdir()
-    assert upload.upload_folders(spark, store, str(bucket)).totals == {"uploaded_folders": 1, "uploaded_files": 2, "errors": 0}
+    assert upload.upload_folders(spark, store, str(bucket)).totals == {
+        "uploaded_folders": 1,
+        "uploaded_files": 2,
+        "errors": 0,
+    }
     assert read_tree(bucket / "raw/patients") == {"new/a.json": "", "stuck/a.json": "1", "stuck/b.json": "2"}
     assert upload.upload_folders(spark, store, str(bucket)).rows.count() == 0
 
@@ -125,7 +151,10 @@ def test_the_transform_redacts_labels_and_rejects(spark, tmp_path):
     ((key, text),) = read_tree(tmp_path / "bucket").items()
     redacted = {name: value for name, value in PATIENT.items() if name != "identifier"}
     metadata = {"processed_at": "2026-12-02T00:00:00", "source": "export", "version": "1.0", "environment": "test"}
-    assert (key, json.loads(text)) == ("raw/patients/f/good.json", json.loads(bundle(redacted, clinic)) | {"metadata": metadata})
+    assert (key, json.loads(text)) == (
+        "raw/patients/f/good.json",
+        json.loads(bundle(redacted, clinic)) | {"metadata": metadata},
+    )
     assert quarantined(spark, tmp_path / "quarantine") == {"bad.json": ("not_json", "{")}
     assert set(read_tree(tmp_path / "markers")) == {"f/.uploaded", "g/.uploaded"}
     assert upload.upload_folders(spark, store, str(tmp_path / "bucket"), **options).rows.count() == 0

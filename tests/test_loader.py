@@ -39,7 +39,12 @@ def log_of(warehouse) -> list[tuple]:
 
 def test_a_load_fills_the_raw_table_the_quarantine_and_the_log(warehouse, bucket):
     found = statuses(loader.load_bucket(warehouse, bucket, now=december(2)))
-    assert found == {"bundle.json": "loaded", "no bundle.json": "loaded", "empty.json": "rejected", "cut.json": "rejected"}
+    assert found == {
+        "bundle.json": "loaded",
+        "no bundle.json": "loaded",
+        "empty.json": "rejected",
+        "cut.json": "rejected",
+    }
     assert by_key(warehouse.raw.read(), "record_count")[2] == {
         "file_key": "raw/patients/p/bundle.json",
         "bundle_data": FILES["raw/patients/p/bundle.json"],

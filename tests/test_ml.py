@@ -33,9 +33,14 @@ def score_again(spark, data_dir, output, name, learner):
 def test_readmission_risk_ranks_held_out_stays(spark, large_sample, tmp_path):
     scored = learning.predict_readmission(spark, large_sample, str(tmp_path))
     rows = by_key(scored, "encounter_id")
-    stays = [row for row in rows_of(expected("acute_readmissions", large_sample)) if row["discharged_at"].date() < date(2026, 11, 1)]
+    stays = [
+        row
+        for row in rows_of(expected("acute_readmissions", large_sample))
+        if row["discharged_at"].date() < date(2026, 11, 1)
+    ]
     assert {key: (row["readmitted"], row["split"]) for key, row in rows.items()} == {
-        stay["encounter_id"]: (stay["readmitted"], "test" if stay["discharged_at"].year == 2026 else "train") for stay in stays
+        stay["encounter_id"]: (stay["readmitted"], "test" if stay["discharged_at"].year == 2026 else "train")
+        for stay in stays
     }
     assert all(0 <= row["risk"] <= 1 for row in rows.values())
 
@@ -118,7 +123,8 @@ def test_training_again_gives_the_same_scores(spark, sample, settings, query):
 @pytest.mark.parametrize("query", QUERIES)
 def test_too_little_to_learn_from_still_gives_scores(spark, tmp_path, query, year):
     day = f"{year}-05-01"
-    resources = resource("Patient", "p", birthDate=day), visit("v", "p", day, day, "emergency"), claim("c", "p", day, 80)
+    patient = resource("Patient", "p", birthDate=day)
+    resources = patient, visit("v", "p", day, day, "emergency"), claim("c", "p", day, 80)
     rows = query(spark, samples.write_dataset(tmp_path, fhir_bundles=[load(1, *resources)] if year else [])).collect()
     assert len(rows) == (1 if year else 0)
     assert all(0 <= row[-1] <= 80 for row in rows)

@@ -48,7 +48,9 @@ def test_lines_that_a_correction_dropped_remain(spark):
 def test_clinicians_are_keyed_by_npi(spark):
     def clinician(resource_id, family, *numbers):
         identifiers = [{"system": "http://host.example/us-npi", "value": number} for number in numbers]
-        return resource("Practitioner", resource_id, identifier=identifiers, name=[{"prefix": ["Dr."], "family": family}])
+        return resource(
+            "Practitioner", resource_id, identifier=identifiers, name=[{"prefix": ["Dr."], "family": family}]
+        )
 
     loads = load(1, clinician("x", "Old", "2"), clinician("y", "Nobody")), load(2, clinician(None, "New", "10", "2"))
     (row,) = rows_of(table(spark, "stg_providers", *loads))
@@ -98,7 +100,9 @@ def test_a_reason_is_the_newest_version_of_its_condition(spark):
         return resource("MedicationRequest", prescription_id, reasonReference=list(map(ref, reasons)))
 
     loads = (
-        load(1, condition("c", "old"), prescription("found", "c"), prescription("dangling", "gone"), prescription("none")),
+        load(
+            1, condition("c", "old"), prescription("found", "c"), prescription("dangling", "gone"), prescription("none")
+        ),
         load(2, condition("c", "new")),
     )
     reasons = by_key(table(spark, "int_medication_reasons", *loads), "medication_id")

@@ -1,4 +1,4 @@
-"""The relational operators against brute force, with a hot key, and with settings that make small data behave as large."""
+"""The relational operators against brute force, with a hot key and settings that make small data act large."""
 
 from __future__ import annotations
 
@@ -109,11 +109,12 @@ def test_components_equal_brute_force(spark, many_partitions, monkeypatch, chunk
     edges = chain + star + tangle + [("alone", "alone"), ("alone", None), ("hub", "s1")]
     nodes = sorted({node for edge in edges for node in edge if node} | {"unlinked"})
     stored, materialize = Counter(), components.materialize
-    monkeypatch.setattr(components, "materialize", lambda rows, label: stored.update([label]) or materialize(rows, label))
-
-    labelled = components.label_components(
-        frame(spark, "id string", [(node,) for node in nodes]), "id", frame(spark, "x string, y string", edges), chunk_size
+    monkeypatch.setattr(
+        components, "materialize", lambda rows, label: stored.update([label]) or materialize(rows, label)
     )
+
+    node_rows = frame(spark, "id string", [(node,) for node in nodes])
+    labelled = components.label_components(node_rows, "id", frame(spark, "x string, y string", edges), chunk_size)
     found = defaultdict(set)
     for row in labelled.collect():
         found[row.component].add(row.id)

@@ -15,7 +15,7 @@ QUERIES = {
     name: query
     for module in (ingest, warehouse, staging, marts, reports, quality, streams)
     for name, query in vars(module).items()
-    if name in crosscheck.names()
+    if name in crosscheck.names() and query.__module__ == module.__name__
 }
 
 

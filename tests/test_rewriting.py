@@ -22,7 +22,8 @@ ODD_DOCUMENTS = (
     '{"entry": null}',
     '{"entry": {"resource": {"resourceType": "Patient", "name": "not in an array"}}}',
     '{"entry": [null, 1, "x", [], {}, {"resource": null}, {"resource": {"resourceType": "Patient"}, "x": null}]}',
-    '{"entry": [{"resource": {"resourceType": "Patient", "address": null, "telecom": [], "": {"é\\n": [1.10, 1e-3]}}}]}',
+    '{"entry": [{"resource": {"resourceType": "Patient", "address": null, "telecom": []}}]}',
+    '{"entry": [{"resource": {"resourceType": "Patient", "": {"é\\n": [1.10, 1e-3]}}}]}',
     '{"entry": [{"long": [\n 0.12345678901234567890123]}, "{\\"a text\\": 1}"], "\\"": null}',
     '{"entry": [{"tiny": 0.00000001, "large": 123456789012.25}]}',
     '{"entry": [1, 2, 3], "entry": [{"last": "counts"}]}',
@@ -102,7 +103,9 @@ def test_exported_lines_give_back_each_entry_array(spark, loads, tmp_path):
         (file,) = folder.glob("part-*")
         shards[int(folder.name.removeprefix("shard="))] = file.read_text("utf-8").split("\n")
     traced = {
-        (row["file_key"], row["loaded_at"]): list(map(parsed, shards[row["shard"]][row["first_line"] - 1 :][: row["line_count"]]))
+        (row["file_key"], row["loaded_at"]): list(
+            map(parsed, shards[row["shard"]][row["first_line"] - 1 :][: row["line_count"]])
+        )
         for row in rows_of(spark.read.parquet(str(tmp_path / "index")))
     }
     assert len(shards) > 3
@@ -110,9 +113,17 @@ def test_exported_lines_give_back_each_entry_array(spark, loads, tmp_path):
 
 
 def test_uploaded_bundles_differ_only_in_identifiers_and_metadata(spark, sample, tmp_path):
-    files = {(row["folder"], row["file_name"]): row["file_text"] for row in rows_of(pq.read_table(f"{sample}/landing_files.parquet"))}
-    verdicts = [row for row in rows_of(expected("validate_bundles", sample)) if (row["folder"], ".uploaded") not in files]
-    found = {(row["folder"], row["file_name"]): row for row in rows_of(ingest.upload_with_transforms(spark, sample, str(tmp_path)))}
+    files = {
+        (row["folder"], row["file_name"]): row["file_text"]
+        for row in rows_of(pq.read_table(f"{sample}/landing_files.parquet"))
+    }
+    verdicts = [
+        row for row in rows_of(expected("validate_bundles", sample)) if (row["folder"], ".uploaded") not in files
+    ]
+    found = {
+        (row["folder"], row["file_name"]): row
+        for row in rows_of(ingest.upload_with_transforms(spark, sample, str(tmp_path)))
+    }
     assert len(found) == len(verdicts)
 
     for verdict in verdicts:

@@ -55,10 +55,24 @@ def test_a_correction_withdraws_the_earlier_contribution(spark, arriving, tmp_pa
         rows = streams.stream_daily_encounter_costs(spark, data, str(tmp_path / "out")).collect()
         return {row.day.day: (row.encounters, row.total_cost) for row in rows}
 
-    add([load(5, visit("moves", "p", "2026-01-01"), visit("stays", "p", "2026-01-03"), claim("c", "p", "2026-01-03", 10))])
+    add(
+        [
+            load(
+                5,
+                visit("moves", "p", "2026-01-01"),
+                visit("stays", "p", "2026-01-03"),
+                claim("c", "p", "2026-01-03", 10),
+            )
+        ]
+    )
     assert costs() == {1: (1, 0), 3: (1, 10)}
 
-    add([load(6, visit("moves", "p", "2026-01-02"), claim("c", "p", "2026-01-02", 7)), load(4, visit("stays", "p", "2026-01-09"))])
+    add(
+        [
+            load(6, visit("moves", "p", "2026-01-02"), claim("c", "p", "2026-01-02", 7)),
+            load(4, visit("stays", "p", "2026-01-09")),
+        ]
+    )
     if merges_before_stop is not None:
         merge, allowed = KeyedTable.merge, iter(range(merges_before_stop))
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -69,7 +83,9 @@ def test_a_correction_withdraws_the_earlier_contribution(spark, arriving, tmp_pa
 
 def test_any_staging_table_can_follow_a_warehouses_raw_table(spark, sample, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
-    warehouse.raw.append(inputs.read_parquet(spark, f"{sample}/fhir_bundles.parquet", inputs.RAW_BUNDLES).repartition(3))
+    warehouse.raw.append(
+        inputs.read_parquet(spark, f"{sample}/fhir_bundles.parquet", inputs.RAW_BUNDLES).repartition(3)
+    )
     table = staging.versioned_table(spark, str(tmp_path / "images"), stg_imaging_studies)
     raw = raw_stream(spark, warehouse.raw.location, files_per_batch=1)
     staging.start_upserting(raw, stg_imaging_studies, table, str(tmp_path / "progress")).awaitTermination()
@@ -95,7 +111,9 @@ def test_a_bucket_of_files_is_streamed_in_exactly_once(spark, tmp_path, monkeypa
         "raw/patients/p/empty.json": "",
         "raw/patients/_unknown/a.json": "{}",
     }
-    bucket = samples.write_tree(tmp_path / "the bucket", files | {"raw/patients/p/a.json.tmp": "{}", "raw/other.json": "{}"})
+    bucket = samples.write_tree(
+        tmp_path / "the bucket", files | {"raw/patients/p/a.json.tmp": "{}", "raw/other.json": "{}"}
+    )
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
 
     def drain():

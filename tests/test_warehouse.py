@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from datetime import date
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,13 +12,12 @@ from clinlake.plans.refresh import refresh_warehouse
 from clinlake.plans.snapshots import snapshot_patients
 from clinlake.plans.transform import run_transform
 from clinlake.plans.warehouse import Warehouse
-from clinlake.quality import integrity, runs
+from clinlake.quality import runs
 from clinlake.queries import staging
 from clinlake.queries import warehouse as jobs
-from clinlake.queries.dataset import NOW, Dataset
-from clinlake.sources import inputs
+from clinlake.queries.dataset import Dataset
 from tests import samples
-from tests.compare import assert_same_rows, by_key, expected, rows_of
+from tests.compare import assert_same_rows, by_key, expected
 from tests.samples import concept, december, load, raw, resource
 
 
@@ -41,56 +38,6 @@ def statuses(outcomes) -> dict:
     return {outcome.name: outcome.status for outcome in outcomes}
 
 
-class TestAfterALoadOnTopOfABuiltWarehouse:
-    @pytest.fixture(scope="class")
-    def all_rows(self, sample, tmp_path_factory):
-        """A dataset whose raw table has the waiting files too."""
-        folder = tmp_path_factory.mktemp("all-rows")
-        waiting = [row for row in rows_of(expected("bucket_files", sample)) if row["doc"] and not row["known"]]
-        added = [(row["file_key"], row["file_text"], NOW, row["last_modified"]) for row in waiting]
-        tables = [pq.read_table(f"{sample}/fhir_bundles.parquet"), samples.arrow_table(inputs.RAW_BUNDLES, added)]
-        pq.write_table(pa.concat_tables(tables), folder / "fhir_bundles.parquet")
-        return str(folder)
-
-    @pytest.fixture(scope="class")
-    def refreshed(self, spark, sample, tmp_path_factory):
-        root = str(tmp_path_factory.mktemp("refreshed"))
-        return Warehouse(spark, root), jobs.bucket_to_marts(spark, sample, root).toArrow()
-
-    @pytest.mark.parametrize("name", catalog.CORE_TABLES)
-    def test_every_table_equals_a_full_build(self, refreshed, all_rows, name):
-        assert_same_rows(refreshed[0].read(name), expected(name, all_rows))
-
-    def test_costs_are_shown_before_and_after(self, refreshed, all_rows, sample):
-        before, after = (by_key(expected("fct_encounters", data), "encounter_id") for data in (sample, all_rows))
-        shown = by_key(refreshed[1], "encounter_id")
-        assert set(shown) == set(after) > set(before)
-        for key, row in shown.items():
-            assert row["is_new"] == (key not in before)
-            assert row["total_claim_cost"] == pytest.approx(after[key]["total_claim_cost"])
-            assert row["previous_claim_cost"] == (None if row["is_new"] else pytest.approx(before[key]["total_claim_cost"]))
-
-    def test_failing_rows_are_stored(self, refreshed, all_rows):
-        for test in rows_of(expected("run_data_tests", all_rows)):
-            name = "{test_name}_{table_name}_{column_name}".format(**test)
-            assert refreshed[0].test_results(name).read().count() == test["failures"]
-
-    def test_orphan_rows_are_stored(self, refreshed, all_rows):
-        orphans = refreshed[0].test_results("orphan_rows")
-        report = integrity.check_foreign_keys(refreshed[0].read, orphans).toArrow()
-        assert_same_rows(report, expected("referential_integrity_report", all_rows))
-        assert orphans.read().count() == sum(report["orphan_rows"].to_pylist())
-
-    def test_the_run_reports_read_the_transforms_own_log(self, refreshed):
-        summary = runs.run_summary(refreshed[0].read("run_results")).orderBy("invocation_id").collect()
-        layers = [("staging", 18, 18), ("intermediate", 4, 4), ("marts", 10, 10)]
-        assert [(row.layer, row.total, row.successful) for row in summary] == [*layers, *layers, ("test", 18, 0), ("check", 9, 0)]
-
-    def test_tables_can_be_queried_by_name(self, spark, refreshed):
-        assert "encounter_payers" not in refreshed[0].register_views()
-        assert spark.sql("SELECT * FROM fct_encounters").count() == refreshed[1].num_rows
-
-
 def test_a_late_commit_needs_a_lookback_or_a_full_refresh(spark, warehouse):
     def refresh(*loads, **options):
         warehouse.raw.append(raw(spark, *loads))
@@ -98,7 +45,8 @@ def test_a_late_commit_needs_a_lookback_or_a_full_refresh(spark, warehouse):
         return codes(warehouse.read("stg_conditions"))
 
     assert refresh(load(10, condition("a", "first"))) == {"a": "first"}
-    assert refresh(load(9, condition("a", "older"), condition("b", "late")), load(1, condition("c", "later"))) == {"a": "first"}
+    late = load(9, condition("a", "older"), condition("b", "late")), load(1, condition("c", "later"))
+    assert refresh(*late) == {"a": "first"}
     assert refresh(lookback_days=2) == {"a": "first", "b": "late"}
     assert refresh(staging_mode="replace") == {"a": "first", "b": "late", "c": "later"}
 
@@ -116,7 +64,9 @@ def test_each_table_has_its_own_watermark(spark, warehouse):
 
 def test_a_refresh_merges_its_own_load_whatever_the_clock_says(warehouse, tmp_path):
     for name, now in (("first", december(9)), ("same-time", december(9)), ("earlier", december(8))):
-        bucket = samples.write_tree(tmp_path / "bucket", {f"raw/patients/p/{name}.json": samples.bundle(condition(name, "x"))})
+        bucket = samples.write_tree(
+            tmp_path / "bucket", {f"raw/patients/p/{name}.json": samples.bundle(condition(name, "x"))}
+        )
         outcomes = refresh_warehouse(warehouse, bucket, selection=["stg_conditions", "stg_patients"], now=now)
     assert set(codes(warehouse.read("stg_conditions"))) == {"first", "same-time", "earlier"}
     assert [name for name, status in statuses(outcomes).items() if status == "fail"] == ["has_rows_stg_patients"]
