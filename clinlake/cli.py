@@ -232,6 +232,12 @@ def _refresh(spark: SparkSession, args: Namespace) -> bool:
     return _step_errors(refresh_warehouse(Warehouse(spark, args.warehouse), args.bucket, args.prefix, **options))
 
 
+@_command("publish", _WAREHOUSE)
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Point the metastore's intermediate and marts schemas at the current tables."""
+    Warehouse(spark, args.warehouse).publish()
+
+
 @_command("snapshot", _WAREHOUSE, _LOOKBACK)
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
     """Add the new loads to the history of patients."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clinlake.plans import catalog
 from clinlake.session import prepare
 from clinlake.sources import inputs
+from clinlake.sources.hadoop import Folder
 from clinlake.sources.tables import KeyedTable, Table
 
 _QUARANTINE = "file_key string, file_text string, loaded_at timestamp, s3_last_modified timestamp, load_id bigint"
@@ -67,3 +68,15 @@ class Warehouse:
         for name in stored:
             self.read(name).createOrReplaceTempView(name)
         return stored
+
+    def publish(self) -> None:
+        """Point views such as `marts.dim_patients` in the session's catalog at the tables as they are now.
+
+        With a metastore, other tools can then read the intermediate and mart layers. Call it after each transform.
+        """
+        for name in catalog.MODELS:
+            layer = catalog.LAYER_OF[name]
+            for folder in self.table(name).folders():
+                home, files = (Folder(self.spark, path).uri() for path in (f"{self.root}/_catalog/{layer}", folder))
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION :home", {"home": home})
+                self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT * FROM parquet.`{files}`")

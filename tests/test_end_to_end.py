@@ -77,3 +77,9 @@ def test_the_run_reports_read_the_transforms_own_log(refreshed):
 def test_tables_can_be_queried_by_name(spark, refreshed):
     assert "encounter_payers" not in refreshed[0].register_views()
     assert spark.sql("SELECT * FROM fct_encounters").count() == refreshed[1].num_rows
+
+
+def test_published_tables_are_in_the_schema_of_their_layer(spark, refreshed):
+    refreshed[0].publish()
+    joined = "MARTS.FCT_ENCOUNTERS f JOIN intermediate.int_reference_map m ON m.resource_id = f.encounter_id"
+    assert spark.sql(f"SELECT 1 FROM {joined} WHERE resource_type = 'Encounter'").count() == refreshed[1].num_rows
