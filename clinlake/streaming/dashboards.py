@@ -94,6 +94,8 @@ def load_metrics(raw: DataFrame, max_lateness: str | None = None) -> DataFrame:
         size_bytes=F.coalesce(F.octet_length("bundle_data"), F.lit(0)),
         delay=elapsed_seconds("s3_last_modified", "loaded_at"),
     )
+    if raw.isStreaming:
+        files = streams.thin_out_copies(files)
     if max_lateness is not None:
         files = files.withWatermark("loaded_at", max_lateness)
     windows = (

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,6 +35,19 @@ def raw_stream(spark: SparkSession, location: str, files_per_batch: int | None =
     return parquet_stream(spark, location, RAW_BUNDLES, files_per_batch)
 
 
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the rows that repeat within a task's Arrow batch.
+
+    On a stream, `dropDuplicates` has no such step before its shuffle, so all copies of a row would reach one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def start(
     stream: DataFrame, handle: Callable[[DataFrame], None], checkpoint: str, every: str | None, mode: str = "append"
 ) -> StreamingQuery:
