@@ -10,6 +10,7 @@ from clinlake.operators.columns import project
 from clinlake.operators.joins import lookup
 from clinlake.operators.latest import first_rows
 from clinlake.operators.ordered import number_rows, top
+from clinlake.sources.scratch import materialize
 
 
 def _of_patient(rows: DataFrame, patient_id: str | None) -> DataFrame:
@@ -82,10 +83,9 @@ def patient_lab_results(fct_observations: DataFrame, *, patient_id: str | None =
 
 def latest_patient_measurements(fct_observations: DataFrame) -> DataFrame:
     """The latest and the previous value, and the range, of each measurement of each patient, unit by unit."""
-    series = F.struct("patient_id", "observation_code", "observation_units")
-    measured = fct_observations.dropna(
-        subset=["patient_id", "observation_code", "observation_date", "numeric_value"]
-    ).withColumn("series", series)
+    series = F.struct("patient_id", "observation_code", "observation_units").alias("series")
+    complete = fct_observations.dropna(subset=["patient_id", "observation_code", "observation_date", "numeric_value"])
+    measured = materialize(complete.select(series, "observation_date", "observation_key", "numeric_value"), "measured")
 
     def of_rank(rank: int, column: str) -> Column:
         return F.max(F.when(F.col("rank") == rank, F.col(column)))

@@ -93,8 +93,10 @@ def identifiers(value: ColumnOrName, type_code: str) -> Column:
 
 
 def extensions(value: ColumnOrName, name: str, path: str = "") -> Column:
-    """The Extensions in an array whose url has `name` as its last piece."""
-    return F.filter(items(value, path), lambda extension: F.substring_index(text(extension, "url"), "/", -1) == name)
+    """The Extensions in an array that have `name` as their url, or as its last piece."""
+    return F.filter(
+        items(value, path), lambda extension: F.concat(F.lit("/"), text(extension, "url")).endswith(f"/{name}")
+    )
 
 
 def child_extensions(value: ColumnOrName, parent: str, child: str, path: str = "") -> Column:

@@ -17,6 +17,7 @@ from clinlake.functions.clock import utc_now
 from clinlake.ingest.layout import BUNDLE_PREFIX, is_json
 from clinlake.models.resources import outline
 from clinlake.operators.columns import project, with_column_once
+from clinlake.operators.joins import union_all
 from clinlake.operators.ordered import number_rows
 from clinlake.plans.warehouse import Warehouse
 from clinlake.sources.files import with_text
@@ -55,17 +56,34 @@ def with_status(files: DataFrame) -> DataFrame:
     return with_column_once(with_text(files), "outline", outline("file_text")).withColumns(findings).drop("outline")
 
 
+def catch_up_log(warehouse: Warehouse) -> int:
+    """Log the stored loads that are not logged yet, and return the last load id.
+
+    Every load does this before and after it stores anything, so only the last write of each table can be missing.
+    """
+    last_logged = warehouse.load_log.read().agg(F.max("load_id")).first()[0] or 0
+    stored = union_all(table.read_last() for table in (warehouse.raw, warehouse.quarantine))
+    unlogged = stored.where(F.col("load_id") > last_logged)
+    if (last_stored := unlogged.agg(F.max("load_id")).first()[0]) is None:
+        return last_logged
+    warehouse.load_log.append(
+        unlogged.groupBy("load_id").agg(
+            F.max("file_key").alias("last_processed_key"),
+            F.max("loaded_at").alias("last_processed_time"),
+            F.count("*").alias("files_processed"),
+            F.max("loaded_at").alias("load_timestamp"),
+        )
+    )
+    return last_stored
+
+
 class Load:
     """One run of the loader against a warehouse."""
 
     def __init__(self, warehouse: Warehouse, now: datetime | None = None):
         self._warehouse = warehouse
         self._now = now or utc_now()
-        logged = warehouse.load_log.read().select("load_id", F.col("load_id").alias("logged_id"))
-        known = logged.unionByName(handled_files(warehouse).select("load_id"), allowMissingColumns=True)
-        last_id, last_logged = known.agg(F.max("load_id"), F.max("logged_id")).first()
-        self._last_logged = last_logged or 0
-        self._last_id = last_id or 0
+        self._last_id = catch_up_log(warehouse)
 
     def waiting(self, files: DataFrame) -> DataFrame:
         """The `loadable` files that the warehouse has not handled yet."""
@@ -103,17 +121,7 @@ class Load:
                     load_id="load_id",
                 )
             )
-        if valid or rejected or self._last_id > self._last_logged:
-            self._warehouse.load_log.append(self._unlogged_loads())
-
-    def _unlogged_loads(self) -> DataFrame:
-        unlogged = handled_files(self._warehouse).where(F.col("load_id") > self._last_logged)
-        return unlogged.groupBy("load_id").agg(
-            F.max("file_key").alias("last_processed_key"),
-            F.max("loaded_at").alias("last_processed_time"),
-            F.count("*").alias("files_processed"),
-            F.max("loaded_at").alias("load_timestamp"),
-        )
+        catch_up_log(self._warehouse)
 
 
 def load_bucket(
@@ -126,7 +134,8 @@ def load_bucket(
     load.store(checked)
 
     loaded = F.col("status") == "loaded"
-    return files.select(*_IDENTITY).join(checked, _IDENTITY, "left").select(
+    outcomes = files.select(*_IDENTITY).join(checked, _IDENTITY, "left")
+    return outcomes.select(
         *_IDENTITY,
         F.coalesce("status", F.lit("skipped")).alias("status"),
         *(F.when(loaded, F.col(column)).alias(column) for column in ("loaded_at", "record_count", "load_id")),

@@ -1,4 +1,4 @@
-"""From raw bundles to typed rows: the one place where the raw table is parsed.
+"""From raw bundles to typed rows.
 
 A resource may be sent many times. Each occurrence is a version, and the newest is the one loaded last, then the
 one in the greatest file key, then the last in its bundle.
@@ -51,9 +51,7 @@ def resource_versions(raw: DataFrame, kinds: Iterable[str], elements: Iterable[s
     return entries.select(*VERSION, "resource.*").where(F.col("resourceType").isin(*sorted(set(kinds))))
 
 
-def current_resources(
-    raw: DataFrame, kinds: Iterable[str], elements: Iterable[str], columns: Columns
-) -> DataFrame:
+def current_resources(raw: DataFrame, kinds: Iterable[str], elements: Iterable[str], columns: Columns) -> DataFrame:
     """`resource_type`, `id` and the given `columns` of the newest version of each resource that has an id."""
     selected = {"resource_type": F.col("resourceType"), "id": text("id"), **columns}
     versions = resource_versions(raw, kinds, elements).select(

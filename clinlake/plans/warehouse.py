@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clinlake.models.staging.placeholders import with_placeholders
 from clinlake.plans import catalog
 from clinlake.session import prepare
 from clinlake.sources import inputs
@@ -66,7 +67,7 @@ class Warehouse:
         """Make every stored table a temporary view for `spark.sql`, and return the names."""
         stored = [name for name in dict.fromkeys([*self._tables, *catalog.LAYER_OF]) if self.table(name).exists()]
         for name in stored:
-            self.read(name).createOrReplaceTempView(name)
+            with_placeholders(name, self.read(name)).createOrReplaceTempView(name)
         return stored
 
     def publish(self) -> None:

@@ -103,6 +103,6 @@ def deidentify_bundles(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def export_ndjson(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the raw bundles to `<output>/ndjson` as text with one entry per line."""
+    """Write the raw bundles to `<output>/ndjson`, which must be new, as text with one entry per line."""
     data = Dataset(spark, data_dir)
     return ndjson.export_lines(data.read("fhir_bundles"), f"{data.output(output)}/ndjson")

@@ -64,6 +64,10 @@ class Table:
         """The rows as of now."""
         return self._scan(self.folders())
 
+    def read_last(self) -> DataFrame:
+        """The rows of the last write alone."""
+        return self._scan([f"{self.location}/{name}" for name in self._commits.names()[-1:] if name != _ORIGIN])
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, columns included, and return them as stored."""
         stored = self._write(rows, _WHOLE)
@@ -85,7 +89,7 @@ class Table:
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         name = f"{len(self._commits.names()) + 1:09d}-{uuid.uuid4().hex[:8]}-{kind}"
         folder = f"{self.location}/{name}"
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression="zstd")
         self._commits.write_text(name)
         return self.spark.read.schema(rows.schema).parquet(folder)
 

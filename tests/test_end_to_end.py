@@ -77,6 +77,7 @@ def test_the_run_reports_read_the_transforms_own_log(refreshed):
 def test_tables_can_be_queried_by_name(spark, refreshed):
     assert "encounter_payers" not in refreshed[0].register_views()
     assert spark.sql("SELECT * FROM fct_encounters").count() == refreshed[1].num_rows
+    assert spark.sql("SELECT DISTINCT payer, total_claim_cost FROM stg_encounters").collect() == [(None, 0.0)]
 
 
 def test_published_tables_are_in_the_schema_of_their_layer(spark, refreshed):

@@ -192,3 +192,5 @@ def test_extensions_by_name_first_or_greatest(spark):
         json.dumps([{"url": "http://host.example/embrace", "extension": race("x")["extension"]}]): [None, None],
     }
     check(spark, readings, cases, as_json=True)
+    both = {json.dumps([race(), {"url": "http://other.example/race"}]): 1}
+    check(spark, lambda value: F.size(fhir.extensions(value, "http://host.example/race")), both, as_json=True)
