@@ -108,7 +108,7 @@ def items_with_json(source: ColumnOrName, field: str, parsed: ColumnOrName) -> C
 
 def is_present(value: ColumnOrName, path: str = "") -> Column:
     """Whether there is a value other than JSON null at `path`."""
-    return F.isnotnull(text(value, path))
+    return is_object(value, path) | F.isnotnull(text(value, path))
 
 
 def is_object(value: ColumnOrName, path: str = "") -> Column:
