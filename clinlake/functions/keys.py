@@ -5,19 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clinlake.functions.documents import ColumnOrName
+
 # What stands for null in the keys of existing marts; changing it would change their keys.
 _MART_NULL = "_dbt_utils_surrogate_key_null_"
 
 
-def _joined_md5(parts: tuple[Column, ...], separator: str, null: str) -> Column:
-    return F.md5(F.concat_ws(separator, *(F.coalesce(part.cast("string"), F.lit(null)) for part in parts)))
+def _joined_md5(parts: tuple[ColumnOrName, ...], separator: str, null: str) -> Column:
+    columns = (F.col(part) if isinstance(part, str) else part for part in parts)
+    return F.md5(F.concat_ws(separator, *(F.coalesce(column.cast("string"), F.lit(null)) for column in columns)))
 
 
-def staging_key(*parts: Column) -> Column:
+def staging_key(*parts: ColumnOrName) -> Column:
     """MD5 of the parts joined by `|`; null and the empty string give the same key."""
     return _joined_md5(parts, "|", "")
 
 
-def mart_key(*parts: Column) -> Column:
+def mart_key(*parts: ColumnOrName) -> Column:
     """MD5 of the parts joined by `-`; null and the empty string give different keys."""
     return _joined_md5(parts, "-", _MART_NULL)

@@ -211,12 +211,11 @@ def fct_procedures(
     )
 
 
-@reads(stg_observations="date patient encounter category code description value units type")
 def fct_observations(stg_observations: DataFrame) -> DataFrame:
     """One row per lab result, vital sign or other observation, with quantities read as numbers."""
     return project(
         stg_observations,
-        observation_key=mart_key(F.col("id"), clock.to_millisecond_text(F.col("date")), F.col("patient")),
+        observation_key=mart_key("id", clock.to_millisecond_text(F.col("date")), "patient"),
         patient_id="patient",
         encounter_id="encounter",
         observation_date="date",

@@ -15,14 +15,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.functions.documents import let, parse_fields, record, text
+from clinlake.operators.columns import project
 from clinlake.operators.latest import latest
 from clinlake.sources.scratch import materialize
 
-Columns = dict[str, Column]
-
 VERSION = ("loaded_at", "file_key", "entry_no")
 
 
+@dataclass(frozen=True)
+class Derived:
+    """A column that follows from a table's other columns. It is computed only for the versions that are kept."""
+
+    value: Column | str
+
+
+Columns = dict[str, Column | Derived]
+
+
 def entry_fields(elements: Iterable[str] = ()) -> str:
     """The DDL that reads each entry's kind, id and the named top-level `elements` of its resource."""
     variants = "".join(f", `{element}`: variant" for element in dict.fromkeys(["id", *elements]))
@@ -51,7 +60,9 @@ def resource_versions(raw: DataFrame, kinds: Iterable[str], elements: Iterable[s
     return entries.select(*VERSION, "resource.*").where(F.col("resourceType").isin(*sorted(set(kinds))))
 
 
-def current_resources(raw: DataFrame, kinds: Iterable[str], elements: Iterable[str], columns: Columns) -> DataFrame:
+def current_resources(
+    raw: DataFrame, kinds: Iterable[str], elements: Iterable[str], columns: Mapping[str, Column]
+) -> DataFrame:
     """`resource_type`, `id` and the given `columns` of the newest version of each resource that has an id."""
     selected = {"resource_type": F.col("resourceType"), "id": text("id"), **columns}
     versions = resource_versions(raw, kinds, elements).select(
@@ -80,7 +91,12 @@ class Flattener:
     @property
     def rows(self) -> Column:
         """A resource's row as a struct, or its rows as an array of structs."""
-        return _rows(self)
+        return _expressions(self)[0]
+
+    @property
+    def columns(self) -> dict[str, Column | str]:
+        """The table's columns in terms of the fields of `rows`."""
+        return _expressions(self)[1]
 
     @property
     def version(self) -> tuple[str, ...]:
@@ -93,14 +109,23 @@ class Flattener:
 
 
 @cache
-def _rows(flattener: Flattener) -> Column:
+def _expressions(flattener: Flattener) -> tuple[Column, dict[str, Column | str]]:
     """Built once, since it takes hundreds of calls into the JVM."""
+    columns: dict[str, Column | str] = {}
 
     def row(*part: Column) -> Column:
-        columns = flattener.define(*part)
-        return record({name: column for name, column in columns.items() if name in (flattener.kept or columns)})
+        extracted = {}
+        for name, column in flattener.define(*part).items():
+            if flattener.kept is not None and name not in flattener.kept:
+                continue
+            if isinstance(column, Derived):
+                columns[name] = column.value
+            else:
+                columns[name], extracted[name] = name, column
+        return record(extracted)
 
-    return F.transform(flattener.each(), lambda part, position: row(part, position)) if flattener.each else row()
+    rows = F.transform(flattener.each(), lambda part, position: row(part, position)) if flattener.each else row()
+    return rows, columns
 
 
 def flattens(
@@ -142,7 +167,8 @@ def newest_rows(versions: DataFrame, flattener: Flattener) -> DataFrame:
     row = F.posexplode_outer(nested).alias("part_no", "row") if flattener.each else nested.alias("row")
     rows = versions.where(F.col("resourceType") == flattener.kind).select(*VERSION, row)
     identified = rows.select("row.*", *flattener.version).where(F.col("id").isNotNull())
-    return latest(identified, ["id"], flattener.version)
+    newest = latest(identified, ["id"], flattener.version)
+    return project(newest, **flattener.columns, **{column: column for column in flattener.version})
 
 
 def flatten(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clinlake.functions import fhir
 from clinlake.functions.documents import ColumnOrName, is_present, items, number, text, whole
 from clinlake.functions.keys import staging_key
-from clinlake.models.resources import Columns, flattens
+from clinlake.models.resources import Columns, Derived, flattens
 
 # Words that mark a payer's name as a public programme, and the name under which the uninsured are billed.
 GOVERNMENT_PROGRAMMES = ("medicare", "medicaid", "tricare", "dual eligible")
@@ -25,7 +25,6 @@ def _amount(value: ColumnOrName, path: str) -> Column:
 )
 def stg_claims() -> Columns:
     """One header row per claim, with its first eight diagnoses and first two coverages."""
-    created = fhir.time("created")
     return {
         "id": text("id"),
         "patientid": fhir.reference_id("patient"),
@@ -34,14 +33,14 @@ def stg_claims() -> Columns:
         "secondarypatientinsuranceid": fhir.reference_id("insurance", "[1].coverage"),
         **{f"diagnosis{n + 1}": fhir.code("diagnosis", f"[{n}].diagnosisCodeableConcept") for n in range(8)},
         "appointmentid": fhir.reference_id("claim"),
-        "currentillnessdate": created,
+        "currentillnessdate": fhir.time("created"),
         "servicedate": fhir.time("billablePeriod", "start"),
         "status1": text("status"),
         "statusp": F.lit("CLOSED"),
         "outstanding1": _amount("total", "[0].amount"),
         "outstandingp": _amount("payment", "amount"),
-        "lastbilleddate1": created,
-        "lastbilleddatep": created,
+        "lastbilleddate1": Derived("currentillnessdate"),
+        "lastbilleddatep": Derived("currentillnessdate"),
         "healthcareclaimtypeid1": F.when(fhir.code("type") == "institutional", 2).otherwise(1),
     }
 
@@ -53,7 +52,6 @@ def _claim_items() -> Column:
 @flattens("ExplanationOfBenefit", "patient provider facility created item", each=_claim_items)
 def stg_claims_transactions(item: Column, position: Column) -> Columns:
     """One row per claim line, identified by its position. A line that a later version dropped remains."""
-    created = fhir.time("created")
     return {
         "id": staging_key(text("id"), position),
         "claimid": text("id"),
@@ -61,8 +59,8 @@ def stg_claims_transactions(item: Column, position: Column) -> Columns:
         "patientid": fhir.reference_id("patient"),
         "type": F.lit("CHARGE"),
         "amount": _amount(item, "net"),
-        "fromdate": created,
-        "todate": created,
+        "fromdate": fhir.time("created"),
+        "todate": Derived("fromdate"),
         "placeofservice": fhir.reference_id("facility"),
         "procedurecode": fhir.code(item, "productOrService"),
         **{f"diagnosisref{n + 1}": whole(item, f"diagnosisSequence[{n}]") for n in range(4)},
@@ -100,8 +98,7 @@ def stg_claim_insurers() -> Columns:
 @flattens("Coverage", "beneficiary subscriberId period payor relationship subscriber")
 def stg_payer_transitions() -> Columns:
     """One row per insurance period, by year. An open period ends in 9999."""
-    patient, payer = fhir.reference_id("beneficiary"), fhir.reference_id("payor", "[0]")
-    start_year, relationship = F.year(fhir.date("period", "start")), fhir.code("relationship")
+    relationship = fhir.code("relationship")
     ownership = (
         F.when(relationship == "spouse", "Spouse")
         .when(relationship.isin("child", "parent"), "Guardian")
@@ -109,12 +106,12 @@ def stg_payer_transitions() -> Columns:
     )
     return {
         "id": text("id"),
-        "surrogate_key": staging_key(patient, payer, start_year),
-        "patient": patient,
+        "surrogate_key": Derived(staging_key("patient", "payer", "start_year")),
+        "patient": fhir.reference_id("beneficiary"),
         "memberid": text("subscriberId"),
-        "start_year": start_year,
+        "start_year": F.year(fhir.date("period", "start")),
         "end_year": F.coalesce(F.year(fhir.date("period", "end")), F.lit(9999)),
-        "payer": payer,
+        "payer": fhir.reference_id("payor", "[0]"),
         "secondary_payer": fhir.reference_id("payor", "[1]"),
         "ownership": ownership,
         "owner_name": text("subscriber", "display"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clinlake.functions import clock, fhir
 from clinlake.functions.documents import is_present, items, record, text, whole
 from clinlake.functions.keys import staging_key
-from clinlake.models.resources import Columns, flattens
+from clinlake.models.resources import Columns, Derived, flattens
 
 
 @flattens("Encounter", "period subject serviceProvider participant class type reasonCode", incremental=False)
@@ -33,14 +33,13 @@ def stg_encounters() -> Columns:
 @flattens("Condition", "onsetDateTime abatementDateTime subject encounter code")
 def stg_conditions() -> Columns:
     """One row per diagnosis."""
-    patient, encounter = fhir.reference_id("subject"), fhir.reference_id("encounter")
     return {
         "id": text("id"),
-        "surrogate_key": staging_key(text("id"), patient, encounter),
+        "surrogate_key": Derived(staging_key("id", "patient", "encounter")),
         "start": fhir.date("onsetDateTime"),
         "stop": fhir.date("abatementDateTime"),
-        "patient": patient,
-        "encounter": encounter,
+        "patient": fhir.reference_id("subject"),
+        "encounter": fhir.reference_id("encounter"),
         "system": fhir.system("code"),
         "code": fhir.code("code"),
         "description": fhir.label("code"),
@@ -53,14 +52,12 @@ def stg_conditions() -> Columns:
 )
 def stg_observations() -> Columns:
     """One row per result, with its value as text whatever form it came in."""
-    patient, encounter = fhir.reference_id("subject"), fhir.reference_id("encounter")
-    observed = fhir.time("effectiveDateTime")
     return {
         "id": text("id"),
-        "surrogate_key": staging_key(text("id"), patient, encounter, clock.to_millisecond_text(observed)),
-        "date": observed,
-        "patient": patient,
-        "encounter": encounter,
+        "surrogate_key": Derived(staging_key("id", "patient", "encounter", clock.to_millisecond_text(F.col("date")))),
+        "date": fhir.time("effectiveDateTime"),
+        "patient": fhir.reference_id("subject"),
+        "encounter": fhir.reference_id("encounter"),
         "category": fhir.code("category", "[0]"),
         "code": fhir.code("code"),
         "description": fhir.label("code"),
@@ -76,14 +73,13 @@ def stg_observations() -> Columns:
 )
 def stg_medications() -> Columns:
     """One row per prescription. A drug given only by reference has that id as its code."""
-    patient, encounter = fhir.reference_id("subject"), fhir.reference_id("encounter")
     return {
         "id": text("id"),
-        "surrogate_key": staging_key(text("id"), patient, encounter),
+        "surrogate_key": Derived(staging_key("id", "patient", "encounter")),
         "start": fhir.time("authoredOn"),
         "stop": fhir.time("dispenseRequest", "validityPeriod.end"),
-        "patient": patient,
-        "encounter": encounter,
+        "patient": fhir.reference_id("subject"),
+        "encounter": fhir.reference_id("encounter"),
         "code": F.coalesce(fhir.code("medicationCodeableConcept"), fhir.reference_id("medicationReference")),
         "description": fhir.label("medicationCodeableConcept"),
         "dispenses": F.coalesce(whole("dispenseRequest", "numberOfRepeatsAllowed"), F.lit(1)),
@@ -94,15 +90,14 @@ def stg_medications() -> Columns:
 @flattens("Procedure", "performedPeriod performedDateTime subject encounter code reasonReference")
 def stg_procedures() -> Columns:
     """One row per procedure."""
-    patient, encounter = fhir.reference_id("subject"), fhir.reference_id("encounter")
     start, stop = fhir.period("performedPeriod")
     return {
         "id": text("id"),
-        "surrogate_key": staging_key(text("id"), patient, encounter),
+        "surrogate_key": Derived(staging_key("id", "patient", "encounter")),
         "start": F.coalesce(start, fhir.time("performedDateTime")),
         "stop": stop,
-        "patient": patient,
-        "encounter": encounter,
+        "patient": fhir.reference_id("subject"),
+        "encounter": fhir.reference_id("encounter"),
         "system": fhir.system("code"),
         "code": fhir.code("code"),
         "description": fhir.label("code"),
@@ -113,13 +108,12 @@ def stg_procedures() -> Columns:
 @flattens("Immunization", "occurrenceDateTime patient encounter vaccineCode")
 def stg_immunizations() -> Columns:
     """One row per vaccination."""
-    patient, encounter = fhir.reference_id("patient"), fhir.reference_id("encounter")
     return {
         "id": text("id"),
-        "surrogate_key": staging_key(text("id"), patient, encounter),
+        "surrogate_key": Derived(staging_key("id", "patient", "encounter")),
         "date": fhir.time("occurrenceDateTime"),
-        "patient": patient,
-        "encounter": encounter,
+        "patient": fhir.reference_id("patient"),
+        "encounter": fhir.reference_id("encounter"),
         "code": fhir.code("vaccineCode"),
         "description": fhir.label("vaccineCode"),
     }
@@ -128,7 +122,6 @@ def stg_immunizations() -> Columns:
 @flattens("AllergyIntolerance", "onsetDateTime lastOccurrence patient encounter code type category reaction")
 def stg_allergies() -> Columns:
     """One row per allergy, with its first two reactions."""
-    patient, start = fhir.reference_id("patient"), fhir.date("onsetDateTime")
 
     def reaction(index: int) -> Columns:
         return {
@@ -139,10 +132,10 @@ def stg_allergies() -> Columns:
 
     return {
         "id": text("id"),
-        "surrogate_key": staging_key(text("id"), patient, start),
-        "start": start,
+        "surrogate_key": Derived(staging_key("id", "patient", "start")),
+        "start": fhir.date("onsetDateTime"),
         "stop": fhir.date("lastOccurrence"),
-        "patient": patient,
+        "patient": fhir.reference_id("patient"),
         "encounter": fhir.reference_id("encounter"),
         "code": fhir.code("code"),
         "system": fhir.system("code"),
@@ -157,14 +150,13 @@ def stg_allergies() -> Columns:
 @flattens("CarePlan", "period subject encounter category addresses")
 def stg_careplans() -> Columns:
     """One row per plan. The first category is usually generic, so the second is preferred."""
-    patient, encounter = fhir.reference_id("subject"), fhir.reference_id("encounter")
     return {
         "id": text("id"),
-        "surrogate_key": staging_key(text("id"), patient, encounter),
+        "surrogate_key": Derived(staging_key("id", "patient", "encounter")),
         "start": fhir.date("period", "start"),
         "stop": fhir.date("period", "end"),
-        "patient": patient,
-        "encounter": encounter,
+        "patient": fhir.reference_id("subject"),
+        "encounter": fhir.reference_id("encounter"),
         "code": F.coalesce(fhir.code("category", "[1]"), fhir.code("category", "[0]")),
         "description": F.coalesce(fhir.display("category", "[1]"), fhir.label("category", "[0]")),
         "reasoncode_ref": fhir.reference_id("addresses", "[0]"),
@@ -174,13 +166,12 @@ def stg_careplans() -> Columns:
 @flattens("Device", "manufactureDate expirationDate patient type deviceName udiCarrier")
 def stg_devices() -> Columns:
     """One row per device. One without a manufacture date starts when it was loaded."""
-    patient = fhir.reference_id("patient")
     return {
         "id": text("id"),
-        "surrogate_key": staging_key(text("id"), patient),
+        "surrogate_key": Derived(staging_key("id", "patient")),
         "start": F.coalesce(fhir.time("manufactureDate"), clock.utc_wall_clock("loaded_at")),
         "stop": fhir.time("expirationDate"),
-        "patient": patient,
+        "patient": fhir.reference_id("patient"),
         "code": fhir.code("type"),
         "description": F.coalesce(fhir.label("type"), text("deviceName", "[0].name")),
         "udi": text("udiCarrier", "[0].deviceIdentifier"),
@@ -190,12 +181,11 @@ def stg_devices() -> Columns:
 @flattens("SupplyDelivery", "occurrenceDateTime patient destination suppliedItem")
 def stg_supplies() -> Columns:
     """One row per delivery."""
-    patient, delivered = fhir.reference_id("patient"), fhir.date("occurrenceDateTime")
     return {
         "id": text("id"),
-        "surrogate_key": staging_key(text("id"), patient, delivered),
-        "date": delivered,
-        "patient": patient,
+        "surrogate_key": Derived(staging_key("id", "patient", "date")),
+        "date": fhir.date("occurrenceDateTime"),
+        "patient": fhir.reference_id("patient"),
         "encounter": fhir.reference_id("destination"),
         "code": fhir.code("suppliedItem", "itemCodeableConcept"),
         "description": fhir.label("suppliedItem", "itemCodeableConcept"),

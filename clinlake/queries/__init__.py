@@ -1,5 +1,6 @@
 """Every table, report and job as a function of a Spark session and a dataset folder.
 
 These start from the dataset's input tables and need no warehouse. Those that store something take an optional
-`output` location, where a second call continues from the first; by default they write to new scratch space.
+`output` location, where a second call continues from the first; by default they write to a new folder
+under `spark.checkpoint.dir`.
 """

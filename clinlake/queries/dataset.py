@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from datetime import datetime, timezone
 from typing import Any
@@ -15,7 +16,9 @@ from clinlake.plans.warehouse import Warehouse
 from clinlake.session import prepare
 from clinlake.sources import inputs
 from clinlake.sources.hadoop import Folder
-from clinlake.sources.scratch import scratch_folder
+from clinlake.sources.scratch import new_location
+
+log = logging.getLogger(__name__)
 
 # The moment that the queries take as now, so that ages, retention and load times can be reproduced.
 NOW = datetime(2027, 1, 1, tzinfo=timezone.utc)
@@ -62,8 +65,10 @@ class Dataset:
         return evaluate(report, tables.__getitem__, **({"now": NOW, "as_of": NOW.date()} | options))
 
     def output(self, location: str | None) -> str:
-        """`location`, or else a new scratch folder."""
-        return location or scratch_folder(self.spark, "output")
+        """`location`, or else a new one in the cluster's shared folder."""
+        location = location or new_location(self.spark, "output")
+        log.info("writing to %s", location)
+        return location
 
     def warehouse(self, location: str | None) -> Warehouse:
         """A warehouse at `output(location)` whose raw table and load log start as the dataset's, if it has them."""

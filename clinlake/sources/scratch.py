@@ -23,9 +23,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def new_location(spark: SparkSession, label: str) -> str:
+    """A place inside the shared folder that nothing else uses."""
+    return f"{shared_folder(spark)}/clinlake-{label}-{uuid.uuid4().hex}"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder inside the shared folder. It lasts until the application exits."""
-    folder = Folder(spark, f"{shared_folder(spark)}/clinlake-{label}-{uuid.uuid4().hex}")
+    folder = Folder(spark, new_location(spark, label))
     folder.create_temporary()
     return folder.uri()
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clinlake.operators.joins import lookup
 from clinlake.operators.latest import latest
 from clinlake.sources.hadoop import Folder
 
@@ -161,5 +162,6 @@ class KeyedTable(Table):
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         keys = changes.select(*self.key)
         if self._version:
-            changes = latest(changes.unionByName(base.join(keys, self.key, "left_semi")), self.key, self._version)
-        return changes.unionByName(base.join(keys, self.key, "left_anti"))
+            contested = lookup(base, keys, self.key, "left_semi")
+            changes = latest(changes.unionByName(contested), self.key, self._version)
+        return changes.unionByName(lookup(base, keys, self.key, "left_anti"))

@@ -31,7 +31,7 @@ def parquet_stream(spark: SparkSession, location: str, schema: str, files_per_ba
 
 
 def raw_stream(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
-    """A raw table as a stream."""
+    """The raw bundles under `location` as a stream. Those that a warehouse adopted are at their origin instead."""
     return parquet_stream(spark, location, RAW_BUNDLES, files_per_batch)
 
 

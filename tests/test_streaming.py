@@ -29,7 +29,8 @@ def arriving(tmp_path):
 
     def add(rows):
         table = samples.arrow_table(inputs.RAW_BUNDLES, rows) if isinstance(rows, list) else rows
-        pq.write_table(table, folder / f"{len(list(folder.iterdir()))}.parquet")
+        pq.write_table(table, tmp_path / "complete.parquet")
+        (tmp_path / "complete.parquet").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
     return str(folder.parent), add
 
@@ -93,6 +94,19 @@ def test_any_staging_table_can_follow_a_warehouses_raw_table(spark, sample, tmp_
     assert_same_rows(table.read().drop("file_key", "entry_no", "part_no"), expected("stg_imaging_studies", sample))
 
 
+def test_a_running_stream_picks_up_new_files(spark, arriving, tmp_path):
+    data, add = arriving
+    costs = dashboards.DailyCosts(spark, str(tmp_path / "costs"))
+    query = costs.start(raw_stream(spark, f"{data}/fhir_bundles.parquet"), str(tmp_path / "progress"), "1 second")
+    try:
+        for arrival in (claim("c", "p", "2026-01-03", 10), visit("v", "p", "2026-01-03")):
+            add([load(1, arrival)])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [(row.encounters, row.total_cost) for row in costs.summary.read().collect()] == [(1, 10)]
+
+
 def test_metrics_with_bounded_state_ignore_what_is_too_late(spark, arriving, tmp_path):
     data, add = arriving
     table = dashboards.metrics_table(spark, str(tmp_path / "metrics"))
