@@ -199,15 +199,17 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
     _PREFIX,
     _argument("--batch-size", "log one load per this many files", type=int),
     _argument("--max-batches", "stop after this many batches", type=int),
+    _argument("--inventory", "take the objects from this Parquet inventory instead of listing the bucket"),
 )
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load the bucket's new files into the raw table."""
     warehouse = Warehouse(spark, args.warehouse)
+    options = {"prefix": args.prefix, "now": args.now, "inventory": args.inventory}
     if args.batch_size is None and args.max_batches is None:
-        _deliver(loader.load_bucket(warehouse, args.bucket, args.prefix, args.now).groupBy("status").count())
+        _deliver(loader.load_bucket(warehouse, args.bucket, **options).groupBy("status").count())
     else:
-        batch_size = args.batch_size or loader.BATCH_SIZE
-        _deliver(loader.load_backlog(warehouse, args.bucket, args.prefix, batch_size, args.max_batches, args.now))
+        options |= {"batch_size": args.batch_size or loader.BATCH_SIZE, "max_batches": args.max_batches}
+        _deliver(loader.load_backlog(warehouse, args.bucket, **options))
 
 
 @_command(

@@ -125,10 +125,14 @@ class Load:
 
 
 def load_bucket(
-    warehouse: Warehouse, bucket: str, prefix: str = BUNDLE_PREFIX, now: datetime | None = None
+    warehouse: Warehouse,
+    bucket: str,
+    prefix: str = BUNDLE_PREFIX,
+    now: datetime | None = None,
+    inventory: str | None = None,
 ) -> DataFrame:
     """Load everything that waits as one load, and say of each JSON object: `loaded`, `rejected` or `skipped`."""
-    files = loadable(list_bucket(warehouse.spark, bucket, prefix), prefix)
+    files = loadable(list_bucket(warehouse.spark, bucket, prefix, inventory), prefix)
     load = Load(warehouse, now)
     checked = materialize(load.stamp(with_status(load.waiting(files))), "load")
     load.store(checked)
@@ -149,6 +153,7 @@ def load_backlog(
     batch_size: int = BATCH_SIZE,
     max_batches: int | None = None,
     now: datetime | None = None,
+    inventory: str | None = None,
 ) -> DataFrame:
     """Load what waits in key order, as one load per `batch_size` files, and return one row per batch.
 
@@ -157,7 +162,7 @@ def load_backlog(
     """
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
-    files = loadable(list_bucket(warehouse.spark, bucket, prefix), prefix)
+    files = loadable(list_bucket(warehouse.spark, bucket, prefix, inventory), prefix)
     load = Load(warehouse, now)
     bookmark = warehouse.load_log.read().agg(F.max_by("last_processed_key", "load_id")).scalar()
 

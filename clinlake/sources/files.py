@@ -82,6 +82,11 @@ def _list_children(folders: DataFrame, uri: str) -> DataFrame:
     return folders.select("key").mapInArrow(children, _LISTING)
 
 
+def file_ref(root_uri: str) -> Column:
+    """What `with_text` needs to open the file of a row that has its `key` and `size`."""
+    return F.struct(F.lit(root_uri).alias("root"), "key", "size")
+
+
 def list_files(spark: SparkSession, root: str, under: str = "") -> DataFrame:
     """Every file in the folder `under` of a tree: its `key`, `modified_at`, and a `file_ref` for `with_text`.
 
@@ -100,7 +105,7 @@ def list_files(spark: SparkSession, root: str, under: str = "") -> DataFrame:
         union_all(levels).where(~F.col("is_folder")),
         key="key",
         modified_at=F.timestamp_millis("modified_millis"),
-        file_ref=F.struct(F.lit(uri).alias("root"), "key", "size"),
+        file_ref=file_ref(uri),
     )
 
 

@@ -12,9 +12,10 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinlake.operators.columns import project
 from clinlake.operators.parallel import task_count
 from clinlake.session import prepare
-from clinlake.sources.files import list_files, with_text
+from clinlake.sources.files import file_ref, list_files, with_text
 from clinlake.sources.hadoop import Folder
 
 RAW_BUNDLES = (
@@ -26,6 +27,7 @@ LOAD_LOG = (
     "load_timestamp timestamp"
 )
 BUCKET_OBJECTS = "object_key string, last_modified timestamp, file_text string"
+BUCKET_INVENTORY = "key string, size bigint, last_modified_date timestamp"
 LANDING_FILES = "folder string, file_name string, modified_at timestamp, file_text string"
 EXPORT_FILES = "run_id bigint, file_name string, modified_at timestamp, file_text string"
 RUN_RESULTS = "invocation_id bigint, load_id bigint, layer string, finished_at timestamp, file_text string"
@@ -56,10 +58,20 @@ def spread_if_small(scan: DataFrame) -> DataFrame:
     return scan.repartition(task_count(spark, size)) if size in _SMALL_TABLE_BYTES else scan
 
 
-def list_bucket(spark: SparkSession, location: str, prefix: str = "") -> DataFrame:
-    """The objects of a bucket whose key starts with `prefix`, for `with_text` to open."""
+def list_bucket(spark: SparkSession, location: str, prefix: str = "", inventory: str | None = None) -> DataFrame:
+    """The objects of a bucket whose key starts with `prefix`, for `with_text` to open.
+
+    For a bucket too large to list, name the `inventory` that its object store keeps of it.
+    """
     if is_packed(location):
         objects = read_parquet(spark, location, BUCKET_OBJECTS)
+    elif inventory:
+        objects = project(
+            read_parquet(spark, inventory, BUCKET_INVENTORY),
+            object_key="key",
+            last_modified="last_modified_date",
+            file_ref=file_ref(Folder(spark, location).uri()),
+        )
     else:
         tree = list_files(prepare(spark), location, under=posixpath.dirname(prefix))
         objects = tree.withColumnsRenamed({"key": "object_key", "modified_at": "last_modified"})

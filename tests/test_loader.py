@@ -6,8 +6,9 @@ import pytest
 
 from clinlake.ingest import loader
 from clinlake.plans.warehouse import Warehouse
+from clinlake.sources.inputs import BUCKET_INVENTORY
 from tests.compare import by_key, rows_of
-from tests.samples import bundle, december, write_tree
+from tests.samples import bundle, december, frame, write_tree
 
 FILES = {
     "raw/patients/p/bundle.json": bundle(None, None),
@@ -85,6 +86,13 @@ def test_a_restart_neither_loses_nor_repeats_a_file(spark, warehouse, bucket, mo
     assert sum(files for _, files in log_of(restarted)) == 4
 
 
+def test_an_inventory_stands_in_for_listing_the_bucket(spark, warehouse, bucket, tmp_path):
+    inventory = str(tmp_path / "inventory")
+    frame(spark, BUCKET_INVENTORY, [("raw/patients/p/bundle.json", 100, december(1))]).write.parquet(inventory)
+    assert statuses(loader.load_bucket(warehouse, bucket, inventory=inventory)) == {"bundle.json": "loaded"}
+    assert statuses(loader.load_bucket(warehouse, bucket))["bundle.json"] == "skipped"
+
+
 def test_a_backlog_is_resumed_batch_by_batch(warehouse, tmp_path):
     keys = [f"raw/patients/p/{n}.json" for n in range(7)]
     bucket = write_tree(tmp_path / "bucket", dict.fromkeys(keys, "{}") | {keys[4]: "{"})
