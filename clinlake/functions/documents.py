@@ -21,7 +21,7 @@ _CORRUPT = "clinlake_corrupt"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _CORRUPT}
 _NUMBER = r"\A-?\d+(\.\d+)?([eE][+-]?\d+)?\z"
 # A number that a double may not hold exactly: one with sixteen digits or an exponent.
-_LONG_NUMBER = r"[:,\[]\s*+-?\d([\d.]{15}|[\d.]*+[eE])"
+_LONG_NUMBER = r"[:,\[]\s*+-?\d([\d.]{15,}+|[\d.]*+[eE][+-]?\d++)\s*+[,}\]]"
 # Enough optional digits to write out the smallest double.
 _PLAIN_DECIMAL = "0." + "#" * 340
 

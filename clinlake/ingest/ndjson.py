@@ -36,8 +36,9 @@ def export_lines(raw: DataFrame, target: str, bytes_per_shard: int = BYTES_PER_T
     shards = task_count(raw.sparkSession, bundles.agg(F.sum("size")).first()[0] or 0, bytes_per_shard)
     sharded = bundles.withColumn("shard", F.pmod(F.xxhash64("file_key", "loaded_at"), F.lit(shards)).cast("int"))
 
-    in_order = sharded.repartitionById(shards, "shard").sortWithinPartitions("shard", "file_key", "loaded_at")
-    in_order.select(F.array_join("lines.line", "\n"), "shard").write.partitionBy("shard").text(f"{target}/lines")
+    texts = sharded.select("shard", "file_key", "loaded_at", F.concat_ws("\n", "lines.line").alias("text"))
+    in_order = texts.repartitionById(shards, "shard").sortWithinPartitions("shard", "file_key", "loaded_at")
+    in_order.select("text", "shard").write.partitionBy("shard").text(f"{target}/lines")
     last_line = F.sum("line_count").over(Window.partitionBy("shard").orderBy("file_key", "loaded_at"))
     first_line = (last_line - F.col("line_count") + 1).alias("first_line")
     sharded.select("file_key", "loaded_at", "shard", first_line, "line_count").write.parquet(f"{target}/index")

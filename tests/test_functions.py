@@ -90,6 +90,18 @@ def test_scalars_as_text(spark):
     check(spark, documents.scalar_text, cases, as_json=True)
 
 
+def test_objects_are_copied_from_the_text_unless_a_number_could_suffer(spark):
+    def written(text):
+        return documents.items_with_json(text, "list", documents.items(documents.parse(text), "list"))["json"]
+
+    # A copy keeps the order of the keys; a VARIANT sorts them.
+    cases = {
+        '{"list": [{"b": 1.5, "a": "urn:uuid:3e12"}, "x", null]}': ['{"b":1.5,"a":"urn:uuid:3e12"}', '"x"', "null"],
+        '{"list": [{"b": 0.12345678901234567891, "a": 1}]}': ['{"a":1,"b":0.12345678901234567891}'],
+    }
+    check(spark, written, cases)
+
+
 def test_numbers(spark):
     cases = {"1.5": 1.5, '"-2.25"': -2.25, "1e2": 100.0, '"<0.5"': None, '"NaN"': None, '"1d"': None, "true": None}
     check(spark, documents.number, cases, as_json=True)
