@@ -26,6 +26,10 @@ class Folder:
         """The bytes at and below the location."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def count(self) -> int:
+        """How many names are directly in the folder."""
+        return len(self._files.listStatus(self._path)) if self.exists() else 0
+
     def names(self) -> list[str]:
         """The names directly in the folder, sorted."""
         if not self.exists():

@@ -7,7 +7,6 @@ that ends in `.parquet` is taken to be packed; both forms read as the same DataF
 from __future__ import annotations
 
 import posixpath
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +31,6 @@ LANDING_FILES = "folder string, file_name string, modified_at timestamp, file_te
 EXPORT_FILES = "run_id bigint, file_name string, modified_at timestamp, file_text string"
 RUN_RESULTS = "invocation_id bigint, load_id bigint, layer string, finished_at timestamp, file_text string"
 
-_SMALL_TABLE_FILES = 4
 _SMALL_TABLE_BYTES = range(2 * 2**20, 32 * 2**20)
 
 
@@ -51,11 +49,8 @@ def spread_if_small(scan: DataFrame) -> DataFrame:
 
     A few MB of Parquet are only a row group or two, hence as many tasks, yet hold ten times that in JSON to parse.
     """
-    spark, files = scan.sparkSession, scan.inputFiles()
-    if len(files) > _SMALL_TABLE_FILES:
-        return scan
-    size = sum(Folder(spark, unquote(file)).size() for file in files)
-    return scan.repartition(task_count(spark, size)) if size in _SMALL_TABLE_BYTES else scan
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return scan.repartition(task_count(scan.sparkSession, size)) if size in _SMALL_TABLE_BYTES else scan
 
 
 def list_bucket(spark: SparkSession, location: str, prefix: str = "", inventory: str | None = None) -> DataFrame:

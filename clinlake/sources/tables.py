@@ -59,7 +59,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything was stored yet."""
-        return bool(self.folders())
+        return self._commits.count() > 0
 
     def read(self) -> DataFrame:
         """The rows as of now."""
@@ -88,7 +88,7 @@ class Table:
         return self.spark.createDataFrame([], self._schema).limit(0)
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        name = f"{len(self._commits.names()) + 1:09d}-{uuid.uuid4().hex[:8]}-{kind}"
+        name = f"{self._commits.count() + 1:09d}-{uuid.uuid4().hex[:8]}-{kind}"
         folder = f"{self.location}/{name}"
         rows.write.parquet(folder, compression="zstd")
         self._commits.write_text(name)

@@ -76,6 +76,14 @@ def test_numbering_spreads_a_hot_group_over_tasks(skewed, many_partitions):
     assert len({row["task"] for row in rows_of(numbered) if row["group"] == "hot"}) > 2
 
 
+def test_numbering_survives_the_loss_of_all_shuffle_output(spark, skewed, many_partitions):
+    numbered = ordered.number_rows(skewed, ["group"], ["id"], "place")
+    before = set(numbered.collect())
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert set(numbered.collect()) == before
+
+
 def test_exact_percentiles_equal_numpy(skewed, many_partitions):
     values = defaultdict(list)
     for row in rows_of(skewed.dropna(subset="value")):

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from clinlake.sources import scratch
+from clinlake.sources import inputs, scratch
 from clinlake.sources.files import list_files, with_text, write_files
 from clinlake.sources.tables import KeyedTable, Table
 from tests.compare import by_key
@@ -134,6 +134,14 @@ def test_a_bad_key_is_reported_and_stops_no_other_file(spark, tmp_path):
     assert read_tree(tmp_path) == {"root/fine/file": "text"}
 
 
+def test_only_a_small_table_is_spread_over_the_cores(spark, data_root):
+    def is_spread(*scales):
+        scan = spark.read.parquet(*(str(data_root / scale / "fhir_bundles.parquet") for scale in scales))
+        return inputs.spread_if_small(scan) is not scan
+
+    assert (is_spread("sf0.001"), is_spread("sf0.1"), is_spread(*["sf0.1"] * 8)) == (False, True, False)
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark):
     (file,) = scratch.materialize(spark.range(1, numPartitions=1), "test").inputFiles()
     assert scratch.shared_folder(spark).removeprefix("file:") in file
