@@ -89,11 +89,11 @@ class CostModel(StoredModel):
     @classmethod
     def train(cls, visits: DataFrame, items: DataFrame) -> CostModel:
         """Learn from `billed_visits` and their `daily_items`. Without visits everything is free."""
-        median, geometric_mean = F.percentile_approx("actual_cost", 0.5), F.exp(F.avg(F.log("actual_cost")))
-        baseline, typical = visits.agg(median, geometric_mean).first()
+        baseline = visits.agg(F.percentile_approx("actual_cost", 0.5)).first()[0]
         if baseline is None:
             return cls(0.0, {}, 0.0)
-        billed = items.join(visits.groupBy(*_DAY).agg(F.max("actual_cost").alias("label")), _DAY)
+        days = visits.groupBy(*_DAY).agg(F.max("actual_cost").alias("label"))
+        billed = items.join(days, _DAY)
         most_common = billed.groupBy("item").count().orderBy(F.desc("count"), "item").limit(PRICED_ITEMS)
         priced = [row.item for row in most_common.collect()]
         price_list = literal(priced, "array<string>")
@@ -106,8 +106,9 @@ class CostModel(StoredModel):
             F.col("basket"),
             lambda basket: F.transform(price_list, lambda item: F.coalesce(F.try_element_at(basket, item), F.lit(0.0))),
         )
-        # Expensive days vary more; without weights they alone would decide the prices.
-        weight = typical / (F.col("label") + typical)
+        # Errors grow with the cost. Weighting makes them relative, or the dearest days alone would set the prices.
+        typical = days.agg(F.exp(F.avg(F.log("label")))).first()[0]
+        weight = (typical / (F.col("label") + typical)) ** 2
         examples = project(baskets, features=array_to_vector(quantities), label="label", weight=weight)
         fitted = LinearRegression(solver="normal", regParam=1.0, weightCol="weight").fit(examples)
         prices = {item: round(float(price), 2) for item, price in zip(priced, fitted.coefficients)}
