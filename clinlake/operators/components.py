@@ -40,6 +40,16 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield held
 
 
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Union-find over whole arrays: each node's smallest connected node, given its `root` so far and more edges."""
+    root = root.copy()
+    while ((left := root[left]) != (right := root[right])).any():
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _contract(edges: pa.Table) -> pa.RecordBatch:
     """For each node of these edges, the lowest-ranked node that they connect it to."""
     ends = pa.chunked_array(edges["a"].chunks + edges["b"].chunks).combine_chunks().dictionary_encode()
@@ -49,13 +59,7 @@ def _contract(edges: pa.Table) -> pa.RecordBatch:
     by_rank = np.argsort(ranks)
     left, right = np.split(np.argsort(by_rank)[indices], 2)
 
-    root = np.arange(len(nodes))
-    while (left != right).any():
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while (root != root[root]).any():
-            root = root[root]
-        left, right = root[left], root[right]
-    leaders = by_rank[root]
+    leaders = by_rank[merge_roots(np.arange(len(nodes)), left, right)]
     return pa.record_batch({"node": nodes.take(by_rank), "leader": nodes.take(leaders), "rank": ranks[leaders]})
 
 
@@ -64,7 +68,8 @@ def _choose_leaders(edges: DataFrame, seed: int, chunk_size: int) -> DataFrame:
         return map(_contract, _chunks(batches, chunk_size))
 
     ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
-    offers = ranked.mapInArrow(contract_chunks, "node string, leader string, rank bigint")
+    node_type = edges.schema["a"].dataType.simpleString()
+    offers = ranked.mapInArrow(contract_chunks, f"node {node_type}, leader {node_type}, rank bigint")
     return offers.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))
 
 
@@ -82,7 +87,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 def label_components(nodes: DataFrame, node: str, edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) -> DataFrame:
     """Add a `component` column to `nodes`, equal for exactly those that a chain of `edges` connects.
 
-    `edges` has two string columns; direction, repeats and null ends play no role. The label is an arbitrary
+    `edges` has two columns of the node's type; direction, repeats and null ends play no role. The label is any
     member of the component. `chunk_size` bounds the edges that a task holds in memory.
     """
     remaining = _simplified(edges.toDF("a", "b"))

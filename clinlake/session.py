@@ -11,6 +11,8 @@ SQL_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A raw row is a whole document of up to some MB, so the usual 4,096-row scan batch can fill a task's memory.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # Likewise for the batches that Python workers get, whose memory comes on top of the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20),
     # This is also the smallest split of a file, and the usual 4 MB of compressed JSON is too much work for one task.
     "spark.sql.files.openCostInBytes": str(2**20),
     # Spark's usual INT96 timestamps carry no statistics, so a filter on load time could skip no row group.

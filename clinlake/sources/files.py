@@ -15,6 +15,7 @@ import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -36,10 +37,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BYTES_PER_REQUEST = 16 * 2**10
 _REQUESTS_IN_FLIGHT = 16
 _NAMES_PER_BATCH = 10_000
+_OBJECT_STORES = ("s3", "gcs", "abfs")
 _LISTING = "key string, is_folder boolean, size bigint, modified_millis bigint"
 
 
-def _open_root(uri: str) -> tuple[fs.FileSystem, str]:
+def open_root(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path behind a `Folder.uri`, for use inside a task."""
     scheme, _, rest = uri.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
@@ -68,7 +71,7 @@ def _describe(found: list[fs.FileInfo], root: str) -> pa.RecordBatch:
 
 def _list_children(folders: DataFrame, uri: str) -> DataFrame:
     def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = _open_root(uri)
+        files, root = open_root(uri)
 
         def list_one(key: str) -> list[fs.FileInfo]:
             return files.get_file_info(fs.FileSelector(f"{root}/{key}".rstrip("/"), allow_not_found=True))
@@ -110,7 +113,7 @@ def list_files(spark: SparkSession, root: str, under: str = "") -> DataFrame:
 
 
 def _read_contents(roots: pa.Array, keys: pa.Array) -> pa.Array:
-    trees = {root: _open_root(root) for root in roots.unique().to_pylist()}
+    trees = {root: open_root(root) for root in roots.unique().to_pylist()}
 
     def read_one(root: str, key: str) -> bytes:
         files, base = trees[root]
@@ -135,35 +138,40 @@ def with_text(listed: DataFrame) -> DataFrame:
     return spread.withColumn("file_text", content.cast("string")).drop("file_ref")
 
 
-def _write_bytes(files: fs.FileSystem, path: str, content: bytes) -> None:
-    with files.open_output_stream(path, compression=None) as stream:
-        stream.write(content)
-
-
-def _put(files: fs.FileSystem, root: str, key: str, content: bytes, modified_micros: int | None) -> None:
-    if any(piece in ("", ".", "..") for piece in key.split("/")):
-        raise ValueError("the key does not name a file below the root")
-    path = f"{root}/{key}"
-    if modified_micros is not None:
-        existing = files.get_file_info(path)
-        if existing.is_file and existing.mtime_ns // 1000 >= modified_micros:
-            return
+@contextmanager
+def new_file(files: fs.FileSystem, path: str, modified_micros: int | None = None) -> Iterator[pa.NativeFile]:
+    """A stream whose content replaces the file at `path` once it is complete."""
     # An object store shows an upload only when it is complete; a file system needs a rename for that.
-    if files.type_name not in ("local", "hdfs"):
-        _write_bytes(files, path, content)
+    if files.type_name in _OBJECT_STORES:
+        with files.open_output_stream(path, compression=None) as stream:
+            yield stream
         return
     partial = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.partial"
     files.create_dir(posixpath.dirname(path))
-    _write_bytes(files, partial, content)
+    stream = files.open_output_stream(partial, compression=None)
     try:
+        with stream:
+            yield stream
         if modified_micros is not None and files.type_name == "local":
             os.utime(partial, ns=(modified_micros * 1000, modified_micros * 1000))
         files.move(partial, path)
-    except OSError:
+    except Exception:
         files.delete_file(partial)
         raise
 
 
+def _put(files: fs.FileSystem, root: str, key: str, content: bytes, modified_micros: int | None) -> None:
+    if any(piece in ("", ".", "..") for piece in key.split("/")):
+        raise ValueError("the key does not name a file below the root")
+    path = f"{root}/{key}"
+    if modified_micros is not None:
+        existing = files.get_file_info(path)
+        if existing.is_file and existing.mtime_ns // 1000 >= modified_micros:
+            return
+    with new_file(files, path, modified_micros) as stream:
+        stream.write(content)
+
+
 def write_files(
     rows: DataFrame,
     root: str,
@@ -180,7 +188,7 @@ def write_files(
     uri = Folder(rows.sparkSession, root).uri()
 
     def put(keys: pa.Array, contents: pa.Array, times: pa.Array) -> pa.Array:
-        files, base = _open_root(uri)
+        files, base = open_root(uri)
 
         def write_one(file_key: str | None, content: bytes | None, micros: int | None) -> str | None:
             try:
