@@ -61,7 +61,8 @@ def _names() -> Iterator[tuple[str, tuple[str, ...]]]:
     yield from _NAMES.items()
     for short, (name, versions) in _GNU_LICENSES.items():
         for version in versions:
-            yield f"{short}-{version}", (f"the {name}, version {version}", f"the {short} v{version}")
+            abbreviations = f"the {short} v{version}", f"the {short}v{version}"
+            yield f"{short}-{version}", (f"the {name}, version {version}", *abbreviations)
     for kind in _COMMONS_KINDS:
         terms = "-".join(_COMMONS_TERMS[term] for term in kind.split("-"))
         for version, reach in _COMMONS_VERSIONS.items():

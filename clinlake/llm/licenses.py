@@ -7,6 +7,8 @@ passage meets only the templates of about its own size. It is compared within it
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,35 +22,48 @@ from clinlake.sources.scratch import materialize
 # Templates are broadcast up to this many bigrams of 8 bytes, and joined by shuffle beyond.
 MAX_BROADCAST_BIGRAMS = 4_000_000
 
-_PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
-_SENTENCE_END = r"[.!?]\s|\n"
-_WORD = r"\p{L}+|\d+(?:\.\d+)?"
+_PUNCTUATION = "".join(sorted(set(string.punctuation) - set(".!?"))) + "\t\r\v\f\xa0©®‘’“”«»–—•"
 
-# What copies of one licence differ in: the holder's statement, a URL's scheme, and the ".0" of a version.
-_INCIDENTAL = r"copyright\W{1,9}(?:c\W{1,9})?\d{4}[^\n.]{0,80}|https?://|\.0\b"
+# What copies of one licence differ in: spelling, the holder's statement, and the ".0" of a version.
+_REWRITES = (
+    ("licence", "license"),
+    ("https", "http"),
+    (r"copyright {1,9}(?:c {1,9})?\d{4}[^\n.]{0,80}", ""),
+    (r"\.(?:0\b|(?=\S))", " "),
+)
 _SIZE_STEP = 1.25
 _ROUNDING = 1e-9
 _SKETCH_WORDS = 2**13
 
 
 def _normalized(text: str) -> Column:
-    spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
-    return F.regexp_replace(spelled, _INCIDENTAL, "")
+    """Words with A-Z in lower case, between spaces, line feeds, and the full stops that end sentences."""
+    plain = string.ascii_lowercase + ".." + " " * len(_PUNCTUATION)
+    normalized = F.translate(text, string.ascii_uppercase + "!?" + _PUNCTUATION, plain)
+    for pattern, replacement in _REWRITES:
+        normalized = F.regexp_replace(normalized, pattern, replacement)
+    return normalized
 
 
 def _with_bigrams(passages: DataFrame) -> DataFrame:
     """Add the hashes of the distinct word `bigrams` of each `passage`, and their number as `size`."""
     pairs = F.greatest(F.size("words") - 1, F.lit(0))
     hashes = F.zip_with(F.slice("words", 1, pairs), F.slice("words", 2, pairs), lambda a, b: F.xxhash64(a, b))
-    split = passages.withColumn("words", F.regexp_extract_all("passage", F.lit(_WORD), 0))
+    spaced = F.replace(F.replace("passage", F.lit("."), F.lit(" ")), F.lit("\n"), F.lit(" "))
+    split = passages.withColumn("words", F.array_remove(F.split(spaced, " "), ""))
     hashed = with_column_once(split, "bigrams", F.array_distinct(hashes))
     return hashed.drop("words").withColumn("size", F.size("bigrams")).where(F.col("size") > 0)
 
 
-def _passages(documents: DataFrame, key: Column, text: str) -> DataFrame:
-    cuts = (F.split("text", end) for end in (_PARAGRAPH_END, "\n", _SENTENCE_END))
-    texts = documents.select(key.alias("key"), _normalized(text).alias("text"))
-    return texts.select("key", F.explode(F.array_distinct(F.concat(F.array("text"), *cuts))).alias("passage"))
+def _texts(documents: DataFrame, key: Column, text: str) -> DataFrame:
+    return documents.select(key.alias("key"), _normalized(text).alias("passage"))
+
+
+def _passages(texts: DataFrame) -> DataFrame:
+    paragraphs, lines = F.split("passage", r"\n[ .]*+\n"), F.split("passage", "\n")
+    sentences = F.split(F.replace("passage", F.lit("\n"), F.lit(".")), r"\.")
+    passages = F.array_distinct(F.concat(F.array("passage"), paragraphs, lines, sentences))
+    return texts.select("key", F.explode(passages).alias("passage"))
 
 
 def _size_class(size: Column) -> Column:
@@ -62,28 +77,39 @@ def _known_bigrams(templates: DataFrame) -> Column:
         return F.shiftright(bigram, 6).bitwiseAND(_SKETCH_WORDS - 1)
 
     bits = templates.select(F.explode("bigrams").alias("bigram")).groupBy(word(F.col("bigram")))
-    filled = dict(bits.agg(F.expr("bit_or(shiftleft(1L, int(bigram & 63)))")).collect())
+    two_bits = "shiftleft(1L, int(bigram & 63)) | shiftleft(1L, int(shiftrightunsigned(bigram, 58)))"
+    filled = dict(bits.agg(F.bit_or(F.expr(two_bits))).collect())
     sketch = literal([filled.get(number, 0) for number in range(_SKETCH_WORDS)], "array<bigint>")
-    return F.filter("bigrams", lambda bigram: F.bit_get(sketch[word(bigram)], bigram.bitwiseAND(63).cast("int")) == 1)
+
+    def is_known(bigram: Column) -> Column:
+        places = bigram.bitwiseAND(63), F.shiftrightunsigned(bigram, 58)
+        low, high = (F.bit_get(F.get(sketch, word(bigram).cast("int")), place.cast("int")) == 1 for place in places)
+        return low & high
+
+    return F.filter("bigrams", is_known)
 
 
-def _matches(passages: DataFrame, templates: DataFrame | None, threshold: float, max_broadcast: int) -> DataFrame:
+def _matches(texts: DataFrame, templates: DataFrame | None, threshold: float, max_broadcast: int) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("the threshold lies above 0 and at most at 1")
     least_ratio = threshold / (2 - threshold) * (1 - _ROUNDING)
     if templates is None:
-        templates = built_in_templates(passages.sparkSession)
+        templates = built_in_templates(texts.sparkSession)
     named = templates.where(F.col("license").isNotNull()).select("license", _normalized("text").alias("passage"))
     classes = F.sequence(_size_class(F.col("size") * least_ratio), _size_class(F.col("size") / least_ratio))
     by_class = _with_bigrams(named).select("license", "bigrams", "size", F.explode(classes).alias("size_class"))
     stored = materialize(by_class, "templates")
     candidates = stored.toDF("license", "template", "template_size", "size_class")
-    if (stored.agg(F.sum("size")).first()[0] or 0) <= max_broadcast:
+    total, smallest = stored.agg(F.sum("size"), F.min("size")).fillna(0).first()
+    if total <= max_broadcast:
         candidates = F.broadcast(candidates)
 
+    # No passage shares more than its whole text does, so a text with too few known bigrams need not be cut up.
+    known = _known_bigrams(stored)
+    possible = with_column_once(_with_bigrams(texts), "known", known).where(F.size("known") >= smallest * least_ratio)
     sizes = F.col("size") + F.col("template_size")
     paired = (
-        with_column_once(_with_bigrams(passages), "known", _known_bigrams(stored))
+        with_column_once(_with_bigrams(_passages(possible)), "known", known)
         .where(F.size("known") >= F.col("size") * least_ratio)
         .withColumn("size_class", _size_class(F.col("size")))
         .join(candidates, "size_class")
@@ -109,8 +135,7 @@ def license_passages(
     The closest template gives `license`, `dice` and `shared_bigrams`; ties go to more shared bigrams, then to the
     first name. `templates` has `license` and `text`; rows with a null or under two words match nothing.
     """
-    passages = _passages(documents, row_key(id_column, text), text)
-    matches = _matches(passages, templates, threshold, max_broadcast_bigrams)
+    matches = _matches(_texts(documents, row_key(id_column, text), text), templates, threshold, max_broadcast_bigrams)
     return matches.select(F.col("key.id").alias(id_column), *matches.columns[1:])
 
 
@@ -129,7 +154,7 @@ def scan_licenses(
     its id is null, and is judged by its own text, of any length.
     """
     key = row_key(id_column, text)
-    matches = _matches(_passages(documents, key, text), templates, threshold, max_broadcast_bigrams)
+    matches = _matches(_texts(documents, key, text), templates, threshold, max_broadcast_bigrams)
     strength = F.struct(-F.col("shared_bigrams"), -F.col("dice"), "license")
     found = matches.groupBy("key").agg(
         F.min_by("license", strength).alias("license"),
