@@ -13,29 +13,32 @@ nothing. While the benchmark's index is small enough to broadcast, only confirme
 from __future__ import annotations
 
 import string
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinlake.functions.documents import let
 from clinlake.llm.rows import attach, row_key
+from clinlake.operators.columns import project, with_column_once
 from clinlake.operators.joins import union_all
 from clinlake.sources.scratch import materialize
 
 # The index is broadcast up to about this size, and joined by shuffle beyond.
 MAX_BROADCAST_BYTES = 128 * 2**20
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 _BYTES_PER_WINDOW = 128
 
 # A long text is winnowed in overlapping sections. A k-gram's place in its section fills the low bits of its hash, so
 # that the least value is the leftmost smallest hash and says where it is.
-_SECTION_WORDS = 2**11
-_PLACE = 2**13 - 1
+_SECTION_WORDS = 2**9
+_PLACE = 2 * _SECTION_WORDS - 1
 
 
 def _words(text: str) -> Column:
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    spaced = F.translate(text, string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _places(count: Column, step: int = 1) -> Column:
@@ -43,11 +46,18 @@ def _places(count: Column, step: int = 1) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1, F.lit(step))).otherwise(F.array())
 
 
-def _gram_hashes(words: Column, gram: int) -> Column:
+def _gram_hashes(gram: int) -> Column:
+    """The hash of each k-gram of a row's `words`, with its place in the low bits."""
+
     def placed_hash(place: Column) -> Column:
-        return F.xxhash64(*(words[place + word] for word in range(gram))).bitwiseAND(~_PLACE).bitwiseOR(place)
+        return F.xxhash64(*(F.get("words", place + word) for word in range(gram))).bitwiseAND(~_PLACE).bitwiseOR(place)
+
+    return F.transform(_places(F.size("words") - gram + 1), placed_hash)
+
 
-    return F.transform(_places(F.size(words) - gram + 1), placed_hash)
+def _fingerprint(stretch: Column | int) -> Column:
+    """The `least` hash of a stretch, with the stretch's length instead of the place."""
+    return F.col("least").bitwiseAND(~_PLACE).bitwiseOR(stretch).alias("fingerprint")
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -63,11 +73,10 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
 def _index(windows: DataFrame, stretch: int, gram: int) -> DataFrame:
     """The `fingerprint` of the windows' first `stretch` words, with the `extents` of those windows around it."""
     openings = windows.select("length", F.slice(F.split("phrase", " "), 1, stretch).alias("words"))
-    chosen = openings.select("length", F.array_min(_gram_hashes(F.col("words"), gram)).alias("least"))
+    chosen = with_column_once(openings, "least", F.array_min(_gram_hashes(gram)))
     extent = F.struct(F.col("least").bitwiseAND(_PLACE).cast("int").alias("before"), "length")
-    keys = F.lit(stretch).alias("stretch"), F.col("least").bitwiseAND(~_PLACE).alias("fingerprint")
-    extents = chosen.select(*keys, extent.alias("extent")).groupBy("stretch", "fingerprint")
-    return extents.agg(F.collect_set("extent").alias("extents"))
+    extents = chosen.select(_fingerprint(stretch), extent.alias("extent"))
+    return extents.groupBy("fingerprint").agg(F.collect_set("extent").alias("extents"))
 
 
 def _sections(documents: DataFrame, key: Column, text: str, window: int) -> DataFrame:
@@ -78,26 +87,30 @@ def _sections(documents: DataFrame, key: Column, text: str, window: int) -> Data
     return split.select("key", F.inline(F.transform(_places(F.size("all"), _SECTION_WORDS), section)))
 
 
-def _winnow(hashes: Column, stretch: int, gram: int, window: int) -> Column:
-    """A section's fingerprints, each with its `place` in the text and the `context` that a window could cover."""
-    reach = stretch - gram
+def _minima(stretch: int, gram: int) -> Column:
+    """The distinct least k-gram hashes of all stretches of a row's `words`."""
+    width = stretch - gram + 1
 
-    def least_from(start: Column) -> Column:
-        return F.least(*(hashes[start + step] for step in range(reach + 1)))
+    def slide(hashes: Column) -> Column:
+        starts = _places(F.size(hashes) - width + 1)
+        return F.transform(starts, lambda start: F.least(*(F.get(hashes, start + step) for step in range(width))))
 
-    def described(chosen: Column) -> Column:
-        place = chosen.bitwiseAND(_PLACE).cast("int")
-        lead = F.least(place, F.lit(reach))
-        return F.struct(
-            F.lit(stretch).alias("stretch"),
-            chosen.bitwiseAND(~_PLACE).alias("fingerprint"),
-            (F.col("first") + place).alias("place"),
-            lead.alias("lead"),
-            F.slice("words", place - lead + 1, lead + window).alias("context"),
-        )
+    return F.array_distinct(let(_gram_hashes(gram), slide)) if width > 1 else _gram_hashes(gram)
 
-    kept = F.array_distinct(F.transform(_places(F.size(hashes) - reach), least_from)) if reach else hashes
-    return F.transform(kept, described)
+
+def _winnow(sections: DataFrame, grams: Mapping[int, int], window: int) -> DataFrame:
+    """The fingerprints for each stretch length, with their `place` in the text and the `context` around it."""
+    stretch = F.col("stretch")
+    minima = F.coalesce(*(F.when(stretch == size, _minima(size, gram)) for size, gram in grams.items()))
+    winnowed = with_column_once(sections.withColumn("stretch", F.explode(F.lit(list(grams)))), "minima", minima)
+    # From here on Spark generates one loop, which cuts out a context only once its fingerprint has found a partner.
+    kept = winnowed.withColumn("least", F.explode("minima"))
+    place = F.col("least").bitwiseAND(_PLACE).cast("int")
+    lead = F.least(place, stretch - 1)
+    context = F.slice("words", place - lead + 1, lead + window)
+    return project(
+        kept, key="key", fingerprint=_fingerprint(stretch), place=F.col("first") + place, lead=lead, context=context
+    )
 
 
 def _occurrences(sections: DataFrame, benchmark: DataFrame, window: int, gram: int, max_broadcast: int) -> DataFrame:
@@ -115,9 +128,7 @@ def _occurrences(sections: DataFrame, benchmark: DataFrame, window: int, gram: i
     if (size or 0) <= max_broadcast:
         index, windows = F.broadcast(index), F.broadcast(windows)
 
-    hashed = sections.withColumns({f"hashes{k}": _gram_hashes(F.col("words"), k) for k in grams.values()})
-    fingerprints = F.concat(*(_winnow(F.col(f"hashes{k}"), stretch, k, window) for stretch, k in grams.items()))
-    hits = hashed.select("key", F.inline(fingerprints)).join(index, ["stretch", "fingerprint"])
+    hits = _winnow(sections, grams, window).join(index, "fingerprint")
     extended = hits.select("*", F.inline("extents")).where(F.col("before") <= F.col("lead"))
     phrase = F.array_join(F.slice("context", F.greatest(F.col("lead") - F.col("before") + 1, F.lit(1)), "length"), " ")
     spans = extended.select("key", (F.col("place") - F.col("before")).alias("start"), phrase.alias("phrase"))
@@ -159,7 +170,7 @@ def find_contamination(
     covered = F.sequence("start", F.col("start") + F.col("length") - 1)
     hit = found.groupBy("key").agg(united(covered).alias("places"), united("items").alias("item_ids"))
     hit = hit.select("key", F.size("places").alias("n_hit"), _spans(F.col("places")).alias("spans"), "item_ids")
-    n_words = F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("bigint")
+    n_words = F.coalesce(F.array_size(_words(text)), F.lit(0)).cast("bigint")
     return attach(documents.withColumn("n_words", n_words), key, hit).withColumns(
         {
             "n_hit": F.coalesce("n_hit", F.lit(0)).cast("bigint"),
