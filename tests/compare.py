@@ -24,13 +24,18 @@ def by_key(table: DataFrame | pa.Table, key: str) -> dict:
     return keyed
 
 
-def expected(name: str, data_dir: str) -> pa.Table:
-    """What a query's SQL gives in DuckDB."""
+def run_sql(statement: str, data_dir: str) -> pa.Table:
+    """What a statement over a dataset's tables gives in DuckDB."""
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.read_parquet(str(files)).create_view(table.stem)
-        return pa.table(connection.sql(crosscheck.statement(name)))
+        return pa.table(connection.sql(statement))
+
+
+def expected(name: str, data_dir: str) -> pa.Table:
+    """What a query's SQL gives."""
+    return run_sql(crosscheck.statement(name), data_dir)
 
 
 def _sort_key(row: dict) -> tuple:

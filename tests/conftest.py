@@ -15,6 +15,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
+        # The tests run many small plans once each, for which the optimising compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time, to show that no result depends on the session's.
         "spark.sql.session.timeZone": "America/New_York",
