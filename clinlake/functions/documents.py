@@ -2,6 +2,7 @@
 
 A text is valid if it is exactly one JSON value. Spark's parsers stop after the first value and ignore the rest,
 so the text is framed in an array that ends in a marker: the marker is the second element only if nothing else was.
+The frame's key and the marker are drawn at random in each process, so that no text can imitate them.
 
 Values are VARIANT columns. A path such as ``name[0].given[1]`` gives null at a missing step, at a step into the
 wrong shape and at a JSON null.
@@ -9,6 +10,7 @@ wrong shape and at a JSON null.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
@@ -16,12 +18,20 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+_NONCE = f"frame_{uuid.uuid4().hex}"
 _END_MARKER = "clinlake_end_of_text"
 _CORRUPT = "clinlake_corrupt"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _CORRUPT}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _CORRUPT,
+    # By default a string of over 20 million characters, such as one large attachment, counts as invalid.
+    "maxStringLen": str(2**31 - 1),
+}
 _NUMBER = r"\A-?\d+(\.\d+)?([eE][+-]?\d+)?\z"
 # A number that a double may not hold exactly: one with sixteen digits or an exponent.
 _LONG_NUMBER = r"[:,\[]\s*+-?\d([\d.]{15,}+|[\d.]*+[eE][+-]?\d++)\s*+[,}\]]"
+_PLAIN_SCALAR = r"\A(true|false|-?\d+(\.\d*[1-9])?)\z"
 # Enough optional digits to write out the smallest double.
 _PLAIN_DECIMAL = "0." + "#" * 340
 
@@ -37,14 +47,19 @@ def record(columns: Mapping[str, Column]) -> Column:
 
 
 def _framed(source: ColumnOrName) -> Column:
-    return F.concat(F.lit('{"values":['), source, F.lit(f',{{"{_END_MARKER}":true}}]}}'))
+    return F.concat(F.lit(f'{{"{_NONCE}":['), source, F.lit(f',{{"{_END_MARKER}":"{_NONCE}"}}]}}'))
+
+
+def _frame_values(framed: Column) -> Column:
+    """The frame's array as a VARIANT. `parse_json` takes no options, so it would refuse long strings."""
+    return F.from_json(framed, f"{_NONCE} variant", _STRICT_JSON)[_NONCE]
 
 
 def parse(source: ColumnOrName) -> Column:
-    """The whole document as a VARIANT, null unless the text is valid JSON."""
+    """The whole document as a VARIANT, null unless the text is valid JSON and fits into one (128 MiB)."""
     return let(
-        F.try_parse_json(_framed(source)),
-        lambda frame: F.when(get(frame, f"values[1].{_END_MARKER}", "boolean"), get(frame, "values[0]")),
+        _frame_values(_framed(source)),
+        lambda values: F.when(get(values, f"[1].{_END_MARKER}", "string") == _NONCE, get(values, "[0]")),
     )
 
 
@@ -56,16 +71,16 @@ def parse_fields(source: ColumnOrName, fields: str) -> Column:
     documents are parsed again as VARIANT, whose cast turns just the offending value into null.
     """
     framed = _framed(source)
-    shape = f"array<struct<{fields}, {_END_MARKER}: boolean>>"
+    shape = f"array<struct<{fields}, {_END_MARKER}: string>>"
     values = let(
-        F.from_json(framed, f"values {shape}, {_CORRUPT} string", _STRICT_JSON),
-        lambda quick: F.when(F.isnull(quick[_CORRUPT]), quick["values"]).otherwise(
-            get(F.try_parse_json(framed), "values", shape)
+        F.from_json(framed, f"{_NONCE} {shape}, {_CORRUPT} string", _STRICT_JSON),
+        lambda quick: F.when(F.isnull(quick[_CORRUPT]), quick[_NONCE]).otherwise(
+            get(_frame_values(framed), as_type=shape)
         ),
     )
 
     def unframe(found: Column) -> Column:
-        valid = F.coalesce(F.get(found, 1)[_END_MARKER], F.lit(False))
+        valid = F.get(found, 1)[_END_MARKER].eqNullSafe(_NONCE)
         return record({"valid": valid, "body": F.when(valid, F.get(found, 0))})
 
     return let(values, unframe)
@@ -98,7 +113,8 @@ def items_with_json(source: ColumnOrName, field: str, parsed: ColumnOrName) -> C
     Spark writes a VARIANT out ten times slower than it parses one, so objects are copied from the text by the
     streaming parser instead. That takes numbers through a double; a text in which it could matter goes the slow way.
     """
-    copies = F.when(~F.rlike(source, F.lit(_LONG_NUMBER)), F.from_json(source, f"`{field}` array<string>")[field])
+    copied = F.from_json(source, f"`{field}` array<string>", _STRICT_JSON)[field]
+    copies = F.when(~F.rlike(source, F.lit(_LONG_NUMBER)), copied)
 
     def paired(value: Column, copy: Column) -> Column:
         return record({"value": value, "json": F.coalesce(F.when(is_object(value), copy), to_json(value))})
@@ -108,7 +124,7 @@ def items_with_json(source: ColumnOrName, field: str, parsed: ColumnOrName) -> C
 
 def is_present(value: ColumnOrName, path: str = "") -> Column:
     """Whether there is a value other than JSON null at `path`."""
-    return is_object(value, path) | F.isnotnull(text(value, path))
+    return is_object(value, path) | F.isnotnull(get(value, path, "string"))
 
 
 def is_object(value: ColumnOrName, path: str = "") -> Column:
@@ -117,24 +133,17 @@ def is_object(value: ColumnOrName, path: str = "") -> Column:
 
 
 def is_string(value: ColumnOrName, path: str = "") -> Column:
-    """Whether there is a JSON string at `path`."""
-    return F.equal_null(F.schema_of_variant(get(value, path)), F.lit("STRING"))
+    """Whether there is a JSON string at `path`: no other value can be cast to bytes."""
+    return F.isnotnull(get(value, path, "binary"))
 
 
 def text(value: ColumnOrName, path: str = "") -> Column:
-    """A string as it is, a number without trailing zeros, `true` or `false`."""
-    return get(value, path, "string")
-
-
-def scalar_text(value: ColumnOrName, path: str = "") -> Column:
-    """Like `text`, for measured values: exponents are written out, and objects and arrays give null."""
-
-    def render(found: Column) -> Column:
-        json_type = F.schema_of_variant(found)
-        plain = F.call_function("format_number", get(found, as_type="double"), F.lit(_PLAIN_DECIMAL))
-        return F.when(json_type == "DOUBLE", plain).when(~json_type.rlike("^(OBJECT|ARRAY)"), text(found))
-
-    return let(get(value, path), render)
+    """A string as it is, a number in plain decimals without trailing zeros, `true` or `false`; else null."""
+    return F.coalesce(
+        get(value, path, "binary").cast("string"),
+        first_match(get(value, path, "string"), _PLAIN_SCALAR),
+        F.call_function("format_number", get(value, path, "double"), F.lit(_PLAIN_DECIMAL)),
+    )
 
 
 def first_match(source: ColumnOrName, pattern: str) -> Column:
@@ -149,7 +158,7 @@ def to_number(source: ColumnOrName) -> Column:
 
 def number(value: ColumnOrName, path: str = "") -> Column:
     """A JSON number, or a string holding one, as a double."""
-    return to_number(text(value, path))
+    return to_number(get(value, path, "string"))
 
 
 def whole(value: ColumnOrName, path: str = "") -> Column:

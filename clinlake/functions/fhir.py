@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clinlake.functions import clock
-from clinlake.functions.documents import ColumnOrName, is_present, items, number, scalar_text, text
+from clinlake.functions.documents import ColumnOrName, is_present, items, number, text
 
 URN_PREFIX = "urn:uuid:"
 
@@ -135,15 +135,15 @@ def primary_performer(participants: ColumnOrName) -> Column:
 
 def any_value(quantity: ColumnOrName, concept: ColumnOrName, *scalars: ColumnOrName) -> Column:
     """The first of an observation's value[x] forms that gives any text."""
-    return F.coalesce(scalar_text(quantity, "value"), label(concept), *map(scalar_text, scalars))
+    return F.coalesce(text(quantity, "value"), label(concept), *map(text, scalars))
 
 
 def stated_value(quantity: ColumnOrName, concept: ColumnOrName, *scalars: ColumnOrName) -> Column:
     """The text of the first value[x] form that is present, even if it has none, like a concept without a label."""
-    value = F.when(is_present(quantity, "value"), scalar_text(quantity, "value"))
+    value = F.when(is_present(quantity, "value"), text(quantity, "value"))
     value = value.when(is_present(concept), label(concept))
     for scalar in scalars:
-        value = value.when(is_present(scalar), scalar_text(scalar))
+        value = value.when(is_present(scalar), text(scalar))
     return value
 
 

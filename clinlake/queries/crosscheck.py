@@ -11,6 +11,7 @@ from functools import cache
 from importlib import resources
 
 _MACRO = re.compile(r"CREATE MACRO (\w+)\(x\) AS (.*?);", re.DOTALL)
+_ARGUMENT = r"(?:[^()]|\((?:[^()]|\([^()]*\))*\))*"
 _SOURCE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
@@ -35,5 +36,5 @@ def statement(name: str) -> str:
     steps = ",\n".join(f"{step} AS (\n{_files()[step]})" for step in dict.fromkeys(_with_sources(name)))
     for macro, body in reversed(_MACRO.findall(_files()["macros"])):
         expansion = re.sub(r"\bx\b", r"(\\1)", body.replace("\\", "\\\\"))
-        steps = re.sub(rf"\b{macro}\(((?:[^()]|\([^()]*\))*)\)", f"({expansion})", steps)
+        steps = re.sub(rf"\b{macro}\(({_ARGUMENT})\)", f"({expansion})", steps)
     return f"WITH {steps}\nSELECT * FROM {name}"

@@ -2,6 +2,6 @@
 SELECT
     *,
     CASE WHEN kind IN ('Immunization', 'AllergyIntolerance', 'Device', 'SupplyDelivery')
-        THEN ref_id(r ->> '$.patient.reference') ELSE ref_id(r ->> '$.subject.reference') END AS patient,
-    ref_id(r ->> '$.encounter.reference') AS encounter
+        THEN ref_id(as_text(r -> '$.patient.reference')) ELSE ref_id(as_text(r -> '$.subject.reference')) END AS patient,
+    ref_id(as_text(r -> '$.encounter.reference')) AS encounter
 FROM current_resources

@@ -8,7 +8,7 @@ WITH concepts AS (
 ),
 spellings AS (
     SELECT
-        resource_type, c ->> '$.coding[0].system' AS system, coalesce(c ->> '$.coding[0].code', c ->> '$.text') AS code,
+        resource_type, as_text(c -> '$.coding[0].system') AS system, coalesce(as_text(c -> '$.coding[0].code'), as_text(c -> '$.text')) AS code,
         concept_label(c) AS spelling, count(*) AS n
     FROM concepts GROUP BY ALL
 )

@@ -1,7 +1,7 @@
 WITH claims AS (
     SELECT
-        id, ref_id(r ->> '$.patient.reference') AS patient, wall_time(r ->> '$.created')::DATE AS day,
-        r ->> '$.insurer.display' AS insurer
+        id, ref_id(as_text(r -> '$.patient.reference')) AS patient, wall_time(r ->> '$.created')::DATE AS day,
+        as_text(r -> '$.insurer.display') AS insurer
     FROM current_resources WHERE kind = 'ExplanationOfBenefit' AND insurer IS NOT NULL
 )
 SELECT

@@ -10,7 +10,7 @@ SELECT
         WHEN (r ->> '$.valueCodeableConcept') IS NOT NULL THEN concept
         ELSE as_text(r -> '$.valueString')
     END AS simple_value,
-    r ->> '$.valueQuantity.unit' AS unit, if((r ->> '$.valueQuantity') IS NULL, 'text', 'numeric') AS value_type
+    as_text(r -> '$.valueQuantity.unit') AS unit, if((r ->> '$.valueQuantity') IS NULL, 'text', 'numeric') AS value_type
 FROM (
     SELECT *, as_text(r -> '$.valueQuantity.value') AS quantity, concept_label(r -> '$.valueCodeableConcept') AS concept
     FROM current_resources WHERE kind = 'Observation'

@@ -12,8 +12,8 @@ WITH traits AS (
 SELECT
     id, birthdate AS birth_date, deathdate AS death_date, gender, t.ssn, drivers_license, t.passport,
     prefix, first AS first_name, middle AS middle_name, last AS last_name, suffix, maiden_name, t.race, t.ethnicity,
-    r ->> '$.extension[0].valueAddress.city' AS birthplace, marital AS marital_status, address, city, state, zip,
+    as_text(r -> '$.extension[0].valueAddress.city') AS birthplace, marital AS marital_status, address, city, state, zip,
     first_lat AS latitude, first_lon AS longitude,
-    coalesce(TRY_CAST(r ->> '$.multipleBirthBoolean' AS BOOLEAN), false) AS multiple_birth
+    coalesce(TRY_CAST(as_text(r -> '$.multipleBirthBoolean') AS BOOLEAN), false) AS multiple_birth
 FROM current_resources JOIN stg_patients USING (id) LEFT JOIN traits t USING (id) LEFT JOIN geolocations USING (recency)
 WHERE kind = 'Patient'

@@ -20,6 +20,6 @@ CREATE MACRO wall_time(x) AS CASE
 CREATE MACRO ref_id(x) AS CASE
     WHEN starts_with(x, 'urn:uuid:') THEN substr(x, 10) WHEN contains(x, '/') THEN split_part(x, '/', 2) ELSE x END;
 -- The display of a CodeableConcept, else its text.
-CREATE MACRO concept_label(x) AS coalesce(x ->> '$.coding[0].display', x ->> '$.text');
+CREATE MACRO concept_label(x) AS coalesce(as_text(x -> '$.coding[0].display'), as_text(x -> '$.text'));
 -- The MD5 of a list of texts joined by '|'.
 CREATE MACRO digest(x) AS md5(array_to_string(list_transform(x, lambda part: coalesce(part, '')), '|'));

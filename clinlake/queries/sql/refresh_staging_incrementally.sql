@@ -10,7 +10,7 @@ offered AS (
     SELECT table_name, id, loaded_at FROM versions JOIN kinds USING (kind)
     UNION ALL SELECT 'stg_imaging_studies', id, loaded_at FROM image_versions
     UNION ALL SELECT 'stg_claims_transactions', id, loaded_at FROM line_versions
-    UNION ALL SELECT 'stg_payers', r ->> '$.insurer.display',
+    UNION ALL SELECT 'stg_payers', as_text(r -> '$.insurer.display'),
     loaded_at FROM versions WHERE kind = 'ExplanationOfBenefit'
 ),
 arrivals AS (

@@ -1,10 +1,10 @@
 WITH visits AS (SELECT id, r FROM current_resources WHERE kind = 'Encounter'),
 written AS (
-    SELECT id, 'Patient' AS target_type, 0 AS position, r ->> '$.subject.reference' AS ref FROM visits
+    SELECT id, 'Patient' AS target_type, 0 AS position, as_text(r -> '$.subject.reference') AS ref FROM visits
     UNION ALL
-    SELECT id, 'Organization', 0, r ->> '$.serviceProvider.reference' FROM visits
+    SELECT id, 'Organization', 0, as_text(r -> '$.serviceProvider.reference') FROM visits
     UNION ALL
-    SELECT id, 'Practitioner', (n - 1)::INT, p ->> '$.individual.reference'
+    SELECT id, 'Practitioner', (n - 1)::INT, as_text(p -> '$.individual.reference')
     FROM visits, unnest(elements(r -> '$.participant')) WITH ORDINALITY t(p, n)
 ),
 parsed AS (

@@ -12,11 +12,11 @@ WITH traits AS (
 )
 SELECT
     id, wall_time(r ->> '$.birthDate')::DATE AS birthdate, wall_time(r ->> '$.deceasedDateTime') AS deathdate,
-    r ->> '$.gender' AS gender, ssn, drivers, passport,
-    r ->> '$.name[0].prefix[0]' AS prefix, r ->> '$.name[0].given[0]' AS first, r ->> '$.name[0].given[1]' AS middle,
-    r ->> '$.name[0].family' AS last, r ->> '$.name[0].suffix[0]' AS suffix,
-    maiden, r ->> '$.maritalStatus.coding[0].code' AS marital, race, ethnicity, birthplace,
-    r ->> '$.address[0].line[0]' AS address, r ->> '$.address[0].city' AS city, r ->> '$.address[0].state' AS state,
-    r ->> '$.address[0].district' AS county, r ->> '$.address[0].postalCode' AS zip, lat, lon, loaded_at
+    as_text(r -> '$.gender') AS gender, ssn, drivers, passport,
+    as_text(r -> '$.name[0].prefix[0]') AS prefix, as_text(r -> '$.name[0].given[0]') AS first, as_text(r -> '$.name[0].given[1]') AS middle,
+    as_text(r -> '$.name[0].family') AS last, as_text(r -> '$.name[0].suffix[0]') AS suffix,
+    maiden, as_text(r -> '$.maritalStatus.coding[0].code') AS marital, race, ethnicity, birthplace,
+    as_text(r -> '$.address[0].line[0]') AS address, as_text(r -> '$.address[0].city') AS city, as_text(r -> '$.address[0].state') AS state,
+    as_text(r -> '$.address[0].district') AS county, as_text(r -> '$.address[0].postalCode') AS zip, lat, lon, loaded_at
 FROM current_resources LEFT JOIN traits USING (id) LEFT JOIN geolocations USING (recency)
 WHERE kind = 'Patient'

@@ -5,6 +5,6 @@ SELECT
         WHEN name = 'NO_INSURANCE' THEN 'Self-Pay' ELSE 'Private'
     END AS ownership,
     max(loaded_at) AS loaded_at
-FROM (SELECT r ->> '$.insurer.display' AS name, loaded_at FROM versions WHERE kind = 'ExplanationOfBenefit')
+FROM (SELECT as_text(r -> '$.insurer.display') AS name, loaded_at FROM versions WHERE kind = 'ExplanationOfBenefit')
 WHERE name IS NOT NULL
 GROUP BY name

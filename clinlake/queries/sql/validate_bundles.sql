@@ -1,5 +1,5 @@
 WITH checked AS (
-    SELECT folder, file_name, doc, CASE WHEN (doc ->> '$.resourceType') = 'Bundle'
+    SELECT folder, file_name, doc, CASE WHEN as_text(doc -> '$.resourceType') = 'Bundle'
         AND json_type(doc, '$.entry') = 'ARRAY' THEN [
         json_type(e, '$.resource.resourceType') IS DISTINCT FROM 'VARCHAR'
             OR json_type(e, '$.resource.id') IS DISTINCT FROM 'VARCHAR'

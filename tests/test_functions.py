@@ -39,6 +39,8 @@ VALIDITY = {
     '{"a": 1}{"a": 2}': False,
     '{"a": 1},{"a": 2}': False,
     '{"a": 1}],"b":[{"a": 2}': False,
+    '{"a": []}],"values":[{"a": [1, 2]}': False,
+    '{"a": 1},{"clinlake_end_of_text":true}': False,
     '{"a": 1,}': False,
     "{'a': 1}": False,
     '{"b": NaN}': False,
@@ -87,7 +89,7 @@ def test_scalars_as_text(spark):
         "[1]": None,
         "{}": None,
     }
-    check(spark, documents.scalar_text, cases, as_json=True)
+    check(spark, documents.text, cases, as_json=True)
 
 
 def test_objects_are_copied_from_the_text_unless_a_number_could_suffer(spark):
