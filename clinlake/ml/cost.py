@@ -1,40 +1,42 @@
 """The cost of a visit from its clinical facts, by a learned price list.
 
 A visit is costed by all that its patient was billed that day, so the model is additive over the day: each visit,
-night in hospital, procedure and vaccination has a base price, and each common class or code a surcharge. The prices
-are the coefficients of a linear regression. No claim amount goes into any feature.
+night in hospital, procedure and vaccination has a base price, and each class or code a surcharge. The prices are
+the coefficients of a linear regression. No claim amount goes into any feature.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from clinlake.functions.documents import let
-from clinlake.ml.stored import StoredModel
+from clinlake.functions.documents import record
 from clinlake.models.declarations import reads
 from clinlake.operators.columns import project
 from clinlake.operators.joins import lookup, union_all
-from clinlake.sources.literals import literal
+from clinlake.operators.ordered import number_rows
+from clinlake.sources.literals import literal, literal_rows
 from clinlake.sources.scratch import materialize
 from clinlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-# So many of the most common items get a price. A rarer code still costs the base price of its kind.
-PRICED_ITEMS = 256
+# The item whose price is paid once for any day.
+DAY_FEE = "day"
 # A visit that cost less than this was not billed.
 LEAST_COST = 0.005
 
 _DAY = ["patient_id", "day"]
-# A longer stay is more likely a mistyped date than a bill for that many nights.
-_MOST_NIGHTS = 30
+_PRICES = "item string, price double"
+
+# Nights count fully up to about this many and ever less beyond, where a mistyped date gets likelier than a bill.
+_LONG_STAY = 30
 
 
 def _with_day(encounters: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def daily_items(fct_encounters: DataFrame, stg_procedures: DataFrame, stg_immuni
 
     visits = _with_day(fct_encounters)
     days = F.col("encounter_duration_days")
-    nights = F.when((F.col("encounter_class") == "inpatient") & days.between(1, _MOST_NIGHTS), days)
+    nights = F.when((F.col("encounter_class") == "inpatient") & (days > 0), _LONG_STAY * F.asinh(days / _LONG_STAY))
     of_visit = F.array(
         item("visit"), item("class", "encounter_class"), item("visit", "code"), item("night", None, nights)
     )
@@ -76,69 +78,61 @@ def daily_items(fct_encounters: DataFrame, stg_procedures: DataFrame, stg_immuni
     return union_all(parts).dropna().groupBy(*_DAY, "item").agg(F.sum("quantity").alias("quantity"))
 
 
-@dataclass(frozen=True)
-class CostModel(StoredModel):
-    """The `fee` for any day, the `prices` by item, and the `baseline` to beat: the median cost in training."""
-
-    SCHEMA = "fee double, prices map<string, double>, baseline double"
-
-    fee: float
-    prices: dict[str, float]
-    baseline: float
-
-    @classmethod
-    def train(cls, visits: DataFrame, items: DataFrame) -> CostModel:
-        """Learn from `billed_visits` and their `daily_items`. Without visits everything is free."""
-        baseline = visits.agg(F.percentile_approx("actual_cost", 0.5)).first()[0]
-        if baseline is None:
-            return cls(0.0, {}, 0.0)
-        days = visits.groupBy(*_DAY).agg(F.max("actual_cost").alias("label"))
-        billed = items.join(days, _DAY)
-        most_common = billed.groupBy("item").count().orderBy(F.desc("count"), "item").limit(PRICED_ITEMS)
-        priced = [row.item for row in most_common.collect()]
-        price_list = literal(priced, "array<string>")
-        baskets = (
-            billed.where(F.array_contains(price_list, F.col("item")))
-            .groupBy(*_DAY, "label")
-            .agg(F.map_from_entries(F.collect_list(F.struct("item", "quantity"))).alias("basket"))
-        )
-        quantities = let(
-            F.col("basket"),
-            lambda basket: F.transform(price_list, lambda item: F.coalesce(F.try_element_at(basket, item), F.lit(0.0))),
+def _sparse_vector(size: int, entries: Column) -> Column:
+    """Sorted (`index`, `quantity`) entries as an ML vector. SQL has no constructor for one but its JSON form."""
+    stored = record({"type": F.lit(0), "size": F.lit(size), "indices": entries["index"], "values": entries["quantity"]})
+    return F.from_json(F.to_json(record({"vector": stored})), StructType().add("vector", VectorUDT()))["vector"]
+
+
+def learn_prices(visits: DataFrame, items: DataFrame) -> DataFrame:
+    """The `price` of every `item` that the `billed_visits` had among their `daily_items`, and of `DAY_FEE`."""
+    spark = visits.sparkSession
+    days = visits.groupBy(*_DAY).agg(F.max("actual_cost").alias("label"))
+    billed = materialize(items.join(days, _DAY), "billed")
+    numbered = number_rows(billed.select("item").distinct(), [], ["item"], "number")
+    indexed = materialize(project(numbered, item="item", index=(F.col("number") - 1).cast("int")), "priced-items")
+    if not (size := indexed.count()):
+        return literal_rows(spark, [], _PRICES)
+    baskets = (
+        lookup(billed, indexed, "item")
+        .groupBy(*_DAY, "label")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("index", "quantity"))).alias("basket"),
+            F.sum(F.when(F.col("item") == "night", F.col("quantity")).otherwise(0)).alias("nights"),
         )
-        # Errors grow with the cost. Weighting makes them relative, or the dearest days alone would set the prices.
-        typical = days.agg(F.exp(F.avg(F.log("label")))).first()[0]
-        weight = (typical / (F.col("label") + typical)) ** 2
-        examples = project(baskets, features=array_to_vector(quantities), label="label", weight=weight)
-        fitted = LinearRegression(solver="normal", regParam=1.0, weightCol="weight").fit(examples)
-        prices = {item: round(float(price), 2) for item, price in zip(priced, fitted.coefficients)}
-        return cls(round(fitted.intercept, 2), prices, baseline)
-
-    def predict(self, visits: DataFrame, items: DataFrame) -> DataFrame:
-        """Add `predicted_cost`, which is never null or negative, to rows that have a `patient_id` and a `day`."""
-        price = F.try_element_at(literal(self.prices, "map<string, double>"), "item")
-        bills = items.groupBy(*_DAY).agg(F.sum(F.col("quantity") * price).alias("bill"))
-        predicted = F.greatest(F.round(F.coalesce("bill", F.lit(0.0)) + self.fee, 2), F.lit(0.0))
-        return lookup(visits, bills, _DAY).withColumn("predicted_cost", predicted).drop("bill")
-
-    def median_errors(self, predicted: DataFrame) -> tuple[float | None, float | None]:
-        """The median absolute error of the predictions, and that of always predicting the baseline."""
-        errors = (F.abs(F.col("actual_cost") - guess) for guess in (F.col("predicted_cost"), self.baseline))
-        return tuple(predicted.agg(*(F.percentile_approx(error, 0.5) for error in errors)).first())
+    )
+    # Weights keep the dearest days, whose errors are the largest, and the longest stays from setting all prices.
+    typical = days.agg(F.exp(F.avg(F.log("label")))).first()[0]
+    weight = (typical / (F.col("label") + typical)) ** 2 / (1 + (F.col("nights") / _LONG_STAY) ** 4)
+    examples = project(baskets, features=_sparse_vector(size, F.col("basket")), label="label", weight=weight)
+    fitted = LinearRegression(regParam=1.0, weightCol="weight", maxIter=500, tol=1e-10).fit(examples)
+    prices = literal(fitted.coefficients.toArray().round(2).tolist(), "array<double>")
+    fee = literal_rows(spark, [{"item": DAY_FEE, "price": round(fitted.intercept, 2)}], _PRICES)
+    return project(indexed, item="item", price=prices[F.col("index")]).unionByName(fee)
+
+
+def predict(visits: DataFrame, items: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add `predicted_cost`, never null or negative, to rows of `patient_id` and `day`. An unseen item is free."""
+    bills = lookup(items, prices, "item").groupBy(*_DAY).agg(F.sum(F.col("quantity") * F.col("price")).alias("bill"))
+    fee = prices.where(F.col("item") == DAY_FEE).agg(F.coalesce(F.max("price"), F.lit(0.0))).scalar()
+    predicted = F.greatest(F.round(F.coalesce("bill", F.lit(0.0)) + fee, 2), F.lit(0.0))
+    return lookup(visits, bills, _DAY).withColumn("predicted_cost", predicted).drop("bill")
 
 
 @reads(stg_procedures="encounter code", stg_immunizations="encounter code")
 def train_and_score(
     fct_encounters: DataFrame, stg_procedures: DataFrame, stg_immunizations: DataFrame, *, store: Table, test_from: date
 ) -> DataFrame:
-    """Learn from the billed visits before `test_from`, store the model, and log its error on later ones."""
+    """Learn from the billed visits before `test_from`, store the prices, and log the error on later ones."""
     visits = materialize(billed_visits(fct_encounters, test_from), "visits")
     items = materialize(daily_items(fct_encounters, stg_procedures, stg_immunizations), "items")
-    model = CostModel.train(visits.where(F.col("split") == "train"), items)
-    model.save(store)
+    train = visits.where(F.col("split") == "train")
+    prices = store.replace(learn_prices(train, items))
 
-    predicted = model.predict(visits, items).select("encounter_id", "split", "actual_cost", "predicted_cost")
-    errors = model.median_errors(predicted.where(F.col("split") == "test"))
+    predicted = predict(visits, items, prices).select("encounter_id", "split", "actual_cost", "predicted_cost")
+    baseline = train.agg(F.percentile_approx("actual_cost", 0.5)).first()[0] or 0.0
+    misses = (F.abs(F.col("actual_cost") - guess) for guess in (F.col("predicted_cost"), baseline))
+    errors = predicted.where(F.col("split") == "test").agg(*(F.percentile_approx(miss, 0.5) for miss in misses)).first()
     log.info("median absolute error on test visits: %s, against %s for the baseline", *errors)
     return predicted
 
@@ -146,6 +140,6 @@ def train_and_score(
 def score(
     fct_encounters: DataFrame, stg_procedures: DataFrame, stg_immunizations: DataFrame, *, store: Table
 ) -> DataFrame:
-    """The predicted cost of every visit that has a patient and a start, billed yet or not, by the stored model."""
+    """The predicted cost of every visit that has a patient and a start, billed yet or not, by the stored prices."""
     items = daily_items(fct_encounters, stg_procedures, stg_immunizations)
-    return CostModel.load(store).predict(_with_day(fct_encounters), items).select("encounter_id", "predicted_cost")
+    return predict(_with_day(fct_encounters), items, store.read()).select("encounter_id", "predicted_cost")

@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 FEATURES = (
     "age",
     "age_unknown",
+    "age_implausible",
     "inpatient",
     "length_of_stay",
     "diagnoses",
@@ -38,7 +39,7 @@ FEATURES = (
 FOLLOW_UP = timedelta(days=61)
 
 _LOOKBACK_DAYS = {"discharge": 0, "month": 30, "year": 365}
-_OLDEST_AGE = 110
+_PLAUSIBLE_AGES = 0, 110
 
 
 def _history(discharges: DataFrame, encounters: DataFrame, conditions: DataFrame) -> DataFrame:
@@ -81,8 +82,7 @@ def stay_features(stg_encounters: DataFrame, stg_conditions: DataFrame, stg_pati
     history = _history(discharges, stg_encounters, stg_conditions)
     births = project(stg_patients, patient_id="id", birthdate="birthdate")
     known = lookup(discharges.join(stays, "encounter_id").join(history, "encounter_id"), births, "patient_id")
-    years = clock.years_between("birthdate", "discharged_at")
-    age = F.when(years.between(0, _OLDEST_AGE), years)
+    age = clock.years_between("birthdate", "discharged_at")
     return project(
         known,
         encounter_id="encounter_id",
@@ -91,6 +91,7 @@ def stay_features(stg_encounters: DataFrame, stg_conditions: DataFrame, stg_pati
         readmitted="readmitted",
         age=F.coalesce(age / 10, F.lit(0.0)),
         age_unknown=F.isnull(age).cast("double"),
+        age_implausible=F.coalesce(~age.between(*_PLAUSIBLE_AGES), F.lit(False)).cast("double"),
         inpatient=(F.col("encounter_class") == "inpatient").cast("double"),
         length_of_stay=F.log1p(F.greatest(clock.hours_between("start", "discharged_at") / 24, F.lit(0.0))),
         diagnoses=F.log1p("discharge_diagnoses"),

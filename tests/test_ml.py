@@ -93,6 +93,22 @@ def test_predicted_costs_beat_the_median_on_held_out_visits(spark, large_sample,
     assert predicted.select(*again.columns).exceptAll(again).isEmpty()
 
 
+def test_rare_codes_and_long_stays_are_priced(spark, tmp_path):
+    def billed(name, amount, end="2025-01-01", kind="ambulatory"):
+        return visit(name, name, "2025-01-01", end, kind), claim(name, name, "2025-01-01", amount)
+
+    resources = [*billed("long", 23_000, "2025-02-15", "inpatient")]
+    for nights in range(1, 9):
+        resources += billed(f"stay {nights}", 500 + 500 * nights, f"2025-01-0{1 + nights}", "inpatient")
+    for number, code in enumerate([*range(299), *range(300)]):
+        done = resource("Procedure", str(number), encounter=ref(str(number)), code=concept(f"{code:03}"))
+        resources += *billed(str(number), 900 if code == 299 else 100), done
+    data = samples.write_dataset(tmp_path, fhir_bundles=[load(1, *resources)])
+    predicted = by_key(learning.predict_encounter_cost(spark, data), "encounter_id")
+    assert predicted["598"]["predicted_cost"] == pytest.approx(900, rel=0.05)
+    assert predicted["long"]["predicted_cost"] == pytest.approx(23_000, rel=0.25)
+
+
 def test_segments_are_tight_and_take_new_patients(spark, large_sample, tmp_path):
     segmented = learning.segment_patients(spark, large_sample, str(tmp_path))
     patients = segmented.toPandas()
