@@ -1,9 +1,8 @@
-"""The FHIR model as a table of element definitions: HL7's published one, or the core that is built in."""
+"""The model that files are validated against: three tables of definitions, or HL7's published files as such."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +10,22 @@ from pyspark.sql import functions as F
 from clinlake.functions import fhir
 from clinlake.functions.documents import get, items, parse, text, whole
 from clinlake.operators.columns import project
+from clinlake.operators.joins import union_all
+from clinlake.sources.inputs import read_parquet
 from clinlake.sources.literals import literal_rows
+from clinlake.sources.scratch import materialize
 
+# The type of a value that is of whatever kind of resource its `resourceType` names.
+ANY_RESOURCE = "Resource"
+
+TYPES = "type_name string, form string, pattern string"
+ELEMENTS = (
+    "type_name string, element string, types array<string>, required boolean, is_list boolean, max_items bigint, "
+    "value_set string"
+)
+VALUE_SETS = "value_set string, code string"
+
+_MONTH, _DAY = r"-(0[1-9]|1[0-2])", r"-(0[1-9]|[12]\d|3[01])"
 _TIME = r"([01]\d|2[0-3]):[0-5]\d:([0-5]\d|60)(\.\d+)?"
 _ZONE = r"(Z|[+-]((0\d|1[0-3]):[0-5]\d|14:00))"
 # The primitive types of R4, each with the JSON type that carries it and the form of its text.
@@ -33,91 +46,81 @@ PRIMITIVES = {
     "oid": ("string", r"urn:oid:[0-2](\.(0|[1-9]\d*+))++"),
     "uuid": ("string", r"urn:uuid:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"),
     "base64Binary": ("string", r"[\sA-Za-z0-9+/=]+"),
-    "date": ("string", r"\d{4}(-\d\d(-\d\d)?)?"),
-    "dateTime": ("string", rf"\d{{4}}(-\d\d(-\d\d(T{_TIME}{_ZONE})?)?)?"),
-    "instant": ("string", rf"\d{{4}}-\d\d-\d\dT{_TIME}{_ZONE}"),
+    "date": ("string", rf"\d{{4}}({_MONTH}({_DAY})?)?"),
+    "dateTime": ("string", rf"\d{{4}}({_MONTH}({_DAY}(T{_TIME}{_ZONE})?)?)?"),
+    "instant": ("string", rf"\d{{4}}{_MONTH}{_DAY}T{_TIME}{_ZONE}"),
     "time": ("string", _TIME),
 }
 
-_ELEMENTS = "path string, required boolean, repeats boolean, types array<string>, codes array<string>"
-_CORE_DATA_TYPES = (
-    "Coding CodeableConcept Reference Period Quantity Money Identifier HumanName Address ContactPoint Extension"
-).split()
-
 
 @dataclass(frozen=True)
 class Definitions:
-    """One row of `elements` per path. A kind of resource is a type that has an element `resourceType`.
+    """The `types` with their JSON form and pattern, all `elements` of each, and the codes of the `value_sets`.
 
-    Only a `complete` model can tell that an element or a kind does not exist; any other leaves those unchecked.
+    An element that ends in `[x]` is a choice, with a JSON member for each of its types. Repeated rows count once.
     """
 
+    types: DataFrame
     elements: DataFrame
-    complete: bool
+    value_sets: DataFrame
 
-    def types(self) -> DataFrame:
+    def patterns(self) -> dict[str, str]:
+        """The regular expression of each primitive type that has one."""
+        return dict(self.types.dropna().select("type_name", "pattern").distinct().collect())
+
+    def owners(self) -> DataFrame:
         """One row per `owner` type: what is `defined` under each JSON name, its `constraints`, and if it `is_kind`.
 
         The constraints are its required elements and its choices, each with the `names` that it may go by.
         """
+        definition = F.struct("type", "form", "is_list", "max_items", "value_set", "codes")
         per_element = self._members().groupBy("owner", "element", "required")
-        entries = per_element.agg(F.collect_list(F.struct("name", F.struct("type", "repeats", "codes"))).alias("forms"))
+        entries = per_element.agg(F.collect_list(F.struct("name", definition)).alias("forms"))
         constraint = F.struct("element", "required", F.col("forms.name").alias("names"))
-        return entries.groupBy("owner").agg(
-            F.map_from_entries(F.flatten(F.collect_list("forms"))).alias("defined"),
+        per_owner = entries.groupBy("owner").agg(
+            F.flatten(F.collect_list("forms")).alias("members"),
             F.collect_list(F.when(F.col("required") | (F.size("forms") > 1), constraint)).alias("constraints"),
-            F.bool_or(F.col("element") == "resourceType").alias("is_kind"),
         )
-
-    def _members(self) -> DataFrame:
-        """One row per `owner` type and JSON `name`; a choice such as `value[x]` has one for each of its types."""
-        element, data_type = F.substring_index("path", ".", -1), F.col("data_type")
-        suffix = F.concat(F.upper(F.left(data_type, F.lit(1))), F.substr(data_type, F.lit(2)))
+        objects = self.types.where(F.col("form").isin("object", "resource"))
+        owners = project(objects, owner="type_name", is_kind=F.col("form") == "resource").distinct()
         return project(
-            self.elements.withColumn("data_type", F.explode("types")),
-            owner=F.regexp_replace("path", r"\.[^.]*$", ""),
-            name=F.replace(element, F.lit("[x]"), suffix),
-            element=element,
-            required="required",
-            repeats="repeats",
-            type=F.when(data_type.isin("BackboneElement", "Element"), F.col("path")).otherwise(data_type),
-            codes="codes",
+            owners.join(per_owner, "owner", "left"),
+            owner="owner",
+            is_kind="is_kind",
+            defined=F.map_from_entries(F.coalesce("members", F.array())),
+            constraints=F.coalesce("constraints", F.array()),
         )
 
+    def _members(self) -> DataFrame:
+        """One row per `owner` type and JSON `name`."""
+        allowed = F.when(F.col("element").endswith("[x]"), F.array_distinct("types")).otherwise(F.slice("types", 1, 1))
+        suffix = F.concat(F.upper(F.left("type", F.lit(1))), F.substr("type", F.lit(2)))
+        codes = self.value_sets.groupBy("value_set").agg(F.collect_set("code").alias("codes"))
+        return (
+            self.elements.dropDuplicates(["type_name", "element"])
+            .withColumn("type", F.explode(allowed))
+            .withColumns({"owner": F.col("type_name"), "name": F.replace("element", F.lit("[x]"), suffix)})
+            .join(project(self.types, type="type_name", form="form").distinct(), "type", "left")
+            .join(codes, "value_set", "left")
+        )
 
-def core_definitions(spark: SparkSession) -> Definitions:
-    """The built-in part of R4: the kinds in a patient export, with their required elements and those in use."""
-    listed = (resources.files(__package__) / "core_elements.txt").read_text("utf-8").splitlines()
-    lines = [line for line in listed if line and not line.startswith("#")]
-    owners = dict.fromkeys(line.split()[0].rpartition(".")[0] for line in lines)
-    kinds = [owner for owner in owners if "." not in owner and owner not in _CORE_DATA_TYPES]
-    lines += [f"{owner}.extension 0..* Extension" for owner in owners]
-    lines += [f"{kind}.{element}" for kind in kinds for element in ("id 0..1 id", "resourceType 1..1 code")]
-    lines += [f"Extension.value{name[0].upper()}{name[1:]} 0..1 {name}" for name in (*PRIMITIVES, *_CORE_DATA_TYPES)]
-
-    def element(path: str, cardinality: str, types: str, codes: str | None = None) -> dict:
-        return {
-            "path": path,
-            "required": cardinality.startswith("1"),
-            "repeats": cardinality.endswith("*"),
-            "types": types.split("|"),
-            "codes": codes and codes.split("|"),
-        }
 
-    return Definitions(literal_rows(spark, [element(*line.split()) for line in lines], _ELEMENTS), complete=False)
+def stored_definitions(spark: SparkSession, folder: str) -> Definitions:
+    """The model in a folder's Parquet tables `fhir_types`, `fhir_elements` and `fhir_value_sets`."""
+    schemas = {"fhir_types": TYPES, "fhir_elements": ELEMENTS, "fhir_value_sets": VALUE_SETS}
+    return Definitions(*(read_parquet(spark, f"{folder}/{name}.parquet", schema) for name, schema in schemas.items()))
 
 
 def published_definitions(spark: SparkSession, *locations: str) -> Definitions:
-    """The whole model, from HL7's `profiles-types.json`, `profiles-resources.json` and `expansions.json`."""
+    """The R4 model, from HL7's `profiles-types.json`, `profiles-resources.json` and `expansions.json`."""
     bundles = spark.read.text(list(locations), wholetext=True)
     found = bundles.select(F.explode(items(parse("value"), "entry")).alias("entry")).select(
         get("entry", "resource").alias("resource"), text("entry", "resource.resourceType").alias("kind")
     )
-    value_sets = project(
-        found.where((F.col("kind") == "ValueSet") & (F.array_size(items("resource", "expansion.contains")) > 0)),
-        value_set=text("resource", "url"),
-        codes=F.transform(items("resource", "expansion.contains"), lambda concept: text(concept, "code")),
-    ).dropDuplicates(["value_set"])
+    concepts = found.where(F.col("kind") == "ValueSet").select(
+        text("resource", "url").alias("value_set"), F.explode(items("resource", "expansion.contains")).alias("concept")
+    )
+    value_sets = materialize(project(concepts, value_set="value_set", code=text("concept", "code")), "value-sets")
     structures = found.where(
         (F.col("kind") == "StructureDefinition")
         & text("resource", "kind").isin("resource", "complex-type")
@@ -128,24 +131,31 @@ def published_definitions(spark: SparkSession, *locations: str) -> Definitions:
     def type_name(stated: Column) -> Column:
         # An id or url is declared with a FHIRPath type, and with its FHIR type in an extension.
         named = fhir.first_text(fhir.extensions(stated, "structuredefinition-fhir-type", "extension"), "valueUrl")
-        return F.coalesce(named, text(stated, "code"))
-
-    same_as = F.substring_index(text("element", "contentReference"), "#", -1)
-    is_bound = text("element", "binding.strength") == "required"
-    elements = project(
-        structures.select(F.explode(items("resource", "snapshot.element")).alias("element")),
-        path=text("element", "path"),
-        required=whole("element", "min") > 0,
-        repeats=text("element", "max") != "1",
-        types=F.when(same_as.isNull(), F.transform(items("element", "type"), type_name)).otherwise(F.array(same_as)),
-        value_set=F.when(is_bound, F.substring_index(text("element", "binding.valueSet"), "|", 1)),
-    )
-    kinds = project(
-        structures.where(text("resource", "kind") == "resource"),
-        path=F.concat(text("resource", "type"), F.lit(".resourceType")),
-        required=F.lit(True),
-        repeats=F.lit(False),
-        types=F.array(F.lit("code")),
+        name = F.coalesce(named, text(stated, "code"))
+        return F.when(name.isin("BackboneElement", "Element"), F.col("path")).otherwise(name)
+
+    stated = structures.select(F.explode(items("resource", "snapshot.element")).alias("stated"))
+    same_as = F.substring_index(text("stated", "contentReference"), "#", -1)
+    is_bound = text("stated", "binding.strength") == "required"
+    bound_to = F.substring_index(text("stated", "binding.valueSet"), "|", 1)
+    members = project(
+        stated.withColumn("path", text("stated", "path")).where(F.col("path").contains(".")),
+        type_name=F.regexp_replace("path", r"\.[^.]*$", ""),
+        element=F.substring_index("path", ".", -1),
+        types=F.when(same_as.isNull(), F.transform(items("stated", "type"), type_name)).otherwise(F.array(same_as)),
+        required=whole("stated", "min") > 0,
+        is_list=text("stated", "max") != "1",
+        max_items=whole("stated", "max").cast("bigint"),
+        bound_to=F.when(is_bound, bound_to),
     )
-    members = elements.where(F.col("path").contains(".")).join(value_sets, "value_set", "left").drop("value_set")
-    return Definitions(members.unionByName(kinds, allowMissingColumns=True), complete=True)
+    # A set without an expansion, such as that of all media types, sets no limit.
+    members = members.join(value_sets.select("value_set").distinct(), F.col("bound_to") == F.col("value_set"), "left")
+    kinds = project(structures.where(text("resource", "kind") == "resource"), type_name=text("resource", "type"))
+    naming = {"element": "resourceType", "types": ["code"], "required": True, "is_list": False}
+    named = kinds.withColumns({column: F.lit(value) for column, value in naming.items()})
+    elements = materialize(union_all([members.drop("bound_to"), named]), "elements")
+
+    form = F.when(F.bool_or(F.col("element") == "resourceType"), "resource").otherwise("object")
+    primitives = [{"type_name": name, "form": json, "pattern": pattern} for name, (json, pattern) in PRIMITIVES.items()]
+    types = union_all([literal_rows(spark, primitives, TYPES), elements.groupBy("type_name").agg(form.alias("form"))])
+    return Definitions(types, elements, value_sets)

@@ -6,12 +6,13 @@ Each gives an array of steps. A step names a member of the object and is either
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clinlake.conformance.definitions import PRIMITIVES
-from clinlake.functions.documents import get, is_object, let, record, text
-from clinlake.sources.literals import literal
+from clinlake.conformance.definitions import ANY_RESOURCE
+from clinlake.functions.documents import get, is_object, is_string, items, let, record, text
 
 _STEP_FIELDS = {"name": "string", "rule": "string", "detail": "string", "type": "string", "value": "variant"}
 
@@ -22,101 +23,96 @@ def step(name: Column | None, **fields: Column | str) -> Column:
     return record({field: F.lit(values.get(field)).cast(data_type) for field, data_type in _STEP_FIELDS.items()})
 
 
-def _json_type(value: Column) -> Column:
-    def named(spark_type: Column) -> Column:
-        return (
-            F.when(spark_type == "STRING", "string")
-            .when(spark_type == "BOOLEAN", "boolean")
-            .when(spark_type.startswith("ARRAY"), "array")
-            .when(spark_type != "VOID", "number")
-            .otherwise("null")
-        )
+def _json_form(value: Column) -> Column:
+    return (
+        F.when(is_object(value), "object")
+        .when(is_string(value), "string")
+        .when(F.isnotnull(get(value, as_type="array<variant>")), "array")
+        .when(get(value, as_type="string").isin("true", "false"), "boolean")
+        .when(F.isnotnull(get(value, as_type="double")), "number")
+        .otherwise("null")
+    )
 
-    return F.when(is_object(value), "object").otherwise(let(F.schema_of_variant(value), named))
 
+def _is_in_set(value: Column, codes: Column) -> Column:
+    """Whether a string is one of the codes, or an object has one as its `code` or as that of one of its codings."""
 
-def _is_well_formed(value: Column, data_type: Column) -> Column:
-    matches = F.coalesce(
-        *(F.when(data_type == name, value.rlike(rf"\A(?:{form})\z")) for name, (_, form) in PRIMITIVES.items())
-    )
-    exists = (
-        F.when(data_type.isin("date", "dateTime", "instant"), F.isnotnull(F.left(value, F.lit(10)).try_cast("date")))
-        .when(data_type.isin("integer", "unsignedInt", "positiveInt"), F.isnotnull(value.try_cast("int")))
-        .otherwise(True)
-    )
-    return matches & exists
+    def is_code(found: Column) -> Column:
+        return is_string(found) & F.coalesce(F.array_contains(codes, get(found, as_type="string")), F.lit(False))
+
+    coded = F.exists(items(value, "coding"), lambda coding: is_code(get(coding, "code")))
+    return is_code(value) | is_code(get(value, "code")) | coded
 
 
-def _check_value(name: Column, value: Column, definition: Column) -> Column:
-    """The step for one value, or null if it is a scalar with nothing wrong."""
-    data_type, codes = definition["type"], definition["codes"]
-    carriers = literal({name: carrier for name, (carrier, _) in PRIMITIVES.items()}, "map<string, string>")
-    carrier = F.coalesce(F.try_element_at(carriers, data_type), F.lit("object"))
+def _check_value(name: Column, value: Column, definition: Column, patterns: Mapping[str, str]) -> Column:
+    """The steps for one value; a null stands for nothing to say."""
+    data_type, value_set = definition["type"], definition["value_set"]
+    is_resource = (data_type == ANY_RESOURCE) | (definition["form"] == "resource")
+    form = F.when(is_resource, "object").otherwise(definition["form"])
 
     def finding(rule: str, wanted: Column, found: Column) -> Column:
         return step(name, rule=rule, detail=F.format_string("expected %s, found %s", wanted, found))
 
-    def check(json_type: Column) -> Column:
+    def fits(written: Column) -> Column:
+        matches = (F.when(data_type == kind, written.rlike(rf"\A(?:{regex})\z")) for kind, regex in patterns.items())
+        return F.coalesce(*matches, F.lit(True))
+
+    def check(json_form: Column) -> Column:
+        is_foreign = value_set.isNotNull() & ~_is_in_set(value, definition["codes"])
+        code = F.when(is_foreign, finding("code", value_set, F.to_json(value)))
         return (
-            F.when(json_type != carrier, finding("type", data_type, json_type))
-            .when(json_type == "object", step(name, type=data_type, value=value))
-            .when(~_is_well_formed(text(value), data_type), finding("format", data_type, F.to_json(value)))
-            .when(~F.array_contains(codes, text(value)), finding("code", F.array_join(codes, " | "), F.to_json(value)))
+            F.when(form.isNull(), F.array(step(name, rule="unchecked_type", detail=data_type)))
+            .when(json_form != form, F.array(finding("type", data_type, json_form)))
+            .when(json_form == "object", F.array(step(name, type=data_type, value=value), code))
+            .when(~let(text(value), fits), F.array(finding("format", data_type, F.to_json(value)), code))
+            .otherwise(F.array(code))
         )
 
-    return let(_json_type(value), check)
+    return let(_json_form(value), check)
+
 
+def _check_member(name: Column, value: Column, definition: Column, patterns: Mapping[str, str]) -> Column:
+    is_list = definition["is_list"]
 
-def _check_member(name: Column, value: Column, definition: Column, must_be_defined: Column) -> Column:
-    def finding(rule: str, detail: str) -> Column:
+    def finding(rule: str, detail: Column | str) -> Column:
         return F.array(step(name, rule=rule, detail=detail))
 
     def check_item(item: Column, position: Column) -> Column:
-        return _check_value(F.concat(name, F.lit("["), position, F.lit("]")), item, definition)
+        place = F.when(is_list, F.concat(name, F.lit("["), position, F.lit("]"))).otherwise(name)
+        return _check_value(place, item, definition, patterns)
 
     def check(listed: Column) -> Column:
-        repeats = definition["repeats"]
+        limit = definition["max_items"]
+        excess = F.when(F.array_size(listed) > limit, finding("cardinality", F.concat(F.lit("more items than "), limit)))
+        checked = F.flatten(F.transform(F.coalesce(listed, F.array(value)), check_item))
         return (
-            F.when(~repeats & listed.isNull(), F.array(_check_value(name, value, definition)))
-            .when(~repeats, finding("cardinality", "expected one value, found an array"))
-            .when(listed.isNull(), finding("cardinality", "expected an array"))
-            .when(F.size(listed) == 0, finding("cardinality", "an array must not be empty"))
-            .otherwise(F.transform(listed, check_item))
+            F.when(~is_list & listed.isNotNull(), finding("cardinality", "expected one value, found an array"))
+            .when(is_list & listed.isNull(), finding("cardinality", "expected an array"))
+            .when(F.array_size(listed) == 0, finding("cardinality", "an array must not be empty"))
+            .otherwise(F.concat(F.coalesce(excess, F.array()), checked))
         )
 
-    # A name that starts with an underscore carries the extensions of a primitive.
-    return (
-        F.when(definition.isNotNull(), let(get(value, as_type="array<variant>"), check))
-        .when(must_be_defined & ~name.startswith("_"), finding("unknown_element", "there is no such element"))
-        .otherwise(F.array())
-    )
+    known = let(get(value, as_type="array<variant>"), check)
+    return F.when(definition.isNotNull(), known).otherwise(finding("unknown_element", "there is no such element"))
 
 
 def _check_presence(names: Column, constraint: Column) -> Column:
     """A finding if a required element is missing, or a choice is given in more than one form; else null."""
-    element, forms = constraint["element"], constraint["names"]
-    given = F.array_intersect(forms, names)
-    extended = F.exists(forms, lambda form: F.array_contains(names, F.concat(F.lit("_"), form)))
+    element, given = constraint["element"], F.array_intersect(constraint["names"], names)
     return F.when(F.size(given) > 1, step(element, rule="cardinality", detail=F.array_join(given, " and "))).when(
-        constraint["required"] & ~F.arrays_overlap(forms, names) & ~extended,
-        step(element, rule="required", detail="missing"),
+        constraint["required"] & (F.size(given) == 0), step(element, rule="required", detail="missing")
     )
 
 
-def check_object(members: Column, defined: Column, constraints: Column, complete: bool) -> Column:
-    """The steps for an object's `members`, given its type's columns of `Definitions.types`."""
+def check_object(members: Column, defined: Column, constraints: Column, patterns: Mapping[str, str]) -> Column:
+    """The steps for an object's `members`, given its type's columns of `Definitions.owners`. JSON null is absence."""
 
     def check_member(member: Column) -> Column:
-        name = member["key"]
-        is_choice = F.exists(
-            constraints["element"],
-            lambda element: element.endswith("[x]") & name.startswith(F.substring_index(element, "[", 1)),
-        )
-        return let(
-            F.try_element_at(defined, name),
-            lambda definition: _check_member(name, member["value"], definition, is_choice | F.lit(complete)),
-        )
+        name, value = member["key"], member["value"]
+        return let(F.try_element_at(defined, name), lambda definition: _check_member(name, value, definition, patterns))
+
+    def check(present: Column) -> Column:
+        of_presence = F.transform(constraints, lambda constraint: _check_presence(present["key"], constraint))
+        return F.array_compact(F.concat(F.flatten(F.transform(present, check_member)), of_presence))
 
-    of_members = F.flatten(F.transform(F.map_entries(members), check_member))
-    of_presence = F.transform(constraints, lambda constraint: _check_presence(F.map_keys(members), constraint))
-    return F.array_compact(F.concat(of_members, of_presence))
+    return let(F.filter(F.map_entries(members), lambda member: ~F.is_variant_null(member["value"])), check)

@@ -6,12 +6,14 @@ as any document nests. Invariants and the targets of references are not checked.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.conformance.definitions import Definitions
+from clinlake.conformance.definitions import ANY_RESOURCE, Definitions
 from clinlake.conformance.rules import check_object, step
-from clinlake.functions.documents import is_object, let, members, parse, text
+from clinlake.functions.documents import is_object, members, parse, text
 from clinlake.ingest.layout import is_json
 from clinlake.operators.columns import with_column_once
 from clinlake.operators.joins import union_all
@@ -28,24 +30,20 @@ def _documents(landing: DataFrame) -> DataFrame:
     root = (
         F.when(F.isnull("parsed"), step(None, rule="not_json", detail="the text is not one JSON value"))
         .when(~is_object("parsed"), step(None, rule="type", detail="expected a resource"))
-        .otherwise(step(None, type="Resource", value=F.col("parsed")))
+        .otherwise(step(None, type=ANY_RESOURCE, value=F.col("parsed")))
     )
     nothing = F.lit(None).cast("string")
     placed = parsed.withColumns({"resource_type": nothing, "resource_id": nothing, "path": F.lit("$"), "root": root})
     return placed.select(*_PLACE, "root.*")
 
 
-def _steps(complete: bool) -> Column:
+def _steps(patterns: Mapping[str, str]) -> Column:
     """The steps of a row that was joined to its type. A finding passes through."""
-    unknown = F.when(F.isnull("owner") | F.lit(complete), "unknown_kind").otherwise("unchecked_kind")
-    is_unknown_kind = (F.col("type") == "Resource") & ~F.coalesce("is_kind", F.lit(False))
+    is_unknown_kind = (F.col("type") == ANY_RESOURCE) & ~F.coalesce("is_kind", F.lit(False))
     return (
         F.when(F.isnotnull("rule"), F.array(step(None, rule=F.col("rule"), detail=F.col("detail"))))
-        .when(is_unknown_kind, F.array(step(None, rule=unknown, detail="the definitions have no such kind")))
-        .when(
-            F.isnotnull("defined"),
-            let(members("value"), lambda found: check_object(found, F.col("defined"), F.col("constraints"), complete)),
-        )
+        .when(is_unknown_kind, F.array(step(None, rule="unknown_kind", detail="the definitions have no such kind")))
+        .otherwise(check_object(members("value"), F.col("defined"), F.col("constraints"), patterns))
     )
 
 
@@ -53,7 +51,7 @@ def _descend(objects: DataFrame, types: DataFrame, steps: Column) -> DataFrame:
     """Replace each object by its findings and the objects in it."""
 
     def own(element: str, inherited: str) -> Column:
-        return F.when(F.col("type") == "Resource", text("value", element)).otherwise(F.col(inherited))
+        return F.when(F.col("type") == ANY_RESOURCE, text("value", element)).otherwise(F.col(inherited))
 
     opened = objects.withColumns(
         {
@@ -70,9 +68,9 @@ def conformance_findings(landing: DataFrame, definitions: Definitions) -> DataFr
     """One row per breach in the JSON files of a landing store: the file, the resource, the JSON `path` and `rule`.
 
     The rules are `not_json`, `required`, `cardinality`, `type`, `format`, `code`, `unknown_element` and
-    `unknown_kind`. A resource that incomplete definitions know nothing about is reported as `unchecked_kind`.
+    `unknown_kind`. No member passes unseen: one whose type the definitions lack is reported as `unchecked_type`.
     """
-    types, steps = materialize(definitions.types(), "types"), _steps(definitions.complete)
+    types, steps = materialize(definitions.owners(), "types"), _steps(definitions.patterns())
     objects, findings = _documents(landing), []
     while True:
         for _ in range(_LEVELS_PER_PASS):

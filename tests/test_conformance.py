@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import json
 
-from clinlake.conformance.definitions import core_definitions, published_definitions
+from clinlake.conformance.definitions import ELEMENTS, TYPES, Definitions, published_definitions, stored_definitions
 from clinlake.conformance.validator import conformance_findings
 from clinlake.sources import inputs
-from tests.samples import bundle, december, frame, ref, resource, write_tree
+from tests.samples import bundle, december, frame, resource, write_tree
 
 
 def findings(spark, definitions, **texts) -> dict[str, set]:
@@ -21,67 +21,70 @@ def findings(spark, definitions, **texts) -> dict[str, set]:
     return found
 
 
-def observation(**elements):
-    return resource("Observation", "o", **({"status": "final", "code": {"text": "pulse"}} | elements))
+def small_model(spark) -> Definitions:
+    types = [
+        *((name, "resource", None) for name in ("Bundle", "Note")),
+        *((name, "object", None) for name in ("Bundle.entry", "Part", "Concept", "Coding")),
+        ("string", "string", None),
+        ("id", "string", "[a-z]{1,8}"),
+        ("integer", "number", "-?[0-9]+"),
+        ("boolean", "boolean", None),
+    ]
+    elements = [
+        *((kind, "resourceType", ["string"], True, False, None, None) for kind in ("Bundle", "Note")),
+        ("Bundle", "type", ["string"], True, False, None, None),
+        ("Bundle", "entry", ["Bundle.entry"], False, True, None, None),
+        ("Bundle.entry", "resource", ["Resource"], False, False, None, None),
+        ("Note", "id", ["id", "integer"], True, False, None, None),
+        ("Note", "tag", ["string"], False, True, 2, "colours"),
+        ("Note", "topic", ["Concept"], False, True, None, "colours"),
+        ("Note", "value[x]", ["integer", "boolean"], False, False, None, None),
+        ("Note", "part", ["Part"], False, False, None, None),
+        ("Note", "extra", ["Undefined"], False, False, None, None),
+        ("Part", "part", ["Part"], False, False, None, None),
+        ("Concept", "coding", ["Coding"], False, True, None, None),
+        ("Coding", "code", ["string"], True, False, None, None),
+    ]
+    value_sets = frame(spark, "value_set string, code string", [("colours", "red")] * 2)
+    return Definitions(frame(spark, TYPES, types * 2), spark.createDataFrame(elements * 2, ELEMENTS), value_sets)
 
 
 def test_each_fault_is_found_at_its_path(spark):
-    deep = {"url": "leaf", "valueDecimal": "1.5"}
-    for _ in range(5):
-        deep = {"url": "branch", "extension": [deep]}
-    name = [{"given": ["A", "B"], "use": "official"}]
-    cases = {
-        "fine": (
-            bundle(
-                observation(valueQuantity={"value": 7.5}, effectiveDateTime="2020-02", note=[{"text": "not built in"}]),
-                resource("Patient", "p", name=name, birthDate="2020-02-29", deceasedBoolean=False, _gender={"id": "g"}),
-            ),
-            set(),
-        ),
-        "required": (
-            bundle(resource("Immunization", "i", _status={"id": "s"}, patient=ref("p"))),
-            {("i", ".vaccineCode", "required"), ("i", ".occurrence[x]", "required")},
-        ),
+    deep = {"part": 7}
+    for _ in range(6):
+        deep = {"part": deep}
+    red, blue = ({"coding": [{"code": "other"}, {"code": code}]} for code in ("red", "blue"))
+    faults = {
+        "fine": ({"tag": ["red"], "topic": [red], "valueInteger": 5.0, "valueBoolean": None}, {}),
+        "required": ({"topic": [{"coding": [{"code": "red"}, {"code": None}]}]}, {".topic[0].coding[1].code"}),
         "cardinality": (
-            bundle(
-                observation(
-                    category={"text": "x"}, subject=[ref("p")], component=[], valueString="a", valueBoolean=True
-                )
-            ),
-            {("o", path, "cardinality") for path in (".category", ".subject", ".component", ".value[x]")},
-        ),
-        "type": (
-            bundle(observation(valueQuantity={"value": "7"}, subject="p", category=[None], status=1)),
-            {("o", path, "type") for path in (".valueQuantity.value", ".subject", ".category[0]", ".status")},
+            {"tag": ["red"] * 3, "topic": red, "part": [{}], "valueInteger": 1, "valueBoolean": True},
+            {".tag", ".topic", ".part", ".value[x]"},
         ),
-        "format": (
-            bundle(
-                resource(
-                    "Patient",
-                    "a b",
-                    birthDate="2021-02-29",
-                    deceasedDateTime="2021-01-01T10:00:00",
-                    multipleBirthInteger=2**31,
-                )
-            ),
-            {("a b", path, "format") for path in (".id", ".birthDate", ".deceasedDateTime", ".multipleBirthInteger")},
-        ),
-        "code": (
-            bundle(resource("AllergyIntolerance", "a", patient=ref("p"), category=["food", "Food"])),
-            {("a", ".category[1]", "code")},
-        ),
-        "choice": (bundle(observation(valueDecimal=1.5)), {("o", ".valueDecimal", "unknown_element")}),
-        "deep": (
-            bundle(resource("Patient", "p", extension=[deep])),
-            {("p", ".extension[0]" * 6 + ".valueDecimal", "type")},
-        ),
-        "other_kind": (bundle(resource("Goal", "g")), {("g", "", "unchecked_kind")}),
-        "no_kind": (bundle({"id": "x"}), {("x", "", "unknown_kind")}),
-        "no_object": ("[]", {(None, "$", "type")}),
-        "cut": ("{", {(None, "$", "not_json")}),
+        "type": ({"valueInteger": "7", "tag": [None]} | deep, {".valueInteger", ".tag[0]", ".part" * 7}),
+        "format": ({"valueInteger": 1.5}, {".valueInteger"}),
+        "code": ({"tag": ["red", "Red"], "topic": [blue]}, {".tag[1]", ".topic[0]"}),
+        "unknown_element": ({"valueString": "a", "part": {"bogus": 1}}, {".valueString", ".part.bogus"}),
+        "unchecked_type": ({"extra": 1}, {".extra"}),
+        "unknown_kind": ({"resourceType": "Part"}, {""}),
+    }
+    texts = {rule: bundle(resource("Note", "n") | members) for rule, (members, _) in faults.items()}
+    wanted = {rule: {("n", path, rule) for path in paths} for rule, (_, paths) in faults.items()}
+    found = findings(spark, small_model(spark), **texts, no_object="[]", cut="{")
+    assert found == wanted | {"no_object": {(None, "$", "type")}, "cut": {(None, "$", "not_json")}}
+
+
+def test_the_stored_model_covers_every_member_of_a_patient(spark, tiny_sample):
+    faulty = resource("Patient", "p", active="banana", meta=7, bogus=1, link=[{}], address=[{"use": "moon"}])
+    found = findings(spark, stored_definitions(spark, tiny_sample), faulty=bundle(faulty))["faulty"]
+    assert {(path, rule) for _, path, rule in found} == {
+        (".active", "type"),
+        (".meta", "type"),
+        (".bogus", "unknown_element"),
+        (".link[0].other", "required"),
+        (".link[0].type", "required"),
+        (".address[0].use", "code"),
     }
-    found = findings(spark, core_definitions(spark), **{name: text for name, (text, _) in cases.items()})
-    assert found == {name: wanted for name, (_, wanted) in cases.items()}
 
 
 def test_published_definitions_make_the_check_complete(spark, tmp_path):
