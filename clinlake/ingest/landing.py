@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.functions.clock import utc_now
@@ -16,8 +16,9 @@ from clinlake.models.resources import entry_fields
 from clinlake.operators.columns import project, with_column_once
 from clinlake.operators.joins import lookup
 from clinlake.operators.latest import latest
-from clinlake.sources.files import write_files
+from clinlake.sources.inputs import is_packed, list_landing
 from clinlake.sources.scratch import materialize
+from clinlake.sources.stores import Store
 
 log = logging.getLogger(__name__)
 
@@ -59,10 +60,11 @@ def land_exports(exports: DataFrame, store: str) -> JobResult:
     """
     runs = export_runs(exports)
     placed = lookup(exports.where(is_json()).drop("file_text"), runs.dropna(subset="folder"), "run_id", "inner")
+    target = Store(exports.sparkSession, store)
+    newest = target.later_than_stored(latest(placed, ["folder", "file_name"], ["modified_at", "run_id"]), file_key())
     # The texts join in last, so that they are shuffled at most once.
-    newest = latest(placed, ["folder", "file_name"], ["modified_at", "run_id"]).select("run_id", "file_name", "folder")
-    files = exports.join(newest, ["run_id", "file_name"])
-    receipts = write_files(files, store, file_key(), F.col("file_text"), [], modified_at=F.col("modified_at"))
+    files = exports.join(newest.select("run_id", "file_name", "folder"), ["run_id", "file_name"])
+    receipts = target.write(files, file_key(), F.col("file_text"), [], modified_at=F.col("modified_at"))
 
     totals = report(
         "landing",
@@ -95,24 +97,29 @@ def retention_plan(landing: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def expire_folders(
-    landing: DataFrame, next_store: str, now: datetime | None = None, retention: timedelta = RETENTION
+    spark: SparkSession,
+    store: str,
+    now: datetime | None = None,
+    retention: timedelta = RETENTION,
+    inventory: str | None = None,
+    records: str | None = None,
 ) -> JobResult:
-    """Write the next generation of the landing store: all folders that have not expired, whole, and no others.
+    """Take the expired folders out of a landing store, whole, without reading, copying or deleting a file.
 
-    The old store is not touched; it can be dropped as one once its readers have moved on. A file that cannot be
-    written stops nothing else, and is set aside with its error. The rows are the `retention_plan`.
+    Their files are recorded as expired in one commit, after which no job sees them and `reclaimable_storage` lists
+    them for the storage's clean-up. A packed store needs a place for its `records`. The rows are the
+    `retention_plan`, and the files that went are set aside.
     """
-    plan = retention_plan(landing, (now or utc_now()) - retention)
-    kept = lookup(landing, plan.where("expired").select("folder"), "folder", "left_anti")
-    receipts = write_files(
-        kept, next_store, file_key(), F.col("file_text"), ["folder", "file_name"], modified_at=F.col("modified_at")
-    )
-    totals = report(
-        "retention",
-        plan.agg(F.count_if("expired").alias("deleted_folders"), F.sum("deleted_files").alias("deleted_files")),
-        receipts.agg(F.count("error").alias("errors")),
-    )
-    return JobResult(plan, receipts.dropna(subset="error"), totals)
+    if records is None and is_packed(store):
+        raise ValueError("a packed landing store needs a separate place for its records")
+    files = list_landing(spark, store, inventory, records).select("folder", "file_name", "modified_at")
+    plan = materialize(retention_plan(files, (now or utc_now()) - retention), "retention")
+    gone = lookup(files, plan.where("expired").select("folder"), "folder", "left_semi")
+    counts = plan.agg(F.count_if("expired").alias("deleted_folders"), F.sum("deleted_files").alias("deleted_files"))
+    if not plan.where("expired").isEmpty():
+        Store(spark, store, records).expired.merge(project(gone, key=file_key(), modified_at="modified_at"))
+    # No file is touched, so none can fail.
+    return JobResult(plan, gone, report("retention", counts.withColumn("errors", F.lit(0))))
 
 
 def summarize_bundles(exports: DataFrame) -> JobResult:

@@ -22,9 +22,10 @@ from clinlake.operators.ordered import number_rows
 from clinlake.plans.warehouse import Warehouse
 from clinlake.sources.files import with_text
 from clinlake.sources.inputs import list_bucket
-from clinlake.sources.scratch import materialize
+from clinlake.sources.scratch import materialize, scratch_scope
 
 BATCH_SIZE = 100
+BATCHES_PER_COMMIT = 10_000
 
 _IDENTITY = ["file_key", "s3_last_modified"]
 
@@ -123,6 +124,21 @@ class Load:
             )
         catch_up_log(self._warehouse)
 
+    def queue(self, files: DataFrame, batch_size: int) -> DataFrame:
+        """The keys and times of the waiting `files` in key order, with their `place` and `batch_no`, both from 1."""
+        if batch_size < 1:
+            raise ValueError("a batch has at least one file")
+        placed = number_rows(self.waiting(files).select(*_IDENTITY), [], _IDENTITY, "place")
+        return materialize(placed.withColumn("batch_no", F.ceil(F.col("place") / batch_size)), "backlog")
+
+    def work_off(self, files: DataFrame, queue: DataFrame, batches_per_commit: int = BATCHES_PER_COMMIT) -> None:
+        """Store the `files` of a `queue`, as one load per batch. A stop loses only the batches of one commit."""
+        last = queue.agg(F.max("batch_no")).first()[0] or 0
+        for first in range(1, last + 1, batches_per_commit):
+            due = files.join(queue.where(F.col("batch_no").between(first, first + batches_per_commit - 1)), _IDENTITY)
+            with scratch_scope():
+                self.store(materialize(self.stamp(with_status(due), F.col("batch_no")), "load"))
+
 
 def load_bucket(
     warehouse: Warehouse,
@@ -154,29 +170,26 @@ def load_backlog(
     max_batches: int | None = None,
     now: datetime | None = None,
     inventory: str | None = None,
+    batches_per_commit: int = BATCHES_PER_COMMIT,
 ) -> DataFrame:
     """Load what waits in key order, as one load per `batch_size` files, and return one row per batch.
 
-    The batches are written side by side rather than one after the other. `max_batches` bounds the work of one
-    call; the next call goes on from there.
+    `batches_per_commit` batches are written side by side at a time. `max_batches` bounds the work of one call; the
+    next call goes on from there.
     """
-    if batch_size < 1:
-        raise ValueError("batch_size must be at least 1")
     files = loadable(list_bucket(warehouse.spark, bucket, prefix, inventory), prefix)
     load = Load(warehouse, now)
     bookmark = warehouse.load_log.read().agg(F.max_by("last_processed_key", "load_id")).scalar()
+    backlog = load.queue(files, batch_size)
+    queue = backlog if max_batches is None else backlog.where(F.col("batch_no") <= max_batches)
+    load.work_off(files, queue, batches_per_commit)
 
-    keys = materialize(load.waiting(files).select("file_key"), "backlog")
-    queue = number_rows(keys, [], ["file_key"], "place").withColumn("batch_no", F.ceil(F.col("place") / batch_size))
-    if max_batches is not None:
-        queue = queue.where(F.col("batch_no") <= max_batches)
-    checked = materialize(load.stamp(with_status(files.join(queue, "file_key")), F.col("batch_no")), "load")
-    load.store(checked)
-
-    batches = checked.groupBy("batch_no", "load_id").agg(
+    rejected = warehouse.quarantine.read().select(*_IDENTITY, "load_id", F.lit(True).alias("rejected"))
+    outcomes = load.stamp(queue, F.col("batch_no")).join(rejected, [*_IDENTITY, "load_id"], "left")
+    batches = outcomes.groupBy("batch_no", "load_id").agg(
         F.max("file_key").alias("last_processed_key"),
         F.count("*").alias("files_processed"),
-        F.count_if(F.col("status") == "rejected").alias("files_rejected"),
+        F.count("rejected").alias("files_rejected"),
         F.max("place").alias("place"),
     )
     previous = project(batches, batch_no=F.col("batch_no") + 1, previous_key="last_processed_key")
@@ -187,5 +200,5 @@ def load_backlog(
         "last_processed_key",
         "files_processed",
         "files_rejected",
-        (keys.agg(F.count("*")).scalar() - F.col("place")).alias("backlog_after"),
+        (backlog.agg(F.count("*")).scalar() - F.col("place")).alias("backlog_after"),
     )

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.functions.documents import items_with_json, parse_fields, record, text
 from clinlake.models.resources import distinct_loads
-from clinlake.operators.columns import with_column_once
+from clinlake.operators.columns import project, with_column_once
 from clinlake.operators.parallel import BYTES_PER_TASK, task_count
 from clinlake.sources.scratch import materialize
+from clinlake.sources.tables import Table
 
 
 def bundle_lines(raw: DataFrame) -> DataFrame:
@@ -26,10 +29,11 @@ def bundle_lines(raw: DataFrame) -> DataFrame:
 
 
 def export_lines(raw: DataFrame, target: str, bytes_per_shard: int = BYTES_PER_TASK) -> DataFrame:
-    """Write all entries as text under `<target>/lines`, which must be new, and return one row per line.
+    """Write all entries as text under `<target>/lines`, and return one row per line.
 
-    Bundles are packed whole and in entry order into one file per `shard=<n>` folder. The Parquet table
-    `<target>/index` gives each bundle's `shard`, `first_line` and `line_count`, so every line can be traced back.
+    Each export gets a new folder there, in which bundles are packed whole and in entry order into one file per
+    `shard=<n>`. Last of all it replaces the table `<target>/index`, which gives each bundle's `folder`, `first_line`
+    and `line_count`. So every line can be traced back, and a stopped export is simply run again.
     """
     size = F.aggregate("lines.line", F.lit(0).cast("bigint"), lambda total, line: total + F.octet_length(line) + 1)
     bundles = materialize(bundle_lines(raw).withColumns({"size": size, "line_count": F.array_size("lines")}), "lines")
@@ -38,10 +42,18 @@ def export_lines(raw: DataFrame, target: str, bytes_per_shard: int = BYTES_PER_T
 
     texts = sharded.select("shard", "file_key", "loaded_at", F.concat_ws("\n", "lines.line").alias("text"))
     in_order = texts.repartitionById(shards, "shard").sortWithinPartitions("shard", "file_key", "loaded_at")
-    in_order.select("text", "shard").write.partitionBy("shard").text(f"{target}/lines")
+    folder = f"lines/{uuid.uuid4().hex}"
+    in_order.select("text", "shard").write.partitionBy("shard").text(f"{target}/{folder}")
     last_line = F.sum("line_count").over(Window.partitionBy("shard").orderBy("file_key", "loaded_at"))
-    first_line = (last_line - F.col("line_count") + 1).alias("first_line")
-    sharded.select("file_key", "loaded_at", "shard", first_line, "line_count").write.parquet(f"{target}/index")
+    index = project(
+        sharded,
+        file_key="file_key",
+        loaded_at="loaded_at",
+        folder=F.concat(F.lit(f"{folder}/shard="), "shard"),
+        first_line=last_line - F.col("line_count") + 1,
+        line_count="line_count",
+    )
+    Table(raw.sparkSession, f"{target}/index").replace(index)
 
     numbered = bundles.select("file_key", "loaded_at", F.posexplode("lines").alias("position", "entry"))
     return numbered.select("file_key", "loaded_at", (F.col("position") + 1).cast("bigint").alias("line_no"), "entry.*")

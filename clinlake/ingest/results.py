@@ -20,6 +20,12 @@ class JobResult:
     set_aside: DataFrame
     totals: dict[str, int]
 
+    def complete_rows(self) -> DataFrame:
+        """The rows, or an error if a file that they describe could not be written. The others were, by now."""
+        if self.totals.get("errors"):
+            raise OSError(f"{self.totals['errors']} files could not be written: {self.totals}")
+        return self.rows
+
 
 def report(job: str, *counts: DataFrame) -> dict[str, int]:
     """Gather the columns of one-row aggregates into a job's totals, and log them."""

@@ -10,7 +10,7 @@ from clinlake.ingest.layout import file_key, is_json
 from clinlake.ingest.results import JobResult, report
 from clinlake.models.resources import entry_fields
 from clinlake.operators.columns import with_column_once
-from clinlake.sources.files import write_files
+from clinlake.sources.stores import Store
 from clinlake.sources.tables import KeyedTable
 
 _FILE = ("folder", "file_name")
@@ -48,6 +48,12 @@ def with_verdict(files: DataFrame) -> DataFrame:
     return checked.withColumns(findings).drop("parsed", "bad")
 
 
+def reject_where(files: DataFrame, condition: Column, verdict: str) -> DataFrame:
+    """Give the files that `with_verdict` accepted, and that meet `condition`, this verdict instead."""
+    final = F.when(F.col("accepted") & condition, verdict).otherwise(F.col("verdict"))
+    return files.withColumns({"verdict": final, "accepted": final == "ok"})
+
+
 def rejected_text() -> Column:
     """The text of a file that `with_verdict` did not accept, to be carried along for `quarantine_rejected`."""
     return F.when(~F.col("accepted"), F.col("file_text")).alias("file_text")
@@ -65,16 +71,16 @@ def split_by_structure(landing: DataFrame, accepted_store: str, quarantine: str)
     checked = with_verdict(landing.where(is_json()))
     columns = [*_FILE, *checked.columns[len(landing.columns) :]]
     accepted = F.col("accepted")
-    receipts = write_files(
-        checked, accepted_store, F.when(accepted, file_key()), F.col("file_text"), [*columns, rejected_text()]
+    receipts = Store(landing.sparkSession, accepted_store).write(
+        checked, F.when(accepted, file_key()), F.col("file_text"), [*columns, rejected_text()]
     )
     rejected = quarantine_rejected(receipts, quarantine)
     counts = receipts.agg(
-        F.count_if(accepted).alias("accepted_files"),
+        F.count_if(accepted & F.isnull("error")).alias("accepted_files"),
         F.count_if(~accepted).alias("rejected_files"),
         F.count("error").alias("errors"),
     )
-    return JobResult(receipts.select(*columns), rejected, report("validation", counts))
+    return JobResult(receipts.where(F.isnull("error")).select(*columns), rejected, report("validation", counts))
 
 
 def keep_bundles_with(landing: DataFrame, kind: str, kept_store: str) -> JobResult:
@@ -88,10 +94,14 @@ def keep_bundles_with(landing: DataFrame, kind: str, kept_store: str) -> JobResu
     )
     kept = F.coalesce(F.col("match_count") > 0, F.lit(False))
     columns = [*_FILE, "match_count", "entry_count", F.when(kept, F.md5("file_text")).alias("content_md5")]
-    receipts = write_files(files, kept_store, F.when(kept, file_key()), F.col("file_text"), columns)
+    store = Store(landing.sparkSession, kept_store)
+    receipts = store.write(files, F.when(kept, file_key()), F.col("file_text"), columns)
+    copied = kept & F.isnull("error")
     counts = receipts.agg(
-        F.count_if(kept).alias("kept_files"), F.count_if(~kept).alias("skipped_files"), F.count("error").alias("errors")
+        F.count_if(copied).alias("kept_files"),
+        F.count_if(~kept).alias("skipped_files"),
+        F.count("error").alias("errors"),
     )
     return JobResult(
-        receipts.where(kept).drop("error"), receipts.where(~kept).select(*_FILE), report("selection", counts)
+        receipts.where(copied).drop("error"), receipts.where(~kept).select(*_FILE), report("selection", counts)
     )

@@ -10,15 +10,18 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinlake.conformance.definitions import Definitions
+from clinlake.conformance.validator import conformance_findings
 from clinlake.functions.clock import utc_now
 from clinlake.ingest.layout import BUNDLE_PREFIX, UPLOAD_MARKER, file_key, is_json
 from clinlake.ingest.redaction import count_patient_items, rewrite_patients
 from clinlake.ingest.results import JobResult, report
-from clinlake.ingest.screening import quarantine_rejected, rejected_text, with_verdict
+from clinlake.ingest.screening import quarantine_rejected, reject_where, rejected_text, with_verdict
 from clinlake.operators.joins import lookup, union_all
-from clinlake.sources.files import with_text, write_files
+from clinlake.sources.files import with_text
 from clinlake.sources.hadoop import Folder
 from clinlake.sources.inputs import is_packed, list_landing
+from clinlake.sources.stores import MANIFEST, Store
 
 DEFAULT_METADATA = {"source": "export", "version": "1.0"}
 
@@ -28,11 +31,13 @@ class Transform:
     """What to do to bundles on their way: validate them, remove patient identifiers, and attach `metadata`.
 
     Invalid files go to the table at `quarantine`. The metadata, such as an environment or a run id, is added to
-    the time of processing and `DEFAULT_METADATA`.
+    the time of processing and `DEFAULT_METADATA`. With `definitions`, a bundle with any conformance finding is
+    rejected as `nonconformant`. One beyond the 128 MiB that can be rewritten is rejected as `too_large`.
     """
 
     quarantine: str
     metadata: Mapping[str, str] = field(default_factory=dict)
+    definitions: Definitions | None = None
 
 
 def pending_files(landing: DataFrame, marked_elsewhere: DataFrame | None = None) -> DataFrame:
@@ -51,6 +56,7 @@ def upload_folders(
     markers: str | None = None,
     transform: Transform | None = None,
     now: datetime | None = None,
+    inventory: str | None = None,
 ) -> JobResult:
     """Write the files of unmarked folders under `prefix` in `bucket`, then mark those folders.
 
@@ -61,39 +67,45 @@ def upload_folders(
     if markers is None and is_packed(landing):
         raise ValueError("a packed landing store needs a separate place for its markers")
     now = (now or utc_now()).astimezone(timezone.utc)
-    marked_elsewhere = list_landing(spark, markers) if markers and Folder(spark, markers).exists() else None
-    pending = pending_files(list_landing(spark, landing), marked_elsewhere)
-    files = with_text(pending).withColumn("object_key", file_key(prefix))
-    receipts = _deliver(files, bucket) if transform is None else _deliver_transformed(files, bucket, transform, now)
-
-    folders = receipts.groupBy("folder").agg(
-        F.count("object_key").alias("folder_files"), F.count("error").alias("errors")
-    )
+    marked_elsewhere = list_landing(spark, markers, MANIFEST) if markers and Folder(spark, markers).exists() else None
+    records = markers if is_packed(landing) else None
+    pending = pending_files(list_landing(spark, landing, inventory, records), marked_elsewhere)
+    files, target = with_text(pending).withColumn("object_key", file_key(prefix)), Store(spark, bucket)
+    receipts = _deliver(files, target) if transform is None else _deliver_transformed(files, target, transform, now)
+
+    delivered = F.count_if(F.isnotnull("object_key") & F.isnull("error"))
+    folders = receipts.groupBy("folder").agg(delivered.alias("folder_files"), F.count("error").alias("errors"))
     marker = F.lit(json.dumps({"uploaded_at": now.isoformat(), "s3_bucket": bucket}))
     finished = folders.where(F.col("errors") == 0).withColumn("file_name", F.lit(UPLOAD_MARKER))
-    marked = write_files(finished, markers or landing, file_key(), marker, [])
+    marked = Store(spark, markers or landing).write(finished, file_key(), marker, [])
 
-    written, errors = F.isnull("error"), F.count("error").alias("errors")
+    errors = F.count("error").alias("errors")
     totals = report(
         "upload",
-        marked.agg(F.count_if(written).alias("uploaded_folders"), errors),
-        receipts.agg(F.count_if(written & F.isnotnull("object_key")).alias("uploaded_files"), errors),
+        marked.agg(F.count_if(F.isnull("error")).alias("uploaded_folders"), errors),
+        receipts.agg(delivered.alias("uploaded_files"), errors),
     )
-    rows = lookup(receipts.drop("error"), folders.drop("errors"), "folder")
+    rows = lookup(receipts.where(F.isnull("error")).drop("error"), folders.drop("errors"), "folder")
     return JobResult(rows, receipts.dropna(subset="error").select("folder", "file_name", "error"), totals)
 
 
-def _deliver(files: DataFrame, bucket: str) -> DataFrame:
+def _deliver(files: DataFrame, bucket: Store) -> DataFrame:
     size, digest = F.octet_length("file_text").cast("bigint"), F.md5("file_text")
     columns = ["folder", "file_name", "object_key", size.alias("size_bytes"), digest.alias("content_md5")]
-    return write_files(files, bucket, F.col("object_key"), F.col("file_text"), columns)
+    return bucket.write(files, F.col("object_key"), F.col("file_text"), columns)
 
 
-def _deliver_transformed(files: DataFrame, bucket: str, transform: Transform, now: datetime) -> DataFrame:
+def _deliver_transformed(files: DataFrame, bucket: Store, transform: Transform, now: datetime) -> DataFrame:
     accepted = F.col("accepted")
     metadata = {"processed_at": f"{now:%Y-%m-%dT%H:%M:%S}", **DEFAULT_METADATA, **transform.metadata}
     text = F.when(accepted, F.col("file_text"))
-    rewritten = rewrite_patients(with_verdict(files), text, ["identifier"], assign_to_bundle={"metadata": metadata})
+    checked = with_verdict(files)
+    if transform.definitions is not None:
+        findings = conformance_findings(files, transform.definitions).groupBy("folder", "file_name").count()
+        counted = checked.join(findings, ["folder", "file_name"], "left")
+        checked = reject_where(counted, F.col("count") > 0, "nonconformant")
+    rewritten = rewrite_patients(checked, text, ["identifier"], assign_to_bundle={"metadata": metadata})
+    rewritten = reject_where(rewritten, F.isnull("bundle_json"), "too_large")
     outcome = {
         "status": F.when(accepted, "uploaded").otherwise("rejected"),
         "object_key": F.when(accepted, F.col("object_key")),
@@ -101,9 +113,8 @@ def _deliver_transformed(files: DataFrame, bucket: str, transform: Transform, no
         "identifiers_removed": F.when(accepted, count_patient_items("identifier")),
     }
     columns = ["folder", "file_name", *outcome, "bundle_json"]
-    receipts = write_files(
+    receipts = bucket.write(
         rewritten.withColumns(outcome),
-        bucket,
         F.col("object_key"),
         F.col("bundle_json"),
         [*columns, "accepted", "verdict", rejected_text()],

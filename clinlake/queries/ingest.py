@@ -5,24 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.conformance.definitions import Definitions, core_definitions
+from clinlake.conformance.definitions import Definitions, stored_definitions
 from clinlake.conformance.validator import conformance_findings
 from clinlake.ingest import landing, loader, ndjson, redaction, screening, upload
 from clinlake.plans.warehouse import Warehouse
 from clinlake.queries.dataset import NOW, Dataset
+from clinlake.sources.stores import MANIFEST
 from clinlake.sources.tables import Table
 
 
 def land_export_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Sort each export run's files into a folder per patient under `<output>/landing`, and say where each went."""
     data = Dataset(spark, data_dir)
-    return landing.land_exports(data.read("export_files"), f"{data.output(output)}/landing").rows
+    return landing.land_exports(data.read("export_files"), f"{data.output(output)}/landing").complete_rows()
 
 
 def expire_landing_folders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Leave a store at `<output>/landing` without the folders older than a day, and say what went and what stayed."""
+    """Take the folders older than a day out of the landing store, and say what went and what stayed.
+
+    The dataset is not written to: the store's records go to `<output>/landing`, where `list_landing` can find them.
+    """
     data = Dataset(spark, data_dir)
-    return landing.expire_folders(data.read("landing_files"), f"{data.output(output)}/landing", NOW).rows
+    store, records = data.location("landing_files"), f"{data.output(output)}/landing"
+    return landing.expire_folders(spark, store, NOW, records=records).rows
 
 
 def summarize_patient_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,24 +39,27 @@ def validate_bundles(spark: SparkSession, data_dir: str, output: str | None = No
     """Split the landing files by their structure into `<output>/accepted` and `<output>/quarantine`."""
     data = Dataset(spark, data_dir)
     output = data.output(output)
-    return screening.split_by_structure(data.read("landing_files"), f"{output}/accepted", f"{output}/quarantine").rows
+    split = screening.split_by_structure(data.read("landing_files"), f"{output}/accepted", f"{output}/quarantine")
+    return split.complete_rows()
 
 
 def validate_fhir_conformance(spark: SparkSession, data_dir: str, definitions: Definitions | None = None) -> DataFrame:
-    """Every breach of the FHIR R4 model in the landing files, by the built-in core unless `definitions` are given."""
-    return conformance_findings(Dataset(spark, data_dir).read("landing_files"), definitions or core_definitions(spark))
+    """Every breach of the model in the landing files, by the dataset's definitions unless others are given."""
+    files = Dataset(spark, data_dir).read("landing_files")
+    return conformance_findings(files, definitions or stored_definitions(spark, data_dir))
 
 
 def keep_bundles_with_conditions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Copy the landing bundles that hold a diagnosis to `<output>/kept`."""
     data = Dataset(spark, data_dir)
     kept = screening.keep_bundles_with(data.read("landing_files"), "Condition", f"{data.output(output)}/kept")
-    return kept.rows.withColumnRenamed("match_count", "condition_count")
+    return kept.complete_rows().withColumnRenamed("match_count", "condition_count")
 
 
 def _upload(data: Dataset, output: str, transform: upload.Transform | None) -> DataFrame:
     source, bucket, markers = data.location("landing_files"), f"{output}/bucket", f"{output}/markers"
-    return upload.upload_folders(data.spark, source, bucket, markers=markers, transform=transform, now=NOW).rows
+    result = upload.upload_folders(data.spark, source, bucket, markers=markers, transform=transform, now=NOW)
+    return result.complete_rows()
 
 
 def upload_new_folders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -85,13 +93,14 @@ def exports_to_raw(spark: SparkSession, data_dir: str, output: str | None = None
     """Take the export runs through real landing folders and a real bucket into an empty raw table.
 
     Gives each file as it arrived, loaded or rejected, with the digest of its text to show that nothing changed it.
+    Each job finds its files in the manifest that the one before it kept, so no tree is listed.
     """
     data = Dataset(spark, data_dir)
     output = data.output(output)
     store, bucket, warehouse = f"{output}/landing", f"{output}/bucket", Warehouse(spark, f"{output}/warehouse")
-    landing.land_exports(data.read("export_files"), store)
-    upload.upload_folders(spark, store, bucket, now=NOW)
-    loader.load_bucket(warehouse, bucket, now=NOW)
+    landing.land_exports(data.read("export_files"), store).complete_rows()
+    upload.upload_folders(spark, store, bucket, now=NOW, inventory=MANIFEST).complete_rows()
+    loader.load_bucket(warehouse, bucket, now=NOW, inventory=MANIFEST)
     arrived = loader.handled_files(warehouse).withColumn("content_md5", F.md5("file_text"))
     return arrived.select("file_key", "status", "record_count", "content_md5")
 
@@ -99,10 +108,10 @@ def exports_to_raw(spark: SparkSession, data_dir: str, output: str | None = None
 def deidentify_bundles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the raw bundles without their patients' names, addresses, contact details and identifiers."""
     data = Dataset(spark, data_dir)
-    return redaction.deidentify(data.read("fhir_bundles"), Table(spark, f"{data.output(output)}/deidentified")).rows
+    return redaction.deidentify(data.read("fhir_bundles"), Table(spark, f"{data.output(output)}/deidentified")).complete_rows()
 
 
 def export_ndjson(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the raw bundles to `<output>/ndjson`, which must be new, as text with one entry per line."""
+    """Write the raw bundles to `<output>/ndjson` as text with one entry per line."""
     data = Dataset(spark, data_dir)
     return ndjson.export_lines(data.read("fhir_bundles"), f"{data.output(output)}/ndjson")

@@ -33,6 +33,9 @@ from clinlake.sources.scratch import materialize
 # The tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The folder at the top of a tree that holds the records kept about it. It is not listed.
+RECORDS = "_clinlake"
+
 # Opening a file or listing a folder takes a task about as long as working through this many bytes.
 _BYTES_PER_REQUEST = 16 * 2**10
 _REQUESTS_IN_FLIGHT = 16
@@ -82,7 +85,7 @@ def _list_children(folders: DataFrame, uri: str) -> DataFrame:
             while some := list(itertools.islice(found, _NAMES_PER_BATCH)):
                 yield _describe(some, root)
 
-    return folders.select("key").mapInArrow(children, _LISTING)
+    return folders.select("key").mapInArrow(children, _LISTING).where(F.col("key") != RECORDS)
 
 
 def file_ref(root_uri: str) -> Column:
@@ -160,16 +163,17 @@ def new_file(files: fs.FileSystem, path: str, modified_micros: int | None = None
         raise
 
 
-def _put(files: fs.FileSystem, root: str, key: str, content: bytes, modified_micros: int | None) -> None:
-    if any(piece in ("", ".", "..") for piece in key.split("/")):
+def _put(files: fs.FileSystem, root: str, key: str, content: bytes | None, modified_micros: int | None) -> int:
+    """Write one file, and return the modification time that the file system shows for it, in milliseconds."""
+    pieces = key.split("/")
+    if pieces[0] == RECORDS or any(piece in ("", ".", "..") for piece in pieces):
         raise ValueError("the key does not name a file below the root")
+    if content is None:
+        raise ValueError("there is no content to write")
     path = f"{root}/{key}"
-    if modified_micros is not None:
-        existing = files.get_file_info(path)
-        if existing.is_file and existing.mtime_ns // 1000 >= modified_micros:
-            return
     with new_file(files, path, modified_micros) as stream:
         stream.write(content)
+    return files.get_file_info(path).mtime_ns // 10**6
 
 
 def write_files(
@@ -180,27 +184,33 @@ def write_files(
     keep: Iterable[Column | str],
     modified_at: Column | None = None,
 ) -> DataFrame:
-    """Write one file per row now, and return the `keep` columns with an `error` that is null if all went well.
+    """Write one file per row now, and return the `keep` columns with either an `error` or what was `written`.
 
-    Rows with a null `key` write nothing. A file replaces an existing one, so repeating a task is harmless. With
-    `modified_at` it replaces only an older one, and gets that time where the file system lets it be set.
+    That is the file's `key`, `size`, and the time `stored_at` that a listing shows. Rows with a null `key` write
+    nothing. A file replaces an existing one, so repeating a task is harmless. It gets the time `modified_at` where
+    the file system lets it be set.
     """
     uri = Folder(rows.sparkSession, root).uri()
+    receipt_type = pa.struct({"error": pa.string(), "key": pa.string(), "size": pa.int64(), "millis": pa.int64()})
 
     def put(keys: pa.Array, contents: pa.Array, times: pa.Array) -> pa.Array:
         files, base = open_root(uri)
 
-        def write_one(file_key: str | None, content: bytes | None, micros: int | None) -> str | None:
+        def write_one(file_key: str | None, content: bytes | None, micros: int | None) -> dict:
+            if file_key is None:
+                return {}
             try:
-                if file_key is not None:
-                    _put(files, base, file_key, content or b"", micros)
+                millis = _put(files, base, file_key, content, micros)
             except (OSError, ValueError) as error:
-                return str(error)
-            return None
+                return {"error": f"{file_key}: {error}"}
+            return {"key": file_key, "size": len(content), "millis": millis}
 
         arguments = keys.to_pylist(), contents.to_pylist(), times.to_pylist()
-        return pa.array(_each(files.type_name == "local", write_one, *arguments), pa.string())
+        return pa.array(_each(files.type_name == "local", write_one, *arguments), receipt_type)
 
     micros = F.lit(None).cast("bigint") if modified_at is None else F.unix_micros(modified_at)
-    error = F.arrow_udf(put, "string").asNondeterministic()(key, text.cast("binary"), micros)
-    return materialize(rows.select(*keep, error.alias("error")), "receipts")
+    write = F.arrow_udf(put, "error string, key string, size bigint, millis bigint").asNondeterministic()
+    receipts = materialize(rows.select(*keep, write(key, text.cast("binary"), micros).alias("receipt")), "receipts")
+    written = F.struct("receipt.key", "receipt.size", F.timestamp_millis("receipt.millis").alias("stored_at"))
+    outcome = {"written": F.when(F.isnotnull("receipt.key"), written), "error": F.col("receipt.error")}
+    return receipts.withColumns(outcome).drop("receipt")

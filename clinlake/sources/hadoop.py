@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -11,7 +13,8 @@ class Folder:
     """A folder as Spark sees it, with Spark's credentials. It need not exist."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -26,29 +29,42 @@ class Folder:
         """The bytes at and below the location."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def count(self) -> int:
-        """How many names are directly in the folder."""
-        return len(self._files.listStatus(self._path)) if self.exists() else 0
-
     def names(self) -> list[str]:
-        """The names directly in the folder, sorted."""
+        """The names directly in the folder, sorted, without those that start with a dot."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+        # Joined in the JVM, since a call into it for each of many thousand names would take seconds.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        joined = self._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in joined.split("\0"))
+        return sorted(name for name in names if name and not name.startswith("."))
+
+    def count(self) -> int:
+        """How many `names` the folder has."""
+        return len(self.names())
 
-    def write_text(self, name: str, text: str = "") -> None:
-        """Create a small file, failing if it exists."""
-        with closing(self._files.create(self._path.suffix(f"/{name}"), False)) as stream:
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file of a new name, which appears only with its whole text."""
+        partial = self._path.suffix(f"/.{uuid.uuid4().hex}.partial")
+        with closing(self._files.create(partial, False)) as stream:
             stream.write(text.encode())
+        if not self._files.rename(partial, self._path.suffix(f"/{name}")):
+            raise OSError(f"could not create {self.uri()}/{name}")
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         with closing(self._files.open(self._path.suffix(f"/{name}"))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application exits."""
+    def create_temporary(self) -> Callable[[], None]:
+        """Create the folder, which must be new. It is removed when the application exits, or by the function given."""
         if self.exists():
             raise FileExistsError(self.uri())
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+        def remove() -> None:
+            self._files.cancelDeleteOnExit(self._path)
+            self._files.delete(self._path, True)
+
+        return remove

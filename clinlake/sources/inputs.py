@@ -11,11 +11,9 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.operators.columns import project
-from clinlake.operators.parallel import task_count
 from clinlake.session import prepare
-from clinlake.sources.files import file_ref, list_files, with_text
-from clinlake.sources.hadoop import Folder
+from clinlake.sources.files import with_text
+from clinlake.sources.stores import Store
 
 RAW_BUNDLES = (
     "file_key string, bundle_data string, loaded_at timestamp, s3_last_modified timestamp, "
@@ -26,13 +24,10 @@ LOAD_LOG = (
     "load_timestamp timestamp"
 )
 BUCKET_OBJECTS = "object_key string, last_modified timestamp, file_text string"
-BUCKET_INVENTORY = "key string, size bigint, last_modified_date timestamp"
 LANDING_FILES = "folder string, file_name string, modified_at timestamp, file_text string"
 EXPORT_FILES = "run_id bigint, file_name string, modified_at timestamp, file_text string"
 RUN_RESULTS = "invocation_id bigint, load_id bigint, layer string, finished_at timestamp, file_text string"
 
-_SMALL_TABLE_BYTES = range(2 * 2**20, 32 * 2**20)
-
 
 def is_packed(location: str) -> bool:
     """Whether a location holds its files as rows of a Parquet table."""
@@ -44,54 +39,54 @@ def read_parquet(spark: SparkSession, location: str, schema: str) -> DataFrame:
     return prepare(spark).read.schema(schema).parquet(location)
 
 
-def spread_if_small(scan: DataFrame) -> DataFrame:
-    """Deal the bundles of a small table out to all cores; leave any other scan as it is.
-
-    A few MB of Parquet are only a row group or two, hence as many tasks, yet hold ten times that in JSON to parse.
-    """
-    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return scan.repartition(task_count(scan.sparkSession, size)) if size in _SMALL_TABLE_BYTES else scan
+def as_objects(files: DataFrame) -> DataFrame:
+    """A store's files under the column names of a bucket."""
+    return files.withColumnsRenamed({"key": "object_key", "modified_at": "last_modified"})
 
 
 def list_bucket(spark: SparkSession, location: str, prefix: str = "", inventory: str | None = None) -> DataFrame:
     """The objects of a bucket whose key starts with `prefix`, for `with_text` to open.
 
-    For a bucket too large to list, name the `inventory` that its object store keeps of it.
+    For a tree too large to list, name an `inventory` as for `Store.files`, here and below.
     """
     if is_packed(location):
         objects = read_parquet(spark, location, BUCKET_OBJECTS)
-    elif inventory:
-        objects = project(
-            read_parquet(spark, inventory, BUCKET_INVENTORY),
-            object_key="key",
-            last_modified="last_modified_date",
-            file_ref=file_ref(Folder(spark, location).uri()),
-        )
     else:
-        tree = list_files(prepare(spark), location, under=posixpath.dirname(prefix))
-        objects = tree.withColumnsRenamed({"key": "object_key", "modified_at": "last_modified"})
+        objects = as_objects(Store(spark, location).files(posixpath.dirname(prefix), inventory))
     return objects.where(F.col("object_key").startswith(prefix))
 
 
-def list_landing(spark: SparkSession, location: str) -> DataFrame:
-    """The files of a landing store, laid out as `<folder>/<file name>`, for `with_text` to open."""
+def landing_with_expiry(
+    spark: SparkSession, location: str, inventory: str | None = None, records: str | None = None
+) -> DataFrame:
+    """All files of a landing store, laid out as `<folder>/<file name>`, and whether each has `expired`."""
+    store = Store(spark, location, records)
     if is_packed(location):
-        return read_parquet(spark, location, LANDING_FILES)
-    pieces = F.split("key", "/", 2)
-    in_folders = list_files(prepare(spark), location).where(F.col("key").contains("/"))
-    return in_folders.select(
-        F.get(pieces, 0).alias("folder"), F.get(pieces, 1).alias("file_name"), "modified_at", "file_ref"
-    )
+        files = read_parquet(spark, location, LANDING_FILES)
+        if records is None:
+            return files.withColumn("expired", F.lit(False))
+    else:
+        folder, name = (F.get(F.split("key", "/", 2), place) for place in (0, 1))
+        in_folders = store.files(inventory=inventory).where(F.col("key").contains("/"))
+        files = in_folders.select(folder.alias("folder"), name.alias("file_name"), "modified_at", "file_ref")
+    return store.with_expiry(files, F.concat_ws("/", "folder", "file_name"))
+
+
+def list_landing(
+    spark: SparkSession, location: str, inventory: str | None = None, records: str | None = None
+) -> DataFrame:
+    """The files of a landing store that have not expired, for `with_text` to open."""
+    return landing_with_expiry(spark, location, inventory, records).where(~F.col("expired")).drop("expired")
 
 
-def read_landing(spark: SparkSession, location: str) -> DataFrame:
-    """All files of a landing store with their text."""
-    return with_text(list_landing(spark, location))
+def read_landing(spark: SparkSession, location: str, inventory: str | None = None) -> DataFrame:
+    """The files of `list_landing` with their text."""
+    return with_text(list_landing(spark, location, inventory))
 
 
-def read_exports(spark: SparkSession, location: str) -> DataFrame:
+def read_exports(spark: SparkSession, location: str, inventory: str | None = None) -> DataFrame:
     """The files that export runs left, laid out as `<run id>/<file name>`."""
     if is_packed(location):
         return read_parquet(spark, location, EXPORT_FILES)
-    runs = read_landing(spark, location).withColumn("folder", F.col("folder").try_cast("bigint"))
+    runs = read_landing(spark, location, inventory).withColumn("folder", F.col("folder").try_cast("bigint"))
     return runs.withColumnRenamed("folder", "run_id").where(F.col("run_id").isNotNull())

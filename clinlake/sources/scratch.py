@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clinlake.sources.hadoop import Folder
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -28,10 +32,20 @@ def new_location(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/clinlake-{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block when it ends: for each step of a long job."""
+    with ExitStack() as removals:
+        removals.callback(_SCOPE.reset, _SCOPE.set(removals))
+        yield
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder inside the shared folder. It lasts until the application exits."""
+    """Make a new, empty folder inside the shared folder. It lasts as long as its `scratch_scope` or the application."""
     folder = Folder(spark, new_location(spark, label))
-    folder.create_temporary()
+    remove = folder.create_temporary()
+    if scope := _SCOPE.get():
+        scope.callback(remove)
     return folder.uri()
 
 

@@ -1,61 +1,87 @@
 """Parquet tables whose writes are all or nothing.
 
-Every write goes to a new subfolder and counts only once an empty file of the same name is in `_commits`. A job
+Every write goes to a new subfolder and counts only once a file of the same name is in `_commits`. A job
 that stops half-way therefore leaves the table as it was, and a DataFrame that was read earlier keeps its rows.
 Nothing is ever overwritten or deleted. A table has one writer at a time.
+
+A commit file has a line for each folder that it adds. If it only rearranges rows, it also has a line that starts
+with `REPLACED` for each folder that held them before.
 """
 
 from __future__ import annotations
 
+import math
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import datetime, timezone
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clinlake.functions.clock import utc_date
 from clinlake.operators.joins import lookup
 from clinlake.operators.latest import latest
 from clinlake.sources.hadoop import Folder
+from clinlake.sources.literals import literal
+
+COMMITS = "_commits"
+REPLACED = "-"
+ORIGIN = "000000000-origin"
+
+# How the folder of a write is named, and with a day after it, that of a compacted piece.
+PIECE = re.compile(r"\d{9}-[0-9a-f]{8}-[a-z]+(?:/load_date=[^/]+)?")
 
-_ORIGIN = "000000000-origin"
 _WHOLE = "whole"
 _ADDED = "added"
 _FOLDED = "folded"
+_COMPACTED = "compacted"
 
 # A keyed table is rewritten once its pending changes have this share of its size.
 _REWRITE_SHARE = 0.2
 
+# JSON compresses about tenfold, so this gives files of some 100 MB.
+COMPACT_FILE_BYTES = 2**30
+
 
 class Table:
     """A table that is replaced whole or appended to. With a `schema` it reads as empty before its first write."""
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType | str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType | str | None = None,
+        partition_by: Sequence[str] = (),
+    ):
+        if partition_by and schema is None:
+            raise ValueError("a partitioned table needs a declared schema")
         self.spark = spark
         self.location = location
         self._schema = schema
-        self._commits = Folder(spark, f"{location}/_commits")
+        self._partition_by = list(partition_by)
+        self._commits = Folder(spark, f"{location}/{COMMITS}")
 
     def adopt(self, origin: str) -> None:
         """Start a new table as a copy of existing Parquet data, whose files it shares and never writes to."""
         if not self.exists():
-            self._commits.write_text(_ORIGIN, Folder(self.spark, origin).uri())
+            self._commits.write_text(ORIGIN, Folder(self.spark, origin).uri())
 
     def folders(self) -> list[str]:
         """The Parquet folders that make up the table now, oldest first."""
-        current: list[str] = []
-        for name in self._commits.names():
-            if name.endswith(_WHOLE):
-                current = []
-            elif name.endswith(_FOLDED):
-                current = current[:1]
-            current.append(name)
-        return [self._commits.read_text(name) if name == _ORIGIN else f"{self.location}/{name}" for name in current]
+        return self._locate(self._pieces()[0])
 
     def superseded_folders(self) -> list[str]:
         """Folders that a later write replaced, for the storage's own clean-up once their readers are done."""
-        written = {f"{self.location}/{name}" for name in self._commits.names() if name != _ORIGIN}
-        return sorted(written - set(self.folders()))
+        current, written = self._pieces()
+        return self._locate(sorted(written - {ORIGIN, *current}))
+
+    def uncommitted_folders(self) -> list[str]:
+        """The folders of writes that were stopped, or are still going on."""
+        started = filter(PIECE.fullmatch, Folder(self.spark, self.location).names())
+        return self._locate(sorted(set(started) - set(self._commits.names())))
 
     def exists(self) -> bool:
         """Whether anything was stored yet."""
@@ -66,8 +92,11 @@ class Table:
         return self._scan(self.folders())
 
     def read_last(self) -> DataFrame:
-        """The rows of the last write alone."""
-        return self._scan([f"{self.location}/{name}" for name in self._commits.names()[-1:] if name != _ORIGIN])
+        """The rows of the last append, and perhaps of others that were compacted along with it."""
+        current = [piece for piece in self._pieces()[0] if piece != ORIGIN]
+        writes = [piece.partition("/")[0] for piece in current]
+        last = {write.rpartition("-")[2]: write for write in writes}.values()
+        return self._scan(self._locate(piece for piece, write in zip(current, writes) if write in last))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, columns included, and return them as stored."""
@@ -79,20 +108,93 @@ class Table:
         """Add `rows` and return them as stored."""
         return self._write(rows, _ADDED)
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _pieces(self) -> tuple[list[str], set[str]]:
+        """The folders below the table that make it up now, oldest first, and all that ever did."""
+        current, written, replaced = [], set(), set()
+        for name in self._commits.names():
+            if name.endswith(_WHOLE):
+                current = []
+            elif name.endswith(_FOLDED):
+                current = current[:1]
+            for line in self._commits.read_text(name).splitlines() if name.endswith(_COMPACTED) else [name]:
+                if line.startswith(REPLACED):
+                    replaced.add(line.removeprefix(REPLACED))
+                else:
+                    current.append(line)
+                    written.add(line)
+        return [piece for piece in current if piece not in replaced], written
+
+    def _locate(self, pieces: Iterable[str]) -> list[str]:
+        return [self._commits.read_text(name) if name == ORIGIN else f"{self.location}/{name}" for name in pieces]
+
+    def _scan(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        schema = self._schema if schema is None else schema
         if folders:
-            reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-            return reader.parquet(*folders)
-        if self._schema is None:
+            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+            # The option lets the partitions lie below several folders.
+            return reader.option("ignoreInvalidPartitionPaths", True).parquet(*folders)
+        if schema is None:
             raise FileNotFoundError(f"no table at {self.location}")
-        return self.spark.createDataFrame([], self._schema).limit(0)
+        return self.spark.createDataFrame([], schema).limit(0)
+
+    def _new_name(self, kind: str) -> str:
+        return f"{self._commits.count() + 1:09d}-{uuid.uuid4().hex[:8]}-{kind}"
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        name = f"{self._commits.count() + 1:09d}-{uuid.uuid4().hex[:8]}-{kind}"
+        name = self._new_name(kind)
         folder = f"{self.location}/{name}"
-        rows.write.parquet(folder, compression="zstd")
-        self._commits.write_text(name)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        if self._partition_by:
+            rows = rows.hint("rebalance", *self._partition_by)
+        rows.write.parquet(folder, partitionBy=self._partition_by, compression="zstd")
+        self._commits.write_text(name, name)
+        return self._scan([folder], rows.schema)
+
+
+class RawTable(Table):
+    """The table of loaded files, which frequent small appends leave in many pieces and `compact` rearranges by day."""
+
+    def read_after(self, time: datetime) -> DataFrame:
+        """The rows loaded after `time`. No file of an earlier compacted day is opened."""
+        first = f"load_date={time.astimezone(timezone.utc).date()}"
+        pieces = (piece for piece in self._pieces()[0] if (_day_of(piece) or first) >= first)
+        return self._scan(self._locate(pieces)).where(F.col("loaded_at") > time)
+
+    def compact(self, file_bytes: int = COMPACT_FILE_BYTES) -> list[str]:
+        """Store each UTC day of `loaded_at` that got new rows apart, in files of about `file_bytes` of bundle text.
+
+        No row changes and nothing is removed: the folders that this replaces are returned. It may run beside the
+        loader, since it replaces only the pieces that it read.
+        """
+        current = self._pieces()[0]
+        if not (loose := [piece for piece in current if not _day_of(piece)]):
+            return []
+        day = F.coalesce(utc_date("loaded_at").cast("string"), F.lit("unknown")).alias("load_date")
+        touched = {f"load_date={row[0]}" for row in self._scan(self._locate(loose)).select(day).distinct().collect()}
+        pieces = loose + [piece for piece in current if _day_of(piece) in touched]
+        rows = self._scan(self._locate(pieces))
+
+        # The calendar bounds the number of days. Rows are dealt by their place, so that copies of one spread too.
+        sizes = sorted(rows.groupBy(day).agg(F.sum(F.octet_length("bundle_data"))).collect())
+        counts = {name: math.ceil((size or 1) / file_bytes) for name, size in sizes}
+        firsts = accumulate(counts.values(), initial=0)
+        spans = {name: {"first": first, "files": count} for (name, count), first in zip(counts.items(), firsts)}
+        span = literal(spans, "map<string, struct<first: int, files: int>>")[day]
+        file = span["first"] + F.pmod(F.hash("_metadata.file_path", "_metadata.row_index"), span["files"])
+        dealt = rows.select("*", day, file.alias("file")).repartitionById(sum(counts.values()) or 1, "file")
+        in_order = dealt.drop("file").sortWithinPartitions("load_date", "loaded_at", "file_key")
+
+        name = self._new_name(_COMPACTED)
+        in_order.write.parquet(f"{self.location}/{name}", partitionBy="load_date", compression="zstd")
+        if not set(pieces) <= set(self._pieces()[0]):
+            raise RuntimeError("another compaction of the table finished first")
+        lines = [*(f"{name}/load_date={added}" for added in counts), *(REPLACED + piece for piece in pieces)]
+        self._commits.write_text(name, "\n".join(lines))
+        return self._locate(piece for piece in pieces if piece != ORIGIN)
+
+
+def _day_of(piece: str) -> str:
+    """`load_date=<day>` for a compacted piece, and nothing for any other."""
+    return piece.partition("/")[2]
 
 
 class KeyedTable(Table):
@@ -110,8 +212,10 @@ class KeyedTable(Table):
         key: Sequence[str] = ("id",),
         version: Sequence[str] = (),
         fold_after: int = 16,
+        schema: StructType | str | None = None,
+        partition_by: Sequence[str] = (),
     ):
-        super().__init__(spark, location)
+        super().__init__(spark, location, schema, partition_by)
         self.key = list(key)
         self._version = list(version)
         self._fold_after = fold_after
@@ -120,7 +224,7 @@ class KeyedTable(Table):
         """The rows as of now, with pending changes applied."""
         folders = self.folders()
         base = self._scan(folders[:1])
-        return base if len(folders) == 1 else self._overlay(base, self._pending(folders[1:], base.schema))
+        return base if len(folders) <= 1 else self._overlay(base, self._pending(folders[1:], base.schema))
 
     def read_written(self) -> DataFrame:
         """The rows with those that pending changes replace: a plain scan, enough to find keys and maxima."""
@@ -156,7 +260,7 @@ class KeyedTable(Table):
             self._write(self._pending(folders[1:], schema), _FOLDED)
 
     def _pending(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        changes = self.spark.read.schema(schema).parquet(*folders)
+        changes = self._scan(folders, schema)
         return changes if len(folders) == 1 else latest(changes, self.key, [*self._version, "_metadata.file_path"])
 
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from clinlake.sources import inputs
+from clinlake.sources.files import RECORDS
 
 PRIOR_CONDITIONS = (
     "id string, start_date date, stop_date date, patient string, encounter string, code string, description string, "
@@ -115,7 +116,9 @@ def write_tree(root: Path, files: dict[str, str | bytes], modified_at: datetime
 
 
 def read_tree(root: Path) -> dict[str, str]:
-    return {str(path.relative_to(root)): path.read_bytes().decode() for path in root.rglob("*") if path.is_file()}
+    """The files of a tree, without the records kept about it."""
+    files = (path for path in root.rglob("*") if path.is_file() and RECORDS not in path.parts)
+    return {str(path.relative_to(root)): path.read_bytes().decode() for path in files}
 
 
 _WRONG_VALUES = (None, "", " ", "x/y", "2021-03-14T02:30:00.5", 7, -2.5, True, [], [None], ["x"], {}, {"a": 1})

@@ -5,11 +5,17 @@ from __future__ import annotations
 import json
 from datetime import timedelta
 
+import pytest
+from pyarrow import fs
+
+from clinlake.conformance.definitions import stored_definitions
 from clinlake.ingest import landing, screening, upload
-from clinlake.sources import inputs
+from clinlake.queries import ingest
+from clinlake.sources import files as file_access
+from clinlake.sources import inputs, stores
 from clinlake.sources.tables import KeyedTable
 from tests.compare import by_key, rows_of
-from tests.samples import bundle, december, frame, read_tree, resource, write_tree
+from tests.samples import bundle, december, frame, read_tree, resource, write_dataset, write_tree
 
 PATIENT = resource(
     "Patient", "p", identifier=[{"value": "1"}, {"value": "2"}], name=[{"given": ["A", "B"], "family": "C"}]
@@ -47,6 +53,10 @@ def test_exports_land_in_their_patients_folder(spark, tmp_path, caplog):
     assert (landed.read_text(), landed.stat().st_ino) == ("later", inode)
 
 
+def listed(spark, store, **options) -> set[str]:
+    return {f"{row.folder}/{row.file_name}" for row in inputs.list_landing(spark, store, **options).collect()}
+
+
 def test_retention_leaves_a_store_without_the_expired_folders(spark, tmp_path):
     files = [
         ("old", "a.json", december(1) - timedelta(microseconds=1), "1"),
@@ -57,12 +67,63 @@ def test_retention_leaves_a_store_without_the_expired_folders(spark, tmp_path):
         ("notes", "a.JSON", december(0), "4"),
         ("..", "a.json", december(2), "5"),
     ]
-    result = landing.expire_folders(
-        frame(spark, inputs.LANDING_FILES, files), str(tmp_path / "next"), december(3), timedelta(2)
+    store = write_dataset(tmp_path / "data", landing_files=files) + "/landing_files.parquet"
+    records = str(tmp_path / "records")
+    for folders, json_files in ((1, 2), (0, 0)):
+        result = landing.expire_folders(spark, store, december(3), timedelta(2), records=records)
+        assert result.totals == {"deleted_folders": folders, "deleted_files": json_files, "errors": 0}
+    assert listed(spark, store, records=records) == {"edge/a.json", "edge/.uploaded", "notes/a.JSON", "../a.json"}
+    assert read_tree(tmp_path / "records") == {}
+
+
+@pytest.mark.parametrize("inventory", [None, stores.MANIFEST])
+def test_source_times_decide_where_a_file_system_cannot_keep_them(spark, tmp_path, monkeypatch, inventory):
+    def wrapped(uri):
+        return fs.SubTreeFileSystem("/", fs.LocalFileSystem()), uri.removeprefix("file:").strip("/")
+
+    def land(run, day, text):
+        landing.land_exports(frame(spark, inputs.EXPORT_FILES, [(run, "A_B_p.json", december(day), text)]), store)
+
+    monkeypatch.setattr(file_access, "open_root", wrapped)
+    store, landed = str(tmp_path), tmp_path / "p_A_B/A_B_p.json"
+    for run, (day, text) in enumerate([(2, "first"), (3, "later"), (1, "earlier")]):
+        land(run, day, text)
+    assert landed.read_text() == "later" and landed.stat().st_mtime != december(3).timestamp()
+
+    for day, left in ((3.6, {"p_A_B/A_B_p.json"}), (4.2, set())):
+        landing.expire_folders(spark, store, december(day), inventory=inventory)
+        assert listed(spark, store, inventory=inventory) == left
+    assert landed.read_text() == "later"
+    land(9, 5, "anew")
+    assert listed(spark, store, inventory=inventory) == {"p_A_B/A_B_p.json"}
+
+
+def test_the_way_from_exports_to_raw_lists_no_tree(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "list_files", None)
+    data = write_dataset(tmp_path / "data", export_files=[(1, "A_B_p.json", december(1), "{}")])
+    assert [row.status for row in ingest.exports_to_raw(spark, data, str(tmp_path / "out")).collect()] == ["loaded"]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        ingest.land_export_files,
+        ingest.validate_bundles,
+        ingest.keep_bundles_with_conditions,
+        ingest.upload_new_folders,
+        ingest.upload_with_transforms,
+    ],
+)
+def test_a_file_that_cannot_be_written_fails_its_query_after_the_others_are(spark, tmp_path, query):
+    text, names = bundle(resource("Condition", "c")), ("A_B_fine.json", f"A_B_{'x' * 300}.json")
+    data = write_dataset(
+        tmp_path / "data",
+        export_files=[(run, name, december(1), text) for run, name in enumerate(names)],
+        landing_files=[("f", name, december(1), text) for name in names],
     )
-    assert read_tree(tmp_path) == {"next/edge/a.json": "3", "next/edge/.uploaded": "", "next/notes/a.JSON": "4"}
-    assert result.totals == {"deleted_folders": 1, "deleted_files": 2, "errors": 1}
-    assert [row.folder for row in result.set_aside.collect()] == [".."]
+    with pytest.raises(OSError, match="1 files could not be written"):
+        query(spark, data, str(tmp_path / "out"))
+    assert len(list((tmp_path / "out").rglob(names[0]))) == 1
 
 
 def test_summaries_set_unreadable_files_aside(spark):
@@ -123,6 +184,7 @@ def test_a_folder_is_marked_only_when_all_its_files_are_delivered(spark, tmp_pat
 
     first = upload.upload_folders(spark, store, str(bucket), now=december(2))
     assert first.totals == {"uploaded_folders": 1, "uploaded_files": 2, "errors": 1}
+    assert {(row.folder, row.folder_files) for row in first.rows.collect()} == {("new", 1), ("stuck", 1)}
     assert not (tmp_path / "landing/stuck/.uploaded").exists()
     marker = json.loads((tmp_path / "landing/new/.uploaded").read_text())
     assert marker == {"uploaded_at": "2026-12-02T00:00:00+00:00", "s3_bucket": str(bucket)}
@@ -158,3 +220,11 @@ def test_the_transform_redacts_labels_and_rejects(spark, tmp_path):
     assert quarantined(spark, tmp_path / "quarantine") == {"bad.json": ("not_json", "{")}
     assert set(read_tree(tmp_path / "markers")) == {"f/.uploaded", "g/.uploaded"}
     assert upload.upload_folders(spark, store, str(tmp_path / "bucket"), **options).rows.count() == 0
+
+
+def test_the_transform_can_reject_what_breaches_the_model(spark, tiny_sample, tmp_path):
+    files = {"f/good.json": bundle(PATIENT), "f/bad.json": bundle(PATIENT | {"active": "banana"})}
+    transform = upload.Transform(str(tmp_path / "quarantine"), definitions=stored_definitions(spark, tiny_sample))
+    upload.upload_folders(spark, write_tree(tmp_path / "landing", files), str(tmp_path / "bucket"), transform=transform)
+    assert set(read_tree(tmp_path / "bucket")) == {"raw/patients/f/good.json"}
+    assert quarantined(spark, tmp_path / "quarantine") == {"bad.json": ("nonconformant", files["f/bad.json"])}

@@ -6,7 +6,7 @@ import pytest
 
 from clinlake.ingest import loader
 from clinlake.plans.warehouse import Warehouse
-from clinlake.sources.inputs import BUCKET_INVENTORY
+from clinlake.sources.stores import INVENTORY_ROWS
 from tests.compare import by_key, rows_of
 from tests.samples import bundle, december, frame, write_tree
 
@@ -88,7 +88,7 @@ def test_a_restart_neither_loses_nor_repeats_a_file(spark, warehouse, bucket, mo
 
 def test_an_inventory_stands_in_for_listing_the_bucket(spark, warehouse, bucket, tmp_path):
     inventory = str(tmp_path / "inventory")
-    frame(spark, BUCKET_INVENTORY, [("raw/patients/p/bundle.json", 100, december(1))]).write.parquet(inventory)
+    frame(spark, INVENTORY_ROWS, [("raw/patients/p/bundle.json", 100, december(1))]).write.parquet(inventory)
     assert statuses(loader.load_bucket(warehouse, bucket, inventory=inventory)) == {"bundle.json": "loaded"}
     assert statuses(loader.load_bucket(warehouse, bucket))["bundle.json"] == "skipped"
 
@@ -105,3 +105,25 @@ def test_a_backlog_is_resumed_batch_by_batch(warehouse, tmp_path):
     assert batches() == []
     assert log_of(warehouse) == [(1, 3), (2, 3), (3, 1)]
     assert sorted(by_key(loader.handled_files(warehouse), "file_key")) == keys
+
+
+def test_a_stopped_backlog_keeps_its_finished_batches(spark, warehouse, tmp_path, monkeypatch):
+    bucket = write_tree(tmp_path / "bucket", {f"raw/patients/p/{n}.json": "{}" for n in range(7)})
+    append, allowed = warehouse.raw.append, [True]
+    monkeypatch.setattr(warehouse.raw, "append", lambda rows: allowed.pop() and append(rows))
+    with pytest.raises(IndexError):
+        loader.load_backlog(warehouse, bucket, batch_size=2, batches_per_commit=2)
+    assert log_of(warehouse) == [(1, 2), (2, 2)]
+
+    restarted = Warehouse(spark, warehouse.root)
+    assert loader.load_backlog(restarted, bucket, batch_size=2, batches_per_commit=1).count() == 2
+    assert log_of(restarted) == [(1, 2), (2, 2), (3, 2), (4, 1)]
+
+
+def test_a_load_that_was_compacted_before_it_was_logged_is_still_logged(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse.load_log, "append", None)
+    with pytest.raises(TypeError):
+        loader.load_bucket(warehouse, write_tree(tmp_path / "bucket", {"raw/patients/p/a.json": "{}"}))
+    restarted = Warehouse(spark, warehouse.root)
+    restarted.raw.compact()
+    assert (loader.catch_up_log(restarted), log_of(restarted)) == (1, [(1, 1)])

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from clinlake.ingest import ndjson, redaction
-from clinlake.queries import ingest
+from clinlake.queries import ingest, staging
 from clinlake.sources.tables import Table
 from tests import samples
 from tests.compare import expected, rows_of
@@ -91,6 +91,7 @@ def test_deidentifying_changes_only_the_patients(spark, loads, tmp_path):
 def test_exported_lines_give_back_each_entry_array(spark, loads, tmp_path):
     wanted = {(key, loaded_at): entries_of(parsed(text)) for key, text, loaded_at, *_ in loads}
     wanted = {file: entries for file, entries in wanted.items() if entries}
+    ndjson.export_lines(samples.raw(spark, *loads[:3]), str(tmp_path))
     rows = rows_of(ndjson.export_lines(samples.raw(spark, *loads), str(tmp_path), bytes_per_shard=500_000))
 
     returned = {}
@@ -99,14 +100,14 @@ def test_exported_lines_give_back_each_entry_array(spark, loads, tmp_path):
     assert returned == wanted
 
     shards = {}
-    for folder in tmp_path.glob("lines/shard=*"):
+    for folder in tmp_path.glob("lines/*/shard=*"):
         (file,) = folder.glob("part-*")
-        shards[int(folder.name.removeprefix("shard="))] = file.read_text("utf-8").split("\n")
+        shards[str(folder.relative_to(tmp_path))] = file.read_text("utf-8").split("\n")
     traced = {
         (row["file_key"], row["loaded_at"]): list(
-            map(parsed, shards[row["shard"]][row["first_line"] - 1 :][: row["line_count"]])
+            map(parsed, shards[row["folder"]][row["first_line"] - 1 :][: row["line_count"]])
         )
-        for row in rows_of(spark.read.parquet(str(tmp_path / "index")))
+        for row in rows_of(Table(spark, str(tmp_path / "index")).read())
     }
     assert len(shards) > 3
     assert traced == wanted
@@ -138,3 +139,22 @@ def test_uploaded_bundles_differ_only_in_identifiers_and_metadata(spark, sample,
         assert (status, key) == ("uploaded", "raw/patients/" + "/".join(file))
         assert (entries, removed, parsed(text)) == (verdict["entry_count"], identifiers, document)
         assert Path(tmp_path, "bucket", key).read_text("utf-8") == text
+
+
+def test_a_very_long_string_passes_whole_through_every_job(spark, tmp_path):
+    length = 21_000_000
+    resources = samples.resource("Patient", "p"), samples.resource("Binary", "b", data="A" * length)
+    data = samples.write_dataset(
+        tmp_path / "data",
+        landing_files=[("f", "a.json", samples.december(1), samples.bundle(*resources))],
+        fhir_bundles=[samples.load(1, *resources, "an entry of the wrong shape")],
+    )
+
+    def longest(rows, column):
+        return rows.selectExpr(f"max(octet_length({column}))").first()[0]
+
+    assert longest(ingest.upload_with_transforms(spark, data, str(tmp_path)), "bundle_json") > length
+    assert json.loads((tmp_path / "bucket/raw/patients/f/a.json").read_text())["entry"][1]["resource"] == resources[1]
+    assert longest(ingest.deidentify_bundles(spark, data), "bundle_json") > length
+    assert longest(ingest.export_ndjson(spark, data), "line") > length
+    assert [row.id for row in staging.stg_patients(spark, data).collect()] == ["p"]

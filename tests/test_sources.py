@@ -134,14 +134,6 @@ def test_a_bad_key_is_reported_and_stops_no_other_file(spark, tmp_path):
     assert read_tree(tmp_path) == {"root/fine/file": "text"}
 
 
-def test_only_a_small_table_is_spread_over_the_cores(spark, data_root):
-    def is_spread(*scales):
-        scan = spark.read.parquet(*(str(data_root / scale / "fhir_bundles.parquet") for scale in scales))
-        return inputs.spread_if_small(scan) is not scan
-
-    assert (is_spread("sf0.001"), is_spread("sf0.1"), is_spread(*["sf0.1"] * 8)) == (False, True, False)
-
-
 def test_scratch_tables_go_to_the_shared_folder(spark):
     (file,) = scratch.materialize(spark.range(1, numPartitions=1), "test").inputFiles()
     assert scratch.shared_folder(spark).removeprefix("file:") in file
@@ -151,3 +143,15 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_missing_content_is_an_error_rather_than_an_empty_file(spark, tmp_path):
+    receipts = write_files(spark.range(1), str(tmp_path), F.lit("a.json"), F.lit(None).cast("string"), [])
+    assert "no content" in receipts.first().error and read_tree(tmp_path) == {}
+
+
+def test_a_scope_removes_only_its_own_scratch_folders(spark):
+    lasting = scratch.scratch_folder(spark, "test")
+    with scratch.scratch_scope():
+        passing = scratch.scratch_folder(spark, "test")
+    assert [Path(folder.removeprefix("file:")).exists() for folder in (lasting, passing)] == [True, False]
