@@ -20,7 +20,8 @@ def stream_load_bundles(
     data = Dataset(spark, data_dir)
     warehouse = Warehouse(spark, data.output(output))
     checkpoint = f"{warehouse.root}/progress/load"
-    loader.drain_bucket(warehouse, data.location("bucket_objects"), checkpoint, files_per_batch=files_per_batch)
+    bucket = data.location("bucket_objects")
+    loader.start_loading(warehouse, bucket, checkpoint, files_per_batch=files_per_batch).awaitTermination()
     size = F.octet_length("file_text").cast("bigint").alias("size_bytes")
     return handled_files(warehouse).select("file_key", "s3_last_modified", "status", "record_count", size)
 

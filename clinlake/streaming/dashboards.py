@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clinlake.functions.clock import elapsed_seconds
+from clinlake.functions.clock import elapsed_seconds, month_of
 from clinlake.models.pricing import DAILY_COLUMNS, price_encounters
-from clinlake.models.resources import distinct_loads, flat_versions, newest_rows, outline
+from clinlake.models.resources import Flattener, distinct_loads, flat_versions, newest_rows, outline
 from clinlake.models.staging.billing import stg_claims_transactions
 from clinlake.models.staging.clinical import stg_encounters
 from clinlake.operators.columns import project, with_column_once
 from clinlake.operators.joins import union_all
+from clinlake.sources.inputs import RAW_BUNDLES
+from clinlake.sources.scratch import materialize
 from clinlake.sources.tables import KeyedTable, Table
 from clinlake.streaming import streams
-from clinlake.streaming.staging import versioned_table
 
 METRICS_WINDOW = "5 minutes"
 LATE_AFTER_SECONDS = 300
@@ -24,6 +28,52 @@ _ENCOUNTERS = stg_encounters.only(["patient", "start", "encounterclass"])
 _LINES = stg_claims_transactions.only(DAILY_COLUMNS.split())
 
 
+class _RowsByMonth:
+    """The current rows of a staging table, stored by the month of `time`, with a narrow index of id, day and version.
+
+    A row's key includes its month, so a filter on months reaches the files. One that moves to another month leaves
+    a row without a day behind.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, flattener: Flattener, time: str):
+        self._flattener, self._time = flattener, time
+        dated = self._newest(flat_versions(spark.createDataFrame([], RAW_BUNDLES), [flattener]))
+        self._indexed, self._stored = ["id", "day", *flattener.version], dated.drop(*flattener.version).columns
+        self._index = KeyedTable(spark, f"{location}/index", schema=dated.select(*self._indexed).schema)
+        schema = dated.select(*self._stored).schema
+        self._rows = KeyedTable(spark, f"{location}/rows", key=["month", "id"], schema=schema, partition_by=["month"])
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        rows = newest_rows(versions, self._flattener)
+        return rows.withColumns({"day": F.to_date(self._time), "month": month_of(self._time)})
+
+    def changes(self, versions: DataFrame) -> DataFrame:
+        """The rows of `flat_versions` that are newer than the index knows, each with its `previous_day`."""
+        version = F.struct(*self._flattener.version)
+        known = project(self._index.read(), id="id", previous_day="day", previous=version)
+        compared = self._newest(versions).join(known, "id", "left")
+        return materialize(compared.where(F.isnull("previous") | (version > F.col("previous"))), "changes")
+
+    def store(self, changes: DataFrame) -> None:
+        """Put the `changes` into their months, and take them out of those that they left."""
+        left = project(changes, id="id", month=month_of("previous_day"), now="month")
+        vacated = left.where(~F.col("month").eqNullSafe(F.col("now")))
+        self._rows.merge(union_all([changes, vacated]).select(*self._stored).dropna(subset="month"))
+
+    def remember(self, changes: DataFrame) -> None:
+        """Enter the `changes` in the index, after which they no longer count as changes."""
+        self._index.merge(changes.select(*self._indexed))
+
+    def on(self, days: Collection[date]) -> DataFrame:
+        """The rows of these days, from the files of their months alone."""
+        return self._rows.read().where(_is_among("month", {day.replace(day=1) for day in days}) & _is_among("day", days))
+
+
+def _is_among(column: str, days: Collection[date]) -> Column:
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"{column} IN ({listed})")
+
+
 class DailyCosts:
     """Encounters and their costs per day and class, stored under `location` with the rows that they come from.
 
@@ -34,42 +84,33 @@ class DailyCosts:
     def __init__(self, spark: SparkSession, location: str):
         schema = "day date, encounter_class string, encounters bigint, total_cost double, payer_coverage double"
         self.summary = Table(spark, f"{location}/summary", schema)
-        self._encounters = versioned_table(spark, f"{location}/encounters", _ENCOUNTERS)
-        self._lines = versioned_table(spark, f"{location}/claim_lines", _LINES)
+        self._encounters = _RowsByMonth(spark, f"{location}/encounters", _ENCOUNTERS, "start")
+        self._lines = _RowsByMonth(spark, f"{location}/claim_lines", _LINES, "fromdate")
 
     def start(self, raw: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Follow a stream of raw bundles."""
         return streams.start(flat_versions(raw, [_ENCOUNTERS, _LINES]), self._apply, checkpoint, every)
 
+    def recomputed(self, days: Collection[date]) -> DataFrame:
+        """The summary's rows for one or more days, from the stored encounters and claim lines."""
+        return _daily_costs(self._encounters.on(days), self._lines.on(days))
+
     def _apply(self, versions: DataFrame) -> None:
-        new_encounters, new_lines = newest_rows(versions, _ENCOUNTERS), newest_rows(versions, _LINES)
-        encounters, lines = self._encounters.with_changes(new_encounters), self._lines.with_changes(new_lines)
-        if self.summary.exists():
-            touched = [*_days(self._encounters, new_encounters, "start"), *_days(self._lines, new_lines, "fromdate")]
-            # The calendar bounds the number of days.
-            days = F.broadcast(union_all(touched).distinct())
-            recomputed = _daily_costs(
-                encounters.join(days, F.to_date("start") == F.col("day"), "left_semi"),
-                lines.join(days, F.to_date("fromdate") == F.col("day"), "left_semi"),
-            )
-            summary = self.summary.read().join(days, "day", "left_anti").unionByName(recomputed)
-        else:
-            summary = _daily_costs(encounters, lines)
-        # The summary goes first: once the rows are merged, a replay could no longer tell which days they left.
-        self.summary.replace(summary)
-        self._encounters.merge(new_encounters)
-        self._lines.merge(new_lines)
-
-
-def _days(table: KeyedTable, changes: DataFrame, time: str) -> list[DataFrame]:
-    """The days that the changed rows are on, and those that they were on before."""
-    before = [table.read().join(changes, "id", "left_semi")] if table.exists() else []
-    return [rows.select(F.to_date(time).alias("day")) for rows in (changes, *before)]
+        changes = {table: table.changes(versions) for table in (self._encounters, self._lines)}
+        touched = union_all(rows.select(F.explode(F.array("day", "previous_day"))) for rows in changes.values())
+        # The calendar bounds the number of days.
+        if days := [day for (day,) in touched.dropna().distinct().collect()]:
+            for table, rows in changes.items():
+                table.store(rows)
+            self.summary.replace(self.summary.read().where(~_is_among("day", days)).unionByName(self.recomputed(days)))
+        # The indexes go last, so that a replay of a stopped batch finds the same changes and repeats the same writes.
+        for table, rows in changes.items():
+            table.remember(rows)
 
 
 def _daily_costs(encounters: DataFrame, lines: DataFrame) -> DataFrame:
     return (
-        price_encounters(encounters.dropna(subset="start"), lines)
+        price_encounters(encounters, lines)
         .groupBy("day", F.col("encounterclass").alias("encounter_class"))
         .agg(
             F.count("*").alias("encounters"),

@@ -2,41 +2,17 @@
 
 from __future__ import annotations
 
-import posixpath
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from clinlake.ingest.layout import BUNDLE_PREFIX, JSON_SUFFIX
-from clinlake.ingest.loader import BATCH_SIZE, Load, load_bucket, loadable, with_status
-from clinlake.operators.columns import project
+from clinlake.ingest.layout import BUNDLE_PREFIX
+from clinlake.ingest.loader import BATCH_SIZE, Load, loadable
+from clinlake.operators.latest import latest
 from clinlake.plans.warehouse import Warehouse
-from clinlake.sources.hadoop import Folder
-from clinlake.sources.inputs import BUCKET_OBJECTS, is_packed
+from clinlake.sources.inputs import BUCKET_OBJECTS, as_objects, is_packed, list_bucket
+from clinlake.sources.stores import MANIFEST, MANIFEST_ROWS, Store
 from clinlake.streaming import streams
 
-_WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def bucket_stream(spark: SparkSession, bucket: str, prefix: str, files_per_batch: int) -> DataFrame:
-    """The objects of a bucket as they appear, each read whole. In a packed bucket a Parquet file counts as one."""
-    if is_packed(bucket):
-        return streams.parquet_stream(spark, bucket, BUCKET_OBJECTS, files_per_batch)
-    root = Folder(spark, bucket).uri().rstrip("/")
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema(_WHOLE_FILES)
-        .options(pathGlobFilter=f"*{JSON_SUFFIX}", **streams.file_options(files_per_batch))
-        .load(f"{root}/{posixpath.dirname(prefix)}")
-    )
-    return project(
-        files,
-        object_key=F.substr("path", F.lit(len(root) + 2)),
-        last_modified="modificationTime",
-        file_text=F.col("content").cast("string"),
-    )
-
 
 def start_loading(
     warehouse: Warehouse,
@@ -45,25 +21,29 @@ def start_loading(
     prefix: str = BUNDLE_PREFIX,
     files_per_batch: int = BATCH_SIZE,
     every: str | None = None,
+    inventory: str | None = None,
 ) -> StreamingQuery:
-    """Append new objects to the raw table or the quarantine, with one row in the load log per batch.
+    """Append new objects to the raw table or the quarantine, with a row in the load log per `files_per_batch`.
 
-    Spark's file source does not show empty files, names that start with `.` or `_`, or a second upload to one key.
-    The batch loader does, and the two keep the same record, so run it now and then while the stream is stopped.
+    With the inventory `MANIFEST` the stream follows the keys that the uploads record, and lists nothing. Any other
+    tree is listed by the executors at each trigger, or its inventory read. Spark's own file source is not used for
+    trees: it lists on one machine and shows neither empty files, names that start with `_`, nor a second upload to
+    one key. Without `every` the stream stops once it has caught up.
     """
+    spark = warehouse.spark
 
-    def load_batch(files: DataFrame) -> None:
-        load = Load(warehouse)
-        load.store(load.stamp(load.waiting(files)))
-
-    files = loadable(bucket_stream(warehouse.spark, bucket, prefix, files_per_batch), prefix)
-    return streams.start(with_status(files), load_batch, checkpoint, every)
+    def load_objects(objects: DataFrame) -> None:
+        load, files = Load(warehouse), loadable(objects, prefix)
+        load.work_off(files, load.queue(files, files_per_batch))
 
+    def load_arrivals(objects: DataFrame) -> None:
+        load_objects(latest(objects, ["object_key"], ["last_modified"]))
 
-def drain_bucket(
-    warehouse: Warehouse, bucket: str, checkpoint: str, prefix: str = BUNDLE_PREFIX, files_per_batch: int = BATCH_SIZE
-) -> None:
-    """Stream in all that is there now, then load the files of a tree that the stream cannot see."""
-    start_loading(warehouse, bucket, checkpoint, prefix, files_per_batch).awaitTermination()
-    if not is_packed(bucket):
-        load_bucket(warehouse, bucket, prefix)
+    if is_packed(bucket):
+        return streams.start(streams.parquet_stream(spark, bucket, BUCKET_OBJECTS), load_arrivals, checkpoint, every)
+    if inventory == MANIFEST:
+        store = Store(spark, bucket)
+        recorded = store.referenced(streams.table_stream(spark, store.manifest.location, MANIFEST_ROWS))
+        return streams.start(as_objects(recorded), load_arrivals, checkpoint, every)
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return streams.start(ticks, lambda _: load_objects(list_bucket(spark, bucket, prefix, inventory)), checkpoint, every)

@@ -3,20 +3,36 @@
 from __future__ import annotations
 
 import posixpath
+import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from clinlake.session import prepare
-from clinlake.sources.inputs import RAW_BUNDLES
+from clinlake.sources.files import open_root
+from clinlake.sources.hadoop import Folder
+from clinlake.sources.inputs import RAW_BUNDLES, is_packed
+from clinlake.sources.scratch import scratch_scope
+from clinlake.sources.tables import COMMITS, ORIGIN, REPLACED
 
-# Unless a number of files is given, a batch reads at most this much, so that a large backlog is worked off in steps.
+# The tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Unless a number is given, a batch reads at most this much, so that a large backlog is worked off in steps.
 BATCH_BYTES = 64 * 2**30
+COMMITS_PER_BATCH = 300
+
+_ROWS_PER_READ = 256
 
 
-def file_options(files_per_batch: int | None) -> dict[str, str | int]:
+def _file_options(files_per_batch: int | None) -> dict[str, str | int]:
     """Options of a file source. By default Spark would ignore a file that is a week older than the newest."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
     return {"maxFileAge": "36500d", "recursiveFileLookup": "true", **limit}
@@ -26,13 +42,59 @@ def parquet_stream(spark: SparkSession, location: str, schema: str, files_per_ba
     """The rows of the Parquet files at or below `location`, as they appear."""
     # Written as a pattern, the location may also be a single file.
     parent, name = posixpath.split(location.rstrip("/"))
-    reader = prepare(spark).readStream.schema(schema).options(**file_options(files_per_batch))
+    reader = prepare(spark).readStream.schema(schema).options(**_file_options(files_per_batch))
     return reader.parquet(posixpath.join(parent, f"{{{name}}}"))
 
 
-def raw_stream(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
-    """The raw bundles under `location` as a stream. Those that a warehouse adopted are at their origin instead."""
-    return parquet_stream(spark, location, RAW_BUNDLES, files_per_batch)
+def _parquet_files(uri: str) -> list[str] | None:
+    """The data files at or below a location, or None if it is gone."""
+    files, path = open_root(uri)
+    kind = files.get_file_info(path).type
+    if kind != fs.FileType.Directory:
+        return [uri] if kind == fs.FileType.File else None
+    found = files.get_file_info(fs.FileSelector(path, recursive=True))
+    below = (info.path.removeprefix(path) for info in found if info.is_file)
+    return [uri + name for name in below if "/_" not in name and "/." not in name]
+
+
+def _new_files(table_uri: str, commit: str) -> Iterator[str]:
+    """The files that a commit adds. A compaction adds nothing, unless the pieces that it replaced were cleared away."""
+    lines = commit.splitlines()
+    replaced = [line.removeprefix(REPLACED) for line in lines if line.startswith(REPLACED)]
+    if replaced and all(piece == ORIGIN or _parquet_files(f"{table_uri}/{piece}") is not None for piece in replaced):
+        return
+    for added in (line for line in lines if not line.startswith(REPLACED)):
+        yield from _parquet_files(added if ":/" in added else f"{table_uri}/{added}") or ()
+
+
+def _read_rows(uri: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    files, path = open_root(uri)
+    with pq.ParquetFile(path, filesystem=files, coerce_int96_timestamp_unit="us") as source:
+        for rows in source.iter_batches(_ROWS_PER_READ, columns=schema.names, use_threads=False):
+            found = (rows[name] if name in rows.column_names else pa.nulls(len(rows)) for name in schema.names)
+            yield pa.record_batch([column.cast(kind) for column, kind in zip(found, schema.types)], schema=schema)
+
+
+def table_stream(spark: SparkSession, location: str, schema: str, commits_per_batch: int | None = None) -> DataFrame:
+    """The rows of a `Table` as they are committed, adopted ones included. A row may come more than once."""
+    uri, columns = Folder(spark, location).uri(), to_arrow_schema(StructType.fromDDL(schema))
+
+    def list_new(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for commit in (text for batch in batches for text in batch["value"].to_pylist()):
+            yield pa.record_batch({"file": pa.array(_new_files(uri, commit), pa.string())})
+
+    def read_new(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (name for batch in batches for name in batch["file"].to_pylist()):
+            yield from _read_rows(file, columns)
+
+    reader = prepare(spark).readStream.options(**_file_options(commits_per_batch or COMMITS_PER_BATCH))
+    files = reader.text(f"{location}/{{{COMMITS}}}", wholetext=True).mapInArrow(list_new, "file string")
+    return files.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).mapInArrow(read_new, schema)
+
+
+def raw_stream(spark: SparkSession, location: str, per_batch: int | None = None) -> DataFrame:
+    """A warehouse's raw table, `per_batch` commits at a time; or plain Parquet that is named so, that many files."""
+    return (parquet_stream if is_packed(location) else table_stream)(spark, location, RAW_BUNDLES, per_batch)
 
 
 def thin_out_copies(rows: DataFrame) -> DataFrame:
@@ -56,7 +118,8 @@ def start(
     def handle_cached(batch: DataFrame, _batch_id: int) -> None:
         batch.persist()
         try:
-            handle(batch)
+            with scratch_scope():
+                handle(batch)
         finally:
             batch.unpersist()
 

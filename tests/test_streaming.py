@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import random
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from clinlake.ingest.loader import handled_files
 from clinlake.models.staging.clinical import stg_imaging_studies
 from clinlake.plans.warehouse import Warehouse
 from clinlake.queries import streams
 from clinlake.sources import inputs
+from clinlake.sources.stores import MANIFEST, Store
 from clinlake.sources.tables import KeyedTable
 from clinlake.streaming import dashboards, loader, staging
-from clinlake.streaming.streams import raw_stream
+from clinlake.streaming.streams import raw_stream, start
 from tests import samples
 from tests.compare import assert_same_rows, by_key, expected
 from tests.samples import claim, december, load, visit
@@ -48,7 +51,7 @@ def test_shuffled_and_repeated_batches_give_the_batch_result(spark, sample, arri
     assert_same_rows(result, expected(query.__name__, sample))
 
 
-@pytest.mark.parametrize("merges_before_stop", [None, 0, 1])
+@pytest.mark.parametrize("merges_before_stop", [None, 1, 2, 3])
 def test_a_correction_withdraws_the_earlier_contribution(spark, arriving, tmp_path, monkeypatch, merges_before_stop):
     data, add = arriving
 
@@ -84,16 +87,49 @@ def test_a_correction_withdraws_the_earlier_contribution(spark, arriving, tmp_pa
 
 def test_any_staging_table_can_follow_a_warehouses_raw_table(spark, sample, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
-    warehouse.raw.append(
-        inputs.read_parquet(spark, f"{sample}/fhir_bundles.parquet", inputs.RAW_BUNDLES).repartition(3)
-    )
+    bundles = inputs.read_parquet(spark, f"{sample}/fhir_bundles.parquet", inputs.RAW_BUNDLES)
+    for third in range(3):
+        warehouse.raw.append(bundles.where(f"pmod(hash(file_key), 3) = {third}"))
     table = staging.versioned_table(spark, str(tmp_path / "images"), stg_imaging_studies)
-    raw = raw_stream(spark, warehouse.raw.location, files_per_batch=1)
+    raw = raw_stream(spark, warehouse.raw.location, per_batch=1)
     staging.start_upserting(raw, stg_imaging_studies, table, str(tmp_path / "progress")).awaitTermination()
     assert len(table.folders()) == 3
     assert_same_rows(table.read().drop("file_key", "entry_no", "part_no"), expected("stg_imaging_studies", sample))
 
 
+def test_a_stream_sees_adopted_and_compacted_rows_but_no_uncommitted_ones(spark, tmp_path):
+    raw = Warehouse(spark, str(tmp_path / "warehouse")).raw
+    raw.adopt(samples.write_dataset(tmp_path / "data", fhir_bundles=[load(1, key="adopted")]) + "/fhir_bundles.parquet")
+    raw.append(samples.raw(spark, load(1, key="appended")))
+    samples.raw(spark, load(1, key="stopped")).write.parquet(f"{raw.location}/000000003-0123abcd-added")
+
+    def streamed(progress):
+        keys = []
+        stream = raw_stream(spark, raw.location).select("file_key")
+        start(stream, lambda rows: keys.extend(key for (key,) in rows.collect()), progress, None).awaitTermination()
+        return sorted(keys)
+
+    assert streamed(str(tmp_path / "early")) == ["adopted", "appended"]
+    (freed,) = raw.compact()
+    assert streamed(str(tmp_path / "early")) == []
+    shutil.rmtree(freed)
+    assert set(streamed(str(tmp_path / "late"))) == {"adopted", "appended"}
+
+
+def test_a_day_is_recomputed_from_the_files_of_its_month_alone(spark, arriving, tmp_path):
+    data, add = arriving
+    days = "2025-06-01", "2026-01-03"
+    add([load(1, *(visit(day, "p", day) for day in days), *(claim(day, "p", day, 10) for day in days))])
+    streams.stream_daily_encounter_costs(spark, data, str(tmp_path / "out"))
+    other_month = list((tmp_path / "out").rglob("month=2025-06-01/*.parquet"))
+    for file in other_month:
+        file.write_text("damaged on purpose, so that opening it would fail")
+
+    add([load(2, claim("more", "p", days[1], 5))])
+    costs = streams.stream_daily_encounter_costs(spark, data, str(tmp_path / "out")).collect()
+    assert len(other_month) == 2 and {str(row.day): row.total_cost for row in costs} == dict(zip(days, (10, 15)))
+
+
 def test_a_running_stream_picks_up_new_files(spark, arriving, tmp_path):
     data, add = arriving
     costs = dashboards.DailyCosts(spark, str(tmp_path / "costs"))
@@ -131,7 +167,7 @@ def test_a_bucket_of_files_is_streamed_in_exactly_once(spark, tmp_path, monkeypa
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
 
     def drain():
-        loader.drain_bucket(warehouse, bucket, str(tmp_path / "progress"), files_per_batch=2)
+        loader.start_loading(warehouse, bucket, str(tmp_path / "progress"), files_per_batch=2).awaitTermination()
         return {key: row["file_text"] for key, row in by_key(handled_files(warehouse), "file_key").items()}
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -139,9 +175,28 @@ def test_a_bucket_of_files_is_streamed_in_exactly_once(spark, tmp_path, monkeypa
         drain()
     assert drain() == files
     log = warehouse.load_log.read().orderBy("load_id").collect()
-    assert [row.files_processed for row in log] == [2, 2, 1, 2]
+    assert [row.files_processed for row in log] == [2, 2, 2, 1]
 
     old = {"raw/patients/a/old.json": "{}"}
     samples.write_tree(tmp_path / "the bucket", old, december(-400))
     loader.start_loading(warehouse, bucket, str(tmp_path / "progress")).awaitTermination()
     assert set(by_key(handled_files(warehouse), "file_key")) == set(files | old)
+
+
+def test_a_packed_bucket_is_cut_into_loads_by_objects(spark, sample, tmp_path):
+    files = streams.stream_load_bundles(spark, sample, str(tmp_path), files_per_batch=10).count()
+    log = Warehouse(spark, str(tmp_path)).load_log.read().orderBy("load_id").collect()
+    assert [row.files_processed for row in log] == [min(10, files - done) for done in range(0, files, 10)]
+
+
+def test_a_polling_stream_follows_the_manifest(spark, tmp_path):
+    bucket, warehouse = Store(spark, str(tmp_path / "bucket")), Warehouse(spark, str(tmp_path / "warehouse"))
+    uploads = [("raw/patients/_p/a.json", ""), ("raw/patients/_p/a.json", "{}")]
+    query = loader.start_loading(warehouse, bucket.root, str(tmp_path / "progress"), every="1 second", inventory=MANIFEST)
+    try:
+        for upload in uploads:
+            bucket.write(samples.frame(spark, "key string, text string", [upload]), F.col("key"), F.col("text"), [])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(map(tuple, handled_files(warehouse).select("file_key", "file_text").collect())) == uploads
