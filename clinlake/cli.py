@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from clinlake.analytics import linkage, outcomes, patients, payers, population, utilization
-from clinlake.conformance.definitions import core_definitions, published_definitions
+from clinlake.conformance.definitions import Definitions, published_definitions, stored_definitions
 from clinlake.conformance.validator import conformance_findings
 from clinlake.functions.clock import utc_now
 from clinlake.ingest import landing, loader, ndjson, redaction, screening, upload
@@ -22,17 +22,19 @@ from clinlake.ml import cost, readmission, segments
 from clinlake.models import extracts, intermediate
 from clinlake.models.declarations import evaluate
 from clinlake.plans import catalog
+from clinlake.plans.dictionary import document
 from clinlake.plans.refresh import refresh_warehouse
 from clinlake.plans.snapshots import snapshot_patients
 from clinlake.plans.steps import Outcome, record_outcomes
+from clinlake.plans.storage import reclaimable_storage
 from clinlake.plans.transform import run_transform
 from clinlake.plans.warehouse import Warehouse
 from clinlake.quality import data_tests, integrity, loads, runs
 from clinlake.session import build_session, prepare
 from clinlake.sources.inputs import list_bucket, read_exports, read_landing
-from clinlake.sources.tables import Table
+from clinlake.sources.tables import COMPACT_FILE_BYTES, Table
 from clinlake.streaming import dashboards, staging
-from clinlake.streaming.loader import drain_bucket, start_loading
+from clinlake.streaming.loader import start_loading
 from clinlake.streaming.streams import raw_stream
 
 REPORTS = {
@@ -73,6 +75,7 @@ REPORTS = {
         runs.run_summary,
         runs.model_statistics,
         runs.unreadable_results,
+        runs.marts_latency,
     )
 }
 LEARNERS = {"readmission": readmission, "cost": cost, "segments": segments}
@@ -104,6 +107,9 @@ _TARGET = _argument("target", "where to write")
 _PREFIX = _argument("--prefix", "the start of the bundles' keys", default=BUNDLE_PREFIX)
 _OUTPUT = _argument("--output", "write the rows to this new Parquet folder instead of printing the first ones")
 _LOOKBACK = _argument("--lookback-days", "also merge again what was loaded this long before", type=float, default=0)
+_INVENTORY = _argument("--inventory", "read this Parquet inventory, or 'manifest', instead of listing the files")
+_HOURS = _argument("--hours", "how long landing folders are kept", type=float, default=24)
+_DEFINITIONS = "the folder with the three tables of definitions, or HL7's .json files"
 _MODEL = _argument("model", "which model", choices=LEARNERS)
 _STAGING_MODE = (
     _argument("--full-refresh", "replace all staging tables", dest="mode", action="store_const", const="replace"),
@@ -123,6 +129,15 @@ def _deliver(rows: DataFrame, output: str | None = None) -> None:
         rows.show(50, truncate=60)
 
 
+def _definitions(spark: SparkSession, locations: Sequence[str]) -> Definitions:
+    read = published_definitions if locations[0].endswith(".json") else stored_definitions
+    return read(spark, *locations)
+
+
+def _landing_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_landing(spark, args.landing, args.inventory)
+
+
 def _file_errors(result: JobResult) -> bool:
     return result.totals["errors"] > 0
 
@@ -131,42 +146,40 @@ def _step_errors(steps: Iterable[Outcome]) -> bool:
     return any(step.status == "error" for step in steps)
 
 
-@_command("land", _EXPORTS, _LANDING)
+@_command("land", _EXPORTS, _LANDING, _INVENTORY)
 def _land(spark: SparkSession, args: Namespace) -> bool:
     """Sort the files of export runs into one landing folder per patient."""
-    return _file_errors(landing.land_exports(read_exports(spark, args.exports), args.landing))
+    return _file_errors(landing.land_exports(read_exports(spark, args.exports, args.inventory), args.landing))
 
 
-@_command("summarize", _EXPORTS, _OUTPUT)
+@_command("summarize", _EXPORTS, _OUTPUT, _INVENTORY)
 def _summarize(spark: SparkSession, args: Namespace) -> None:
     """Say who each exported bundle is about and how large it is."""
-    _deliver(landing.summarize_bundles(read_exports(spark, args.exports)).rows, args.output)
+    _deliver(landing.summarize_bundles(read_exports(spark, args.exports, args.inventory)).rows, args.output)
 
 
-@_command("expire", _LANDING, _TARGET, _argument("--hours", "how long folders are kept", type=float, default=24))
-def _expire(spark: SparkSession, args: Namespace) -> bool:
-    """Write the landing store's next generation, without the expired folders."""
-    files = read_landing(spark, args.landing)
-    return _file_errors(landing.expire_folders(files, args.target, args.now, timedelta(hours=args.hours)))
+@_command("expire", _LANDING, _HOURS, _INVENTORY)
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Take the expired folders out of the landing store; `reclaimable` then lists them."""
+    landing.expire_folders(spark, args.landing, args.now, timedelta(hours=args.hours), args.inventory)
 
 
-@_command("validate", _LANDING, _TARGET, _argument("quarantine", "the table of rejected files"))
+@_command("validate", _LANDING, _TARGET, _argument("quarantine", "the table of rejected files"), _INVENTORY)
 def _validate(spark: SparkSession, args: Namespace) -> bool:
     """Copy the well-formed bundles and quarantine the others."""
-    return _file_errors(screening.split_by_structure(read_landing(spark, args.landing), args.target, args.quarantine))
+    return _file_errors(screening.split_by_structure(_landing_files(spark, args), args.target, args.quarantine))
 
 
-@_command("conformance", _LANDING, _OUTPUT, _argument("--definitions", "HL7's definition files", nargs="+"))
+@_command("conformance", _LANDING, _argument("definitions", _DEFINITIONS, nargs="+"), _OUTPUT, _INVENTORY)
 def _conformance(spark: SparkSession, args: Namespace) -> None:
-    """List the breaches of the FHIR R4 model."""
-    definitions = published_definitions(spark, *args.definitions) if args.definitions else core_definitions(spark)
-    _deliver(conformance_findings(read_landing(spark, args.landing), definitions), args.output)
+    """List the breaches of the FHIR model."""
+    _deliver(conformance_findings(_landing_files(spark, args), _definitions(spark, args.definitions)), args.output)
 
 
-@_command("keep", _LANDING, _TARGET, _argument("--kind", "the kind of resource", default="Condition"))
+@_command("keep", _LANDING, _TARGET, _argument("--kind", "the kind of resource", default="Condition"), _INVENTORY)
 def _keep(spark: SparkSession, args: Namespace) -> bool:
     """Copy the bundles that hold a kind of resource."""
-    return _file_errors(screening.keep_bundles_with(read_landing(spark, args.landing), args.kind, args.target))
+    return _file_errors(screening.keep_bundles_with(_landing_files(spark, args), args.kind, args.target))
 
 
 @_command(
@@ -177,13 +190,16 @@ def _keep(spark: SparkSession, args: Namespace) -> bool:
     _argument("--markers", "keep the upload markers here instead of in the landing folders"),
     _argument("--transform", "validate and redact, keeping rejected files in this table", metavar="QUARANTINE"),
     _argument("--metadata", "fields to attach when transforming", nargs="*", default=[], metavar="NAME=VALUE"),
+    _argument("--definitions", f"when transforming, reject what breaches {_DEFINITIONS}", nargs="+"),
+    _INVENTORY,
 )
 def _upload(spark: SparkSession, args: Namespace) -> bool:
     """Deliver the landing folders that are not yet uploaded to the bucket, and mark them."""
     metadata = dict(field.split("=", 1) for field in args.metadata)
-    transform = upload.Transform(args.transform, metadata) if args.transform else None
+    definitions = _definitions(spark, args.definitions) if args.definitions else None
+    transform = upload.Transform(args.transform, metadata, definitions) if args.transform else None
     options = {"prefix": args.prefix, "markers": args.markers, "transform": transform, "now": args.now}
-    return _file_errors(upload.upload_folders(spark, args.landing, args.bucket, **options))
+    return _file_errors(upload.upload_folders(spark, args.landing, args.bucket, inventory=args.inventory, **options))
 
 
 @_command("adopt", _WAREHOUSE, _argument("raw", "its raw table"), _argument("log", "its load log"))
@@ -199,7 +215,7 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
     _PREFIX,
     _argument("--batch-size", "log one load per this many files", type=int),
     _argument("--max-batches", "stop after this many batches", type=int),
-    _argument("--inventory", "take the objects from this Parquet inventory instead of listing the bucket"),
+    _INVENTORY,
 )
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load the bucket's new files into the raw table."""
@@ -227,11 +243,34 @@ def _transform(spark: SparkSession, args: Namespace) -> bool:
     return _step_errors(run_transform(Warehouse(spark, args.warehouse), selection, **options))
 
 
-@_command("refresh", _BUCKET, _WAREHOUSE, _PREFIX, *_STAGING_MODE, _LOOKBACK)
+@_command("refresh", _BUCKET, _WAREHOUSE, _PREFIX, *_STAGING_MODE, _LOOKBACK, _INVENTORY)
 def _refresh(spark: SparkSession, args: Namespace) -> bool:
-    """Load, transform and test: from the bucket to the marts."""
-    options = {"now": args.now, "staging_mode": args.mode or "declared", "lookback_days": args.lookback_days}
-    return _step_errors(refresh_warehouse(Warehouse(spark, args.warehouse), args.bucket, args.prefix, **options))
+    """Load, transform and test: from the bucket to the marts, parsing only the new loads unless told otherwise."""
+    warehouse = Warehouse(spark, args.warehouse)
+    options = {"now": args.now, "staging_mode": args.mode or "merge", "lookback_days": args.lookback_days}
+    return _step_errors(refresh_warehouse(warehouse, args.bucket, args.prefix, inventory=args.inventory, **options))
+
+
+@_command(
+    "compact", _WAREHOUSE, _argument("--file-bytes", "the bundle text per file", type=int, default=COMPACT_FILE_BYTES)
+)
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Store the raw table by load day in few large files, and print the folders that this frees."""
+    for folder in Warehouse(spark, args.warehouse).raw.compact(args.file_bytes):
+        print(folder)
+
+
+@_command("reclaimable", _LANDING, _WAREHOUSE, _HOURS, _INVENTORY, _OUTPUT)
+def _reclaimable(spark: SparkSession, args: Namespace) -> None:
+    """List the expired folders, replaced tables and stopped writes that the storage's clean-up may remove."""
+    warehouse, retention = Warehouse(spark, args.warehouse), timedelta(hours=args.hours)
+    _deliver(reclaimable_storage(warehouse, args.landing, args.now, retention, args.inventory), args.output)
+
+
+@_command("document", _WAREHOUSE, _OUTPUT)
+def _document(spark: SparkSession, args: Namespace) -> None:
+    """Store the data dictionary of the tables as they are, and publish them with their comments."""
+    _deliver(document(Warehouse(spark, args.warehouse)), args.output)
 
 
 @_command("publish", _WAREHOUSE)
@@ -244,7 +283,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
     """Add the new loads to the history of patients."""
     warehouse = Warehouse(spark, args.warehouse)
-    snapshot_patients(warehouse.bundles(), warehouse.snapshot("patient_history"), args.lookback_days)
+    snapshot_patients(warehouse.raw.read(), warehouse.snapshot("patient_history"), args.lookback_days)
 
 
 @_command("audit", _WAREHOUSE)
@@ -259,13 +298,14 @@ def _audit(spark: SparkSession, args: Namespace) -> bool:
     return _step_errors(tested)
 
 
-@_command("status", _BUCKET, _WAREHOUSE)
+@_command("status", _BUCKET, _WAREHOUSE, _INVENTORY)
 def _status(spark: SparkSession, args: Namespace) -> None:
     """Show the size and age of the backlog and of each layer."""
     warehouse = Warehouse(spark, args.warehouse)
+    objects = list_bucket(spark, args.bucket, BUNDLE_PREFIX, args.inventory)
 
     def read(name: str) -> DataFrame:
-        return list_bucket(spark, args.bucket, BUNDLE_PREFIX) if name == "bucket_objects" else warehouse.read(name)
+        return objects if name == "bucket_objects" else warehouse.read(name)
 
     _deliver(evaluate(loads.layer_freshness, read, now=args.now))
 
@@ -281,7 +321,7 @@ def _status(spark: SparkSession, args: Namespace) -> None:
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Run a report on the stored tables."""
     options = {"patient_id": args.patient_id, "year": args.year or args.now.year, "as_of": args.now.date()}
-    _deliver(evaluate(REPORTS[args.name], Warehouse(spark, args.warehouse).read, **options), args.output)
+    _deliver(evaluate(REPORTS[args.name], Warehouse(spark, args.warehouse).read, now=args.now, **options), args.output)
 
 
 @_command("sql", _WAREHOUSE, _argument("query", "Spark SQL over the tables by their names"), _OUTPUT)
@@ -311,13 +351,13 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 @_command("deidentify", _WAREHOUSE, _TARGET)
 def _deidentify(spark: SparkSession, args: Namespace) -> None:
     """Store the raw bundles without what identifies their patients directly."""
-    redaction.deidentify(Warehouse(spark, args.warehouse).bundles(), Table(spark, args.target))
+    redaction.deidentify(Warehouse(spark, args.warehouse).raw.read(), Table(spark, args.target))
 
 
 @_command("ndjson", _WAREHOUSE, _TARGET)
 def _ndjson(spark: SparkSession, args: Namespace) -> None:
     """Export the raw bundles with one entry per line."""
-    ndjson.export_lines(Warehouse(spark, args.warehouse).bundles(), args.target)
+    ndjson.export_lines(Warehouse(spark, args.warehouse).raw.read(), args.target)
 
 
 @_command(
@@ -327,14 +367,12 @@ def _ndjson(spark: SparkSession, args: Namespace) -> None:
     *_STREAM,
     _PREFIX,
     _argument("--batch-size", "files per batch", type=int, default=loader.BATCH_SIZE),
+    _INVENTORY,
 )
 def _stream_load(spark: SparkSession, args: Namespace) -> None:
     """Load the bucket's files as a stream."""
     arguments = Warehouse(spark, args.warehouse), args.bucket, args.checkpoint, args.prefix, args.batch_size
-    if args.every:
-        start_loading(*arguments, every=args.every).awaitTermination()
-    else:
-        drain_bucket(*arguments)
+    start_loading(*arguments, args.every, args.inventory).awaitTermination()
 
 
 @_command(

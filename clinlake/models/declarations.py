@@ -29,6 +29,21 @@ def reads(**columns: str) -> Callable[[Model], Model]:
     return declare
 
 
+def rereads(*tables: str) -> Callable[[Model], Model]:
+    """Declare staging tables that a model uses more than once. Straight from bundles, they are then stored first."""
+
+    def declare(model: Model) -> Model:
+        model.tables_reread = tables
+        return model
+
+    return declare
+
+
+def uses_of(model: Model) -> list[str]:
+    """The tables that a model takes, and once more those that it `rereads`."""
+    return [*inputs_of(model), *getattr(model, "tables_reread", ())]
+
+
 def columns_read(model: Model, table: str) -> list[str] | None:
     """What `reads` declared for one input; none means all its columns."""
     return getattr(model, "columns_read", {}).get(table)

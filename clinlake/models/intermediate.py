@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.models import pricing
-from clinlake.models.declarations import reads
+from clinlake.models.declarations import reads, rereads
 from clinlake.operators.columns import project
 from clinlake.operators.joins import lookup, union_all
 
@@ -71,6 +71,7 @@ def careplan_reasons(stg_careplans: DataFrame, stg_conditions: DataFrame) -> Dat
     stg_medications="encounter dispenses",
     stg_immunizations="encounter code",
 )
+@rereads("stg_claims_transactions")
 def int_claims_enriched(
     stg_claims_transactions: DataFrame,
     stg_encounters: DataFrame,
@@ -90,30 +91,31 @@ def int_claims_enriched(
         total_cost="total_cost",
         payer_coverage="payer_coverage",
     )
-
-    def costs(priced: DataFrame, cost_type: str, total: str, covered: Column | str, **more: str) -> DataFrame:
-        return project(
-            priced,
-            cost_type=F.lit(cost_type),
-            resource_id="id",
-            encounter_id="encounter",
-            base_cost="base_cost",
-            total_cost=total,
-            payer_coverage=covered,
-            **more,
-        )
-
-    procedures = pricing.price_by_code(stg_procedures, lines)
-    medications = pricing.price_medications(stg_medications, lines)
-    immunizations = pricing.price_by_code(stg_immunizations, lines, pricing.DEFAULT_VACCINE_COST)
-    return union_all(
-        [
-            encounters,
-            costs(procedures, "procedure", total="base_cost", covered=F.lit(0.0)),
-            costs(medications, "medication", total="total_cost", covered="payer_coverage", dispenses="dispenses"),
-            costs(immunizations, "immunization", total="base_cost", covered="base_cost"),
-        ]
+    medications = project(
+        pricing.price_medications(stg_medications, lines),
+        cost_type=F.lit("medication"),
+        resource_id="id",
+        encounter_id="encounter",
+        base_cost="base_cost",
+        total_cost="total_cost",
+        payer_coverage="payer_coverage",
+        dispenses="dispenses",
+    )
+    coded = union_all(
+        facts.select(F.lit(cost_type).alias("cost_type"), "id", "encounter", "code")
+        for cost_type, facts in (("procedure", stg_procedures), ("immunization", stg_immunizations))
+    )
+    is_vaccine = F.col("cost_type") == "immunization"
+    by_code = project(
+        pricing.price_by_code(coded, lines, F.when(is_vaccine, pricing.DEFAULT_VACCINE_COST).otherwise(0.0)),
+        cost_type="cost_type",
+        resource_id="id",
+        encounter_id="encounter",
+        base_cost="base_cost",
+        total_cost="base_cost",
+        payer_coverage=F.when(is_vaccine, F.col("base_cost")).otherwise(0.0),
     )
+    return union_all([encounters, medications, by_code])
 
 
 def reference_entries(rows: DataFrame, resource_type: str, **links: str) -> DataFrame:

@@ -44,7 +44,7 @@ def dim_patients(stg_patients: DataFrame, fct_encounters: DataFrame, *, as_of: d
         F.sum("total_claim_cost").alias("expenses"), F.sum("payer_coverage").alias("coverage")
     )
     return project(
-        lookup(stg_patients, spending, "id").fillna(0.0, ["expenses", "coverage"]),
+        stg_patients.join(spending, "id", "left").fillna(0.0, ["expenses", "coverage"]),
         patient_id="id",
         first_name="first",
         last_name="last",

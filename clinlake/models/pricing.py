@@ -5,7 +5,7 @@ The lines are always aggregated before they meet the facts, so no join multiplie
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.operators.joins import lookup
@@ -30,10 +30,10 @@ def price_encounters(encounters: DataFrame, lines: DataFrame) -> DataFrame:
     return priced.fillna(0.0, ["total_cost", "payer_coverage"])
 
 
-def price_by_code(facts: DataFrame, lines: DataFrame, default: float = 0.0) -> DataFrame:
+def price_by_code(facts: DataFrame, lines: DataFrame, default: Column | float = 0.0) -> DataFrame:
     """Add `base_cost`: the mean unit price of all lines that bill the fact's code."""
     prices = lines.groupBy(F.col("procedurecode").alias("code")).agg(F.avg("unitamount").alias("base_cost"))
-    return lookup(facts, prices, "code").fillna(default, "base_cost")
+    return lookup(facts, prices, "code").withColumn("base_cost", F.coalesce("base_cost", F.lit(default)))
 
 
 def price_medications(medications: DataFrame, lines: DataFrame) -> DataFrame:

@@ -177,7 +177,8 @@ def flatten(
     """The staging tables by name. For several, the `flat_versions` are stored by kind and each reads its own."""
     versions = flat_versions(raw, flatteners, loaded_after)
     if len(flatteners) > 1:
-        versions = materialize(versions, "versions", partition_by=["resourceType"])
+        # Without the rebalancing, every task of the scan would write a small file for every kind.
+        versions = materialize(versions.hint("rebalance", "resourceType"), "versions", partition_by=["resourceType"])
     return {
         flattener.name: newest_rows(versions, flattener).drop("file_key", "entry_no", "part_no")
         for flattener in flatteners

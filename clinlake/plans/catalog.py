@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from clinlake.models import intermediate, marts
-from clinlake.models.declarations import Model, columns_read, evaluate, inputs_of
+from clinlake.models.declarations import Model, columns_read, evaluate, inputs_of, uses_of
 from clinlake.models.resources import Flattener, flatten
 from clinlake.models.staging import billing, clinical, parties
+from clinlake.operators.parallel import side_by_side
+from clinlake.sources.scratch import materialize
 
 RAW = "fhir_bundles"
 
@@ -91,7 +94,8 @@ def select_tables(selection: Iterable[str], upstream: bool = False) -> list[str]
 def derive(raw: DataFrame, names: Iterable[str], reader: Model | None = None, **options: Any) -> dict[str, DataFrame]:
     """The named tables straight from raw bundles, with no warehouse. `raw` is parsed once.
 
-    If they are only for one `reader`, named staging tables have just the columns that it declares.
+    If they are only for one `reader`, named staging tables have just the columns that it declares. A staging table
+    that is used more than once is stored, so that its newest rows are picked only once.
     """
     names = set(names)
     needed = select_tables(names, upstream=True)
@@ -105,6 +109,9 @@ def derive(raw: DataFrame, names: Iterable[str], reader: Model | None = None, **
 
     flatteners = [narrowed(name) for name in needed if name in STAGING]
     tables = flatten(raw, flatteners) if flatteners else {}
+    uses = Counter(name for model in readers for name in uses_of(model))
+    shared = [name for name in tables if uses[name] > 1]
+    tables.update(zip(shared, side_by_side(raw.sparkSession, lambda name: materialize(tables[name], name), shared)))
     for name in needed:
         if name in MODELS:
             tables[name] = evaluate(MODELS[name], tables.__getitem__, spark=raw.sparkSession, **options)

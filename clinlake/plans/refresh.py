@@ -36,6 +36,7 @@ def refresh_warehouse(
     prefix: str = BUNDLE_PREFIX,
     selection: Iterable[str] = tuple(catalog.LAYERS),
     now: datetime | None = None,
+    inventory: str | None = None,
     **transform_options: Any,
 ) -> list[Outcome]:
     """Load the waiting files, run the transform and its tests, and check that the main tables hold rows.
@@ -43,7 +44,7 @@ def refresh_warehouse(
     Both halves pick up where they stopped, so a restart ends with the same tables.
     """
     now = now or utc_now()
-    load_bucket(warehouse, bucket, prefix, now=now)
+    load_bucket(warehouse, bucket, prefix, now, inventory)
     before_load = now - timedelta(microseconds=1)
     outcomes = run_transform(warehouse, selection, merge_after=before_load, as_of=now.date(), **transform_options)
     raise_on_error(outcomes)

@@ -6,7 +6,7 @@ import json
 import logging
 import time
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,13 +49,18 @@ def run_steps(spark: SparkSession, layer: str, names: Iterable[str], step: Calla
     return side_by_side(spark, attempt, names)
 
 
-def with_row_counts(outcomes: Sequence[Outcome], read: Callable[[str], DataFrame]) -> list[Outcome]:
-    """Fill in how many rows each successful step left stored, counting them all in one job."""
-    names = [outcome.name for outcome in outcomes if outcome.status == "success"]
-    counts = dict.fromkeys(names, 0)
-    if names:
-        labelled = union_all(project(read(name), name=F.lit(name)) for name in names)
+def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The number of rows of each table, all counted in one job."""
+    counts = dict.fromkeys(tables, 0)
+    if tables:
+        labelled = union_all(project(rows, name=F.lit(name)) for name, rows in tables.items())
         counts.update(labelled.groupBy("name").count().collect())
+    return counts
+
+
+def with_row_counts(outcomes: Sequence[Outcome], read: Callable[[str], DataFrame]) -> list[Outcome]:
+    """Fill in how many rows each successful step left stored."""
+    counts = count_rows({outcome.name: read(outcome.name) for outcome in outcomes if outcome.status == "success"})
     return [replace(outcome, rows=counts.get(outcome.name)) for outcome in outcomes]
 
 

@@ -7,8 +7,11 @@ from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 from typing import Literal
 
+from pyspark.sql import functions as F
+
 from clinlake.functions.clock import utc_now
 from clinlake.models.declarations import evaluate, inputs_of
+from clinlake.models.descriptions import key_of
 from clinlake.plans import catalog
 from clinlake.plans.incremental import refresh_staging, watermarks
 from clinlake.plans.steps import Outcome, record_outcomes, run_steps, with_row_counts
@@ -27,6 +30,7 @@ def run_transform(
     staging_mode: StagingMode = "declared",
     lookback_days: float = 0,
     merge_after: datetime | None = None,
+    loaded_before: datetime | None = None,
     as_of: date | None = None,
     test: bool = True,
 ) -> list[Outcome]:
@@ -38,7 +42,8 @@ def run_transform(
     By default the staging tables declared incremental are merged into and the others are replaced, for which all
     bundles are parsed. `staging_mode="replace"` is a full refresh. `"merge"` merges into all of them and reads
     only new loads; that gives the same tables as long as the raw table is only appended to. A merge takes the loads
-    after the table's watermark less `lookback_days`, and in any case those after `merge_after`.
+    after the table's watermark less `lookback_days`, and in any case those after `merge_after`. With `loaded_before`
+    the tables are built as they stood at that time.
     """
     names = catalog.select_tables(selection)
     outcomes: list[Outcome] = []
@@ -51,7 +56,7 @@ def run_transform(
         if failed() or not selected:
             outcomes += [Outcome(layer, name, "skipped") for name in selected]
         elif members is catalog.STAGING:
-            outcomes += _build_staging(warehouse, selected, staging_mode, lookback_days, merge_after)
+            outcomes += _build_staging(warehouse, selected, staging_mode, lookback_days, merge_after, loaded_before)
         else:
             outcomes += _build_models(warehouse, layer, selected, as_of or utc_now().date())
     outcomes = with_row_counts(outcomes, warehouse.read)
@@ -63,14 +68,22 @@ def run_transform(
 
 
 def _build_staging(
-    warehouse: Warehouse, names: Sequence[str], mode: StagingMode, lookback_days: float, merge_after: datetime | None
+    warehouse: Warehouse,
+    names: Sequence[str],
+    mode: StagingMode,
+    lookback_days: float,
+    merge_after: datetime | None,
+    loaded_before: datetime | None,
 ) -> list[Outcome]:
     declared = [name for name in names if catalog.STAGING[name].incremental]
     merged = {"declared": declared, "replace": [], "merge": names}[mode]
     try:
         since = watermarks({name: warehouse.table(name) for name in merged}, lookback_days=lookback_days)
         since = {name: min(time, merge_after or time) for name, time in since.items()}
-        return refresh_staging(warehouse, warehouse.bundles(), names, since)
+        raw = warehouse.raw.read_after(min(since.values())) if len(since) == len(names) else warehouse.raw.read()
+        if loaded_before:
+            raw = raw.where(F.col("loaded_at") < loaded_before)
+        return refresh_staging(warehouse, raw, names, since)
     except Exception as error:
         log.exception("reading the raw table failed")
         return [Outcome("staging", name, "error", message=str(error)) for name in names]
@@ -81,8 +94,11 @@ def _build_models(warehouse: Warehouse, layer: str, names: Sequence[str], as_of:
 
     def build(name: str) -> None:
         rows = evaluate(catalog.MODELS[name], warehouse.read, spark=warehouse.spark, as_of=as_of)
-        # In patient order, a report on one patient can skip nearly all pages of a fact table.
-        warehouse.table(name).replace(rows.sortWithinPartitions("patient_id") if name.startswith("fct_") else rows)
+        if name.startswith("fct_"):
+            # A report on one patient then skips nearly all files, and a patient with very many rows spans several.
+            order = "patient_id", *key_of(name)
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        warehouse.table(name).replace(rows)
 
     waiting = [name for name in names if set(inputs_of(catalog.MODELS[name])) & set(names)]
     outcomes = run_steps(warehouse.spark, layer, [name for name in names if name not in waiting], build)

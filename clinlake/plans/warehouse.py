@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
+from clinlake.models.descriptions import TABLES, describe_column, with_comments
 from clinlake.models.staging.placeholders import with_placeholders
 from clinlake.plans import catalog
 from clinlake.session import prepare
 from clinlake.sources import inputs
 from clinlake.sources.hadoop import Folder
-from clinlake.sources.tables import KeyedTable, Table
+from clinlake.sources.tables import KeyedTable, RawTable, Table
 
 _QUARANTINE = "file_key string, file_text string, loaded_at timestamp, s3_last_modified timestamp, load_id bigint"
 
+# Replacing a view is a drop and a create, so two threads must not do it at once.
+_PUBLISHING = threading.Lock()
+
+
+def _comment(description: str | None) -> str:
+    return "" if description is None else " COMMENT '{}'".format(description.replace("'", r"\'"))
+
 
 class Warehouse:
     """The tables under `root`. Each is created by its first write."""
@@ -20,15 +30,19 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = prepare(spark)
         self.root = root
-        self.raw = Table(spark, f"{root}/raw/{catalog.RAW}", f"{inputs.RAW_BUNDLES}, load_id bigint")
+        self.raw = RawTable(spark, f"{root}/raw/{catalog.RAW}", f"{inputs.RAW_BUNDLES}, load_id bigint")
         self.load_log = Table(spark, f"{root}/raw/load_watermark", inputs.LOAD_LOG)
         self.quarantine = Table(spark, f"{root}/raw/quarantine", _QUARANTINE)
         self.run_results = Table(spark, f"{root}/logs/run_results", inputs.RUN_RESULTS)
+        self.dictionary = Table(spark, f"{root}/docs/data_dictionary")
+        self.reclaimable = Table(spark, f"{root}/logs/reclaimable_storage")
         self._tables = {
             catalog.RAW: self.raw,
             "load_watermark": self.load_log,
             "quarantine": self.quarantine,
             "run_results": self.run_results,
+            "data_dictionary": self.dictionary,
+            "reclaimable_storage": self.reclaimable,
         }
 
     def adopt(self, raw: str, load_log: str) -> None:
@@ -47,10 +61,6 @@ class Warehouse:
         """The rows of a table as of now."""
         return self.table(name).read()
 
-    def bundles(self) -> DataFrame:
-        """The raw table, for parsing."""
-        return inputs.spread_if_small(self.raw.read())
-
     def test_results(self, name: str) -> Table:
         """Where a check keeps the rows that failed its last run."""
         return Table(self.spark, f"{self.root}/test_results/{name}")
@@ -67,17 +77,21 @@ class Warehouse:
         """Make every stored table a temporary view for `spark.sql`, and return the names."""
         stored = [name for name in dict.fromkeys([*self._tables, *catalog.LAYER_OF]) if self.table(name).exists()]
         for name in stored:
-            with_placeholders(name, self.read(name)).createOrReplaceTempView(name)
+            with_placeholders(name, with_comments(name, self.read(name))).createOrReplaceTempView(name)
         return stored
 
     def publish(self) -> None:
         """Point views such as `marts.dim_patients` in the session's catalog at the tables as they are now.
 
-        With a metastore, other tools can then read the intermediate and mart layers. Call it after each transform.
+        The views and their columns carry their descriptions as comments. With a metastore, other tools can then read
+        the intermediate and mart layers. Call it after each transform.
         """
         for name in catalog.MODELS:
             layer = catalog.LAYER_OF[name]
             for folder in self.table(name).folders():
                 home, files = (Folder(self.spark, path).uri() for path in (f"{self.root}/_catalog/{layer}", folder))
-                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION :home", {"home": home})
-                self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT * FROM parquet.`{files}`")
+                columns = (f"`{column}`{_comment(describe_column(name, column))}" for column in self.read(name).columns)
+                view = f"{layer}.{name} ({', '.join(columns)}){_comment(TABLES[name])}"
+                with _PUBLISHING:
+                    self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION :home", {"home": home})
+                    self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{files}`")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from clinlake.models.declarations import reads
 from clinlake.operators.columns import project
-from clinlake.operators.joins import lookup
 from clinlake.plans.steps import Outcome, run_steps, with_row_counts
 from clinlake.plans.warehouse import Warehouse
 
@@ -91,7 +90,7 @@ def unbalanced_claims(stg_claims: DataFrame, stg_claims_transactions: DataFrame)
         F.count("*").alias("line_count"), F.sum("amount").alias("line_total"), F.sum("payments").alias("line_payment")
     )
     compared = project(
-        lookup(stg_claims, sums, "id").fillna(0, ["line_count", "line_total", "line_payment"]),
+        stg_claims.join(sums, "id", "left").fillna(0, ["line_count", "line_total", "line_payment"]),
         claim_id="id",
         patient_id="patientid",
         line_count="line_count",

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinlake.functions.documents import number, parse_fields, record, text
+from clinlake.functions.clock import elapsed_seconds
+from clinlake.functions.documents import is_string, number, parse_fields, record, text
 from clinlake.operators.columns import project, with_column_once
+from clinlake.operators.joins import lookup, union_all
+
+# A file is expected in the marts within a quarter of an hour of its upload.
+EXPECTED_LATENCY_SECONDS = 900
 
 _RESULTS = "results: array<struct<unique_id: variant, status: variant, execution_time: variant, message: variant>>"
 
@@ -16,7 +23,8 @@ def _attempts(run_results: DataFrame) -> DataFrame:
 
     def typed(result: Column) -> Column:
         texts = {field: text(result[field]) for field in ("unique_id", "status", "message")}
-        return record(texts | {"seconds": number(result["execution_time"])})
+        time = result["execution_time"]
+        return record(texts | {"seconds": F.when(~is_string(time), number(time))})
 
     documents = with_column_once(
         run_results.dropDuplicates(["invocation_id"]), "document", parse_fields("file_text", _RESULTS)["body"]
@@ -78,3 +86,45 @@ def model_statistics(run_results: DataFrame) -> DataFrame:
         F.max(seconds).alias("max_seconds"),
         F.max(F.when(is_failure, F.col("finished_at"))).alias("last_failed_at"),
     )
+
+
+def _first_covering_builds(load_times: DataFrame, builds: DataFrame) -> DataFrame:
+    """For each `loaded_at`, the least `build` among those whose `reach` is no earlier.
+
+    Loads and builds are put on one timeline, which is searched hour by hour; the calendar bounds the hours.
+    """
+    events = union_all([project(builds, at="reach", build="build"), project(load_times, at="loaded_at")])
+    timeline = events.groupBy("at").agg(F.min("build").alias("build"))
+    timeline = timeline.withColumn("hour", F.floor(F.unix_seconds("at") / 3600))
+    later_hours = Window.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    hours = timeline.groupBy("hour").agg(F.min(F.min("build")).over(later_hours).alias("later"))
+    within_hour = F.min("build").over(Window.partitionBy("hour").orderBy(F.desc("at")))
+    return project(timeline.join(hours, "hour"), loaded_at="at", build=F.least(within_hour, "later"))
+
+
+def marts_latency(
+    fhir_bundles: DataFrame, load_watermark: DataFrame, run_results: DataFrame, *, now: datetime
+) -> DataFrame:
+    """For each loaded file: the first wholly successful build of the marts that covers it, and the time since upload.
+
+    A build covers what was loaded by the time that its load was logged and that it finished; one whose load was never
+    logged is ignored. A file that none covers is late if it has waited too long by `now`.
+    """
+    succeeded = (F.size("results") > 0) & F.forall("results", lambda result: result["status"].eqNullSafe("success"))
+    good = _attempts(run_results.where(F.col("layer") == "marts")).where(succeeded)
+    builds = project(
+        lookup(good, load_watermark, "load_id", "inner"),
+        reach=F.least("load_timestamp", "finished_at"),
+        build=F.struct("finished_at", "invocation_id"),
+    )
+    files = fhir_bundles.select("file_key", "loaded_at", "s3_last_modified").distinct()
+    waited = elapsed_seconds("s3_last_modified", F.coalesce("build.finished_at", F.lit(now)))
+    return project(
+        lookup(files, _first_covering_builds(fhir_bundles, builds), "loaded_at"),
+        file_key="file_key",
+        loaded_at="loaded_at",
+        invocation_id="build.invocation_id",
+        available_at="build.finished_at",
+        latency_seconds=F.when(F.isnotnull("build"), waited),
+        is_late=waited > EXPECTED_LATENCY_SECONDS,
+    )

@@ -90,3 +90,8 @@ def transform_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_run_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run times per model, and pass and fail rates per test, over all past transform runs."""
     return Dataset(spark, data_dir).report(runs.model_statistics)
+
+
+def upload_to_marts_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each loaded file took from its upload to a successful build of the marts, and if that was too long."""
+    return Dataset(spark, data_dir).report(runs.marts_latency)

@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 from clinlake.operators.columns import project
 from clinlake.operators.joins import union_all
 from clinlake.plans import catalog, incremental
+from clinlake.plans.dictionary import document
 from clinlake.plans.refresh import refresh_warehouse
 from clinlake.plans.snapshots import snapshot_patients
 from clinlake.plans.steps import raise_on_error
+from clinlake.plans.storage import reclaimable_storage
 from clinlake.plans.transform import run_transform
+from clinlake.plans.warehouse import Warehouse
 from clinlake.queries.dataset import NOW, Dataset
 from clinlake.sources.literals import literal_rows
-from clinlake.sources.tables import KeyedTable
+from clinlake.sources.tables import COMPACT_FILE_BYTES, KeyedTable
 
 # When the refreshes before the present one are taken to have run.
 EARLIER_REFRESHES = (datetime(2026, 12, 12, tzinfo=timezone.utc), datetime(2026, 12, 22, tzinfo=timezone.utc))
+EARLIER_COMPACTION = datetime(2026, 12, 22, 12, tzinfo=timezone.utc)
 
 
 def transform_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -75,7 +79,7 @@ def refresh_staging_incrementally(
     A refresh sees the bundles loaded before its time; the last one sees all.
     """
     warehouse = Dataset(spark, data_dir).warehouse(output)
-    raw = warehouse.bundles()
+    raw = warehouse.raw.read()
     names = [name for name, table in catalog.STAGING.items() if table.incremental and name in catalog.CORE_TABLES]
     tables = {name: warehouse.table(name) for name in names}
 
@@ -104,4 +108,46 @@ def merge_prior_conditions(spark: SparkSession, data_dir: str, output: str | Non
 def snapshot_patient_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a type 2 history of patients, with a validity interval for each loaded state."""
     warehouse = Dataset(spark, data_dir).warehouse(output)
-    return snapshot_patients(warehouse.bundles(), warehouse.snapshot("patient_history"))
+    return snapshot_patients(warehouse.raw.read(), warehouse.snapshot("patient_history"))
+
+
+def compact_raw_table(
+    spark: SparkSession, data_dir: str, output: str | None = None, file_bytes: int = COMPACT_FILE_BYTES
+) -> DataFrame:
+    """Fill a new raw table in two steps, compact it by load day after each, and list each file as it is then stored."""
+    data = Dataset(spark, data_dir)
+    raw, bundles = Warehouse(spark, data.output(output)).raw, data.read("fhir_bundles")
+    earlier = F.col("loaded_at") < EARLIER_COMPACTION
+    for step in (earlier, ~earlier):
+        if raw.read().where(step).isEmpty():
+            raw.append(bundles.where(step))
+        raw.compact(file_bytes)
+    stored = project(
+        raw.read() if raw.folders() else bundles,
+        file_key="file_key",
+        loaded_at="loaded_at",
+        load_date=F.regexp_extract("_metadata.file_path", r"load_date=([^/]+)/[^/]+$", 1).try_cast("date"),
+        s3_last_modified="s3_last_modified",
+        size_bytes=F.octet_length("bundle_data").cast("bigint"),
+        content_md5=F.md5("bundle_data"),
+    )
+    counted = stored.groupBy(*stored.columns).agg(F.count("*").alias("copies"))
+    return counted.select(*stored.columns[:4], "copies", *stored.columns[4:])
+
+
+def document_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Build the warehouse, publish it with comments, and store its data dictionary: one row per table and column."""
+    warehouse = Dataset(spark, data_dir).warehouse(output)
+    raise_on_error(run_transform(warehouse, catalog.CORE_TABLES, as_of=NOW.date(), test=False))
+    return document(warehouse, catalog.CORE_TABLES)
+
+
+def list_reclaimable_storage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """After two full builds of a warehouse, list the expired landing folders and the first build's tables."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.warehouse(output)
+    for time in (EARLIER_REFRESHES[0], None):
+        options = {"staging_mode": "replace", "loaded_before": time, "as_of": NOW.date()}
+        raise_on_error(run_transform(warehouse, catalog.CORE_TABLES, **options))
+    listed = reclaimable_storage(warehouse, data.location("landing_files"), NOW)
+    return listed.where(F.col("reason").isin("expired", "superseded"))

@@ -51,6 +51,10 @@ def test_every_report_finds_its_tables(spark, run):
         (["load {}/bucket {}/warehouse"], "skipped"),
         (["load {}/bucket {}/second --batch-size 5"], "backlog_after"),
         (["audit {}/warehouse"], "orphan_values"),
+        (["report {}/warehouse marts_latency"], "latency_seconds"),
+        (["document {}/warehouse"], "table_description"),
+        (["compact {}/warehouse"], "-added"),
+        (["reclaimable {}/landing {}/warehouse --hours 6 --inventory manifest"], "p_Ann_Lee"),
     ],
 )
 def test_commands_that_print(run, capsys, arguments, shown):
@@ -78,8 +82,6 @@ def test_commands_that_store_a_table(spark, run, line, table):
 @pytest.mark.parametrize(
     ("line", "target", "files"),
     [
-        ("expire {}/landing {}/kept", "kept", 2),
-        ("expire {}/landing {}/expired --hours 6", "expired", 0),
         ("validate {}/landing {}/accepted {}/quarantine", "accepted", 1),
         ("keep {}/landing {}/visits --kind Encounter", "visits", 1),
     ],
@@ -89,6 +91,12 @@ def test_commands_that_copy_files(run, line, target, files):
     assert len(read_tree(run.root / target)) == files
 
 
+def test_expired_folders_are_no_longer_uploaded(run):
+    for line in ("land {}/exports {}/brief", "expire {}/brief --hours 6", "upload {}/brief {}/nothing"):
+        assert run(line) == 0
+    assert read_tree(run.root / "nothing") == {}
+
+
 def test_a_model_is_trained_and_applied(spark, run):
     assert run("train {}/warehouse cost --test-days 30") == 0
     assert run("score {}/warehouse cost --output {}/scores") == 0

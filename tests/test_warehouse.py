@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from clinlake.plans import catalog
+from clinlake.plans.dictionary import document
 from clinlake.plans.refresh import refresh_warehouse
 from clinlake.plans.snapshots import snapshot_patients
+from clinlake.plans.steps import count_rows
+from clinlake.plans.storage import reclaimable_storage
 from clinlake.plans.transform import run_transform
 from clinlake.plans.warehouse import Warehouse
 from clinlake.quality import runs
@@ -127,3 +132,100 @@ def test_snapshots_in_steps_equal_one_snapshot(spark, sample, warehouse):
     snapshot_patients(bundles.where(~loaded_at.between(december(15), december(20))), history)
     snapshot_patients(bundles, history, lookback_days=18)
     assert_same_rows(snapshot_patients(bundles, history), expected("snapshot_patient_history", sample))
+
+
+def test_claim_lines_are_picked_once_however_often_they_are_priced(spark, tiny_sample):
+    costs = Dataset(spark, tiny_sample).tables(["int_claims_enriched"])["int_claims_enriched"]
+    assert "part_no" not in costs._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_scratch_files_follow_bytes_and_facts_are_clustered_by_patient(spark, sample, warehouse, settings):
+    bundles = Dataset(spark, sample).read("fhir_bundles").repartition(8)
+    assert len(catalog.derive(bundles, ["stg_devices", "stg_supplies"])["stg_devices"].inputFiles()) == 2
+
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    warehouse.raw.append(bundles)
+    run_transform(warehouse, ["stg_observations", "fct_observations"], test=False)
+    files = warehouse.read("fct_observations").groupBy("_metadata.file_path")
+    spans = sorted(row[1:] for row in files.agg(F.min("patient_id"), F.max("patient_id")).collect())
+    assert len(spans) > 4 and all(one[1] <= other[0] for one, other in zip(spans, spans[1:]))
+
+
+def test_compaction_rewrites_only_the_days_that_got_rows(spark, warehouse):
+    def days():
+        return {folder.rpartition("=")[2]: Path(folder) for folder in warehouse.raw.folders()}
+
+    loads = [load(1.1), load(1.1), load(1.99), ("null", None, december(2)), *[load(3, key="hot")] * 40]
+    for part in (loads[:1], loads[1:3], loads[3:]):
+        warehouse.raw.append(raw(spark, *part))
+    pieces = warehouse.raw.folders()
+    assert warehouse.raw.compact(file_bytes=1000) == warehouse.raw.superseded_folders() == pieces
+    before = days()
+    assert [len(list(folder.glob("*.parquet"))) for folder in before.values()] == [1, 1, 3]
+    assert warehouse.raw.compact() == [] and days() == before
+
+    warehouse.raw.append(raw(spark, load(2.5)))
+    assert str(before["2026-12-02"]) in warehouse.raw.compact()
+    assert [day for day in before if days()[day] != before[day]] == ["2026-12-02"]
+    assert_same_rows(warehouse.raw.read().drop("load_id"), raw(spark, *loads, load(2.5)))
+    recent = warehouse.raw.read_after(december(2.2))
+    assert recent.count() == 41 and not any("2026-12-01" in file for file in recent.inputFiles())
+
+
+@pytest.mark.parametrize("stops", [False, True])
+def test_a_compaction_loses_no_load_made_meanwhile(spark, warehouse, monkeypatch, stops):
+    warehouse.raw.append(raw(spark, load(1)))
+    commit = warehouse.raw._commits.write_text
+
+    def overtaken(name, text):
+        Warehouse(spark, warehouse.root).raw.append(raw(spark, load(1.5)))
+        if not stops:
+            commit(name, text)
+
+    monkeypatch.setattr(warehouse.raw._commits, "write_text", overtaken)
+    warehouse.raw.compact()
+    assert_same_rows(warehouse.raw.read().drop("load_id"), raw(spark, load(1), load(1.5)))
+
+
+@pytest.fixture(scope="module")
+def rebuilt(spark, tiny_sample, tmp_path_factory):
+    """A warehouse that was built twice, and what can be freed after that."""
+    root = str(tmp_path_factory.mktemp("rebuilt"))
+    return Warehouse(spark, root), jobs.list_reclaimable_storage(spark, tiny_sample, root).collect()
+
+
+def test_the_dictionary_describes_what_is_stored(spark, tiny_sample, rebuilt):
+    warehouse, _ = rebuilt
+    entries = document(warehouse).collect()
+    sizes = by_key(expected("transform_warehouse", tiny_sample), "table_name")
+    assert {(row.table_name, row.row_count) for row in entries} == {(name, row["row_count"]) for name, row in sizes.items()}
+    assert {row.table_name for row in entries if row.is_key} == set(sizes)
+    assert all(row.table_description and (row.column_description or row.layer != "marts") for row in entries)
+    assert sum(row.tested_unique + row.tested_not_null for row in entries) == 14
+
+    comments = {row.column_name: row.column_description for row in entries if row.table_name == "dim_patients"}
+    assert {column.name: column.description for column in spark.catalog.listColumns("marts.dim_patients")} == comments
+    assert spark.catalog.getTable("marts.dim_patients").description.startswith("One row per patient")
+
+
+def test_freeing_all_that_is_listed_changes_no_table(spark, tiny_sample, rebuilt):
+    warehouse, listed = rebuilt
+    plan = by_key(expected("expire_landing_folders", tiny_sample), "folder")
+    assert {row.name for row in listed if row.reason == "expired"} == {name for name in plan if plan[name]["expired"]}
+    copies = {row.name: row for row in listed if row.reason == "superseded"}
+    early = Dataset(spark, tiny_sample).read("fhir_bundles").where(F.col("loaded_at") < december(12))
+    assert set(copies) == set(catalog.CORE_TABLES) and copies["dim_date"].size_bytes > 0
+    assert copies["fct_encounters"].item_count == catalog.derive(early, ["stg_encounters"])["stg_encounters"].count()
+
+    stopped, going_on = (Path(warehouse.raw.location, f"00000000{number}-0123abcd-added") for number in (8, 9))
+    samples.write_tree(stopped, {"_temporary/part": "half"}, december(-900))
+    samples.write_tree(going_on, {"_temporary/part": "half"})
+    sizes = count_rows({name: warehouse.read(name) for name in catalog.CORE_TABLES})
+    everything = reclaimable_storage(warehouse, f"{warehouse.root}-landing").collect()
+    assert [row[2:] for row in everything if row.reason == "abandoned"] == [(1, 4, str(stopped))]
+    for row in everything:
+        shutil.rmtree(row.location)
+    assert count_rows({name: warehouse.read(name) for name in catalog.CORE_TABLES}) == sizes
+    assert [row.name for row in reclaimable_storage(warehouse, f"{warehouse.root}-landing").collect()] == [
+        "reclaimable_storage"
+    ]
