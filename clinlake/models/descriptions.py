@@ -196,5 +196,5 @@ def describe_column(table: str, column: str) -> str | None:
 
 def with_comments(table: str, rows: DataFrame) -> DataFrame:
     """A table's rows with the descriptions as column comments."""
-    comments = ((name, describe_column(table, name)) for name in rows.columns)
-    return rows.select(*(F.col(name).alias(name, metadata={"comment": text} if text else {}) for name, text in comments))
+    comments = {name: {"comment": text} for name in rows.columns if (text := describe_column(table, name))}
+    return rows.select(*(F.col(name).alias(name, metadata=comments.get(name)) for name in rows.columns))

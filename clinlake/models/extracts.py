@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.functions import clock, fhir
-from clinlake.functions.documents import flag, is_object, items, record, text
+from clinlake.functions.documents import flag, get, is_object, items, record, text
 from clinlake.models.intermediate import reference_entries
 from clinlake.models.resources import Columns, current_resources, flatten, flattens
 from clinlake.models.staging import parties
@@ -83,7 +83,7 @@ def observation_values(fhir_bundles: DataFrame) -> DataFrame:
 def periods(fhir_bundles: DataFrame) -> DataFrame:
     """Start and end of every resource with a period, and whether it is unreadable, open, reversed or closed."""
     period = _element_by_kind(PERIOD_ELEMENTS)
-    columns = {"has_period": is_object(period), "start": text(period, "start"), "end": text(period, "end")}
+    columns = {"has_period": is_object(period), **{bound: get(period, bound, "string") for bound in ("start", "end")}}
     written = current_resources(fhir_bundles, PERIOD_ELEMENTS, PERIOD_ELEMENTS.values(), columns).where("has_period")
     parsed = written.withColumns({"period_start": clock.parse_time("start"), "period_end": clock.parse_time("end")})
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clinlake.functions import fhir
-from clinlake.functions.documents import ColumnOrName, is_present, items, number, text, whole
+from clinlake.functions.documents import ColumnOrName, items, number, text, whole
 from clinlake.functions.keys import staging_key
 from clinlake.models.resources import Columns, Derived, flattens
 
@@ -46,7 +46,7 @@ def stg_claims() -> Columns:
 
 
 def _claim_items() -> Column:
-    return F.when(is_present("id"), items("item"))
+    return F.when(F.isnotnull(text("id")), items("item"))
 
 
 @flattens("ExplanationOfBenefit", "patient provider facility created item", each=_claim_items)

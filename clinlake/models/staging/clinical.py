@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clinlake.functions import clock, fhir
-from clinlake.functions.documents import is_present, items, record, text, whole
+from clinlake.functions.documents import items, record, text, whole
 from clinlake.functions.keys import staging_key
 from clinlake.models.resources import Columns, Derived, flattens
 
@@ -197,7 +197,7 @@ def _images() -> Column:
     def of_series(series: Column) -> Column:
         return F.transform(items(series, "instance"), lambda instance: record({"series": series, "instance": instance}))
 
-    return F.when(is_present("id"), F.flatten(F.transform(items("series"), of_series)))
+    return F.when(F.isnotnull(text("id")), F.flatten(F.transform(items("series"), of_series)))
 
 
 @flattens("ImagingStudy", "started subject encounter series", each=_images)

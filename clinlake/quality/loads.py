@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clinlake.functions.clock import elapsed_seconds, utc_date
 from clinlake.functions.documents import parse_fields, record, text
 from clinlake.ingest.loader import loadable, waiting
-from clinlake.models.resources import distinct_loads, entry_fields, resource_versions
+from clinlake.models.resources import distinct_loads, resource_versions
 from clinlake.operators.joins import union_all
 
 # The staging table and the mart that have one row per resource of a kind.
@@ -25,8 +25,9 @@ TABLES_BY_KIND = {
 
 def resource_inventory(fhir_bundles: DataFrame) -> DataFrame:
     """For every kind of resource, read by a model or not: its volume, missing ids, and how often ids come again."""
-    resources = F.array_compact(parse_fields("bundle_data", entry_fields())["body"]["entry"]["resource"])
-    identities = F.transform(resources, lambda found: record({"kind": found["resourceType"], "id": text(found["id"])}))
+    fields = "entry: array<struct<resource: struct<resourceType: variant, id: variant>>>"
+    resources = F.array_compact(parse_fields("bundle_data", fields)["body"]["entry"]["resource"])
+    identities = F.transform(resources, lambda one: record({"kind": text(one["resourceType"]), "id": text(one["id"])}))
     files = distinct_loads(fhir_bundles.select("file_key", "loaded_at", F.sort_array(identities).alias("found")))
 
     # A file's resources are sorted by kind, so marking the first of each kind counts files without a second shuffle.

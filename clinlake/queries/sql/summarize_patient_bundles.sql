@@ -10,7 +10,7 @@ SELECT
         (p ->> '$.name[0]') IS NULL,
         'unknown',
         trim(concat(
-            array_to_string([coalesce(g ->> '$', '') FOR g IN elements(p -> '$.name[0].given')], ' '), ' ',
+            array_to_string([coalesce(as_text(g), '') FOR g IN elements(p -> '$.name[0].given')], ' '), ' ',
             as_text(p -> '$.name[0].family')
         ), ' ')
     ) AS patient_name,
