@@ -82,8 +82,8 @@ def _check_member(name: Column, value: Column, definition: Column, patterns: Map
         return _check_value(place, item, definition, patterns)
 
     def check(listed: Column) -> Column:
-        limit = definition["max_items"]
-        excess = F.when(F.array_size(listed) > limit, finding("cardinality", F.concat(F.lit("more items than "), limit)))
+        too_long = F.array_size(listed) > definition["max_items"]
+        excess = F.when(too_long, finding("cardinality", F.format_string("over %d items", definition["max_items"])))
         checked = F.flatten(F.transform(F.coalesce(listed, F.array(value)), check_item))
         return (
             F.when(~is_list & listed.isNotNull(), finding("cardinality", "expected one value, found an array"))

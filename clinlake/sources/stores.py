@@ -71,7 +71,12 @@ class Store:
         return files.join(stored, superseded, "left_anti")
 
     def write(
-        self, rows: DataFrame, key: Column, text: Column, keep: Iterable[Column | str], modified_at: Column | None = None
+        self,
+        rows: DataFrame,
+        key: Column,
+        text: Column,
+        keep: Iterable[Column | str],
+        modified_at: Column | None = None,
     ) -> DataFrame:
         """`write_files` into the tree, and record those that were written in the manifest."""
         source_time = F.lit(None).cast("timestamp") if modified_at is None else modified_at

@@ -66,7 +66,8 @@ class _RowsByMonth:
 
     def on(self, days: Collection[date]) -> DataFrame:
         """The rows of these days, from the files of their months alone."""
-        return self._rows.read().where(_is_among("month", {day.replace(day=1) for day in days}) & _is_among("day", days))
+        months = {day.replace(day=1) for day in days}
+        return self._rows.read().where(_is_among("month", months) & _is_among("day", days))
 
 
 def _is_among(column: str, days: Collection[date]) -> Column:

@@ -39,6 +39,9 @@ def start_loading(
     def load_arrivals(objects: DataFrame) -> None:
         load_objects(latest(objects, ["object_key"], ["last_modified"]))
 
+    def load_listing(_tick: DataFrame) -> None:
+        load_objects(list_bucket(spark, bucket, prefix, inventory))
+
     if is_packed(bucket):
         return streams.start(streams.parquet_stream(spark, bucket, BUCKET_OBJECTS), load_arrivals, checkpoint, every)
     if inventory == MANIFEST:
@@ -46,4 +49,4 @@ def start_loading(
         recorded = store.referenced(streams.table_stream(spark, store.manifest.location, MANIFEST_ROWS))
         return streams.start(as_objects(recorded), load_arrivals, checkpoint, every)
     ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    return streams.start(ticks, lambda _: load_objects(list_bucket(spark, bucket, prefix, inventory)), checkpoint, every)
+    return streams.start(ticks, load_listing, checkpoint, every)

@@ -15,7 +15,8 @@ from tests.samples import claim, concept, december, load, ref, resource, visit
 
 
 def clinician(npi, family):
-    return resource("Practitioner", family, identifier=[{"system": "x/us-npi", "value": npi}], name=[{"family": family}])
+    identifiers = [{"system": "x/us-npi", "value": npi}]
+    return resource("Practitioner", family, identifier=identifiers, name=[{"family": family}])
 
 
 def attended(encounter, facility, clinician_reference):
@@ -37,6 +38,8 @@ def prescription(name, drug, **dispensing):
     return resource("MedicationRequest", name, medicationCodeableConcept={"text": drug}, dispenseRequest=dispensing)
 
 
+ADDRESS = {"state": "MA", "postalCode": "01"}
+SINCE_2020 = {"start": "2020-05-01"}
 SOCIAL_SECURITY = [{"type": concept("SS"), "value": number} for number in ("1", "9")]
 REACTIONS = [{"manifestation": [concept("r1", None, "no fallback")], "severity": "mild"}, {"severity": "severe"}, {}]
 RESOURCES = (
@@ -45,7 +48,7 @@ RESOURCES = (
     resource("Patient", "c", birthDate="1997-02-30", extension=[{"url": "any", "valueAddress": {"city": "Ulm"}}]),
     resource("Patient", "dead", deceasedDateTime="2020-01-01"),
     resource("Patient", {"x": 1}),
-    resource("Organization", "o1", name="North", address=[{"state": "MA", "postalCode": "01"}], telecom=[{"value": 1e20}]),
+    resource("Organization", "o1", name="North", address=[ADDRESS], telecom=[{"value": 1e20}]),
     resource("Organization", "o2", name="North"),
     resource("Organization", "unused"),
     clinician("1", "Busy"),
@@ -76,7 +79,7 @@ RESOURCES = (
     resource("SupplyDelivery", "half", suppliedItem={"quantity": {"value": 2.5}}, destination=ref("v1")),
     resource("SupplyDelivery", "zero", suppliedItem={"quantity": {"value": "0"}}),
     resource("SupplyDelivery", "none", occurrenceDateTime="2026-01-01T23:00:00-08:00"),
-    resource("Coverage", "child", relationship=concept("child"), payor=[ref("x"), ref("y")], period={"start": "2020-05-01"}),
+    resource("Coverage", "child", relationship=concept("child"), payor=[ref("x"), ref("y")], period=SINCE_2020),
     resource("Coverage", "cased", relationship=concept("Spouse")),
 )
 RESULTS = [
@@ -150,7 +153,10 @@ CASES = {
         "position patient_id age lifetime_healthcare_expenses",
         [(1, "a", 37, 30.0), (2, "b", 30, 30.0), (3, "c", None, 0.0)],
     ),
-    reports.encounter_volume_by_class: ("*", [("Hospital Admission", 2, 1, 15.0, 30.0), ("Emergency", 1, 1, 30.0, 30.0)]),
+    reports.encounter_volume_by_class: (
+        "*",
+        [("Hospital Admission", 2, 1, 15.0, 30.0), ("Emergency", 1, 1, 30.0, 30.0)],
+    ),
     reports.provider_performance: ("*", [(1, "Busy", "General Practice", "North", 2, 1, 30.0)]),
     reports.top_medications_by_cost: ("*", [(1, "Zinc", 2, 20.0, 40.0), (2, None, 2, 20.0, 40.0)]),
     reports.payer_cost_trend: (

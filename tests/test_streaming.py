@@ -192,7 +192,8 @@ def test_a_packed_bucket_is_cut_into_loads_by_objects(spark, sample, tmp_path):
 def test_a_polling_stream_follows_the_manifest(spark, tmp_path):
     bucket, warehouse = Store(spark, str(tmp_path / "bucket")), Warehouse(spark, str(tmp_path / "warehouse"))
     uploads = [("raw/patients/_p/a.json", ""), ("raw/patients/_p/a.json", "{}")]
-    query = loader.start_loading(warehouse, bucket.root, str(tmp_path / "progress"), every="1 second", inventory=MANIFEST)
+    progress = str(tmp_path / "progress")
+    query = loader.start_loading(warehouse, bucket.root, progress, every="1 second", inventory=MANIFEST)
     try:
         for upload in uploads:
             bucket.write(samples.frame(spark, "key string, text string", [upload]), F.col("key"), F.col("text"), [])

@@ -197,8 +197,8 @@ def rebuilt(spark, tiny_sample, tmp_path_factory):
 def test_the_dictionary_describes_what_is_stored(spark, tiny_sample, rebuilt):
     warehouse, _ = rebuilt
     entries = document(warehouse).collect()
-    sizes = by_key(expected("transform_warehouse", tiny_sample), "table_name")
-    assert {(row.table_name, row.row_count) for row in entries} == {(name, row["row_count"]) for name, row in sizes.items()}
+    sizes = {row["table_name"]: row["row_count"] for row in expected("transform_warehouse", tiny_sample).to_pylist()}
+    assert {(row.table_name, row.row_count) for row in entries} == set(sizes.items())
     assert {row.table_name for row in entries if row.is_key} == set(sizes)
     assert all(row.table_description and (row.column_description or row.layer != "marts") for row in entries)
     assert sum(row.tested_unique + row.tested_not_null for row in entries) == 14
