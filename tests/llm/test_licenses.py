@@ -28,7 +28,7 @@ def test_licences_are_found_as_files_headers_and_notices(spark):
         (f"{prose(2, 60_000)}\nReleased under the MIT Licence.", ["MIT"]),
         (f"{prose(3, 30)}. Licensed under CC BY-NC 4.0. {prose(4, 30)}", ["CC-BY-NC-4.0"]),
         ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
-        (f"Copyright 1999 Nobody. All rights reserved.\n\n{full_text('ISC')}", ["ISC", "LicenseRef-All-Rights-Reserved"]),
+        (f"Copyright 1999 X. All rights reserved.\n\n{full_text('ISC')}", ["ISC", "LicenseRef-All-Rights-Reserved"]),
         ("This project is licensed under the Unheard License. We discussed the MIT License over lunch.", []),
         ("word", []),
         ("", []),
@@ -56,7 +56,8 @@ def test_pruning_by_size_loses_no_match(spark, threshold, max_broadcast):
 
     best = {number: min(closest(text)) for number, text in enumerate(texts)}
     table = frame(spark, "license string, text string", [*templates, templates[0], (None, texts[0]), ("L", None)])
-    found = license_passages(documents(spark, [*enumerate(texts)]), table, threshold, max_broadcast_bigrams=max_broadcast)
+    corpus = documents(spark, [*enumerate(texts)])
+    found = license_passages(corpus, table, threshold, max_broadcast_bigrams=max_broadcast)
     assert {row.doc_id: (-row.dice, -row.shared_bigrams, row.license) for row in found.collect()} == {
         number: match for number, match in best.items() if -match[0] >= threshold
     }

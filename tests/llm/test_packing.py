@@ -20,7 +20,7 @@ from clinlake.llm.words import WordMemo
 from tests.llm.samples import documents, prose, with_clashing_columns
 
 WORD_BPE = "word_bpe_49k.json"
-FRAGMENTS = [" ", "\n", "\xa0", "\x1c", "\u2003", "^", "it", "'S", "ΟΔΟΣ", "İ", "e", "\u0301", "42", "😀", "<|endoftext|>"]
+FRAGMENTS = [" ", "\n", "\xa0", "\x1c", "\u2003", *"^ it 'S ΟΔΟΣ İ e \u0301 42 😀 <|endoftext|>".split()]
 
 
 @pytest.mark.parametrize("name", [WORD_BPE, "byte_bpe_50k.json"])
@@ -84,7 +84,8 @@ def test_every_token_lies_in_exactly_one_piece(spark):
         assert offsets == (0, *itertools.accumulate(lengths[:-1]))
         sizes.append(sum(lengths))
     assert max(sizes) == 64 and sum(64 - size for size in sizes) < 3 * 64
-    assert sorted(packed(documents(spark, [*texts.items()][::-1]).repartition(5)).collect()) == sorted(sequences.collect())
+    reordered = documents(spark, [*texts.items()][::-1]).repartition(5)
+    assert sorted(packed(reordered).collect()) == sorted(sequences.collect())
 
 
 def test_repeated_rows_null_ids_and_padding(spark):
