@@ -31,9 +31,13 @@ _STRICT_JSON = {
 _NUMBER = r"\A-?\d+(\.\d+)?([eE][+-]?\d+)?\z"
 # A number that a double may not hold exactly: one with sixteen digits or an exponent.
 _LONG_NUMBER = r"[:,\[]\s*+-?\d([\d.]{15,}+|[\d.]*+[eE][+-]?\d++)\s*+[,}\]]"
-_PLAIN_SCALAR = r"\A(true|false|-?\d+(\.\d*[1-9])?)\z"
-# Enough optional digits to write out the smallest double.
-_PLAIN_DECIMAL = "0." + "#" * 340
+# Only a string can be cast to bytes. Spark writes other scalars plainly, except for doubles, whose format here has
+# enough optional digits for the smallest one.
+_TEXT = r"""coalesce(
+    string(try_variant_get({value}, '{path}', 'binary')),
+    regexp_substr(try_variant_get({value}, '{path}', 'string'), r'\A(true|false|-?\d+(\.\d*[1-9])?)\z'),
+    format_number(try_variant_get({value}, '{path}', 'double'), '0.' || repeat('#', 340))
+)"""
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -86,10 +90,13 @@ def parse_fields(source: ColumnOrName, fields: str) -> Column:
     return let(values, unframe)
 
 
+def _json_path(path: str) -> str:
+    return f"${path}" if not path or path[0] in ".[" else f"$.{path}"
+
+
 def get(value: ColumnOrName, path: str = "", as_type: str = "variant") -> Column:
     """The value at `path`, cast to `as_type`; null where that is impossible."""
-    separator = "" if not path or path[0] in ".[" else "."
-    return F.try_variant_get(value, f"${separator}{path}", as_type)
+    return F.try_variant_get(value, _json_path(path), as_type)
 
 
 def items(value: ColumnOrName, path: str = "") -> Column:
@@ -139,11 +146,11 @@ def is_string(value: ColumnOrName, path: str = "") -> Column:
 
 def text(value: ColumnOrName, path: str = "") -> Column:
     """A string as it is, a number in plain decimals without trailing zeros, `true` or `false`; else null."""
-    return F.coalesce(
-        get(value, path, "binary").cast("string"),
-        first_match(get(value, path, "string"), _PLAIN_SCALAR),
-        F.call_function("format_number", get(value, path, "double"), F.lit(_PLAIN_DECIMAL)),
-    )
+    # Models use this hundreds of times, and as SQL it takes one call into the JVM instead of dozens.
+    if isinstance(value, str):
+        return F.expr(_TEXT.format(value=f"`{value.replace('.', '`.`')}`", path=_json_path(path)))
+    reading = F.expr("found -> " + _TEXT.format(value="found", path=_json_path(path)))
+    return F.call_function("transform", F.array(value), reading)[0]
 
 
 def first_match(source: ColumnOrName, pattern: str) -> Column:
