@@ -73,7 +73,7 @@ class Definitions:
 
         The constraints are its required elements and its choices, each with the `names` that it may go by.
         """
-        definition = F.struct("type", "form", "is_list", "max_items", "value_set", "codes")
+        definition = F.struct("type", "form", "required", "is_list", "max_items", "value_set", "codes")
         per_element = self._members().groupBy("owner", "element", "required")
         entries = per_element.agg(F.collect_list(F.struct("name", definition)).alias("forms"))
         constraint = F.struct("element", "required", F.col("forms.name").alias("names"))

@@ -88,7 +88,7 @@ def _check_member(name: Column, value: Column, definition: Column, patterns: Map
         return (
             F.when(~is_list & listed.isNotNull(), finding("cardinality", "expected one value, found an array"))
             .when(is_list & listed.isNull(), finding("cardinality", "expected an array"))
-            .when(F.array_size(listed) == 0, finding("cardinality", "an array must not be empty"))
+            .when(definition["required"] & (F.array_size(listed) == 0), finding("required", "the array is empty"))
             .otherwise(F.concat(F.coalesce(excess, F.array()), checked))
         )
 

@@ -11,7 +11,7 @@ TABLES = {
     "stg_organizations": "The current record of each facility, with its address and phone.",
     "stg_encounters": "Each visit, with its patient, facility, primary clinician, class and reason.",
     "stg_conditions": "Each diagnosis, with the days of its onset and abatement.",
-    "stg_observations": "Each lab result, vital sign or survey answer, with its value as text.",
+    "stg_observations": "Each lab result, vital sign or questionnaire answer, with its value as text.",
     "stg_medications": "Each prescription, with its drug, dispenses and a reference to its reason.",
     "stg_procedures": "Each procedure performed, with its times and a reference to its reason.",
     "stg_immunizations": "Each vaccination given.",

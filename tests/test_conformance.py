@@ -38,11 +38,12 @@ def small_model(spark) -> Definitions:
         ("Note", "id", ["id", "integer"], True, False, None, None),
         ("Note", "tag", ["string"], False, True, 2, "colours"),
         ("Note", "topic", ["Concept"], False, True, None, "colours"),
+        ("Note", "about", ["Concept"], False, False, None, None),
         ("Note", "value[x]", ["integer", "boolean"], False, False, None, None),
         ("Note", "part", ["Part"], False, False, None, None),
         ("Note", "extra", ["Undefined"], False, False, None, None),
         ("Part", "part", ["Part"], False, False, None, None),
-        ("Concept", "coding", ["Coding"], False, True, None, None),
+        ("Concept", "coding", ["Coding"], True, True, None, None),
         ("Coding", "code", ["string"], True, False, None, None),
     ]
     value_sets = frame(spark, "value_set string, code string", [("colours", "red")] * 2)
@@ -56,7 +57,10 @@ def test_each_fault_is_found_at_its_path(spark):
     red, blue = ({"coding": [{"code": "other"}, {"code": code}]} for code in ("red", "blue"))
     faults = {
         "fine": ({"tag": ["red"], "topic": [red], "valueInteger": 5.0, "valueBoolean": None}, {}),
-        "required": ({"topic": [{"coding": [{"code": "red"}, {"code": None}]}]}, {".topic[0].coding[1].code"}),
+        "required": (
+            {"tag": [], "topic": [{"coding": [{"code": "red"}, {"code": None}]}], "about": {"coding": []}},
+            {".topic[0].coding[1].code", ".about.coding"},
+        ),
         "cardinality": (
             {"tag": ["red"] * 3, "topic": red, "part": [{}], "valueInteger": 1, "valueBoolean": True},
             {".tag", ".topic", ".part", ".value[x]"},
