@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 
 import pytest
@@ -115,7 +116,8 @@ def test_staging_parses_once_and_reads_only_new_loads(spark, tiny_sample, settin
     for name in ("stg_observations", "stg_claims_transactions"):
         rows = flatten(bundles, [catalog.STAGING[name]], {name: december(20)})[name]
         plan = rows._jdf.queryExecution().executedPlan().toString()
-        assert plan.count("from_json(") == 1
+        # One parse, and one fallback for the documents that it gives up on.
+        assert sorted(re.findall(r"from_json\(StructField\(\w+,(\w+)", plan)) == ["ArrayType", "VariantType"]
         assert plan.count("Exchange ") == 1
         assert "GreaterThan(loaded_at" in plan
         assert "ReadSchema: struct<file_key:string,bundle_data:string,loaded_at:timestamp>" in plan
