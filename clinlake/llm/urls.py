@@ -1,27 +1,33 @@
 """Allow and block lists for URLs, held in a trie over reversed host labels and path segments.
 
 A lookup takes one step per label and segment of the URL, however many rules there are, and nothing is shuffled.
+Lists too large to broadcast stay a table, and are joined with each URL's host suffixes and path prefixes instead.
 """
 
 from __future__ import annotations
 
 import itertools
 import re
+import string
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.llm.rows import text_bytes, with_fields
+from clinlake.llm.rows import attach, text_bytes, with_fields
+from clinlake.operators.columns import project
+from clinlake.operators.joins import lookup
+from clinlake.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-# The trie is broadcast, so the text of all rules is bounded; this is room for about half a million host names.
+# The trie is broadcast up to this much text in all rules, which is room for about half a million host names.
 MAX_RULE_BYTES = 10 * 2**20
 
-_HOST_AND_PATH = re.compile(rb"://([^/?#]*)([^?#]*)")
+_URL_PATTERN = r"://([^/?#]*)([^?#]*)"
+_HOST_AND_PATH = re.compile(_URL_PATTERN.encode())
 _RESULT = ("host", "path", "rule", "verdict")
 
 # A node is a dict from label or segment to the next node. Two further keys lead from a host to its paths, and from
@@ -37,15 +43,12 @@ class Rule(NamedTuple):
     path: str = ""
 
 
-def _build_trie(rules: Iterable[Rule], max_bytes: int) -> dict:
+def _build_trie(rules: Iterable[Rule]) -> dict:
     root: dict = {}
-    size = 0
     for rule in rules:
         host, path = rule.host.encode().lower(), rule.path.encode()
         if rule.verdict not in (ALLOW, BLOCK):
             raise ValueError(f"a verdict is {ALLOW} or {BLOCK}: {rule}")
-        if (size := size + len(host) + len(path)) > max_bytes:
-            raise ValueError(f"the rules are too large to broadcast: over {max_bytes} bytes")
         node = root
         *segments, ending = path.split(b"/")
         for step in (*reversed(host.split(b".") if host else ()), _PATHS, *segments, _ENDINGS, len(ending)):
@@ -81,8 +84,63 @@ def _judge(trie: dict, url: bytes, default: str) -> tuple[str, str, str | None,
     return host.decode(errors="replace"), path.decode(errors="replace"), rule, verdict
 
 
+def _judge_by_trie(rows: DataFrame, rules: Iterable[Rule], url: str, default: str) -> DataFrame:
+    trie = rows.sparkSession.sparkContext.broadcast(_build_trie(rules))
+
+    def judge_batch(urls: pa.Array) -> pa.Array:
+        judged = [_judge(trie.value, one, default) for one in urls.to_pylist()]
+        return pa.array(judged, pa.struct([(name, pa.string()) for name in _RESULT]))
+
+    judge = F.arrow_udf(judge_batch, ", ".join(f"{name} string" for name in _RESULT))
+    return with_fields(rows, judge(text_bytes(url)), _RESULT)
+
+
+def _lower(host: Column) -> Column:
+    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _address(url: str) -> Column:
+    readable = F.make_valid_utf8(text_bytes(url).cast("string"))
+    host, path = (F.regexp_extract(readable, _URL_PATTERN, group) for group in (1, 2))
+    return F.struct(_lower(host).alias("host"), path.alias("path"))
+
+
+def _judge_by_join(rows: DataFrame, rules: DataFrame, url: str, default: str) -> DataFrame:
+    """Both joins meet at most one row per key, so neither a busy host nor one with many rules multiplies rows."""
+    depth = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0]
+    lengths = rules.groupBy("host").agg(F.collect_set(F.length("path")).alias("lengths"))
+    counts = F.sequence(F.lit(0), F.least(F.size(F.split("key.host", r"\.")), F.lit(depth)))
+    suffixes = F.transform(counts, lambda n: F.call_function("substring_index", F.col("key.host"), F.lit("."), -n))
+    hosts = rows.select(_address(url).alias("key")).select("key", F.explode(suffixes).alias("host"))
+
+    cuts = lookup(hosts, lengths, "host", "inner").select("key", "host", F.explode("lengths").alias("length"))
+    prefixes = cuts.where(F.col("length") <= F.length("key.path")).withColumn("path", F.left("key.path", "length"))
+    fitting = lookup(prefixes, rules, ["host", "path"], "inner").withColumn("rule", F.concat("host", "path"))
+    best = F.max_by(F.struct("rule", "verdict"), F.struct(F.length("rule"), F.length("host")))
+    decided = fitting.groupBy("key").agg(best.alias("best")).select("key", "best.*")
+
+    addressed = with_fields(rows, _address(url), ("host", "path"))
+    judged = attach(addressed, F.struct("host", "path"), decided)
+    return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
+
+
+def _distinct_rules(rules: DataFrame) -> DataFrame:
+    """One stored row per host and path, which blocks if any of its rules does."""
+    stated = rules.dropna(subset=["verdict", "host"])
+    if unknown := stated.where(~F.col("verdict").isin(ALLOW, BLOCK)).first():
+        raise ValueError(f"a verdict is {ALLOW} or {BLOCK}: {unknown}")
+    host, path = (F.make_valid_utf8(F.coalesce(name, F.lit(""))) for name in ("host", "path"))
+    verdict = F.when(F.some(F.col("verdict") == BLOCK), BLOCK).otherwise(ALLOW).alias("verdict")
+    merged = project(stated, verdict="verdict", host=_lower(host), path=path).groupBy("host", "path").agg(verdict)
+    return materialize(merged.select(*Rule._fields), "url-rules")
+
+
 def judge_urls(
-    rows: DataFrame, rules: Iterable[Rule], url: str = "url", default: str = ALLOW, max_rule_bytes: int = MAX_RULE_BYTES
+    rows: DataFrame,
+    rules: Iterable[Rule] | DataFrame,
+    url: str = "url",
+    default: str = ALLOW,
+    max_rule_bytes: int = MAX_RULE_BYTES,
 ) -> DataFrame:
     """Add each URL's `host` and `path`, the `rule` that decides it, written as host and path, and the `verdict`.
 
@@ -90,12 +148,16 @@ def judge_urls(
     to the next `?` or `#`. Both are empty for null and for a text without `://`. Of the rules that fit, the longest
     wins, then the one with the longer host, then the one that blocks. Where none fits, `rule` is null and the
     verdict is `default`. Every row is judged on its own, repeated or not.
-    """
-    trie = rows.sparkSession.sparkContext.broadcast(_build_trie(rules, max_rule_bytes))
 
-    def judge_batch(urls: pa.Array) -> pa.Array:
-        judged = [_judge(trie.value, one, default) for one in urls.to_pylist()]
-        return pa.array(judged, pa.struct([(name, pa.string()) for name in _RESULT]))
-
-    judge = F.arrow_udf(judge_batch, ", ".join(f"{name} string" for name in _RESULT))
-    return with_fields(rows, judge(text_bytes(url)), _RESULT)
+    `rules` may also be a table with the fields of `Rule`, in which a null path is empty and a row with a null
+    verdict or host is no rule. Beyond `max_rule_bytes` they are joined rather than broadcast, with the same results.
+    """
+    if not isinstance(rules, DataFrame):
+        listed = list(rules)
+        if sum(len((rule.host + rule.path).encode()) for rule in listed) <= max_rule_bytes:
+            return _judge_by_trie(rows, listed, url, default)
+        rules = rows.sparkSession.createDataFrame(listed, "verdict string, host string, path string")
+    stored = _distinct_rules(rules)
+    if (stored.agg(F.sum(F.octet_length(F.concat("host", "path")))).first()[0] or 0) <= max_rule_bytes:
+        return _judge_by_trie(rows, itertools.starmap(Rule, stored.collect()), url, default)
+    return _judge_by_join(rows, stored, url, default)

@@ -7,10 +7,14 @@ import random
 
 import pytest
 
-from clinlake.llm.urls import ALLOW, BLOCK, Rule, judge_urls
-from tests.llm.samples import plan_of, with_clashing_columns
+from clinlake.llm.urls import ALLOW, BLOCK, MAX_RULE_BYTES, Rule, judge_urls
+from tests.llm.samples import plan_of, runs_python, with_clashing_columns
 from tests.samples import frame
 
+RULES = "verdict string, host string, path string"
+
+broadcast_and_joined = pytest.mark.parametrize("limit", [MAX_RULE_BYTES, 0], ids=["broadcast", "joined"])
+
 
 def judged(spark, urls, rules, **options):
     rows = judge_urls(frame(spark, "url string", [(url,) for url in urls]), rules, **options).collect()
@@ -18,7 +22,8 @@ def judged(spark, urls, rules, **options):
     return {row.url: tuple(row[1:]) for row in rows}
 
 
-def test_hosts_paths_and_odd_urls(spark):
+@broadcast_and_joined
+def test_hosts_paths_and_odd_urls(spark, limit):
     rules = [Rule(ALLOW, "ORG", "/"), Rule(BLOCK, "example.org", "/en/1")]
     wanted = {
         "https://A.Example.ORG/en/17?x=/y#z": ("a.example.org", "/en/17", "example.org/en/1", BLOCK),
@@ -31,10 +36,11 @@ def test_hosts_paths_and_odd_urls(spark):
         "": ("", "", None, ALLOW),
         None: ("", "", None, ALLOW),
     }
-    assert judged(spark, [*wanted, None], rules) == wanted
+    assert judged(spark, [*wanted, None], rules, max_rule_bytes=limit) == wanted
 
 
-def test_the_trie_agrees_with_trying_every_rule(spark):
+@broadcast_and_joined
+def test_verdicts_agree_with_trying_every_rule(spark, limit):
     chance = random.Random(1)
     hosts = [".".join(labels) for size in range(4) for labels in itertools.product(("a", "bb"), repeat=size)]
     paths = ["", *("/" + "".join(parts) for size in range(4) for parts in itertools.product("x/y", repeat=size))]
@@ -47,12 +53,30 @@ def test_the_trie_agrees_with_trying_every_rule(spark):
         return (host, path, best.host + best.path, best.verdict) if best else (host, path, None, BLOCK)
 
     wanted = {f"http://{host}{path}": decide(host, path) for host in hosts for path in paths}
-    assert judged(spark, list(wanted), rules, default=BLOCK) == wanted
+    assert judged(spark, list(wanted), rules, default=BLOCK, max_rule_bytes=limit) == wanted
 
 
-def test_a_rule_in_both_lists_blocks(spark):
+@broadcast_and_joined
+def test_a_rule_in_both_lists_blocks(spark, limit):
     for verdicts in itertools.permutations((ALLOW, BLOCK)):
-        assert judged(spark, ["s://a/"], [Rule(verdict, "a") for verdict in verdicts])["s://a/"][-1] == BLOCK
+        rules = [Rule(verdict, "a") for verdict in verdicts]
+        assert judged(spark, ["s://a/"], rules, max_rule_bytes=limit)["s://a/"][-1] == BLOCK
+
+
+@broadcast_and_joined
+def test_rules_may_be_a_table_with_nulls_and_repeats(spark, limit):
+    rules = frame(spark, RULES, [(BLOCK, "A", None), (BLOCK, "a", ""), (None, "a", "/x"), (BLOCK, None, "/")])
+    wanted = {"s://a/x": ("a", "/x", "a", BLOCK), "s://b/": ("b", "/", None, ALLOW)}
+    assert judged(spark, list(wanted), with_clashing_columns(rules), max_rule_bytes=limit) == wanted
+    assert judged(spark, ["s://b/"], rules.limit(0), max_rule_bytes=limit) == {"s://b/": wanted["s://b/"]}
+
+
+def test_rules_too_large_to_broadcast_are_joined(spark):
+    pages = with_clashing_columns(frame(spark, "url string", [("s://a/b",)]), "host", "rule", "length")
+    result = judge_urls(pages, [Rule(BLOCK, "a", "/")], max_rule_bytes=1)
+    assert not runs_python(result)
+    assert result.select("host", "rule", "verdict", "key", "length").collect() == [("a", "a/", BLOCK, "mine", "mine")]
+    assert judge_urls(pages.limit(0), [Rule(BLOCK, "a", "/")], max_rule_bytes=1).isEmpty()
 
 
 def test_other_columns_stay_and_an_empty_table_works(spark):
@@ -66,5 +90,5 @@ def test_other_columns_stay_and_an_empty_table_works(spark):
 def test_bad_rules_are_refused(spark):
     with pytest.raises(ValueError, match="verdict"):
         judged(spark, [], [Rule("maybe", "a")])
-    with pytest.raises(ValueError, match="too large"):
-        judged(spark, [], [Rule(BLOCK, "example.org")], max_rule_bytes=5)
+    with pytest.raises(ValueError, match="verdict"):
+        judged(spark, [], frame(spark, RULES, [("maybe", "a", "")]))
