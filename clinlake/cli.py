@@ -255,8 +255,8 @@ def _refresh(spark: SparkSession, args: Namespace) -> bool:
     "compact", _WAREHOUSE, _argument("--file-bytes", "the bundle text per file", type=int, default=COMPACT_FILE_BYTES)
 )
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Store the raw table by load day in few large files, and print the folders that this frees."""
-    for folder in Warehouse(spark, args.warehouse).raw.compact(args.file_bytes):
+    """Store the raw table by load day, and the logs, in few large files, and print the folders that this frees."""
+    for folder in Warehouse(spark, args.warehouse).compact(args.file_bytes):
         print(folder)
 
 

@@ -12,7 +12,7 @@ from clinlake.plans import catalog
 from clinlake.session import prepare
 from clinlake.sources import inputs
 from clinlake.sources.hadoop import Folder
-from clinlake.sources.tables import KeyedTable, RawTable, Table
+from clinlake.sources.tables import COMPACT_FILE_BYTES, KeyedTable, LogTable, RawTable, Table
 
 _QUARANTINE = "file_key string, file_text string, loaded_at timestamp, s3_last_modified timestamp, load_id bigint"
 
@@ -31,9 +31,9 @@ class Warehouse:
         self.spark = prepare(spark)
         self.root = root
         self.raw = RawTable(spark, f"{root}/raw/{catalog.RAW}", f"{inputs.RAW_BUNDLES}, load_id bigint")
-        self.load_log = Table(spark, f"{root}/raw/load_watermark", inputs.LOAD_LOG)
-        self.quarantine = Table(spark, f"{root}/raw/quarantine", _QUARANTINE)
-        self.run_results = Table(spark, f"{root}/logs/run_results", inputs.RUN_RESULTS)
+        self.load_log = LogTable(spark, f"{root}/raw/load_watermark", inputs.LOAD_LOG)
+        self.quarantine = LogTable(spark, f"{root}/raw/quarantine", _QUARANTINE)
+        self.run_results = LogTable(spark, f"{root}/logs/run_results", inputs.RUN_RESULTS)
         self.dictionary = Table(spark, f"{root}/docs/data_dictionary")
         self.reclaimable = Table(spark, f"{root}/logs/reclaimable_storage")
         self._tables = {
@@ -50,6 +50,11 @@ class Warehouse:
         self.raw.adopt(raw)
         self.load_log.adopt(load_log)
 
+    def compact(self, file_bytes: int = COMPACT_FILE_BYTES) -> list[str]:
+        """Compact the raw table, the quarantine and the logs, and return the folders that this replaces."""
+        logs = self.load_log, self.quarantine, self.run_results
+        return [*self.raw.compact(file_bytes), *(folder for table in logs for folder in table.compact())]
+
     def table(self, name: str) -> Table:
         """A table of the catalog, or one of the loader's and the transform's own."""
         if name not in self._tables:

@@ -149,6 +149,28 @@ class Table:
         self._commits.write_text(name, name)
         return self._scan([folder], rows.schema)
 
+    def _commit_compaction(self, name: str, added: Iterable[str], replaced: Sequence[str]) -> list[str]:
+        if not set(replaced) <= set(self._pieces()[0]):
+            raise RuntimeError("another compaction of the table finished first")
+        self._commits.write_text(name, "\n".join([*added, *(REPLACED + piece for piece in replaced)]))
+        return self._locate(piece for piece in replaced if piece != ORIGIN)
+
+
+class LogTable(Table):
+    """A table to which every run appends a few rows."""
+
+    def compact(self) -> list[str]:
+        """Store the appends since the last compaction as one piece, and return the folders that this replaces.
+
+        No row changes and nothing is removed. It may run beside the writer, since it replaces only what it read.
+        """
+        loose = [piece for piece in self._pieces()[0] if piece.endswith(_ADDED)]
+        if len(loose) < 2:
+            return []
+        name = self._new_name(_COMPACTED)
+        self._scan(self._locate(loose)).hint("rebalance").write.parquet(f"{self.location}/{name}", compression="zstd")
+        return self._commit_compaction(name, [name], loose)
+
 
 class RawTable(Table):
     """The table of loaded files, which frequent small appends leave in many pieces and `compact` rearranges by day."""
@@ -185,11 +207,7 @@ class RawTable(Table):
 
         name = self._new_name(_COMPACTED)
         in_order.write.parquet(f"{self.location}/{name}", partitionBy="load_date", compression="zstd")
-        if not set(pieces) <= set(self._pieces()[0]):
-            raise RuntimeError("another compaction of the table finished first")
-        lines = [*(f"{name}/load_date={added}" for added in counts), *(REPLACED + piece for piece in pieces)]
-        self._commits.write_text(name, "\n".join(lines))
-        return self._locate(piece for piece in pieces if piece != ORIGIN)
+        return self._commit_compaction(name, (f"{name}/load_date={added}" for added in counts), pieces)
 
 
 def _day_of(piece: str) -> str:

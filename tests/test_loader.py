@@ -127,3 +127,21 @@ def test_a_load_that_was_compacted_before_it_was_logged_is_still_logged(spark, w
     restarted = Warehouse(spark, warehouse.root)
     restarted.raw.compact()
     assert (loader.catch_up_log(restarted), log_of(restarted)) == (1, [(1, 1)])
+
+
+def test_loading_goes_on_from_compacted_logs(spark, warehouse, tmp_path):
+    def load(number):
+        files = {f"raw/patients/p/{number}.json": "{}", f"raw/patients/p/cut{number}.json": "{"}
+        return statuses(loader.load_bucket(warehouse, write_tree(tmp_path / "bucket", files, december(number))))
+
+    load(1)
+    load(2)
+    tables = warehouse.raw, warehouse.load_log, warehouse.quarantine
+    pieces = [folder for table in tables for folder in table.folders()]
+    assert warehouse.compact() == pieces == [folder for table in tables for folder in table.superseded_folders()]
+    assert len(warehouse.load_log.folders()) == len(warehouse.quarantine.folders()) == 1
+    assert warehouse.compact() == []
+
+    assert {name for name, status in load(3).items() if status != "skipped"} == {"3.json", "cut3.json"}
+    assert log_of(warehouse) == [(1, 2), (2, 2), (3, 2)]
+    assert warehouse.quarantine.read().count() == 3
