@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,9 +15,14 @@ from clinlake.operators.parallel import BYTES_PER_TASK, task_count
 from clinlake.sources.scratch import materialize
 from clinlake.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 
 def bundle_lines(raw: DataFrame) -> DataFrame:
-    """One row per loaded file that has entries, with `lines`: each entry as one line of JSON, its kind and its id."""
+    """One row per loaded file that has entries, with `lines`: each entry as one line of JSON, its kind and its id.
+
+    `lines` is null for a file with an entry that does not fit into a VARIANT (128 MiB).
+    """
 
     def line(entry: Column) -> Column:
         kind, identity = (text(entry["value"], f"resource.{element}") for element in ("resourceType", "id"))
@@ -24,19 +30,31 @@ def bundle_lines(raw: DataFrame) -> DataFrame:
 
     parsed = parse_fields("bundle_data", "entry: array<variant>")["body"]["entry"]
     entries = items_with_json("bundle_data", "entry", parsed)
-    converted = with_column_once(raw, "lines", F.transform(entries, line)).where(F.array_size("lines") > 0)
+    unparsed = parse_fields("bundle_data", "entry: array<string>")["body"]["entry"]
+    has_entries = F.coalesce(F.array_size("lines"), F.array_size(unparsed)) > 0
+    converted = with_column_once(raw, "lines", F.transform(entries, line)).where(has_entries)
     return distinct_loads(converted.select("file_key", "loaded_at", "lines"))
 
 
+def _set_aside(converted: DataFrame, table: Table) -> None:
+    oversized = converted.where(F.isnull("line_count"))
+    stored = table.replace(project(oversized, file_key="file_key", loaded_at="loaded_at", reason=F.lit("too_large")))
+    if count := stored.count():
+        log.warning("%d bundles have an entry too large to export; they are listed in %s", count, table.location)
+
+
 def export_lines(raw: DataFrame, target: str, bytes_per_shard: int = BYTES_PER_TASK) -> DataFrame:
     """Write all entries as text under `<target>/lines`, and return one row per line.
 
     Each export gets a new folder there, in which bundles are packed whole and in entry order into one file per
     `shard=<n>`. Last of all it replaces the table `<target>/index`, which gives each bundle's `folder`, `first_line`
-    and `line_count`. So every line can be traced back, and a stopped export is simply run again.
+    and `line_count`. So every line can be traced back, and a stopped export is simply run again. A bundle with an
+    entry of over 128 MiB gets no lines; it is listed in the table `<target>/set_aside` instead.
     """
     size = F.aggregate("lines.line", F.lit(0).cast("bigint"), lambda total, line: total + F.octet_length(line) + 1)
-    bundles = materialize(bundle_lines(raw).withColumns({"size": size, "line_count": F.array_size("lines")}), "lines")
+    converted = materialize(bundle_lines(raw).withColumns({"size": size, "line_count": F.array_size("lines")}), "lines")
+    _set_aside(converted, Table(raw.sparkSession, f"{target}/set_aside"))
+    bundles = converted.dropna(subset="line_count")
     shards = task_count(raw.sparkSession, bundles.agg(F.sum("size")).first()[0] or 0, bytes_per_shard)
     sharded = bundles.withColumn("shard", F.pmod(F.xxhash64("file_key", "loaded_at"), F.lit(shards)).cast("int"))
 

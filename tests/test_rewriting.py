@@ -111,6 +111,7 @@ def test_exported_lines_give_back_each_entry_array(spark, loads, tmp_path):
     }
     assert len(shards) > 3
     assert traced == wanted
+    assert Table(spark, str(tmp_path / "set_aside")).read().isEmpty()
 
 
 def test_uploaded_bundles_differ_only_in_identifiers_and_metadata(spark, sample, tmp_path):
