@@ -171,5 +171,6 @@ def drop_near_duplicates(
     """Exactly one whole row of each component of `group_near_duplicates`: one that has its smallest id."""
     *_, firsts = _group(documents, id_column, text, shingle_words, max_distance)
     key = unused_name(documents)
-    unique = documents.withColumn(key, row_key(id_column, text)).dropDuplicates([key])
-    return unique.join(firsts.select(F.col("first").alias(key)), key, "left_semi").drop(key)
+    # Spark would cast a struct key for the join, and then shuffle the texts a second time.
+    unique = documents.withColumn(key, F.to_json(row_key(id_column, text))).dropDuplicates([key])
+    return unique.join(firsts.select(F.to_json("first").alias(key)), key, "left_semi").drop(key)

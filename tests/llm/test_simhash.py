@@ -10,7 +10,7 @@ import pytest
 import xxhash
 
 from clinlake.llm.simhash import drop_near_duplicates, group_near_duplicates, link_fingerprints
-from tests.llm.samples import documents, prose, with_clashing_columns
+from tests.llm.samples import documents, plan_of, prose, with_clashing_columns
 from tests.samples import frame
 
 
@@ -58,7 +58,8 @@ def test_the_index_loses_no_link(spark, distance, tile_size):
     assert components(values, edges.collect()) == components(values, close)
 
 
-def test_one_whole_row_of_each_group_stays(spark):
+def test_one_whole_row_of_each_group_stays(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     first, second, third = (prose(seed, 40) for seed in range(3))
     rows = [(5, first), (3, first), (3, first), (None, first), (3, second), (None, third), (None, third)]
     table = with_clashing_columns(documents(spark, rows), "fingerprint", "component")
@@ -66,5 +67,6 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert sorted(str(row.component_id) for row in groups) == ["3"] * 5 + ["None"] * 2
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns
+    assert len(re.findall(r"Exchange .*_work", plan_of(kept))) == 2, "one shuffle for each side of the join"
     assert sorted((row.text, row.doc_id) for row in kept.collect()) == sorted([(first, 3), (second, 3), (third, None)])
     assert group_near_duplicates(table.limit(0)).isEmpty()
