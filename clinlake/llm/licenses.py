@@ -1,20 +1,24 @@
 """Finding licences in texts by the Dice coefficient over word bigrams, with DataFrame functions only.
 
-A licence may be a whole file, a paragraph of one or a single sentence, so each text is compared whole and by its
-paragraphs, lines and sentences. For sets of a and b bigrams the coefficient is at most 2 min(a, b) / (a + b), so a
-passage meets only the templates of about its own size. It is compared within its row: only matches are shuffled.
+A licence may be a whole file or any part of one, wrapped in any way, so each text is cut at its line feeds and
+sentence ends, and the runs of consecutive pieces are compared. For sets of a and b bigrams the coefficient is at most
+2 min(a, b) / (a + b), so a passage meets only the templates of about its own size, and the longest template sets how
+many words a run may have. Longer texts, paragraphs, lines and sentences are compared whole, since repeats may leave
+them few distinct bigrams. A passage is compared within its row: only matches are shuffled.
 """
 
 from __future__ import annotations
 
+import math
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.llm.license_templates import built_in_templates
 from clinlake.llm.rows import attach, row_key
 from clinlake.operators.columns import with_column_once
+from clinlake.operators.joins import union_all
 from clinlake.operators.latest import first_rows
 from clinlake.sources.literals import literal
 from clinlake.sources.scratch import materialize
@@ -46,12 +50,12 @@ def _normalized(text: str) -> Column:
 
 
 def _with_bigrams(passages: DataFrame) -> DataFrame:
-    """Add the hashes of the distinct word `bigrams` of each `passage`, and their number as `size`."""
+    """Add the `hashes` of each `passage`'s word bigrams in order, the distinct `bigrams`, and their number `size`."""
     pairs = F.greatest(F.size("words") - 1, F.lit(0))
     hashes = F.zip_with(F.slice("words", 1, pairs), F.slice("words", 2, pairs), lambda a, b: F.xxhash64(a, b))
     spaced = F.replace(F.replace("passage", F.lit("."), F.lit(" ")), F.lit("\n"), F.lit(" "))
     split = passages.withColumn("words", F.array_remove(F.split(spaced, " "), ""))
-    hashed = with_column_once(split, "bigrams", F.array_distinct(hashes))
+    hashed = with_column_once(with_column_once(split, "hashes", hashes), "bigrams", F.array_distinct("hashes"))
     return hashed.drop("words").withColumn("size", F.size("bigrams")).where(F.col("size") > 0)
 
 
@@ -59,11 +63,77 @@ def _texts(documents: DataFrame, key: Column, text: str) -> DataFrame:
     return documents.select(key.alias("key"), _normalized(text).alias("passage"))
 
 
-def _passages(texts: DataFrame) -> DataFrame:
+def _long_passages(texts: DataFrame, known: Column, reach: int) -> DataFrame:
+    """The whole texts, paragraphs, lines and sentences of over `reach` bigrams, repeats included."""
     paragraphs, lines = F.split("passage", r"\n[ .]*+\n"), F.split("passage", "\n")
     sentences = F.split(F.replace("passage", F.lit("\n"), F.lit(".")), r"\.")
-    passages = F.array_distinct(F.concat(F.array("passage"), paragraphs, lines, sentences))
-    return texts.select("key", F.explode(passages).alias("passage"))
+    passages = F.filter(F.concat(F.array("passage"), paragraphs, lines, sentences), lambda p: F.length(p) > 2 * reach)
+    hashed = _with_bigrams(texts.select("key", F.explode(F.array_distinct(passages)).alias("passage")))
+    long = with_column_once(hashed.where(F.size("hashes") > reach), "known", known)
+    return long.select("key", "passage", "size", "known")
+
+
+def _ends_piece(token: Column) -> Column:
+    return token.contains(".") | token.contains("\n")
+
+
+def _blocks(texts: DataFrame, reach: int) -> DataFrame:
+    """Cut texts into blocks that overlap by half, so that rows stay small however long a text is.
+
+    `tokens` are the words with what follows them. Pieces close at the tokens `ends`, and those of the first half open
+    at `starts`, both counted from 1 after the block's `offset`.
+    """
+    tokens = F.regexp_extract_all(F.concat("passage", F.lit("\n")), F.lit(r"[^ .\n]++[ .\n]++"), 0)
+
+    def block(offset: Column) -> Column:
+        opens = (offset == 0) | _ends_piece(F.get("tokens", offset - 1))
+        own = F.slice("tokens", offset + 1, 2 * reach)
+        return F.struct(offset.alias("offset"), opens.alias("opens"), own.alias("tokens"))
+
+    offsets = F.sequence(F.lit(0), F.greatest(F.size("tokens") - 1, F.lit(0)), F.lit(reach))
+    blocks = with_column_once(texts, "tokens", tokens).select("key", F.inline(F.transform(offsets, block)))
+    ends = F.array_remove(F.transform("tokens", lambda token, at: F.when(_ends_piece(token), at + 1).otherwise(0)), 0)
+    later = F.transform(F.filter("ends", lambda end: end < reach), lambda end: end + 1)
+    starts = F.when(F.col("opens"), F.array_prepend(later, 1)).otherwise(later)
+    return with_column_once(blocks, "ends", ends).withColumns({"starts": starts, "passage": F.array_join("tokens", "")})
+
+
+def _runs(texts: DataFrame, known: Column, reach: int, least_known: float, least_ratio: float) -> DataFrame:
+    """The runs of pieces with up to `reach` bigrams, repeats included, from the word `first` to the word `last`.
+
+    Left out are runs that cannot match, and those that match no better than they do without their first or last piece.
+    """
+    first, last = F.col("first"), F.col("last")
+
+    def bigrams_to(end: Column) -> Column:
+        return F.slice("hashes", first, end - first)
+
+    def opens_with_known(start: Column) -> Column:
+        end = F.get("ends", F.array_position("ends", start - 1).cast("int"))
+        return F.arrays_overlap(F.slice("hashes", start, end - start + 1), "known")
+
+    blocks = with_column_once(_with_bigrams(_blocks(texts, reach)), "known", known)
+    opened = blocks.where(F.size("known") >= least_known)
+    opened = opened.withColumn("first", F.explode(F.filter("starts", opens_with_known)))
+
+    # The distinct bigrams of a run are the first few of those ahead, and enough of these few must be known.
+    opened = with_column_once(opened, "ahead", F.array_distinct(bigrams_to(first + reach)))
+    places = F.sort_array(F.array_remove(F.transform("known", lambda bigram: F.array_position("ahead", bigram)), 0))
+    dense = F.filter(places, lambda place, before: before + 1 >= F.greatest(place * least_ratio, F.lit(least_known)))
+    opened = with_column_once(opened, "dense", F.size(dense) > 0).where("dense")
+
+    opened = with_column_once(opened, "lasts", F.filter("ends", lambda end: end.between(first + 1, first + reach)))
+    counts = F.transform("lasts", lambda end: F.size(F.array_intersect(bigrams_to(end), "known")))
+    gaining = F.filter("lasts", lambda _, at: F.get("counts", at) > F.coalesce(F.get("counts", at - 1), F.lit(0)))
+    closed = with_column_once(opened, "counts", counts).withColumn("last", F.explode(gaining))
+    run = F.struct(
+        F.rtrim(F.array_join(F.slice("tokens", first, last - first + 1), ""), F.lit(" .\n")).alias("passage"),
+        F.size(F.array_distinct(bigrams_to(last))).alias("size"),
+        F.array_intersect(bigrams_to(last), "known").alias("known"),
+        (F.col("offset") + first).alias("first"),
+        (F.col("offset") + last).alias("last"),
+    )
+    return with_column_once(closed, "run", run).select("key", "run.*")
 
 
 def _size_class(size: Column) -> Column:
@@ -89,6 +159,31 @@ def _known_bigrams(templates: DataFrame) -> Column:
     return F.filter("bigrams", is_known)
 
 
+def _without_rivals(matches: DataFrame) -> DataFrame:
+    """Of the runs that claim mostly the same words and `shared` bigrams, keep that with the most bigrams times `dice`.
+
+    Part of one licence is often all of another: the three BSD clauses start with the two. Long passages all stay.
+    """
+
+    def are_rivals(one: Column, other: Column) -> Column:
+        common = F.least(one["last"], other["last"]) - F.greatest(one["first"], other["first"]) + 1
+        shorter = F.least(one["last"] - one["first"], other["last"] - other["first"]) + 1
+        explained = F.size(F.array_intersect(one["shared"], other["shared"]))
+        return F.when(2 * common > shorter, 2 * explained > other["shared_bigrams"]).otherwise(False)
+
+    def admit(kept: Column, match: Column) -> Column:
+        return F.when(F.exists(kept, lambda one: are_rivals(one, match)), kept).otherwise(F.array_append(kept, match))
+
+    in_order = Window.partitionBy("key").orderBy("first", "last")
+    apart = F.col("first") > F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    stretches = matches.withColumn("apart", apart).withColumn("stretch", F.count_if("apart").over(in_order))
+    match = F.struct("first", "last", "passage", "license", "dice", "shared_bigrams", "shared").alias("match")
+    ranked = F.sort_array(F.collect_list(F.struct(-F.col("shared_bigrams") * F.col("dice"), match)))["match"]
+    grouped = stretches.groupBy("key", "stretch").agg(ranked.alias("ranked"))
+    none = F.array().cast(grouped.schema["ranked"].dataType.simpleString())
+    return grouped.select("key", F.inline(F.aggregate("ranked", none, admit))).drop("first", "last", "shared")
+
+
 def _matches(texts: DataFrame, templates: DataFrame | None, threshold: float, max_broadcast: int) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("the threshold lies above 0 and at most at 1")
@@ -97,29 +192,33 @@ def _matches(texts: DataFrame, templates: DataFrame | None, threshold: float, ma
         templates = built_in_templates(texts.sparkSession)
     named = templates.where(F.col("license").isNotNull()).select("license", _normalized("text").alias("passage"))
     classes = F.sequence(_size_class(F.col("size") * least_ratio), _size_class(F.col("size") / least_ratio))
-    by_class = _with_bigrams(named).select("license", "bigrams", "size", F.explode(classes).alias("size_class"))
+    sized = _with_bigrams(named).withColumn("length", F.size("hashes"))
+    by_class = sized.select("license", "bigrams", "size", "length", F.explode(classes).alias("size_class"))
     stored = materialize(by_class, "templates")
-    candidates = stored.toDF("license", "template", "template_size", "size_class")
-    total, smallest = stored.agg(F.sum("size"), F.min("size")).fillna(0).first()
+    candidates = stored.drop("length").toDF("license", "template", "template_size", "size_class")
+    total, smallest, longest = stored.agg(F.sum("size"), F.min("size"), F.max("length")).fillna(1).first()
     if total <= max_broadcast:
         candidates = F.broadcast(candidates)
 
     # No passage shares more than its whole text does, so a text with too few known bigrams need not be cut up.
-    known = _known_bigrams(stored)
-    possible = with_column_once(_with_bigrams(texts), "known", known).where(F.size("known") >= smallest * least_ratio)
+    known, least_known, reach = _known_bigrams(stored), smallest * least_ratio, math.ceil(longest / least_ratio)
+    possible = with_column_once(_with_bigrams(texts), "known", known).where(F.size("known") >= least_known)
+    possible = materialize(possible.select("key", "passage"), "texts")
+    runs = _runs(possible, known, reach, least_known, least_ratio)
     sizes = F.col("size") + F.col("template_size")
     paired = (
-        with_column_once(_with_bigrams(_passages(possible)), "known", known)
+        union_all([runs, _long_passages(possible, known, reach)])
         .where(F.size("known") >= F.col("size") * least_ratio)
         .withColumn("size_class", _size_class(F.col("size")))
         .join(candidates, "size_class")
         .where(2 * F.least(F.size("known"), "template_size") / sizes >= threshold)
-        .withColumn("shared_bigrams", F.size(F.array_intersect("known", "template")))
-        .select("key", "passage", "license", (2 * F.col("shared_bigrams") / sizes).alias("dice"), "shared_bigrams")
+        .withColumn("shared", F.array_intersect("known", "template"))
+        .withColumns({"shared_bigrams": F.size("shared"), "dice": 2 * F.size("shared") / sizes})
+        .select("key", "first", "last", "passage", "license", "dice", "shared_bigrams", "shared")
         .where(F.col("dice") >= threshold)
     )
     closest = [F.desc("dice"), F.desc("shared_bigrams"), F.asc("license")]
-    return first_rows(paired, ["key", "passage"], closest, 1, "rank").drop("rank")
+    return _without_rivals(first_rows(paired, ["key", "first", "passage"], closest, 1, "rank")).distinct()
 
 
 def license_passages(
@@ -133,7 +232,8 @@ def license_passages(
     """The evidence: one row per document and distinct normalised `passage` that reaches `threshold` with a template.
 
     The closest template gives `license`, `dice` and `shared_bigrams`; ties go to more shared bigrams, then to the
-    first name. `templates` has `license` and `text`; rows with a null or under two words match nothing.
+    first name. Of passages that rest on mostly the same words only the strongest is listed. `templates` has `license`
+    and `text`; rows with a null or under two words match nothing.
     """
     matches = _matches(_texts(documents, row_key(id_column, text), text), templates, threshold, max_broadcast_bigrams)
     return matches.select(F.col("key.id").alias(id_column), *matches.columns[1:])

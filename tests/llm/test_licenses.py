@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
+import textwrap
 
 import pytest
 
@@ -41,6 +43,48 @@ def test_licences_are_found_as_files_headers_and_notices(spark):
     assert not runs_python(scanned)
 
 
+def test_licences_are_found_across_lines_and_paragraphs_of_longer_texts(spark):
+    def spaced(license_id):
+        return re.sub(r"\n(?=\d\. )", "\n\n", full_text(license_id))
+
+    def wrapped(license_id, width=72):
+        return textwrap.fill(full_text(license_id), width, break_long_words=False)
+
+    cases = [
+        (spaced("BSD-2-Clause"), ["BSD-2-Clause"]),
+        (spaced("BSD-3-Clause"), ["BSD-3-Clause"]),
+        (f"All rights reserved.\n{spaced('BSD-3-Clause')}", ["BSD-3-Clause", "LicenseRef-All-Rights-Reserved"]),
+        (f"{wrapped('BSD-2-Clause')}\n{wrapped('BSD-3-Clause')}", ["BSD-2-Clause", "BSD-3-Clause"]),
+        (wrapped("MIT"), ["MIT"]),
+        (wrapped("MIT", 1), ["MIT"]),
+        ("This work is licensed under the GNU\nGeneral Public License, version 3.", ["GPL-3.0"]),
+        ("This work is licensed under the GNU General Public License,\nversion 3.", ["GPL-3.0"]),
+        ("Released under the\nMIT License.\n" * 500, ["MIT"]),
+    ]
+    filler = textwrap.fill(prose(1, 2_000), 72)
+    texts = [f"{before}{text}\n{filler}" for text, _ in cases for before in ("", f"{filler}. ")]
+    found = scan_licenses(documents(spark, [*enumerate(texts)])).select("doc_id", "licenses", "dice").collect()
+    assert [row[1:] for row in sorted(found)] == [(wanted, 1.0) for _, wanted in cases for _ in range(2)]
+
+
+def test_the_strongest_of_all_runs_of_lines_is_found_wherever_it_lies(spark):
+    chance = random.Random(3)
+    template = [f"w{number}" for number in range(12)]
+    theirs, texts, best = set(itertools.pairwise(template)), [], {}
+    for number in range(120):
+        copy = [word if chance.random() < 0.93 else "other" for word in template]
+        words = [*prose(number, number).split(), *copy, *prose(number, number % 7).split()]
+        texts.append("".join(word + chance.choice(" \n ") for word in words))
+        lines = texts[-1].splitlines()
+        for start, end in itertools.combinations(range(len(lines) + 1), 2):
+            own = set(itertools.pairwise(" ".join(lines[start:end]).split()))
+            if (dice := 2 * len(own & theirs) / (len(own) + len(theirs))) >= 0.8:
+                best[number] = max(best.get(number, 0), len(own & theirs) * dice)
+    templates = frame(spark, "license string, text string", [("L", " ".join(template))])
+    found = license_passages(documents(spark, [*enumerate(texts)]), templates, 0.8).collect()
+    assert sorted((row.doc_id, row.shared_bigrams * row.dice) for row in found) == sorted(best.items())
+
+
 @pytest.mark.parametrize(("threshold", "max_broadcast"), [(0.5, 10**6), (0.8, 0)])
 def test_pruning_by_size_loses_no_match(spark, threshold, max_broadcast):
     chance = random.Random(2)
