@@ -115,45 +115,49 @@ def fit_languages(
     return LanguageModel(list(sizes), trie, log_probs, np.log([size / sum(sizes.values()) for size in sizes.values()]))
 
 
-def _weigh_chunks(model: LanguageModel, chunks: list[str]) -> list[bytes]:
-    """For each stretch of text between spaces: its log likelihood in each language, and its number of words."""
+def _weigh_chunks(trie: Trie, log_probs: np.ndarray, chunks: list[str]) -> list[bytes]:
+    """For each stretch of text between spaces: its log likelihood by each column, and the bytes of its words."""
     split = list(map(_words, chunks))
     numbered = pa.array(list(itertools.chain.from_iterable(split)), pa.binary()).dictionary_encode()
     words = numbered.dictionary.to_numpy(zero_copy_only=False)
-    likelihoods = log_likelihoods(model.trie, words, model.log_probs)
+    weights = np.column_stack([log_likelihoods(trie, words, log_probs), pc.binary_length(numbered.dictionary)])
     lengths = np.fromiter(map(len, split), np.int64, len(split))
-    sums = np.zeros((len(chunks), len(model.languages) + 1))
+    sums = np.zeros((len(chunks), weights.shape[1]))
     starts = (np.cumsum(lengths) - lengths)[lengths > 0]
-    sums[lengths > 0, :-1] = np.add.reduceat(likelihoods[numbered.indices.to_numpy()], starts)
-    sums[:, -1] = lengths
+    sums[lengths > 0] = np.add.reduceat(weights[numbered.indices.to_numpy()], starts)
     return sums.view(f"V{sums.strides[0]}").ravel().tolist()
 
 
-def _identify(model: LanguageModel, memo: WordMemo, texts: pa.Array) -> Iterator[tuple[str, float]]:
+def _identify(model: LanguageModel, memo: WordMemo, texts: pa.Array) -> Iterator[tuple[str, float, float]]:
     weights, chunks, offsets = memo.look_up(texts)
-    table = np.frombuffer(b"".join(weights)).reshape(-1, len(model.languages) + 1)
+    table = np.frombuffer(b"".join(weights)).reshape(-1, len(model.languages) + 2)
     for start, end in itertools.pairwise(offsets):
         distinct, repeats = np.unique(chunks[start:end], return_counts=True)
         totals = repeats @ table[distinct]
-        if not totals[-1]:
-            yield UNDETERMINED, 0.0
+        by_chance, size = totals[-2:]
+        if not size:
+            yield UNDETERMINED, 0.0, 0.0
             continue
-        joint = totals[:-1] + model.log_priors
-        yield model.languages[joint.argmax()], round(1 / np.exp(joint - joint.max()).sum(), 9)
+        joint = totals[:-2] + model.log_priors
+        best = joint.argmax()
+        yield model.languages[best], round(1 / np.exp(joint - joint[best]).sum(), 9), (totals[best] - by_chance) / size
 
 
 def _prediction(spark: SparkSession, model: LanguageModel, text: str) -> Column:
+    """`lang_pred`, its `score`, and its `gain` in log likelihood per byte over pieces that are all equally likely."""
     if not model.languages:
-        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("gain"))
     shared = spark.sparkContext.broadcast(vars(model))
 
     def identify_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = LanguageModel(**shared.value)
-        memo = WordMemo(lambda chunks: _weigh_chunks(own, chunks))
+        with_chance = np.pad(own.log_probs, ((0, 0), (0, 1)), constant_values=-np.log(len(own.log_probs)))
+        memo = WordMemo(lambda chunks: _weigh_chunks(own.trie, with_chance, chunks))
+        fields = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "gain": pa.float64()})
         for texts in batches:
-            yield pa.array(_identify(own, memo, texts), pa.struct({"lang_pred": pa.string(), "score": pa.float64()}))
+            yield pa.array(_identify(own, memo, texts), fields)
 
-    return F.arrow_udf(identify_batches, "lang_pred string, score double")(text_bytes(text))
+    return F.arrow_udf(identify_batches, "lang_pred string, score double, gain double")(text_bytes(text))
 
 
 def identify_language(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -171,13 +175,19 @@ def drop_unidentified(
     wanted: Iterable[str] | None = None,
     min_score: float = 0.5,
     text: str = "text",
+    min_gain: float = -0.25,
 ) -> DataFrame:
     """The rows that `identify_language` gives one of the `wanted` languages, by default any, with `min_score`.
 
+    The score only weighs the learned languages against each other, so it nears 1 for gibberish and for other languages
+    too. A text's log likelihood per byte, less that with all pieces equally likely, must therefore reach `min_gain`.
+    The default lies a little below chance, to keep short texts with some unfamiliar words.
+
     A model that learned no language can tell none apart, so by default it drops only the texts without a letter.
     """
     if wanted is None and not model.languages:
         return documents.where(F.col(text).rlike(r"\p{L}"))
     found = _prediction(documents.sparkSession, model, text)
     accepted = [name for name in (model.languages if wanted is None else wanted) if name != UNDETERMINED]
-    return documents.where(found["lang_pred"].isin(accepted) & (found["score"] >= min_score))
+    clear = (found["score"] >= min_score) & (found["gain"] >= min_gain)
+    return documents.where(found["lang_pred"].isin(accepted) & clear)

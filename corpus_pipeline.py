@@ -27,7 +27,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, null and empty ones included, or are in no clear language."""
+    """Drop the documents that have no letter, null and empty ones included, or are not clearly in a learned language."""
     prepare(spark)
     return language.drop_unidentified(docs, language_model(docs.where(~held_out("doc_id"))))
 

@@ -67,6 +67,16 @@ def test_odd_texts_and_columns(spark, model):
     assert identify_language(table.limit(0), model).isEmpty()
 
 
+def test_gibberish_and_unlearned_languages_go_despite_a_high_score(spark, model):
+    # The gibberish and the unlearned languages are made up for the test.
+    foreign = [(None, prose(1, 80, syllables)) for syllables in ("xq zj wv fq hx", "λα φι ξο ψε", "sha lin dö wä gy")]
+    clean = [*texts(range(100, 120), 2), *texts(range(120, 125), 300), (1, f"{prose(1, 30, SYLLABLES['aa'])} Xqzj")]
+    assert all(row.score > 0.5 for row in identify_language(documents(spark, foreign), model).collect())
+    kept = drop_unidentified(documents(spark, [*foreign, *clean]), model)
+    assert plan_of(kept).count("ArrowEvalPython") == 1
+    assert sorted(row.text for row in kept.collect()) == sorted(row[1] for row in clean)
+
+
 def test_a_tie_goes_to_the_first_name(spark):
     twins = documents(spark, [(1, "same words", "yy"), (2, "same words", "xx"), (3, "123", "zz")])
     assert tuple(identify_language(twins, fit_languages(twins, [], passes=1)).first()[-2:]) == ("xx", 0.5)
