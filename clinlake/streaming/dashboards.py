@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clinlake.functions.clock import elapsed_seconds, month_of
+from clinlake.functions.clock import elapsed_seconds, month_of, utc_date
 from clinlake.models.pricing import DAILY_COLUMNS, price_encounters
 from clinlake.models.resources import Flattener, distinct_loads, flat_versions, newest_rows, outline
 from clinlake.models.staging.billing import stg_claims_transactions
@@ -88,9 +88,10 @@ class DailyCosts:
         self._encounters = _RowsByMonth(spark, f"{location}/encounters", _ENCOUNTERS, "start")
         self._lines = _RowsByMonth(spark, f"{location}/claim_lines", _LINES, "fromdate")
 
-    def start(self, raw: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    def start(self, raw: streams.Stream, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Follow a stream of raw bundles."""
-        return streams.start(flat_versions(raw, [_ENCOUNTERS, _LINES]), self._apply, checkpoint, every)
+        versions = raw.transform(lambda rows: flat_versions(rows, [_ENCOUNTERS, _LINES]))
+        return streams.start(versions, self._apply, checkpoint, every)
 
     def recomputed(self, days: Collection[date]) -> DataFrame:
         """The summary's rows for one or more days, from the stored encounters and claim lines."""
@@ -127,7 +128,16 @@ def load_metrics(raw: DataFrame, max_lateness: str | None = None) -> DataFrame:
     A stream remembers the key of every file, so that a repeat never counts and no row is too late. With
     `max_lateness`, such as `7 days`, it forgets older keys and ignores older rows instead.
     """
-    files = project(
+    files = _file_metrics(raw)
+    if raw.isStreaming:
+        files = streams.thin_out_copies(files)
+    if max_lateness is not None:
+        files = files.withWatermark("loaded_at", max_lateness)
+    return _window_metrics(distinct_loads(files))
+
+
+def _file_metrics(raw: DataFrame) -> DataFrame:
+    return project(
         with_column_once(raw, "outline", outline("bundle_data")),
         file_key="file_key",
         loaded_at="loaded_at",
@@ -136,21 +146,16 @@ def load_metrics(raw: DataFrame, max_lateness: str | None = None) -> DataFrame:
         size_bytes=F.coalesce(F.octet_length("bundle_data"), F.lit(0)),
         delay=elapsed_seconds("s3_last_modified", "loaded_at"),
     )
-    if raw.isStreaming:
-        files = streams.thin_out_copies(files)
-    if max_lateness is not None:
-        files = files.withWatermark("loaded_at", max_lateness)
-    windows = (
-        distinct_loads(files)
-        .groupBy(F.window("loaded_at", METRICS_WINDOW))
-        .agg(
-            F.count("*").alias("files"),
-            F.count_if("unreadable").alias("unreadable_files"),
-            F.sum("entries").alias("entries"),
-            F.sum("size_bytes").alias("size_bytes"),
-            F.max("delay").alias("max_delay_seconds"),
-            F.count_if(F.col("delay") > LATE_AFTER_SECONDS).alias("late_files"),
-        )
+
+
+def _window_metrics(files: DataFrame) -> DataFrame:
+    windows = files.groupBy(F.window("loaded_at", METRICS_WINDOW)).agg(
+        F.count("*").alias("files"),
+        F.count_if("unreadable").alias("unreadable_files"),
+        F.sum("entries").alias("entries"),
+        F.sum("size_bytes").alias("size_bytes"),
+        F.max("delay").alias("max_delay_seconds"),
+        F.count_if(F.col("delay") > LATE_AFTER_SECONDS).alias("late_files"),
     )
     return windows.selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")
 
@@ -160,8 +165,31 @@ def metrics_table(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, location, key=["window_start"])
 
 
+def _count_files(files: DataFrame, table: KeyedTable, location: str, max_lateness: str | None) -> None:
+    """Merge `files` into those stored at `location` and recount their days, which a replay may safely repeat."""
+    files = files.dropna(subset="loaded_at").withColumn("day", utc_date("loaded_at"))
+    # The calendar bounds the number of days.
+    if not (days := [day for (day,) in files.select("day").distinct().collect()]):
+        return
+    key = ["day", "file_key", "loaded_at"]
+    seen = KeyedTable(table.spark, location, key, schema=files.schema, partition_by=["day"])
+    if max_lateness is not None and seen.exists():
+        (newest,) = seen.read_written().agg(F.unix_micros(F.max("loaded_at"))).first()
+        earliest = F.timestamp_micros(F.lit(newest)) - F.lit(max_lateness).cast("interval")
+        files = files.where(F.col("loaded_at") >= earliest)
+    seen.merge(distinct_loads(files))
+    table.merge(_window_metrics(seen.read().where(_is_among("day", days))))
+
+
 def start_load_metrics(
-    raw: DataFrame, table: KeyedTable, checkpoint: str, every: str | None = None, max_lateness: str | None = None
+    raw: streams.Stream, table: KeyedTable, checkpoint: str, every: str | None = None, max_lateness: str | None = None
 ) -> StreamingQuery:
-    """Merge the windows that each batch changes into a `metrics_table`."""
+    """Merge the windows that each batch changes into a `metrics_table`.
+
+    A `TableStream` has rows only within a batch, so it remembers its files in a table below `checkpoint` rather than
+    in Spark's state. There `max_lateness` ignores older rows but forgets no key.
+    """
+    if isinstance(raw, streams.TableStream):
+        files, seen = raw.transform(_file_metrics), f"{checkpoint}/files"
+        return streams.start(files, lambda batch: _count_files(batch, table, seen, max_lateness), checkpoint, every)
     return streams.start(load_metrics(raw, max_lateness), table.merge, checkpoint, every, mode="update")

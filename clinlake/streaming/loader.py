@@ -46,7 +46,7 @@ def start_loading(
         return streams.start(streams.parquet_stream(spark, bucket, BUCKET_OBJECTS), load_arrivals, checkpoint, every)
     if inventory == MANIFEST:
         store = Store(spark, bucket)
-        recorded = store.referenced(streams.table_stream(spark, store.manifest.location, MANIFEST_ROWS))
-        return streams.start(as_objects(recorded), load_arrivals, checkpoint, every)
+        recorded = streams.table_stream(spark, store.manifest.location, MANIFEST_ROWS).transform(store.referenced)
+        return streams.start(recorded.transform(as_objects), load_arrivals, checkpoint, every)
     ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
     return streams.start(ticks, load_listing, checkpoint, every)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clinlake.models.resources import Flattener, flat_versions, newest_rows
@@ -16,9 +16,8 @@ def versioned_table(spark: SparkSession, location: str, flattener: Flattener) ->
 
 
 def start_upserting(
-    raw: DataFrame, flattener: Flattener, table: KeyedTable, checkpoint: str, every: str | None = None
+    raw: streams.Stream, flattener: Flattener, table: KeyedTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Merge each batch by id into a `versioned_table`. The order of arrival plays no role."""
-    return streams.start(
-        flat_versions(raw, [flattener]), lambda batch: table.merge(newest_rows(batch, flattener)), checkpoint, every
-    )
+    versions = raw.transform(lambda rows: flat_versions(rows, [flattener]))
+    return streams.start(versions, lambda batch: table.merge(newest_rows(batch, flattener)), checkpoint, every)

@@ -5,18 +5,14 @@ from __future__ import annotations
 import posixpath
 import sys
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from clinlake.session import prepare
-from clinlake.sources.files import open_root
 from clinlake.sources.hadoop import Folder
 from clinlake.sources.inputs import RAW_BUNDLES, is_packed
 from clinlake.sources.scratch import scratch_scope
@@ -29,8 +25,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BATCH_BYTES = 64 * 2**30
 COMMITS_PER_BATCH = 300
 
-_ROWS_PER_READ = 256
-
 
 def _file_options(files_per_batch: int | None) -> dict[str, str | int]:
     """Options of a file source. By default Spark would ignore a file that is a week older than the newest."""
@@ -46,53 +40,48 @@ def parquet_stream(spark: SparkSession, location: str, schema: str, files_per_ba
     return reader.parquet(posixpath.join(parent, f"{{{name}}}"))
 
 
-def _parquet_files(uri: str) -> list[str] | None:
-    """The data files at or below a location, or None if it is gone."""
-    files, path = open_root(uri)
-    kind = files.get_file_info(path).type
-    if kind != fs.FileType.Directory:
-        return [uri] if kind == fs.FileType.File else None
-    found = files.get_file_info(fs.FileSelector(path, recursive=True))
-    below = (info.path.removeprefix(path) for info in found if info.is_file)
-    return [uri + name for name in below if "/_" not in name and "/." not in name]
+@dataclass(frozen=True)
+class TableStream:
+    """A stream of a table's `commits`, and the function that gives the `rows` of each batch of them."""
 
+    commits: DataFrame
+    rows: Callable[[DataFrame], DataFrame]
 
-def _new_files(table_uri: str, commit: str) -> Iterator[str]:
-    """The files that a commit adds. A compaction adds nothing, unless the pieces that it replaced were cleared away."""
-    lines = commit.splitlines()
-    replaced = [line.removeprefix(REPLACED) for line in lines if line.startswith(REPLACED)]
-    if replaced and all(piece == ORIGIN or _parquet_files(f"{table_uri}/{piece}") is not None for piece in replaced):
-        return
-    for added in (line for line in lines if not line.startswith(REPLACED)):
-        yield from _parquet_files(added if ":/" in added else f"{table_uri}/{added}") or ()
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> TableStream:
+        """Apply `step` to the rows of each batch."""
+        return TableStream(self.commits, lambda commits: step(self.rows(commits)))
 
+    def select(self, *columns: Column | str) -> TableStream:
+        """Select from the rows of each batch."""
+        return self.transform(lambda rows: rows.select(*columns))
 
-def _read_rows(uri: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    files, path = open_root(uri)
-    with pq.ParquetFile(path, filesystem=files, coerce_int96_timestamp_unit="us") as source:
-        for rows in source.iter_batches(_ROWS_PER_READ, columns=schema.names, use_threads=False):
-            found = (rows[name] if name in rows.column_names else pa.nulls(len(rows)) for name in schema.names)
-            yield pa.record_batch([column.cast(kind) for column, kind in zip(found, schema.types)], schema=schema)
 
+Stream = DataFrame | TableStream
 
-def table_stream(spark: SparkSession, location: str, schema: str, commits_per_batch: int | None = None) -> DataFrame:
-    """The rows of a `Table` as they are committed, adopted ones included. A row may come more than once."""
-    uri, columns = Folder(spark, location).uri(), to_arrow_schema(StructType.fromDDL(schema))
 
-    def list_new(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for commit in (text for batch in batches for text in batch["value"].to_pylist()):
-            yield pa.record_batch({"file": pa.array(_new_files(uri, commit), pa.string())})
+def _new_folders(spark: SparkSession, location: str, commit: str) -> list[str]:
+    """The folders that a commit adds. A compaction adds none, unless the pieces that it replaced were cleared away."""
+    lines = commit.splitlines()
+    replaced = [line.removeprefix(REPLACED) for line in lines if line.startswith(REPLACED)]
+    if replaced and all(piece == ORIGIN or Folder(spark, f"{location}/{piece}").exists() for piece in replaced):
+        return []
+    added = (line if ":/" in line else f"{location}/{line}" for line in lines if not line.startswith(REPLACED))
+    return [folder for folder in added if Folder(spark, folder).exists()]
+
+
+def table_stream(spark: SparkSession, location: str, schema: str, commits_per_batch: int | None = None) -> TableStream:
+    """The rows of a `Table` as they are committed, adopted ones included. A row may come more than once."""
 
-    def read_new(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (name for batch in batches for name in batch["file"].to_pylist()):
-            yield from _read_rows(file, columns)
+    def read_new(commits: DataFrame) -> DataFrame:
+        # The trigger bounds the number of commits.
+        folders = [folder for (commit,) in commits.collect() for folder in _new_folders(spark, location, commit)]
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
     reader = prepare(spark).readStream.options(**_file_options(commits_per_batch or COMMITS_PER_BATCH))
-    files = reader.text(f"{location}/{{{COMMITS}}}", wholetext=True).mapInArrow(list_new, "file string")
-    return files.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).mapInArrow(read_new, schema)
+    return TableStream(reader.text(f"{location}/{{{COMMITS}}}", wholetext=True), read_new)
 
 
-def raw_stream(spark: SparkSession, location: str, per_batch: int | None = None) -> DataFrame:
+def raw_stream(spark: SparkSession, location: str, per_batch: int | None = None) -> Stream:
     """A warehouse's raw table, `per_batch` commits at a time; or plain Parquet that is named so, that many files."""
     return (parquet_stream if is_packed(location) else table_stream)(spark, location, RAW_BUNDLES, per_batch)
 
@@ -111,17 +100,18 @@ def thin_out_copies(rows: DataFrame) -> DataFrame:
 
 
 def start(
-    stream: DataFrame, handle: Callable[[DataFrame], None], checkpoint: str, every: str | None, mode: str = "append"
+    stream: Stream, handle: Callable[[DataFrame], None], checkpoint: str, every: str | None, mode: str = "append"
 ) -> StreamingQuery:
     """Pass each batch to `handle`, cached for as long as that takes so that it is read and parsed once."""
+    source, rows = (stream.commits, stream.rows) if isinstance(stream, TableStream) else (stream, lambda batch: batch)
 
-    def handle_cached(batch: DataFrame, _batch_id: int) -> None:
-        batch.persist()
+    def handle_cached(arrived: DataFrame, _batch_id: int) -> None:
+        batch = rows(arrived).persist()
         try:
             with scratch_scope():
                 handle(batch)
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_cached).option("checkpointLocation", checkpoint)
+    writer = source.writeStream.outputMode(mode).foreachBatch(handle_cached).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)).start()

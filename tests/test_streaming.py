@@ -116,6 +116,36 @@ def test_a_stream_sees_adopted_and_compacted_rows_but_no_uncommitted_ones(spark,
     assert set(streamed(str(tmp_path / "late"))) == {"adopted", "appended"}
 
 
+def test_one_large_adopted_file_is_read_by_several_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": 4096})
+    loads = samples.arrow_table(inputs.RAW_BUNDLES, [load(1, key=f"{number}.json") for number in range(400)])
+    pq.write_table(loads, tmp_path / "one.parquet", row_group_size=20)
+    raw, tasks = Warehouse(spark, str(tmp_path / "warehouse")).raw, []
+    raw.adopt(str(tmp_path / "one.parquet"))
+    stream = raw_stream(spark, raw.location).select(F.spark_partition_id())
+    start(stream, lambda rows: tasks.extend(rows.collect()), str(tmp_path / "progress"), None).awaitTermination()
+    assert len(tasks) == 400 and len(set(tasks)) > 1
+
+
+@pytest.mark.parametrize(("max_lateness", "late"), [(None, {1: 1}), ("3 days", {})])
+def test_metrics_of_a_warehouse_count_each_load_once(spark, tmp_path, monkeypatch, max_lateness, late):
+    raw = Warehouse(spark, str(tmp_path / "warehouse")).raw
+    table = dashboards.metrics_table(spark, str(tmp_path / "metrics"))
+
+    def counted():
+        stream, progress = raw_stream(spark, raw.location), str(tmp_path / "progress")
+        dashboards.start_load_metrics(stream, table, progress, max_lateness=max_lateness).awaitTermination()
+        return {start.day: row["files"] for start, row in by_key(table.read(), "window_start").items()}
+
+    raw.append(samples.raw(spark, load(10), load(20), load(20), load(21)))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(table, "merge", None)
+        counted()
+    assert counted() == {10: 1, 20: 1, 21: 1}
+    raw.append(samples.raw(spark, load(1), load(20), load(20, key="b.json")))
+    assert counted() == {10: 1, 20: 2, 21: 1} | late
+
+
 def test_a_day_is_recomputed_from_the_files_of_its_month_alone(spark, arriving, tmp_path):
     data, add = arriving
     days = "2025-06-01", "2026-01-03"
