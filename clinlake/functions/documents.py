@@ -6,18 +6,29 @@ The frame's key and the marker are drawn at random in each process, so that no t
 
 Values are VARIANT columns. A path such as ``name[0].given[1]`` gives null at a missing step, at a step into the
 wrong shape and at a JSON null.
+
+Taking a value out of a VARIANT costs several times as much as parsing it. Where many are read, their `Shape` is
+declared instead. They are then plain structs, arrays and strings, of which `text`, `number` and `items` give the same.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# An object is a dict, an array a list of one shape, and anything else `TEXT` or the name of a Spark type.
+Shape = dict | list | str
+TEXT = "text"
+
 _NONCE = f"frame_{uuid.uuid4().hex}"
 _END_MARKER = "clinlake_end_of_text"
 _CORRUPT = "clinlake_corrupt"
@@ -31,6 +42,8 @@ _STRICT_JSON = {
 _NUMBER = r"\A-?\d+(\.\d+)?([eE][+-]?\d+)?\z"
 # A number that a double may not hold exactly: one with sixteen digits or an exponent.
 _LONG_NUMBER = r"[:,\[]\s*+-?\d([\d.]{15,}+|[\d.]*+[eE][+-]?\d++)\s*+[,}\]]"
+# A string that the streaming parser may have made of an object, an array or a number that `text` spells otherwise.
+_DOUBTFUL_TEXT = r'\A(?:[\[{"]|-0\z|-?\d{39}|-?\d++(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?\z)'
 # Only a string can be cast to bytes. Spark writes other scalars plainly, except for doubles, whose format here has
 # enough optional digits for the smallest one.
 _TEXT = r"""coalesce(
@@ -38,6 +51,42 @@ _TEXT = r"""coalesce(
     regexp_substr(try_variant_get({value}, '{path}', 'string'), r'\A(true|false|-?\d+(\.\d*[1-9])?)\z'),
     format_number(try_variant_get({value}, '{path}', 'double'), '0.' || repeat('#', 340))
 )"""
+_SHAPES: ContextVar[Mapping[str, Shape]] = ContextVar("shaped_columns")
+
+
+@dataclass(frozen=True)
+class Shaped:
+    """A JSON value in a column of its declared shape."""
+
+    column: Column
+    shape: Shape
+
+    def at(self, path: str) -> Shaped:
+        """The value at a path that the shape declares."""
+        column, shape = self.column, self.shape
+        for index, key in re.findall(r"\[(\d+)]|(\w+)", path):
+            column, shape = (column[key], shape[key]) if key else (F.get(column, int(index)), shape[0])
+        return Shaped(column, shape)
+
+
+Value = ColumnOrName | Shaped
+Items = Column | Shaped
+
+
+@contextmanager
+def shaped_columns(shapes: Mapping[str, Shape]) -> Iterator[None]:
+    """Inside the block, the readers take the named columns to have these shapes rather than to be VARIANT."""
+    token = _SHAPES.set(shapes)
+    try:
+        yield
+    finally:
+        _SHAPES.reset(token)
+
+
+def _shaped(value: Value, path: str) -> Shaped | None:
+    if isinstance(value, str) and value in _SHAPES.get({}):
+        value = Shaped(F.col(value), _SHAPES.get()[value])
+    return value.at(path) if isinstance(value, Shaped) else None
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -90,6 +139,53 @@ def parse_fields(source: ColumnOrName, fields: str) -> Column:
     return let(values, unframe)
 
 
+def _data_type(shape: Shape, text_type: str) -> str:
+    if isinstance(shape, dict):
+        return f"struct<{', '.join(f'`{key}`: {_data_type(inner, text_type)}' for key, inner in shape.items())}>"
+    if isinstance(shape, list):
+        return f"array<{_data_type(shape[0], text_type)}>"
+    return text_type if shape == TEXT else shape
+
+
+def _any_doubtful(value: str, shape: Shape) -> str:
+    if isinstance(shape, dict):
+        tests = " or ".join(_any_doubtful(f"{value}.`{key}`", inner) for key, inner in shape.items())
+        return f"({value} is not null and ({tests}))"
+    if isinstance(shape, list):
+        return f"exists({value}, item -> {_any_doubtful('item', shape[0])})"
+    return f"{value} rlike r'{_DOUBTFUL_TEXT}'" if shape == TEXT else "false"
+
+
+def _with_texts(value: str, shape: Shape) -> str:
+    if isinstance(shape, dict):
+        fields = ", ".join(f"'{key}', {_with_texts(f'{value}.`{key}`', inner)}" for key, inner in shape.items())
+        return f"named_struct({fields})"
+    if isinstance(shape, list):
+        return f"transform({value}, item -> {_with_texts('item', shape[0])})"
+    return _TEXT.format(value=value, path="$") if shape == TEXT else value
+
+
+def parse_shaped(source: ColumnOrName, shape: dict) -> Column:
+    """A document read straight into its `shape`, with no VARIANT in between.
+
+    It is null unless the text is a valid JSON object that has this shape, and each `TEXT` in it is certainly what
+    `text` would give. Read the other documents with `parse_fields` and `to_shape`.
+    """
+    frame = {_NONCE: [{**shape, _END_MARKER: "string"}], _CORRUPT: "string"}
+    parsed = F.from_json(_framed(source), _data_type(frame, "string"), _STRICT_JSON)
+    certain = F.expr(
+        f"found -> found.{_CORRUPT} is null and get(found.{_NONCE}, 1).{_END_MARKER} = '{_NONCE}' "
+        f"and {_any_doubtful('found', frame)} is not true"
+    )
+    return F.get(F.get(F.call_function("filter", F.array(parsed), certain), 0)[_NONCE], 0)
+
+
+def to_shape(value: Column, shape: Shape) -> Column:
+    """A VARIANT in the given shape; the parts of it that have another are null."""
+    reading = F.expr(f"found -> {_with_texts('found', shape)}")
+    return F.call_function("transform", F.array(get(value, as_type=_data_type(shape, "variant"))), reading)[0]
+
+
 def _json_path(path: str) -> str:
     return f"${path}" if not path or path[0] in ".[" else f"$.{path}"
 
@@ -99,11 +195,34 @@ def get(value: ColumnOrName, path: str = "", as_type: str = "variant") -> Column
     return F.try_variant_get(value, _json_path(path), as_type)
 
 
-def items(value: ColumnOrName, path: str = "") -> Column:
+def items(value: Value, path: str = "") -> Items:
     """The elements of the array at `path`; none if it is no array."""
+    if found := _shaped(value, path):
+        return Shaped(F.coalesce(found.column, F.array()), found.shape)
     return F.coalesce(get(value, path, "array<variant>"), F.array())
 
 
+def map_items(array: Items, read: Callable[[Value, Column], Column]) -> Column:
+    """What `read` gives for each of some `items` and its position."""
+    if isinstance(array, Shaped):
+        return F.transform(array.column, lambda item, position: read(Shaped(item, array.shape[0]), position))
+    return F.transform(array, lambda item, position: read(item, position))
+
+
+def filter_items(array: Items, keep: Callable[[Value], Column]) -> Items:
+    """Those of some `items` for which `keep` is true."""
+    if isinstance(array, Shaped):
+        return Shaped(F.filter(array.column, lambda item: keep(Shaped(item, array.shape[0]))), array.shape)
+    return F.filter(array, keep)
+
+
+def nested_items(array: Items, key: str) -> Items:
+    """The elements of the arrays that some `items` have under `key`, in order."""
+    if isinstance(array, Shaped):
+        return Shaped(F.flatten(map_items(array, lambda item, _: items(item, key).column)), array.shape[0][key])
+    return F.flatten(map_items(array, lambda item, _: items(item, key)))
+
+
 def members(value: ColumnOrName, path: str = "") -> Column:
     """The object at `path` as a map from key to VARIANT; null if it is no object."""
     return get(value, path, "map<string, variant>")
@@ -144,8 +263,12 @@ def is_string(value: ColumnOrName, path: str = "") -> Column:
     return F.isnotnull(get(value, path, "binary"))
 
 
-def text(value: ColumnOrName, path: str = "") -> Column:
+def text(value: Value, path: str = "") -> Column:
     """A string as it is, a number in plain decimals without trailing zeros, `true` or `false`; else null."""
+    if found := _shaped(value, path):
+        if found.shape != TEXT:
+            raise ValueError(f"{found.column} is not declared as text")
+        return found.column
     # Models use this hundreds of times, and as SQL it takes one call into the JVM instead of dozens.
     if isinstance(value, str):
         return F.expr(_TEXT.format(value=f"`{value.replace('.', '`.`')}`", path=_json_path(path)))
@@ -163,12 +286,13 @@ def to_number(source: ColumnOrName) -> Column:
     return first_match(source, _NUMBER).try_cast("double")
 
 
-def number(value: ColumnOrName, path: str = "") -> Column:
+def number(value: Value, path: str = "") -> Column:
     """A JSON number, or a string holding one, as a double."""
-    return to_number(get(value, path, "string"))
+    found = _shaped(value, path)
+    return to_number(found.column if found else get(value, path, "string"))
 
 
-def whole(value: ColumnOrName, path: str = "") -> Column:
+def whole(value: Value, path: str = "") -> Column:
     """`number` rounded half away from zero, as an int; null if it does not fit."""
     return F.round(number(value, path)).try_cast("int")
 

@@ -1,4 +1,4 @@
-"""Readers for FHIR R4 data types. Each takes a VARIANT column and, optionally, a path into it."""
+"""Readers for FHIR R4 data types. Each takes a VARIANT or shaped column and, optionally, a path into it."""
 
 from __future__ import annotations
 
@@ -6,27 +6,38 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clinlake.functions import clock
-from clinlake.functions.documents import ColumnOrName, is_present, items, number, text
+from clinlake.functions.documents import (
+    ColumnOrName,
+    Items,
+    Value,
+    filter_items,
+    is_present,
+    items,
+    map_items,
+    nested_items,
+    number,
+    text,
+)
 
 URN_PREFIX = "urn:uuid:"
 
 
-def time(value: ColumnOrName, path: str = "") -> Column:
+def time(value: Value, path: str = "") -> Column:
     """A dateTime as the wall clock written, null if unreadable."""
     return clock.parse_time(text(value, path))
 
 
-def date(value: ColumnOrName, path: str = "") -> Column:
+def date(value: Value, path: str = "") -> Column:
     """The day written in a date or dateTime, null if unreadable."""
     return clock.parse_date(text(value, path))
 
 
-def period(value: ColumnOrName, path: str = "") -> tuple[Column, Column]:
+def period(value: Value, path: str = "") -> tuple[Column, Column]:
     """Start and end of a Period."""
     return time(value, f"{path}.start"), time(value, f"{path}.end")
 
 
-def reference_id(value: ColumnOrName, path: str = "") -> Column:
+def reference_id(value: Value, path: str = "") -> Column:
     """The id in a Reference: what follows `urn:uuid:`, else the second `/`-separated piece, else all of it.
 
     URLs and searches therefore give the empty string. `reference_target` reads those too.
@@ -57,52 +68,53 @@ def reference_target(reference: Column) -> Column:
     )
 
 
-def coding(value: ColumnOrName, path: str, field: str) -> Column:
+def coding(value: Value, path: str, field: str) -> Column:
     """A field of the first Coding of a CodeableConcept."""
     return text(value, f"{path}.coding[0].{field}")
 
 
-def code(value: ColumnOrName, path: str = "") -> Column:
+def code(value: Value, path: str = "") -> Column:
     """The first code of a CodeableConcept."""
     return coding(value, path, "code")
 
 
-def system(value: ColumnOrName, path: str = "") -> Column:
+def system(value: Value, path: str = "") -> Column:
     """The code system of `code`."""
     return coding(value, path, "system")
 
 
-def display(value: ColumnOrName, path: str = "") -> Column:
+def display(value: Value, path: str = "") -> Column:
     """The display name of `code`."""
     return coding(value, path, "display")
 
 
-def label(value: ColumnOrName, path: str = "") -> Column:
+def label(value: Value, path: str = "") -> Column:
     """`display`, else the concept's free text."""
     return F.coalesce(display(value, path), text(value, f"{path}.text"))
 
 
-def code_or_text(value: ColumnOrName, path: str = "") -> Column:
+def code_or_text(value: Value, path: str = "") -> Column:
     """`code`, else the concept's free text."""
     return F.coalesce(code(value, path), text(value, f"{path}.text"))
 
 
-def identifiers(value: ColumnOrName, type_code: str) -> Column:
+def identifiers(value: Value, type_code: str) -> Items:
     """The Identifiers of one type, such as `SS`, in an array of them."""
-    return F.filter(items(value), lambda identifier: code(identifier, "type") == type_code)
+    return filter_items(items(value), lambda identifier: code(identifier, "type") == type_code)
 
 
-def extensions(value: ColumnOrName, name: str, path: str = "") -> Column:
+def _named(found: Items, name: str) -> Items:
+    return filter_items(found, lambda extension: F.concat(F.lit("/"), text(extension, "url")).endswith(f"/{name}"))
+
+
+def extensions(value: Value, name: str, path: str = "") -> Items:
     """The Extensions in an array that have `name` as their url, or as its last piece."""
-    return F.filter(
-        items(value, path), lambda extension: F.concat(F.lit("/"), text(extension, "url")).endswith(f"/{name}")
-    )
+    return _named(items(value, path), name)
 
 
-def child_extensions(value: ColumnOrName, parent: str, child: str, path: str = "") -> Column:
+def child_extensions(value: Value, parent: str, child: str, path: str = "") -> Items:
     """The children named `child` of all extensions named `parent`, in order."""
-    parents = extensions(value, parent, path)
-    return F.flatten(F.transform(parents, lambda extension: extensions(extension, child, "extension")))
+    return _named(nested_items(extensions(value, parent, path), "extension"), child)
 
 
 def first_text(matches: Column, path: str) -> Column:
@@ -110,27 +122,27 @@ def first_text(matches: Column, path: str) -> Column:
     return text(F.get(matches, 0), path)
 
 
-def greatest_text(matches: Column, path: str) -> Column:
+def greatest_text(matches: Items, path: str) -> Column:
     """The greatest text at `path` over all matches, which does not depend on their order."""
-    return F.array_max(F.transform(matches, lambda match: text(match, path)))
+    return F.array_max(map_items(matches, lambda match, _: text(match, path)))
 
 
-def coordinates(addresses: ColumnOrName, axis: str) -> Column:
+def coordinates(addresses: Value, axis: str) -> Column:
     """All values given for the `latitude` or `longitude` of the first address."""
     found = child_extensions(addresses, "geolocation", axis, "[0].extension")
-    return F.transform(found, lambda extension: number(extension, "valueDecimal"))
+    return map_items(found, lambda extension, _: number(extension, "valueDecimal"))
 
 
-def npi(value: ColumnOrName) -> Column:
+def npi(value: Value) -> Column:
     """The greatest US National Provider Identifier in an array of Identifiers."""
-    found = F.filter(items(value), lambda identifier: text(identifier, "system").endswith("/us-npi"))
+    found = filter_items(items(value), lambda identifier: text(identifier, "system").endswith("/us-npi"))
     return greatest_text(found, "value")
 
 
-def primary_performer(participants: ColumnOrName) -> Column:
+def primary_performer(participants: Value) -> Column:
     """The greatest id among an encounter's participants in the role PPRF."""
-    found = F.filter(items(participants), lambda participant: code(participant, "type[0]") == "PPRF")
-    return F.array_max(F.transform(found, lambda participant: reference_id(participant, "individual")))
+    found = filter_items(items(participants), lambda participant: code(participant, "type[0]") == "PPRF")
+    return F.array_max(map_items(found, lambda participant, _: reference_id(participant, "individual")))
 
 
 def any_value(quantity: ColumnOrName, concept: ColumnOrName, *scalars: ColumnOrName) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.functions import clock, fhir
-from clinlake.functions.documents import flag, get, is_object, items, record, text
+from clinlake.functions.documents import flag, get, is_object, items, map_items, record, text
 from clinlake.models.intermediate import reference_entries
 from clinlake.models.resources import Columns, current_resources, flatten, flattens
 from clinlake.models.staging import parties
@@ -128,7 +128,7 @@ def encounter_links() -> Columns:
         link("Patient", F.lit(0), text("subject", "reference")),
         link("Organization", F.lit(0), text("serviceProvider", "reference")),
     )
-    participants = F.transform(
+    participants = map_items(
         items("participant"),
         lambda participant, position: link("Practitioner", position, text(participant, "individual.reference")),
     )

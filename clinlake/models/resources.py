@@ -14,7 +14,18 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.functions.documents import let, parse_fields, record, text
+from clinlake.functions.documents import (
+    Items,
+    let,
+    map_items,
+    parse_fields,
+    parse_shaped,
+    record,
+    shaped_columns,
+    text,
+    to_shape,
+)
+from clinlake.models.shapes import ELEMENT_SHAPES
 from clinlake.operators.columns import project
 from clinlake.operators.latest import latest
 from clinlake.sources.scratch import materialize
@@ -53,13 +64,32 @@ def distinct_loads(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["file_key", "loaded_at"])
 
 
-def resource_versions(raw: DataFrame, kinds: Iterable[str], elements: Iterable[str] = ()) -> DataFrame:
-    """Every version of the given kinds, with `resourceType`, `VERSION`, and `id` and `elements` as VARIANT."""
-    resources = parse_fields("bundle_data", entry_fields(elements))["body"]["entry"]["resource"]
+def _resources(elements: Iterable[str]) -> Column:
+    return parse_fields("bundle_data", entry_fields(elements))["body"]["entry"]["resource"]
+
+
+def _shaped_resources(elements: Sequence[str]) -> Column:
+    """`_resources` with elements in their declared shapes. Only an irregular bundle takes the way through VARIANT."""
+    shape = {"resourceType": "string"} | {name: ELEMENT_SHAPES.get(name, "variant") for name in ("id", *elements)}
+
+    def reshape(resource: Column) -> Column:
+        declared = {name: to_shape(resource[name], shape[name]) for name in shape if name in ELEMENT_SHAPES}
+        return record({name: resource[name] for name in shape} | declared)
+
+    regular = parse_shaped("bundle_data", {"entry": [{"resource": shape}]})["entry"]["resource"]
+    return F.coalesce(regular, F.transform(_resources(elements), reshape))
+
+
+def _versions(raw: DataFrame, kinds: Iterable[str], resources: Column) -> DataFrame:
     entries = raw.select("loaded_at", "file_key", F.posexplode(resources).alias("entry_no", "resource"))
     return entries.select(*VERSION, "resource.*").where(F.col("resourceType").isin(*sorted(set(kinds))))
 
 
+def resource_versions(raw: DataFrame, kinds: Iterable[str], elements: Iterable[str] = ()) -> DataFrame:
+    """Every version of the given kinds, with `resourceType`, `VERSION`, and `id` and `elements` as VARIANT."""
+    return _versions(raw, kinds, _resources(elements))
+
+
 def current_resources(
     raw: DataFrame, kinds: Iterable[str], elements: Iterable[str], columns: Mapping[str, Column]
 ) -> DataFrame:
@@ -84,19 +114,24 @@ class Flattener:
     kind: str
     elements: tuple[str, ...]
     define: Callable[..., Columns]
-    each: Callable[[], Column] | None
+    each: Callable[[], Items] | None
     incremental: bool
     kept: frozenset[str] | None = None
 
     @property
     def rows(self) -> Column:
         """A resource's row as a struct, or its rows as an array of structs."""
-        return _expressions(self)[0]
+        return _expressions(self, shaped=False)[0]
+
+    @property
+    def shaped_rows(self) -> Column:
+        """`rows` for a resource whose elements have their declared shapes."""
+        return _expressions(self, shaped=True)[0]
 
     @property
     def columns(self) -> dict[str, Column | str]:
         """The table's columns in terms of the fields of `rows`."""
-        return _expressions(self)[1]
+        return _expressions(self, shaped=True)[1]
 
     @property
     def version(self) -> tuple[str, ...]:
@@ -109,7 +144,7 @@ class Flattener:
 
 
 @cache
-def _expressions(flattener: Flattener) -> tuple[Column, dict[str, Column | str]]:
+def _expressions(flattener: Flattener, shaped: bool) -> tuple[Column, dict[str, Column | str]]:
     """Built once, since it takes hundreds of calls into the JVM."""
     columns: dict[str, Column | str] = {}
 
@@ -124,12 +159,13 @@ def _expressions(flattener: Flattener) -> tuple[Column, dict[str, Column | str]]
                 columns[name], extracted[name] = name, column
         return record(extracted)
 
-    rows = F.transform(flattener.each(), lambda part, position: row(part, position)) if flattener.each else row()
+    with shaped_columns(ELEMENT_SHAPES if shaped else {}):
+        rows = map_items(flattener.each(), row) if flattener.each else row()
     return rows, columns
 
 
 def flattens(
-    kind: str, elements: str, *, each: Callable[[], Column] | None = None, incremental: bool = True
+    kind: str, elements: str, *, each: Callable[[], Items] | None = None, incremental: bool = True
 ) -> Callable[[Callable[..., Columns]], Flattener]:
     """Declare a staging table named after the function. `elements` lists what it reads besides `id`."""
     return lambda define: Flattener(define.__name__, kind, tuple(elements.split()), define, each, incremental)
@@ -154,11 +190,12 @@ def flat_versions(
         applies = F.col("resourceType") == flattener.kind
         if flattener.name in loaded_after:
             applies &= F.col("loaded_at") > loaded_after[flattener.name]
-        return F.when(applies, flattener.rows).alias(flattener.name)
+        return F.when(applies, flattener.shaped_rows).alias(flattener.name)
 
     kinds = [flattener.kind for flattener in flatteners]
     elements = [element for flattener in flatteners for element in flattener.elements]
-    return resource_versions(raw, kinds, elements).select(*VERSION, *map(offered, flatteners), "resourceType")
+    resources = _resources(elements) if len(flatteners) == 1 else _shaped_resources(elements)
+    return _versions(raw, kinds, resources).select(*VERSION, *map(offered, flatteners), "resourceType")
 
 
 def newest_rows(versions: DataFrame, flattener: Flattener) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clinlake.functions import fhir
-from clinlake.functions.documents import ColumnOrName, items, number, text, whole
+from clinlake.functions.documents import Items, Value, filter_items, items, number, text, whole
 from clinlake.functions.keys import staging_key
 from clinlake.models.resources import Columns, Derived, flattens
 
@@ -15,7 +15,7 @@ GOVERNMENT_PROGRAMMES = ("medicare", "medicaid", "tricare", "dual eligible")
 SELF_PAY = "NO_INSURANCE"
 
 
-def _amount(value: ColumnOrName, path: str) -> Column:
+def _amount(value: Value, path: str) -> Column:
     return F.coalesce(number(value, f"{path}.value"), F.lit(0.0))
 
 
@@ -45,12 +45,12 @@ def stg_claims() -> Columns:
     }
 
 
-def _claim_items() -> Column:
-    return F.when(F.isnotnull(text("id")), items("item"))
+def _claim_items() -> Items:
+    return filter_items(items("item"), lambda _: F.isnotnull(text("id")))
 
 
 @flattens("ExplanationOfBenefit", "patient provider facility created item", each=_claim_items)
-def stg_claims_transactions(item: Column, position: Column) -> Columns:
+def stg_claims_transactions(item: Value, position: Column) -> Columns:
     """One row per claim line, identified by its position. A line that a later version dropped remains."""
     return {
         "id": staging_key(text("id"), position),
