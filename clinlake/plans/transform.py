@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
+from functools import cache
 from typing import Literal
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.functions.clock import utc_now
-from clinlake.models.declarations import evaluate, inputs_of
+from clinlake.models.declarations import evaluate, inputs_of, uses_of
 from clinlake.models.descriptions import key_of
 from clinlake.plans import catalog
 from clinlake.plans.incremental import refresh_staging, watermarks
 from clinlake.plans.steps import Outcome, record_outcomes, run_steps, with_row_counts
 from clinlake.plans.warehouse import Warehouse
 from clinlake.quality.data_tests import DECLARED_TESTS, run_data_tests
+from clinlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +51,7 @@ def run_transform(
     the tables are built as they stood at that time.
     """
     names = catalog.select_tables(selection)
+    read = _reader(warehouse, names)
     outcomes: list[Outcome] = []
 
     def failed() -> bool:
@@ -58,8 +64,8 @@ def run_transform(
         elif members is catalog.STAGING:
             outcomes += _build_staging(warehouse, selected, staging_mode, lookback_days, merge_after, loaded_before)
         else:
-            outcomes += _build_models(warehouse, layer, selected, as_of or utc_now().date())
-    outcomes = with_row_counts(outcomes, warehouse.read)
+            outcomes += _build_models(warehouse, read, layer, selected, as_of or utc_now().date())
+    outcomes = with_row_counts(outcomes, read)
     if test and not failed():
         tests = [declared for declared in DECLARED_TESTS if declared.table in (catalog.RAW, *names)]
         outcomes += run_data_tests(warehouse, warehouse.read, tests)
@@ -67,6 +73,29 @@ def run_transform(
     return outcomes
 
 
+def _reader(warehouse: Warehouse, names: Sequence[str]) -> Callable[[str], DataFrame]:
+    """`warehouse.read` for building the named tables, once staging is done.
+
+    Reading a table with pending merges joins all its rows with them. If the models do that more than once, the first
+    stores the result for the others.
+    """
+    uses = Counter(table for name in names if name in catalog.MODELS for table in uses_of(catalog.MODELS[name]))
+    shared = {name: threading.Lock() for name in catalog.STAGING if uses[name] > 1}
+
+    @cache
+    def read_shared(name: str) -> DataFrame:
+        table = warehouse.table(name)
+        return materialize(table.read(), name) if len(table.folders()) > 1 else table.read()
+
+    def read(name: str) -> DataFrame:
+        if name not in shared:
+            return warehouse.read(name)
+        with shared[name]:
+            return read_shared(name)
+
+    return read
+
+
 def _build_staging(
     warehouse: Warehouse,
     names: Sequence[str],
@@ -89,11 +118,13 @@ def _build_staging(
         return [Outcome("staging", name, "error", message=str(error)) for name in names]
 
 
-def _build_models(warehouse: Warehouse, layer: str, names: Sequence[str], as_of: date) -> list[Outcome]:
+def _build_models(
+    warehouse: Warehouse, read: Callable[[str], DataFrame], layer: str, names: Sequence[str], as_of: date
+) -> list[Outcome]:
     """Build the tables that need none of the others, then the rest."""
 
     def build(name: str) -> None:
-        rows = evaluate(catalog.MODELS[name], warehouse.read, spark=warehouse.spark, as_of=as_of)
+        rows = evaluate(catalog.MODELS[name], read, spark=warehouse.spark, as_of=as_of)
         if name.startswith("fct_"):
             # A report on one patient then skips nearly all files, and a patient with very many rows spans several.
             order = "patient_id", *key_of(name)
@@ -104,4 +135,4 @@ def _build_models(warehouse: Warehouse, layer: str, names: Sequence[str], as_of:
     outcomes = run_steps(warehouse.spark, layer, [name for name in names if name not in waiting], build)
     if not waiting or any(outcome.status == "error" for outcome in outcomes):
         return outcomes + [Outcome(layer, name, "skipped") for name in waiting]
-    return outcomes + _build_models(warehouse, layer, waiting, as_of)
+    return outcomes + _build_models(warehouse, read, layer, waiting, as_of)

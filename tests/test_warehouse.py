@@ -21,6 +21,7 @@ from clinlake.quality import runs
 from clinlake.queries import staging
 from clinlake.queries import warehouse as jobs
 from clinlake.queries.dataset import Dataset
+from clinlake.sources.tables import KeyedTable
 from tests import samples
 from tests.compare import assert_same_rows, by_key, expected
 from tests.samples import concept, december, load, raw, resource
@@ -77,6 +78,24 @@ def test_a_refresh_merges_its_own_load_whatever_the_clock_says(warehouse, tmp_pa
     assert [name for name, status in statuses(outcomes).items() if status == "fail"] == ["has_rows_stg_patients"]
 
 
+def test_pending_merges_are_applied_once_however_many_models_read_them(spark, warehouse, monkeypatch):
+    overlay, applied = KeyedTable._overlay, []
+
+    def counted(table, base, changes):
+        applied.append(Path(table.location).name)
+        return overlay(table, base, changes)
+
+    monkeypatch.setattr(KeyedTable, "_overlay", counted)
+    models = ["int_medication_reasons", "int_procedure_reasons"]
+    facts = [resource(kind, "f", reasonReference=[samples.ref("a")]) for kind in ("MedicationRequest", "Procedure")]
+    for loaded in (load(1, condition("a", "old"), *facts), load(2, condition("a", "new"))):
+        warehouse.raw.append(raw(spark, loaded))
+        outcomes = run_transform(warehouse, catalog.select_tables(models, upstream=True), test=False)
+    assert applied.count("stg_conditions") == 1
+    assert {outcome.rows for outcome in outcomes} == {1}
+    assert [warehouse.read(name).first().reasoncode for name in models] == ["new", "new"]
+
+
 def test_a_failed_layer_stops_the_later_ones(spark, warehouse, monkeypatch):
     def broken(stg_procedures):
         raise ValueError("broken on purpose")
