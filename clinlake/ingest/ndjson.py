@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import uuid
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,13 +12,24 @@ from pyspark.sql import functions as F
 from clinlake.functions.documents import items_with_json, parse_fields, record, text
 from clinlake.models.resources import distinct_loads
 from clinlake.operators.columns import project, with_column_once
-from clinlake.operators.parallel import BYTES_PER_TASK, task_count
+from clinlake.operators.parallel import BYTES_PER_TASK
+from clinlake.session import sql_setting, unsorted_writes
 from clinlake.sources.scratch import materialize
 from clinlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 
+def _single_and_repeated(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that have no copy, and those that may have one. Only the latter need a shuffle to become distinct.
+
+    The hashes of the repeated loads are stored, so that Spark knows their size and can broadcast them.
+    """
+    hashed = raw.withColumn("load_hash", F.xxhash64("file_key", "loaded_at"))
+    repeats = materialize(hashed.groupBy("load_hash").count().where(F.col("count") > 1).drop("count"), "repeats")
+    return hashed.join(repeats, "load_hash", "left_anti"), hashed.join(repeats, "load_hash", "left_semi")
+
+
 def bundle_lines(raw: DataFrame) -> DataFrame:
     """One row per loaded file that has entries, with `lines`: each entry as one line of JSON, its kind and its id.
 
@@ -32,8 +44,13 @@ def bundle_lines(raw: DataFrame) -> DataFrame:
     entries = items_with_json("bundle_data", "entry", parsed)
     unparsed = parse_fields("bundle_data", "entry: array<string>")["body"]["entry"]
     has_entries = F.coalesce(F.array_size("lines"), F.array_size(unparsed)) > 0
-    converted = with_column_once(raw, "lines", F.transform(entries, line)).where(has_entries)
-    return distinct_loads(converted.select("file_key", "loaded_at", "lines"))
+
+    def convert(rows: DataFrame) -> DataFrame:
+        converted = with_column_once(rows, "lines", F.transform(entries, line)).where(has_entries)
+        return converted.select("file_key", "loaded_at", "lines")
+
+    single, repeated = map(convert, _single_and_repeated(raw))
+    return single.unionByName(distinct_loads(repeated))
 
 
 def _set_aside(converted: DataFrame, table: Table) -> None:
@@ -43,6 +60,34 @@ def _set_aside(converted: DataFrame, table: Table) -> None:
         log.warning("%d bundles have an entry too large to export; they are listed in %s", count, table.location)
 
 
+def _write_shards(bundles: DataFrame, target: str, bytes_per_shard: int) -> None:
+    """Write the lines of stored `bundles`, then their index. Each task of the scan fills shards of its own.
+
+    So no text is shuffled or sorted. All three scans must cut the files alike, even if executors come and go.
+    """
+    spark, folder = bundles.sparkSession, f"lines/{uuid.uuid4().hex}"
+    with sql_setting(spark, "spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism):
+        placed = bundles.withColumns({"split": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+        largest = placed.groupBy("split").agg(F.sum("size").alias("size")).agg(F.max("size")).first()[0]
+        per_split = math.ceil((largest or 1) / bytes_per_shard)
+        within_split = F.pmod(F.xxhash64("file_key", "loaded_at"), F.lit(per_split))
+        sharded = placed.withColumn("shard", F.col("split").cast("bigint") * per_split + within_split)
+
+        texts = sharded.select(F.concat_ws("\n", "lines.line").alias("text"), "shard")
+        with unsorted_writes(spark, per_split):
+            texts.write.partitionBy("shard").text(f"{target}/{folder}")
+        last_line = F.sum("line_count").over(Window.partitionBy("shard").orderBy("place"))
+        index = project(
+            sharded,
+            file_key="file_key",
+            loaded_at="loaded_at",
+            folder=F.concat(F.lit(f"{folder}/shard="), "shard"),
+            first_line=last_line - F.col("line_count") + 1,
+            line_count="line_count",
+        )
+        Table(spark, f"{target}/index").replace(index)
+
+
 def export_lines(raw: DataFrame, target: str, bytes_per_shard: int = BYTES_PER_TASK) -> DataFrame:
     """Write all entries as text under `<target>/lines`, and return one row per line.
 
@@ -52,26 +97,11 @@ def export_lines(raw: DataFrame, target: str, bytes_per_shard: int = BYTES_PER_T
     entry of over 128 MiB gets no lines; it is listed in the table `<target>/set_aside` instead.
     """
     size = F.aggregate("lines.line", F.lit(0).cast("bigint"), lambda total, line: total + F.octet_length(line) + 1)
-    converted = materialize(bundle_lines(raw).withColumns({"size": size, "line_count": F.array_size("lines")}), "lines")
+    measured = bundle_lines(raw).withColumns({"size": size, "line_count": F.array_size("lines")})
+    converted = materialize(measured, "lines", compression="zstd")
     _set_aside(converted, Table(raw.sparkSession, f"{target}/set_aside"))
     bundles = converted.dropna(subset="line_count")
-    shards = task_count(raw.sparkSession, bundles.agg(F.sum("size")).first()[0] or 0, bytes_per_shard)
-    sharded = bundles.withColumn("shard", F.pmod(F.xxhash64("file_key", "loaded_at"), F.lit(shards)).cast("int"))
-
-    texts = sharded.select("shard", "file_key", "loaded_at", F.concat_ws("\n", "lines.line").alias("text"))
-    in_order = texts.repartitionById(shards, "shard").sortWithinPartitions("shard", "file_key", "loaded_at")
-    folder = f"lines/{uuid.uuid4().hex}"
-    in_order.select("text", "shard").write.partitionBy("shard").text(f"{target}/{folder}")
-    last_line = F.sum("line_count").over(Window.partitionBy("shard").orderBy("file_key", "loaded_at"))
-    index = project(
-        sharded,
-        file_key="file_key",
-        loaded_at="loaded_at",
-        folder=F.concat(F.lit(f"{folder}/shard="), "shard"),
-        first_line=last_line - F.col("line_count") + 1,
-        line_count="line_count",
-    )
-    Table(raw.sparkSession, f"{target}/index").replace(index)
+    _write_shards(bundles, target, bytes_per_shard)
 
     numbered = bundles.select("file_key", "loaded_at", F.posexplode("lines").alias("position", "entry"))
     return numbered.select("file_key", "loaded_at", (F.col("position") + 1).cast("bigint").alias("line_no"), "entry.*")

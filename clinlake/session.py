@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,9 @@ SQL_DEFAULTS = {
 }
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Settings belong to the whole session, so one thread must not put back what another still relies on.
+_CHANGING = threading.RLock()
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Give a session the library's SQL defaults, leaving alone any that its owner has set."""
@@ -29,6 +34,26 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def sql_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change one SQL setting for the jobs that run inside the block."""
+    with _CHANGING:
+        earlier = spark.conf.get(key, None)
+        spark.conf.set(key, str(value))
+        try:
+            yield
+        finally:
+            if earlier is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, earlier)
+
+
+def unsorted_writes(spark: SparkSession, folders_per_task: int) -> AbstractContextManager[None]:
+    """Let each task of a partitioned write keep a file open per folder, instead of first sorting all its rows."""
+    return sql_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", folders_per_task + 1)
+
+
 def build_session(
     app_name: str = "clinlake", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

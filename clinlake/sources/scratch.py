@@ -49,12 +49,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.uri()
 
 
-def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, partition_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
     """Compute `rows` once, now, and return them as a scan of a scratch table.
 
     This cuts the lineage like a checkpoint, but later scans are also pruned by column and have a measured size.
     """
     spark = rows.sparkSession
     location = f"{scratch_folder(spark, label)}/rows"
-    rows.write.partitionBy(*partition_by).parquet(location)
+    rows.write.partitionBy(*partition_by).parquet(location, compression=compression)
     return spark.read.schema(rows.schema).parquet(location)

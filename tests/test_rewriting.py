@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from decimal import Decimal
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from clinlake.queries import ingest, staging
 from clinlake.sources.tables import Table
 from tests import samples
 from tests.compare import expected, rows_of
+from tests.effort import stage_efforts
 
 ODD_DOCUMENTS = (
     "{}",
@@ -114,6 +116,21 @@ def test_exported_lines_give_back_each_entry_array(spark, loads, tmp_path):
     assert Table(spark, str(tmp_path / "set_aside")).read().isEmpty()
 
 
+def test_the_export_shuffles_only_the_texts_that_have_copies(spark, tmp_path):
+    notes = [random.Random(number).randbytes(25_000).hex() for number in range(40)]
+    files = [samples.load(1, samples.resource("Basic", "b", note=note), key=note[:8]) for note in notes]
+    bundles = samples.raw(spark, *files, files[0])
+    stages = stage_efforts(spark, lambda: ndjson.export_lines(bundles, str(tmp_path), bytes_per_shard=100_000))
+    assert sum(stage.shuffled for stage in stages) < sum(map(len, notes)) / 10
+
+    traced = []
+    for row in rows_of(Table(spark, str(tmp_path / "index")).read()):
+        (file,) = (tmp_path / row["folder"]).glob("part-*")
+        line = file.read_text().split("\n")[row["first_line"] - 1]
+        traced.append((row["file_key"], parsed(line)["resource"]["note"]))
+    assert sorted(traced) == sorted((note[:8], note) for note in notes)
+
+
 def test_uploaded_bundles_differ_only_in_identifiers_and_metadata(spark, sample, tmp_path):
     files = {
         (row["folder"], row["file_name"]): row["file_text"]
