@@ -28,6 +28,7 @@ from clinlake.functions.documents import (
 from clinlake.models.shapes import ELEMENT_SHAPES
 from clinlake.operators.columns import project
 from clinlake.operators.latest import latest
+from clinlake.session import unsorted_writes
 from clinlake.sources.scratch import materialize
 
 VERSION = ("loaded_at", "file_key", "entry_no")
@@ -215,7 +216,9 @@ def flatten(
     versions = flat_versions(raw, flatteners, loaded_after)
     if len(flatteners) > 1:
         # Without the rebalancing, every task of the scan would write a small file for every kind.
-        versions = materialize(versions.hint("rebalance", "resourceType"), "versions", partition_by=["resourceType"])
+        by_kind = versions.hint("rebalance", "resourceType")
+        with unsorted_writes(raw.sparkSession, len(flatteners)):
+            versions = materialize(by_kind, "versions", partition_by=["resourceType"])
     return {
         flattener.name: newest_rows(versions, flattener).drop("file_key", "entry_no", "part_no")
         for flattener in flatteners

@@ -24,6 +24,7 @@ from clinlake.queries.dataset import Dataset
 from clinlake.sources.tables import KeyedTable
 from tests import samples
 from tests.compare import assert_same_rows, by_key, expected
+from tests.effort import stage_efforts
 from tests.samples import concept, december, load, raw, resource
 
 
@@ -170,6 +171,12 @@ def test_scratch_files_follow_bytes_and_facts_are_clustered_by_patient(spark, sa
     assert len(spans) > 4 and all(one[1] <= other[0] for one, other in zip(spans, spans[1:]))
 
 
+def test_parsed_resources_are_stored_by_kind_without_being_sorted(spark):
+    bundles = raw(spark, load(1, condition("a", "x"), resource("Procedure", "p")))
+    stages = stage_efforts(spark, lambda: catalog.derive(bundles, ["stg_conditions", "stg_procedures"]))
+    assert [stage.memory for stage in stages if stage.written] == [0]
+
+
 def test_compaction_rewrites_only_the_days_that_got_rows(spark, warehouse):
     def days():
         return {folder.rpartition("=")[2]: Path(folder) for folder in warehouse.raw.folders()}
