@@ -118,6 +118,7 @@ class Flattener:
     each: Callable[[], Items] | None
     incremental: bool
     kept: frozenset[str] | None = None
+    filled: frozenset[str] | None = None
 
     @property
     def rows(self) -> Column:
@@ -143,6 +144,10 @@ class Flattener:
         """The same table with just `id`, `loaded_at` and these columns. The others are then never extracted."""
         return replace(self, kept=frozenset(["id", *columns]))
 
+    def filling(self, columns: Iterable[str]) -> Flattener:
+        """Like `only`, but the other columns stay as nulls, for a model that passes them on to no reader."""
+        return replace(self, filled=frozenset(["id", *columns]))
+
 
 @cache
 def _expressions(flattener: Flattener, shaped: bool) -> tuple[Column, dict[str, Column | str]]:
@@ -157,7 +162,8 @@ def _expressions(flattener: Flattener, shaped: bool) -> tuple[Column, dict[str,
             if isinstance(column, Derived):
                 columns[name] = column.value
             else:
-                columns[name], extracted[name] = name, column
+                is_filled = flattener.filled is None or name in flattener.filled
+                columns[name], extracted[name] = name, column if is_filled else F.when(F.lit(False), column)
         return record(extracted)
 
     with shaped_columns(ELEMENT_SHAPES if shaped else {}):

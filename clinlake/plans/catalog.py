@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -91,17 +91,28 @@ def select_tables(selection: Iterable[str], upstream: bool = False) -> list[str]
     return [name for name in LAYER_OF if name in wanted]
 
 
-def derive(raw: DataFrame, names: Iterable[str], reader: Model | None = None, **options: Any) -> dict[str, DataFrame]:
+def derive(
+    raw: DataFrame,
+    names: Iterable[str],
+    reader: Model | None = None,
+    sources: Mapping[str, Iterable[str]] | None = None,
+    **options: Any,
+) -> dict[str, DataFrame]:
     """The named tables straight from raw bundles, with no warehouse. `raw` is parsed once.
 
     If they are only for one `reader`, named staging tables have just the columns that it declares. A staging table
     that is used more than once is stored, so that its newest rows are picked only once.
+
+    Spark cannot prune columns across the stored parse. A caller that reads few columns of the models therefore names
+    their `sources` by staging table; the other columns of those tables are not extracted, and are null.
     """
     names = set(names)
     needed = select_tables(names, upstream=True)
     readers = [MODELS[name] for name in needed if name in MODELS] + ([reader] if reader else [])
 
     def narrowed(name: str) -> Flattener:
+        if sources and name in sources:
+            return STAGING[name].filling(sources[name])
         declared = [columns_read(model, name) for model in readers if name in inputs_of(model)]
         if None in declared or (name in names and reader is None):
             return STAGING[name]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from clinlake.functions.documents import record
 from clinlake.operators.columns import project
 from clinlake.operators.joins import lookup, union_all
+from clinlake.operators.parallel import side_by_side
+from clinlake.sources.scratch import materialize
 from clinlake.sources.tables import Table
 
 Reader = Callable[[str], DataFrame]
@@ -49,6 +51,16 @@ FOREIGN_KEYS = (
     ForeignKey("fct_observations", "patient_id", "dim_patients"),
     ForeignKey("fct_observations", "encounter_id", "fct_encounters"),
 )
+# The staging columns that the marts make those keys of or join on, besides each table's `id`.
+KEY_SOURCES = {
+    "stg_patients": (),
+    "stg_providers": (),
+    "stg_organizations": (),
+    "stg_encounters": ("patient", "provider", "organization", "encounterclass", "start", "stop"),
+    "stg_medications": ("patient", "encounter", "reasoncode_ref"),
+    "stg_procedures": ("patient", "encounter", "reasoncode_ref", "code"),
+    "stg_observations": ("patient", "encounter", "date"),
+}
 CRITICAL_COLUMNS = {
     "dim_patients": ("birth_date", "gender", "race", "state", "ssn"),
     "fct_encounters": (
@@ -103,6 +115,17 @@ def _foreign_key_rows(table: str, **values: Callable[[str], Column]) -> Column:
     )
 
 
+def stored_keys(marts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Marts that are not stored, with each fact table computed once and cut to its keys, which a check reads often."""
+
+    def store(table: str) -> DataFrame:
+        foreign = (key.column for key in FOREIGN_KEYS if key.table == table)
+        return materialize(marts[table].select(PRIMARY_KEYS[table], *foreign), table)
+
+    facts = list(dict.fromkeys(key.table for key in FOREIGN_KEYS))
+    return {**marts, **dict(zip(facts, side_by_side(marts[facts[0]].sparkSession, store, facts)))}
+
+
 def orphan_rows(read: Reader) -> DataFrame:
     """The `row_key` and `value` of every fact row whose foreign key is not null and not a key of its parent.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
 from typing import Any
 
@@ -50,12 +50,14 @@ class Dataset:
         """An input table with its declared schema."""
         return inputs.read_parquet(self.spark, self.location(name), _SCHEMAS[name])
 
-    def tables(self, names: Iterable[str], reader: Model | None = None) -> dict[str, DataFrame]:
+    def tables(
+        self, names: Iterable[str], reader: Model | None = None, sources: Mapping[str, Iterable[str]] | None = None
+    ) -> dict[str, DataFrame]:
         """Input tables and tables of the catalog by name, the latter from a single parse of the bundles."""
         names = set(names)
         tables = {name: self.read(name) for name in names if name in _SCHEMAS}
         if derived := names - set(tables):
-            tables |= catalog.derive(self.read(catalog.RAW), derived, reader, as_of=NOW.date())
+            tables |= catalog.derive(self.read(catalog.RAW), derived, reader, sources, as_of=NOW.date())
         return tables
 
     def report(self, report: Model, **options: Any) -> DataFrame:

@@ -49,7 +49,7 @@ def critical_field_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def referential_integrity_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count, and store, the fact rows whose foreign keys point to nothing."""
     data = Dataset(spark, data_dir)
-    tables = data.tables(integrity.PRIMARY_KEYS)
+    tables = integrity.stored_keys(data.tables(integrity.PRIMARY_KEYS, sources=integrity.KEY_SOURCES))
     return integrity.check_foreign_keys(tables.__getitem__, data.warehouse(output).test_results("orphan_rows"))
 
 

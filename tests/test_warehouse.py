@@ -17,7 +17,7 @@ from clinlake.plans.steps import count_rows
 from clinlake.plans.storage import reclaimable_storage
 from clinlake.plans.transform import run_transform
 from clinlake.plans.warehouse import Warehouse
-from clinlake.quality import runs
+from clinlake.quality import integrity, runs
 from clinlake.queries import staging
 from clinlake.queries import warehouse as jobs
 from clinlake.queries.dataset import Dataset
@@ -159,6 +159,16 @@ def test_claim_lines_are_picked_once_however_often_they_are_priced(spark, tiny_s
     assert "part_no" not in costs._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_the_key_check_extracts_only_keys_and_computes_each_fact_table_once(spark, tiny_sample):
+    data = Dataset(spark, tiny_sample)
+    whole = data.tables(integrity.PRIMARY_KEYS)
+    keys = integrity.stored_keys(data.tables(integrity.PRIMARY_KEYS, sources=integrity.KEY_SOURCES))
+    assert keys["dim_patients"].dropna(subset="gender").isEmpty()
+    for name in {key.table for key in integrity.FOREIGN_KEYS}:
+        assert keys[name]._jdf.queryExecution().optimizedPlan().children().isEmpty()
+        assert_same_rows(keys[name], whole[name].select(*keys[name].columns))
+
+
 def test_scratch_files_follow_bytes_and_facts_are_clustered_by_patient(spark, sample, warehouse, settings):
     bundles = Dataset(spark, sample).read("fhir_bundles").repartition(8)
     assert len(catalog.derive(bundles, ["stg_devices", "stg_supplies"])["stg_devices"].inputFiles()) == 2
