@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from clinlake.functions.clock import utc_date
 from clinlake.operators.joins import lookup
 from clinlake.operators.latest import latest
+from clinlake.session import unsorted_writes
 from clinlake.sources.hadoop import Folder
 from clinlake.sources.literals import literal
 
@@ -185,7 +186,8 @@ class RawTable(Table):
         """Store each UTC day of `loaded_at` that got new rows apart, in files of about `file_bytes` of bundle text.
 
         No row changes and nothing is removed: the folders that this replaces are returned. It may run beside the
-        loader, since it replaces only the pieces that it read.
+        loader, since it replaces only the pieces that it read. Rows go into their file as they come, in no order, so
+        a task's memory does not depend on the size of a day or on `file_bytes`.
         """
         current = self._pieces()[0]
         if not (loose := [piece for piece in current if not _day_of(piece)]):
@@ -203,10 +205,10 @@ class RawTable(Table):
         span = literal(spans, "map<string, struct<first: int, files: int>>")[day]
         file = span["first"] + F.pmod(F.hash("_metadata.file_path", "_metadata.row_index"), span["files"])
         dealt = rows.select("*", day, file.alias("file")).repartitionById(sum(counts.values()) or 1, "file")
-        in_order = dealt.drop("file").sortWithinPartitions("load_date", "loaded_at", "file_key")
 
         name = self._new_name(_COMPACTED)
-        in_order.write.parquet(f"{self.location}/{name}", partitionBy="load_date", compression="zstd")
+        with unsorted_writes(self.spark, 1):
+            dealt.drop("file").write.parquet(f"{self.location}/{name}", partitionBy="load_date", compression="zstd")
         return self._commit_compaction(name, (f"{name}/load_date={added}" for added in counts), pieces)
 
 

@@ -208,6 +208,14 @@ def test_compaction_rewrites_only_the_days_that_got_rows(spark, warehouse):
     assert recent.count() == 41 and not any("2026-12-01" in file for file in recent.inputFiles())
 
 
+def test_compaction_does_not_hold_a_day_in_memory(spark, warehouse):
+    loads = [load(1 + number / 10, condition("a", "x" * 10_000), key=f"{number}.json") for number in range(20)]
+    warehouse.raw.append(raw(spark, *loads))
+    assert [stage.memory for stage in stage_efforts(spark, warehouse.raw.compact) if stage.written] == [0]
+    assert_same_rows(warehouse.raw.read().drop("load_id"), raw(spark, *loads))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 @pytest.mark.parametrize("stops", [False, True])
 def test_a_compaction_loses_no_load_made_meanwhile(spark, warehouse, monkeypatch, stops):
     warehouse.raw.append(raw(spark, load(1)))
