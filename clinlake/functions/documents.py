@@ -48,7 +48,7 @@ _DOUBTFUL_TEXT = r'\A(?:[\[{"]|-0\z|-?\d{39}|-?\d++(?=[.eE])(?:\.\d++)?(?:[eE][+
 # enough optional digits for the smallest one.
 _TEXT = r"""coalesce(
     string(try_variant_get({value}, '{path}', 'binary')),
-    regexp_substr(try_variant_get({value}, '{path}', 'string'), r'\A(true|false|-?\d+(\.\d*[1-9])?)\z'),
+    get(regexp_extract_all(try_variant_get({value}, '{path}', 'string'), r'\A(true|false|-?\d+(\.\d*[1-9])?)\z'), 0),
     format_number(try_variant_get({value}, '{path}', 'double'), '0.' || repeat('#', 340))
 )"""
 _SHAPES: ContextVar[Mapping[str, Shape]] = ContextVar("shaped_columns")
@@ -89,6 +89,11 @@ def _shaped(value: Value, path: str) -> Shaped | None:
     return value.at(path) if isinstance(value, Shaped) else None
 
 
+def is_shaped(value: Value) -> bool:
+    """Whether a value has a declared shape, so that reading a part of it twice costs next to nothing."""
+    return _shaped(value, "") is not None
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, however often `body` uses it."""
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
@@ -181,9 +186,13 @@ def parse_shaped(source: ColumnOrName, shape: dict) -> Column:
 
 
 def to_shape(value: Column, shape: Shape) -> Column:
-    """A VARIANT in the given shape; the parts of it that have another are null."""
+    """A VARIANT in the given shape; the parts of it that have another are null.
+
+    Where an object is declared, the result as a whole is null only if the value is not present.
+    """
     reading = F.expr(f"found -> {_with_texts('found', shape)}")
-    return F.call_function("transform", F.array(get(value, as_type=_data_type(shape, "variant"))), reading)[0]
+    reshaped = F.call_function("transform", F.array(get(value, as_type=_data_type(shape, "variant"))), reading)[0]
+    return F.when(is_present(value), reshaped) if isinstance(shape, dict) else reshaped
 
 
 def _json_path(path: str) -> str:
@@ -249,8 +258,15 @@ def items_with_json(source: ColumnOrName, field: str, parsed: ColumnOrName) -> C
 
 
 def is_present(value: ColumnOrName, path: str = "") -> Column:
-    """Whether there is a value other than JSON null at `path`."""
-    return is_object(value, path) | F.isnotnull(get(value, path, "string"))
+    """Whether there is a value other than JSON null at `path`. In a shape, that is the whole object or a VARIANT."""
+    if found := _shaped(value, path):
+        if found.shape == "variant":
+            return is_present(found.column)
+        if path or not isinstance(found.shape, dict):
+            raise ValueError(f"{found.column} is also null for a value of another shape")
+        return F.isnotnull(found.column)
+    inner = get(value, path) if path else value
+    return F.isnotnull(inner) & ~F.is_variant_null(inner)
 
 
 def is_object(value: ColumnOrName, path: str = "") -> Column:
@@ -266,6 +282,8 @@ def is_string(value: ColumnOrName, path: str = "") -> Column:
 def text(value: Value, path: str = "") -> Column:
     """A string as it is, a number in plain decimals without trailing zeros, `true` or `false`; else null."""
     if found := _shaped(value, path):
+        if found.shape == "variant":
+            return text(found.column)
         if found.shape != TEXT:
             raise ValueError(f"{found.column} is not declared as text")
         return found.column

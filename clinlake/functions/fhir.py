@@ -12,6 +12,7 @@ from clinlake.functions.documents import (
     Value,
     filter_items,
     is_present,
+    is_shaped,
     items,
     map_items,
     nested_items,
@@ -42,7 +43,13 @@ def reference_id(value: Value, path: str = "") -> Column:
 
     URLs and searches therefore give the empty string. `reference_target` reads those too.
     """
-    return F.regexp_replace(text(value, f"{path}.reference"), rf"(?s)\A(?:{URN_PREFIX}|[^/]*+/([^/]*+).*)", "$1")
+    reference = text(value, f"{path}.reference")
+    if is_shaped(value):
+        piece = F.substring_index(F.substring_index(reference, "/", 2), "/", -1)
+        after_prefix = F.substr(reference, F.lit(len(URN_PREFIX) + 1))
+        return F.when(reference.startswith(URN_PREFIX), after_prefix).otherwise(piece)
+    # A pattern is slower, but takes the text out of its VARIANT only once.
+    return F.regexp_replace(reference, rf"(?s)\A(?:{URN_PREFIX}|[^/]*+/([^/]*+).*)", "$1")
 
 
 def reference_form(reference: Column) -> Column:

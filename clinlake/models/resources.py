@@ -28,7 +28,7 @@ from clinlake.functions.documents import (
 from clinlake.models.shapes import ELEMENT_SHAPES
 from clinlake.operators.columns import project
 from clinlake.operators.latest import latest
-from clinlake.session import unsorted_writes
+from clinlake.session import short_scans, unshredded_writes, unsorted_writes
 from clinlake.sources.scratch import materialize
 
 VERSION = ("loaded_at", "file_key", "entry_no")
@@ -36,9 +36,14 @@ VERSION = ("loaded_at", "file_key", "entry_no")
 
 @dataclass(frozen=True)
 class Derived:
-    """A column that follows from a table's other columns. It is computed only for the versions that are kept."""
+    """A column that follows from a table's other columns. It is computed only for the versions that are kept.
+
+    It may instead follow from one VARIANT `element` of the resource, which each version then carries along unread.
+    That pays for kinds that are sent again and again.
+    """
 
     value: Column | str
+    element: str | None = None
 
 
 Columns = dict[str, Column | Derived]
@@ -149,6 +154,10 @@ class Flattener:
         return replace(self, filled=frozenset(["id", *columns]))
 
 
+def _null_like(column: Column) -> Column:
+    return F.when(F.lit(False), column)
+
+
 @cache
 def _expressions(flattener: Flattener, shaped: bool) -> tuple[Column, dict[str, Column | str]]:
     """Built once, since it takes hundreds of calls into the JVM."""
@@ -159,11 +168,16 @@ def _expressions(flattener: Flattener, shaped: bool) -> tuple[Column, dict[str,
         for name, column in flattener.define(*part).items():
             if flattener.kept is not None and name not in flattener.kept:
                 continue
-            if isinstance(column, Derived):
+            is_filled = flattener.filled is None or name in flattener.filled
+            if not isinstance(column, Derived):
+                columns[name], extracted[name] = name, column if is_filled else _null_like(column)
+            elif column.element is None:
                 columns[name] = column.value
+            elif is_filled:
+                columns[name], extracted[column.element] = column.value, F.col(column.element)
             else:
-                is_filled = flattener.filled is None or name in flattener.filled
-                columns[name], extracted[name] = name, column if is_filled else F.when(F.lit(False), column)
+                columns[name] = _null_like(column.value)
+                extracted.setdefault(column.element, _null_like(F.col(column.element)))
         return record(extracted)
 
     with shaped_columns(ELEMENT_SHAPES if shaped else {}):
@@ -221,9 +235,10 @@ def flatten(
     """The staging tables by name. For several, the `flat_versions` are stored by kind and each reads its own."""
     versions = flat_versions(raw, flatteners, loaded_after)
     if len(flatteners) > 1:
+        spark = raw.sparkSession
         # Without the rebalancing, every task of the scan would write a small file for every kind.
         by_kind = versions.hint("rebalance", "resourceType")
-        with unsorted_writes(raw.sparkSession, len(flatteners)):
+        with short_scans(spark), unsorted_writes(spark, len(flatteners)), unshredded_writes(spark):
             versions = materialize(by_kind, "versions", partition_by=["resourceType"])
     return {
         flattener.name: newest_rows(versions, flattener).drop("file_key", "entry_no", "part_no")

@@ -20,13 +20,21 @@ ELEMENT_SHAPES: dict[str, Shape] = {
     **dict.fromkeys(("id", "status", "gender", "birthDate", "created", "authoredOn", "effectiveDateTime"), TEXT),
     **dict.fromkeys(("onsetDateTime", "abatementDateTime", "performedDateTime", "occurrenceDateTime"), TEXT),
     **dict.fromkeys(("subject", "patient", "encounter", "provider", "serviceProvider", "facility"), _REFERENCE),
-    **dict.fromkeys(("code", "medicationCodeableConcept", "vaccineCode"), _CONCEPT),
+    **dict.fromkeys(("code", "medicationCodeableConcept", "vaccineCode", "valueCodeableConcept"), _CONCEPT),
     **dict.fromkeys(("period", "performedPeriod", "billablePeriod"), _PERIOD),
     "identifier": [{"type": _CODED, "system": TEXT, "value": TEXT}],
     "extension": [{**_EXTENSION, "valueAddress": {"city": TEXT}, "extension": [_EXTENSION]}],
     "participant": [{"type": [_CODED], "individual": _REFERENCE}],
     "reasonCode": [_DISPLAYED],
     "reasonReference": [_REFERENCE],
+    # As text, every fraction would make its bundle doubtful.
+    "valueQuantity": {"value": "variant", "unit": TEXT},
+    "dispenseRequest": {"validityPeriod": _PERIOD, "numberOfRepeatsAllowed": "string"},
+    "qualification": [{"code": _CONCEPT}],
+    "telecom": [{"value": TEXT}],
+    "beneficiary": _REFERENCE,
+    "payor": [_REFERENCE],
+    "subscriber": {"display": TEXT},
     "claim": _REFERENCE,
     "insurer": {"display": TEXT},
     "insurance": [{"coverage": _REFERENCE}],

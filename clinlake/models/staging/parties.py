@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clinlake.functions import fhir
 from clinlake.functions.documents import text
-from clinlake.models.resources import Columns, flattens
+from clinlake.models.resources import Columns, Derived, flattens
 
 # Where the columns of a postal address lie in a FHIR Address.
 _ADDRESS_PATHS = {"address": "line[0]", "city": "city", "state": "state", "county": "district", "zip": "postalCode"}
@@ -25,6 +25,12 @@ def _position() -> Columns:
     }
 
 
+def _place_of_work() -> Columns:
+    """Clinicians and facilities are sent again with every export, so only their newest address is taken apart."""
+    columns = first_address("address", "city", "state", "zip") | _position()
+    return {name: Derived(column, "address") for name, column in columns.items()}
+
+
 @flattens(
     "Patient", "birthDate deceasedDateTime gender identifier name extension maritalStatus address", incremental=False
 )
@@ -66,11 +72,10 @@ def stg_providers() -> Columns:
     name_parts = (text("name", f"[0].{part}") for part in ("prefix[0]", "given[0]", "family", "suffix[0]"))
     return {
         "id": fhir.npi("identifier"),
-        "name": F.concat_ws(" ", *name_parts),
+        "name": Derived(F.concat_ws(" ", *name_parts), "name"),
         "gender": text("gender"),
         "speciality": F.coalesce(fhir.label("qualification", "[0].code"), F.lit("General Practice")),
-        **first_address("address", "city", "state", "zip"),
-        **_position(),
+        **_place_of_work(),
     }
 
 
@@ -80,7 +85,6 @@ def stg_organizations() -> Columns:
     return {
         "id": text("id"),
         "name": text("name"),
-        **first_address("address", "city", "state", "zip"),
-        **_position(),
+        **_place_of_work(),
         "phone": text("telecom", "[0].value"),
     }

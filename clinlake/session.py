@@ -20,6 +20,7 @@ SQL_DEFAULTS = {
     # Spark's usual INT96 timestamps carry no statistics, so a filter on load time could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+_JSON_SPLIT_BYTES = 16 * 2**20
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Settings belong to the whole session, so one thread must not put back what another still relies on.
@@ -54,6 +55,21 @@ def unsorted_writes(spark: SparkSession, folders_per_task: int) -> AbstractConte
     return sql_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", folders_per_task + 1)
 
 
+def unshredded_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Write each VARIANT as it is, instead of taking it apart into columns."""
+    return sql_setting(spark, "spark.sql.variant.inferShreddingSchema", False)
+
+
+def short_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Scan compressed JSON in smaller splits, unless the session's owner has chosen a size.
+
+    The usual 128 MB hold over a GB of text. Parsing that takes minutes, so most cores would wait for the last tasks.
+    """
+    key = "spark.sql.files.maxPartitionBytes"
+    with _CHANGING:
+        return sql_setting(spark, key, spark.conf.get(key, None) or _JSON_SPLIT_BYTES)
+
+
 def build_session(
     app_name: str = "clinlake", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -10,11 +10,12 @@ from pyspark.sql import SparkSession
 
 
 class Effort(NamedTuple):
-    """The bytes that one stage shuffled and wrote, and the sum of its tasks' peak memory."""
+    """The bytes that one stage shuffled and wrote, the sum of its tasks' peak memory, and their number."""
 
     shuffled: int
     written: int
     memory: int
+    tasks: int
 
 
 def stage_efforts(spark: SparkSession, job: Callable[[], object]) -> list[Effort]:
@@ -28,4 +29,7 @@ def stage_efforts(spark: SparkSession, job: Callable[[], object]) -> list[Effort
     tracker = context.statusTracker()
     ids = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
     stages = map(context._jsc.sc().statusStore().lastStageAttempt, ids)
-    return [Effort(stage.shuffleWriteBytes(), stage.outputBytes(), stage.peakExecutionMemory()) for stage in stages]
+    return [
+        Effort(stage.shuffleWriteBytes(), stage.outputBytes(), stage.peakExecutionMemory(), stage.numTasks())
+        for stage in stages
+    ]

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from clinlake.functions import documents
+from clinlake.functions import documents, fhir
 from clinlake.models.resources import flat_versions, flatten
-from clinlake.models.staging.billing import stg_claims, stg_claims_transactions
-from clinlake.models.staging.clinical import stg_conditions
+from clinlake.models.staging.billing import stg_claims, stg_claims_transactions, stg_payer_transitions
+from clinlake.models.staging.clinical import stg_conditions, stg_medications, stg_observations
+from clinlake.models.staging.parties import stg_organizations, stg_providers
 from tests.compare import assert_same_rows
 from tests.samples import bundle, concept, december, frame, load, raw, resource
 
@@ -57,3 +58,44 @@ def test_declared_elements_are_not_taken_out_of_variants(spark):
     versions = flat_versions(raw(spark, load(1)), [stg_claims, stg_claims_transactions, stg_conditions])
     parsed = versions._jdf.queryExecution().analyzed().child().schema().fields()
     assert {field.name() for field in parsed if field.dataType().typeName() == "variant"} == {"total", "type"}
+
+
+def test_odd_results_coverages_and_addresses_read_the_same_by_shape(spark):
+    templates = (
+        resource("Observation", "ID", valueQuantity="ODD", valueString="other"),
+        resource("Observation", "ID", valueQuantity={"value": "ODD"}, valueString="other"),
+        resource("Observation", "ID", valueQuantity={"value": "ODD", "unit": "ODD"}, valueString="other"),
+        resource("Observation", "ID", valueCodeableConcept="ODD", valueString="other"),
+        resource("Observation", "ID", subject="ODD", valueString="other"),
+        resource("MedicationRequest", "ID", dispenseRequest={"numberOfRepeatsAllowed": "ODD"}),
+        resource("Coverage", "ID", beneficiary="ODD", payor=["ODD", {"reference": "ODD"}], subscriber="ODD"),
+        resource("Organization", "ID", address=[{"city": "ODD"}], telecom=[{"value": "ODD"}]),
+        resource("Organization", "ID", address="ODD"),
+    )
+    texts = [bundle(template).replace('"ODD"', value) for template in templates for value in ODD_VALUES]
+    bundles = raw(spark, *((f"{n}.json", text.replace("ID", f"id{n}"), december(1)) for n, text in enumerate(texts)))
+    tables = [stg_observations, stg_medications, stg_payer_transitions, stg_organizations]
+    together = flatten(bundles, tables)
+    for table in tables:
+        assert_same_rows(together[table.name], flatten(bundles, [table])[table.name])
+
+
+def test_references_give_the_same_id_by_shape(spark):
+    cases = {"urn:uuid:a/b": "a/b", "urn:uuid:": "", "Patient/é/_history/2": "é", "http://x/y": "", "a/": "", "a": "a"}
+    shaped = documents.Shaped(F.struct("reference"), {"reference": documents.TEXT})
+    references = frame(spark, "reference string", [(reference,) for reference in (*cases, None)])
+    for value in (shaped, F.to_variant_object(shaped.column)):
+        assert dict(references.select("reference", fhir.reference_id(value)).collect()) == cases | {None: None}
+
+
+def test_only_the_newest_address_of_a_facility_or_clinician_is_taken_apart(spark):
+    def sent(day, city):
+        npi = [{"system": "http://hl7.org/fhir/sid/us-npi", "value": "1"}]
+        kinds = "Organization", "Practitioner"
+        return load(day, *(resource(kind, "1", identifier=npi, address=[{"city": city}]) for kind in kinds))
+
+    bundles, tables = raw(spark, sent(2, "new"), sent(1, "old")), [stg_organizations, stg_providers]
+    versions, rows = flat_versions(bundles, tables), flatten(bundles, tables)
+    for table in tables:
+        assert not {"city", "lat"} & set(versions.schema[table.name].dataType.names)
+        assert rows[table.name].select("id", "city").collect() == [("1", "new")]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import shutil
 from datetime import date
 from pathlib import Path
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clinlake.plans import catalog
 from clinlake.plans.dictionary import document
+from clinlake.plans.incremental import refresh_staging
 from clinlake.plans.refresh import refresh_warehouse
 from clinlake.plans.snapshots import snapshot_patients
 from clinlake.plans.steps import count_rows
@@ -69,6 +71,20 @@ def test_each_table_has_its_own_watermark(spark, warehouse):
     assert [sorted(codes(warehouse.read(name))) for name in names] == [["c1"], ["p1", "p2"]]
 
 
+def test_a_refresh_parses_in_short_tasks(spark, warehouse, tmp_path, settings):
+    # The made-up padding does not compress, so each of the three files has over 16 MB.
+    padding = random.Random(1).randbytes(9 * 2**20).hex()
+    for day in (1, 2, 3):
+        loads = [load(day, resource("Condition", f"c{day}", note=padding))]
+        samples.write_dataset(tmp_path / f"day{day}", fhir_bundles=loads)
+    settings({"spark.sql.files.minPartitionNum": 1})
+    bundles = spark.read.parquet(f"{tmp_path}/day*/fhir_bundles.parquet")
+    names = ["stg_conditions", "stg_procedures"]
+    stages = stage_efforts(spark, lambda: refresh_staging(warehouse, bundles, names, {}))
+    assert max(stage.tasks for stage in stages) >= 3
+    assert sorted(codes(warehouse.read("stg_conditions"))) == ["c1", "c2", "c3"]
+
+
 def test_a_refresh_merges_its_own_load_whatever_the_clock_says(warehouse, tmp_path):
     for name, now in (("first", december(9)), ("same-time", december(9)), ("earlier", december(8))):
         bucket = samples.write_tree(
