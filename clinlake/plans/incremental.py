@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.models.resources import Flattener, flatten
@@ -61,30 +61,46 @@ def refresh_staging(
     return run_steps(warehouse.spark, "staging", names, store)
 
 
-def merge_statistics(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
-    """What a refresh did to each table: ids `inserted` and `updated`, and its `row_count` and `watermark` now.
+def merge_statistics(spark: SparkSession, states: Sequence[Mapping[str, Sequence[str]]]) -> DataFrame:
+    """What each refresh did to each table: ids `inserted` and `updated`, and its `row_count` and `watermark` then.
 
-    Both arguments hold `id` and `loaded_at` by table name; a table that did not exist is missing from `before`.
+    `states` holds the `folders` of the tables by name, before the first refresh and after each; `run_no` counts the
+    refreshes from 1. A stored row is read and shuffled once, however many of the states it is part of.
     """
-    sightings = union_all(
-        rows.select(F.lit(name).alias("table_name"), "id", F.col("loaded_at").alias(moment))
-        for moment, tables in (("before", before), ("after", after))
-        for name, rows in tables.items()
-    )
-    was = F.max("before") if before else F.lit(None).cast("timestamp")
+    reader = spark.read.schema("id string, loaded_at timestamp")
+    numbers = range(len(states))
+
+    def sightings(name: str, folder: str) -> DataFrame:
+        held = [number for number in numbers if folder in states[number][name]]
+        labels = {"table_name": F.lit(name), "first": F.lit(held[0]), "last": F.lit(held[-1])}
+        return reader.parquet(folder).withColumns(labels)
+
+    def newest(number: int) -> Column:
+        is_held = F.lit(number).between(F.col("first"), F.col("last"))
+        return F.max(F.when(is_held, F.col("loaded_at"))).alias(f"newest_{number}")
+
+    def effect(run_no: int) -> Column:
+        before, after, known = F.col(f"newest_{run_no - 1}"), F.col(f"newest_{run_no}"), F.col("first") <= run_no
+        return F.struct(
+            F.count_if(known & F.isnull(before)).alias("inserted"),
+            F.count_if(after > before).alias("updated"),
+            F.count_if(known).alias("row_count"),
+            F.max(after).alias("watermark"),
+        )
+
+    written = dict.fromkeys((name, folder) for state in states for name in state for folder in state[name])
     per_table = (
-        sightings.groupBy("table_name", "id")
-        .agg(was.alias("before"), F.max("after").alias("after"))
+        union_all(sightings(name, folder) for name, folder in written)
+        .groupBy("table_name", "id")
+        .agg(F.min("first").alias("first"), *map(newest, numbers))
         .groupBy("table_name")
-        .agg(
-            F.count_if(F.isnull("before")).alias("inserted"),
-            F.count_if(F.col("after") > F.col("before")).alias("updated"),
-            F.count("*").alias("row_count"),
-            F.max("after").alias("watermark"),
-        )
+        .agg(F.array(*map(effect, numbers[1:])).alias("effects"))
+    )
+    runs = spark.range(1, len(states), numPartitions=1).select(
+        F.col("id").cast("int").alias("run_no"), F.explode(F.lit(list(states[-1]))).alias("table_name")
     )
-    names = sightings.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(after))).alias("table_name"))
-    return names.join(per_table, "table_name", "left").fillna(0)
+    effects = runs.join(per_table, "table_name", "left").withColumn("effect", F.element_at("effects", F.col("run_no")))
+    return effects.select("run_no", "table_name", "effect.*").fillna(0)
 
 
 def upgrade_conditions(table: KeyedTable, raw: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.operators.columns import project
-from clinlake.operators.joins import union_all
 from clinlake.plans import catalog, incremental
 from clinlake.plans.dictionary import document
 from clinlake.plans.refresh import refresh_warehouse
@@ -83,18 +82,16 @@ def refresh_staging_incrementally(
     names = [name for name, table in catalog.STAGING.items() if table.incremental and name in catalog.CORE_TABLES]
     tables = {name: warehouse.table(name) for name in names}
 
-    def stored() -> dict[str, DataFrame]:
-        return {name: table.read_written() for name, table in tables.items() if table.exists()}
+    def stored() -> dict[str, list[str]]:
+        return {name: table.folders() for name, table in tables.items()}
 
-    statistics, before = [], stored()
+    states = [stored()]
     visible = [*(raw.where(F.col("loaded_at") < time) for time in earlier_refreshes), raw]
-    for run_no, bundles in enumerate(visible, start=1):
+    for bundles in visible:
         since = incremental.watermarks(tables, lookback_days=lookback_days)
         raise_on_error(incremental.refresh_staging(warehouse, bundles, names, since))
-        after = stored()
-        statistics.append(incremental.merge_statistics(before, after).select(F.lit(run_no).alias("run_no"), "*"))
-        before = after
-    return union_all(statistics)
+        states.append(stored())
+    return incremental.merge_statistics(spark, states)
 
 
 def merge_prior_conditions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clinlake.plans import catalog
 from clinlake.plans.dictionary import document
-from clinlake.plans.incremental import refresh_staging
+from clinlake.plans.incremental import merge_statistics, refresh_staging
 from clinlake.plans.refresh import refresh_warehouse
 from clinlake.plans.snapshots import snapshot_patients
 from clinlake.plans.steps import count_rows
@@ -71,6 +71,29 @@ def test_each_table_has_its_own_watermark(spark, warehouse):
     assert [sorted(codes(warehouse.read(name))) for name in names] == [["c1"], ["p1", "p2"]]
 
 
+def test_merge_statistics_shuffle_each_stored_row_once(spark, warehouse):
+    table, states = warehouse.table("stg_conditions"), [{"filled": [], "empty": []}]
+    for day in (1, 2, 3):
+        ids = spark.range(day * 3000, day * 3000 + 4000).select(F.md5(F.col("id").cast("string")).alias("id"))
+        table.merge(ids.withColumn("loaded_at", F.lit(december(day))).coalesce(1))
+        states.append({"filled": table.folders(), "empty": []})
+    repeated = merge_statistics(spark, [*states, states[-1]])
+    found = by_key(repeated.where("table_name = 'filled'"), "run_no")
+    assert [list(found[run_no].values())[2:] for run_no in (1, 2, 3, 4)] == [
+        [4000, 0, 4000, december(1)],
+        [3000, 1000, 7000, december(2)],
+        [3000, 1000, 10000, december(3)],
+        [0, 0, 10000, december(3)],
+    ]
+    assert [row[2:] for row in repeated.where("table_name = 'empty'").collect()] == [(0, 0, 0, None)] * 4
+
+    def shuffled(rows):
+        return sum(stage.shuffled for stage in stage_efforts(spark, rows.collect))
+
+    once = shuffled(table.read_written().groupBy("id").agg(F.max("loaded_at")))
+    assert shuffled(merge_statistics(spark, states)) < 2 * once
+
+
 def test_a_refresh_parses_in_short_tasks(spark, warehouse, tmp_path, settings):
     # The made-up padding does not compress, so each of the three files has over 16 MB.
     padding = random.Random(1).randbytes(9 * 2**20).hex()
